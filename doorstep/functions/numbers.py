@@ -10,13 +10,16 @@ from doorstep.functions.text import strip_text
 
 # Spark's own cast is wider than this: it also reads "1d", "inf", "nan" and hexadecimal.
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Nearly every volume has this form, which is the cheapest to recognise.
+_USUAL = r"\A\d\.\d++\z"
 
 
 def coerce_number(text: Column) -> Column:
     """The finite decimal number in ``text``, ignoring outer white space; null for anything else."""
     stripped = strip_text(text)
-    number = F.when(text.rlike(_DECIMAL), text).when(stripped.rlike(_DECIMAL), stripped).try_cast("double")
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    number = stripped.try_cast("double")
+    readable = stripped.rlike(_DECIMAL) & (F.abs(number) <= sys.float_info.max)
+    return F.when(text.rlike(_USUAL), text.try_cast("double")).when(readable, number)
 
 
 def parse_quoted_number(text: Column, strict: bool = False) -> Column:

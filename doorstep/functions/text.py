@@ -12,7 +12,10 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 # Capitalised Latin-1 words between ASCII spaces, digits and punctuation: nothing to clean.
 _ALREADY_TITLED = r"\A(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+(?:[ -@]++|\z))++(?<! )\z"
+# Latin-1 words between spaces, which ``initcap`` gets right by itself.
+_PLAIN_WORDS = r"\A[a-z A-Zà-öø-þÀ-ÖØ-Þ]*+\z"
 _ALREADY_FOLDED = r"\A[!-~]++(?: [!-~]++)*+\z"
+_HANGUL = r"[\uAC00-\uD7A3]"
 
 
 def strip_text(text: Column) -> Column:
@@ -36,12 +39,13 @@ def title_text(text: Column) -> Column:
     """
     spaced = F.regexp_replace(strip_text(text), f"{_LETTER}+", " $0")
     titled = F.regexp_replace(F.initcap(spaced), f" (?={_LETTER})", "")
-    return _null_only_if(text, F.when(text.rlike(_ALREADY_TITLED), text).otherwise(titled))
+    shortcut = F.when(text.rlike(_ALREADY_TITLED), text).when(text.rlike(_PLAIN_WORDS), F.initcap(F.trim(text)))
+    return _null_only_if(text, shortcut.otherwise(titled))
 
 
 def fold_accents(text: Column) -> Column:
     """Decompose, drop combining marks, strip and leave one space per run of white space. Case stays."""
-    unmarked = F.regexp_replace(F.translate(text, *_base_characters()), r"\p{M}+", "")
+    unmarked = F.regexp_replace(F.translate(_split_hangul(text), *_base_characters()), r"\p{M}+", "")
     folded = F.trim(F.regexp_replace(unmarked, r"(?U)[\s\x1c-\x1f]+", " "))
     return _null_only_if(text, F.when(text.rlike(_ALREADY_FOLDED), text).otherwise(folded))
 
@@ -61,6 +65,21 @@ def _null_only_if(source: Column, cleaned: Column) -> Column:
     return F.when(source.isNotNull(), F.coalesce(cleaned, F.lit("")))
 
 
+def _split_hangul(text: Column) -> Column:
+    """Hangul syllables decompose by arithmetic, into two or three letters (Unicode standard, section 3.12)."""
+
+    def letter(first: int, count: int, index: Column) -> Column:
+        return F.substr(F.lit("".join(map(chr, range(first, first + count)))), index.cast("int") % count + 1, F.lit(1))
+
+    def split(character: Column) -> Column:
+        index = F.ascii(character) - 0xAC00
+        final = F.when(index % 28 > 0, letter(0x11A7, 28, index))
+        letters = F.concat_ws("", letter(0x1100, 19, index / 588), letter(0x1161, 21, index / 28), final)
+        return F.when(character.rlike(_HANGUL), letters).otherwise(character)
+
+    return F.when(text.rlike(_HANGUL), F.array_join(F.transform(F.split(text, ""), split), "")).otherwise(text)
+
+
 @cache
 def _base_characters() -> tuple[str, str]:
     """Every character that decomposes into one base character and marks, and those base characters."""

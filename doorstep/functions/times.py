@@ -20,13 +20,15 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _YEAR = r"\A(?:20\d\d|167[89]|16[89]\d|1[7-9]\d\d|21\d\d|22[0-5]\d|226[01])-"
 # The shape is checked first because a cast also accepts "2026" and the serial number "46012".
 _ISO = _YEAR + r"\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
+# Nearly every cell has this form, which is the cheapest to recognise.
+_USUAL = r"\A20\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _CLOCK = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def coerce_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     """Read an ISO date or timestamp, or else the first of ``formats`` that fits; otherwise null."""
     stripped = strip_text(text)
-    iso = F.when(text.rlike(_ISO), text).when(stripped.rlike(_ISO), stripped).try_cast("timestamp_ntz")
+    iso = F.when(text.rlike(_USUAL), text).when(stripped.rlike(_ISO), stripped).try_cast("timestamp_ntz")
     return F.coalesce(iso, *(_read_formatted(stripped, pattern) for pattern in formats))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.columns import present
-from doorstep.operators.duplicates import latest_rows
+from doorstep.operators.duplicates import deduplicate, latest_rows
 from doorstep.session import run_together
 from doorstep.sinks.batches import BatchLog, KeyedTable
 
@@ -23,13 +23,13 @@ class CurrentTrips:
 
     def start(self, trips: DataFrame) -> None:
         """Store the last silver row of each sub-order as batch ``START``."""
-        rows = latest_rows(trips.where(present("suborder_id")), ["suborder_id"], F.col("row_id"))
+        rows = deduplicate(trips.where(present("suborder_id")), ["suborder_id"], -F.col("row_id"))
         unchanged = {
             "update_id": F.lit(None).cast("bigint"),
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "origin": F.lit(KEPT),
         }
-        self._table.upsert(rows.drop("row_id").withColumns(unchanged), START)
+        self._table.upsert(rows.drop("row_id", "copies").withColumns(unchanged), START)
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Merge cleaned updates under a ``batch_id`` above all earlier ones.

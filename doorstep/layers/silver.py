@@ -5,7 +5,7 @@ and reads only the columns that a query goes on to use.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from doorstep.functions.numbers import parse_boolean, parse_quoted_number
 from doorstep.functions.outcomes import on_time_flag, undelivered_flag
 from doorstep.functions.text import strip_text, title_text
 from doorstep.functions.times import coerce_timestamp, elapsed_days
-from doorstep.operators.columns import drop_columns, map_columns, require_columns
+from doorstep.operators.columns import drop_columns, require_columns
 from doorstep.operators.duplicates import deduplicate, distinct_rows
 from doorstep.sheets import RETURNS, STATUSES, TRIPS, Sheet
 from doorstep.sources.xlsx import MAX_SHEET_ROWS
@@ -36,37 +36,26 @@ def silver_trips(bronze: DataFrame, date_formats: Sequence[str] = (), strict: bo
     unless ``strict`` makes it fail the query.
     """
     check_bronze({TRIPS: bronze})
-    trips = _typed_dates(clean_names(bronze, TRIPS), TRIPS, date_formats).withColumns(
-        {
-            "status": _clean_status(F.col("status")),
-            "region": strip_text(F.col("region")),
-            "volume_m3": parse_quoted_number(F.col("volume_m3"), strict),
-            "merchant": title_text(F.col("merchant")),
-            "is_active": parse_boolean(F.col("is_active")),
-            "delay_days": elapsed_days(F.col("promised_at"), F.col("delivered_at")),
-        }
-    )
-    return trips.withColumns(
-        {"is_on_time": on_time_flag(F.col("delay_days")), "is_undelivered": undelivered_flag(F.col("status"))}
-    )
+    cleaned = clean_names(bronze, TRIPS).withColumns(_trip_rules(tuple(date_formats), strict))
+    return cleaned.withColumns(_trip_outcomes())
 
 
 def silver_returns(bronze: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Clean raw returns. Any of the five title-cased columns may be absent from the input."""
     check_bronze({RETURNS: bronze})
-    returns = _typed_dates(clean_names(bronze, RETURNS), RETURNS, date_formats)
-    returns = map_columns(returns, title_text, RETURN_TEXT_COLUMNS)
-    return returns.withColumn("days_to_return", elapsed_days(F.col("trip_at"), F.col("returned_at")))
+    cells = clean_names(bronze, RETURNS)
+    rules = {name: rule for name, rule in _return_rules(tuple(date_formats)).items() if name in cells.columns}
+    return cells.withColumns(rules).withColumn("days_to_return", elapsed_days(F.col("trip_at"), F.col("returned_at")))
 
 
 def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """Keep the first row of each sub-order on each route. On another route it is a new attempt."""
-    return deduplicate(trips, ["suborder_id", "route_id"], "row_id")
+    return deduplicate(trips, ["suborder_id", "route_id"], F.col("row_id"))
 
 
 def deduplicate_returns(returns: DataFrame) -> DataFrame:
-    """Keep the first of the returns that are equal in every cleaned cell."""
-    return distinct_rows(returns, "row_id")
+    """Keep the first of the returns that are equal in every cleaned cell, whatever file they came from."""
+    return distinct_rows(returns, [name for name in RETURNS.clean_names.values() if name in returns.columns], "row_id")
 
 
 def check_bronze(tables: Mapping[Sheet, DataFrame]) -> None:
@@ -94,10 +83,29 @@ def with_row_id(bronze: DataFrame) -> DataFrame:
     return bronze.select(F.coalesce(row_id, overflow).alias("row_id"), "*")
 
 
-def _typed_dates(df: DataFrame, sheet: Sheet, formats: Sequence[str]) -> DataFrame:
-    return map_columns(df, partial(coerce_timestamp, formats=formats), DATE_COLUMNS[sheet])
-
-
-def _clean_status(status: Column) -> Column:
-    """Nearly all statuses are spelled correctly, which a comparison finds faster than a pattern."""
-    return F.when(status.isin(*STATUSES), status).otherwise(title_text(status))
+# The rules are built once, because each costs many calls into the JVM and streams clean batch after batch.
+@cache
+def _trip_rules(date_formats: tuple[str, ...], strict: bool) -> dict[str, Column]:
+    status = F.col("status")
+    return {
+        "status": F.when(status.isin(*STATUSES), status).otherwise(title_text(status)),
+        "region": strip_text(F.col("region")),
+        "volume_m3": parse_quoted_number(F.col("volume_m3"), strict),
+        "merchant": title_text(F.col("merchant")),
+        "is_active": parse_boolean(F.col("is_active")),
+        **{name: coerce_timestamp(F.col(name), date_formats) for name in DATE_COLUMNS[TRIPS]},
+    }
+
+
+@cache
+def _trip_outcomes() -> dict[str, Column]:
+    delay = elapsed_days(F.col("promised_at"), F.col("delivered_at"))
+    return {"delay_days": delay, "is_on_time": on_time_flag(delay), "is_undelivered": undelivered_flag(F.col("status"))}
+
+
+@cache
+def _return_rules(date_formats: tuple[str, ...]) -> dict[str, Column]:
+    return {
+        **{name: title_text(F.col(name)) for name in RETURN_TEXT_COLUMNS},
+        **{name: coerce_timestamp(F.col(name), date_formats) for name in DATE_COLUMNS[RETURNS]},
+    }

@@ -4,7 +4,6 @@ Delays build up along a route, so the model learns a *pace*: the factor by which
 stretches the planner's minutes. It is fitted on a log scale, where a few long waits count little.
 """
 
-import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -15,8 +14,8 @@ from doorstep.functions.outcomes import is_completed, route_day, stop_number
 from doorstep.functions.text import plate_key
 from doorstep.functions.times import elapsed_minutes
 from doorstep.models import store
-from doorstep.models.effects import categories, clamp, fit_effects, quantities
-from doorstep.operators.columns import present
+from doorstep.models.effects import apply_effects, fit_effects, magnitude, traits
+from doorstep.operators.columns import literal_name, present
 
 PENALTY = 20.0
 # A pace beyond this factor either way, or a plan of over a day, comes from a mistyped time.
@@ -35,21 +34,20 @@ def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> Data
     pace = F.try_divide("actual_minutes", "planned_minutes")
     history = deliveries.where((route_day() < cutoff) & _plan_is_credible() & pace.between(1 / MAX_PACE, MAX_PACE))
     estimator = LinearRegression(solver="l-bfgs")
-    store.save_model(fit_effects(history, _features(), F.log(pace), estimator, PENALTY, (0.0,)), model_dir)
+    store.save_model(fit_effects(history, _traits(), F.log(pace), estimator, PENALTY, (0.0,)), model_dir)
 
     later = deliveries.where((route_day() >= cutoff) & present("planned_minutes", "actual_minutes"))
-    scored = score_arrival_time(later, model_dir)
-    scores = store.save_scores(scored.select("row_id", "planned_minutes", "actual_minutes", "predicted_minutes"), model_dir)
+    scored = score_arrival_time(later, model_dir).select("row_id", "planned_minutes", "actual_minutes", "predicted_minutes")
+    scores = store.save_scores(scored, model_dir)
     store.save_report(arrival_report(scores), model_dir)
     return scores
 
 
 def score_arrival_time(trips: DataFrame, model_dir: str) -> DataFrame:
     """Add ``predicted_minutes`` to silver trips. An estimate that is not credible is left as it is."""
-    scored = store.load_model(model_dir).transform(trips.withColumns(_features()))
-    pace = F.exp(clamp(F.col("prediction"), -math.log(MAX_PACE), math.log(MAX_PACE)))
-    predicted = _planned_minutes() * F.when(_plan_is_credible(), pace).otherwise(1.0)
-    return scored.select(*trips.columns, predicted.alias("predicted_minutes"))
+    pace = F.when(_plan_is_credible(), F.exp("prediction")).otherwise(1.0)
+    scored = apply_effects(trips, _traits(), model_dir)
+    return scored.select(*map(literal_name, trips.columns), (_planned_minutes() * pace).alias("predicted_minutes"))
 
 
 def arrival_report(scores: DataFrame) -> DataFrame:
@@ -69,10 +67,11 @@ def _plan_is_credible() -> Column:
     return _planned_minutes().between(1, MAX_PLANNED_MINUTES)
 
 
-def _features() -> dict[str, Column]:
-    return {
-        **categories(
-            vehicle=plate_key(F.col("vehicle")), company=F.col("company"), hub=F.col("hub"), locality=F.col("locality")
-        ),
-        **quantities(lateness_in_route=F.log(clamp(stop_number(), 1, 12) / 6)),
-    }
+def _traits() -> Column:
+    return traits(
+        vehicle=plate_key(F.col("vehicle")),
+        company=F.col("company"),
+        hub=F.col("hub"),
+        locality=F.col("locality"),
+        place_in_route=magnitude(stop_number()),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.outcomes import route_day, stated_cause
 from doorstep.functions.text import is_blank, match_key
 from doorstep.models import store
-from doorstep.operators.columns import present
+from doorstep.operators.columns import literal_name, present
 from doorstep.operators.grouping import top_values
 from doorstep.scratch import materialize
 
@@ -59,7 +59,7 @@ def fit_comment_model(examples: DataFrame) -> PipelineModel:
 def classify_comments(trips: DataFrame, model_dir: str) -> DataFrame:
     """Add ``predicted_cause``, which depends on the comment alone, not on its case, accents or spacing."""
     classified = store.load_model(model_dir).transform(trips.select("*", _text()))
-    return classified.select(*trips.columns, "predicted_cause")
+    return classified.select(*map(literal_name, trips.columns), "predicted_cause")
 
 
 def comment_report(scores: DataFrame) -> DataFrame:

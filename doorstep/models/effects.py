@@ -1,59 +1,59 @@
-"""The model behind the trip predictions: one additive effect per vehicle, locality, merchant and so on.
+"""The model behind the trip predictions: one additive effect per vehicle, locality, size class and so on.
 
-Categories are hashed, so no dictionary of them is built and an unseen or null one simply adds nothing.
-A ridge penalty pulls the effects of rarely seen categories towards zero.
+Traits are hashed, so no dictionary of them is built and an unseen one simply adds nothing. A ridge
+penalty pulls the effects of rarely seen traits towards zero.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.columns import union_all
+from doorstep.models.store import load_model
 from doorstep.scratch import materialize
 
-LABEL = "label"
+# The hash space grows with the history, at one slot per 16 examples or so, between these sizes.
 MIN_HASH_BITS, MAX_HASH_BITS = 14, 22
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 20
 
 
-def categories(**values: Column) -> dict[str, Column]:
-    """Features that get one effect per value."""
-    return {f"x_{name}": value.cast("string") for name, value in values.items()}
+def traits(**values: Column) -> Column:
+    """Describe a row by one hash per named value. Null is a value like any other."""
+    return F.array(*(F.hash(F.lit(name), value) for name, value in values.items())).alias("traits")
 
 
-def quantities(**values: Column) -> dict[str, Column]:
-    """Features that get one slope. They should be near 0 for a typical trip, which stands in for null."""
-    return {f"x_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}
-
-
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    """Limit a value so that a mistyped one cannot dominate. Null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+def magnitude(value: Column) -> Column:
+    """A class per doubling of a positive quantity, so that a mistyped one cannot dominate; otherwise null."""
+    return F.floor(F.log2(value))
 
 
 def fit_effects(
     examples: DataFrame,
-    features: Mapping[str, Column],
+    described: Column,
     label: Column,
     estimator: LogisticRegression | LinearRegression,
     penalty: float,
     neutral_labels: Sequence[float],
 ) -> PipelineModel:
-    """Fit ``estimator`` to the examples.
+    """Fit ``estimator`` to examples that are ``described`` by ``traits``.
 
-    ``penalty`` weighs against the summed loss, so its pull fades for categories with many examples. One
-    featureless example per neutral label keeps the fit defined when history is empty or all alike.
+    ``penalty`` weighs against the summed loss, so its pull fades for traits with many examples. One
+    example without traits per neutral label keeps the fit defined when history is empty or all alike.
     """
-    rows = materialize(examples.select(label.cast("double").alias(LABEL), *(x.alias(n) for n, x in features.items())))
+    rows = materialize(examples.select(label.cast("double").alias("label"), described))
+    neutral = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(neutral_labels))), traits())
     count = rows.count() + len(neutral_labels)
-    neutral = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(neutral_labels))).alias(LABEL))
 
-    bits = min(max(count.bit_length() - 3, MIN_HASH_BITS), MAX_HASH_BITS)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
+    bits = min(max((count // 16).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits)
     estimator = estimator.setRegParam(penalty / count).setStandardization(False).setMaxIter(MAX_ITERATIONS)
-    return PipelineModel([hasher, estimator.fit(hasher.transform(union_all([rows, neutral])))])
+    return PipelineModel([hasher, estimator.fit(hasher.transform(rows.union(neutral)))])
+
+
+def apply_effects(rows: DataFrame, described: Column, model_dir: str) -> DataFrame:
+    """Add the output columns of the stored model to rows that are ``described`` as its examples were."""
+    return load_model(model_dir).transform(rows.select("*", described))

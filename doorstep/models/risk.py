@@ -1,6 +1,5 @@
 """The chance that a delivery attempt fails, and that a package comes back."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -13,8 +12,8 @@ from doorstep.functions.outcomes import is_attempt, is_failed, route_day, stated
 from doorstep.functions.text import plate_key
 from doorstep.functions.times import date_key
 from doorstep.models import store
-from doorstep.models.effects import categories, clamp, fit_effects, quantities
-from doorstep.operators.columns import present
+from doorstep.models.effects import apply_effects, fit_effects, magnitude, traits
+from doorstep.operators.columns import literal_name, present
 from doorstep.scratch import materialize
 
 PENALTY = 8.0
@@ -24,33 +23,33 @@ RISK_LEVELS = 10_000
 def predict_failed_delivery(trips: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Train on the attempts that left before ``cutoff``, store the model, and score the later ones with it."""
     attempts = trips.where(is_attempt()).withColumn("failed", is_failed().cast("int"))
-    store.save_model(_fit(attempts.where(route_day() < cutoff), _dispatch_features(), "failed"), model_dir)
+    store.save_model(_fit(attempts.where(route_day() < cutoff), _dispatch_traits(), "failed"), model_dir)
     scored = score_failure_risk(attempts.where(route_day() >= cutoff), model_dir)
     return _reported(scored.select("row_id", "failed", "risk"), "failed", model_dir)
 
 
 def score_failure_risk(trips: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``risk`` of failure to silver trips. It uses only what is known when the route leaves."""
-    return _score(trips, _dispatch_features(), model_dir)
+    return _score(trips, _dispatch_traits(), model_dir)
 
 
 def predict_package_return(trips: DataFrame, returns: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Train on the packages first attempted before ``cutoff``, store the model, and score the later ones."""
     labels = returns.select(F.col("label_id").alias("package_id"), F.lit(1).alias("returned")).distinct()
     packages = materialize(first_attempts(trips).join(labels, "package_id", "left").fillna({"returned": 0}))
-    store.save_model(_fit(packages.where(route_day() < cutoff), _package_features(), "returned"), model_dir)
+    store.save_model(_fit(packages.where(route_day() < cutoff), _package_traits(), "returned"), model_dir)
     scored = score_return_risk(packages.where(route_day() >= cutoff), model_dir)
     return _reported(scored.select("package_id", "returned", "risk"), "returned", model_dir)
 
 
 def score_return_risk(packages: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``risk`` of coming back to the rows of ``first_attempts``."""
-    return _score(packages, _package_features(), model_dir)
+    return _score(packages, _package_traits(), model_dir)
 
 
 def first_attempts(trips: DataFrame) -> DataFrame:
     """Each package with what its first delivery attempt showed."""
-    seen = ["status", "failure_reason", "merchant", "vehicle", "hub", "volume_m3"]
+    seen = ["status", "failure_reason", "merchant", "hub", "volume_m3"]
     return (
         trips.where(is_attempt() & present("package_id", "route_started_at"))
         .groupBy("package_id")
@@ -81,50 +80,37 @@ def risk_report(scores: DataFrame, outcome: str) -> DataFrame:
     )
 
 
-def _dispatch_features() -> dict[str, Column]:
-    days_overdue = F.datediff(route_day(), date_key(F.col("promised_at")))
-    return {
-        **categories(
-            vehicle=plate_key(F.col("vehicle")),
-            company=F.col("company"),
-            hub=F.col("hub"),
-            locality=F.col("locality"),
-            merchant=F.col("merchant"),
-            weekday=F.weekday(route_day()),
-        ),
-        **quantities(
-            size=_relative_size(),
-            lateness_in_route=F.log(clamp(stop_number(), 1, 40) / 8),
-            overdue=clamp(days_overdue, 0, 2),
-        ),
-    }
-
-
-def _package_features() -> dict[str, Column]:
-    return {
-        **categories(
-            status=F.col("status"),
-            cause=F.when(is_failed(), stated_cause()),
-            merchant=F.col("merchant"),
-            hub=F.col("hub"),
-        ),
-        **quantities(size=_relative_size()),
-    }
-
-
-def _relative_size() -> Column:
-    """The volume on a log scale, with 0 at a typical parcel of 20 litres."""
-    volume = F.col("volume_m3")
-    return clamp(F.log(F.when(volume > 0, volume) / 0.02), -5, 5)
-
-
-def _fit(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> PipelineModel:
-    return fit_effects(examples, features, F.col(outcome), LogisticRegression(), PENALTY, neutral_labels=(0.0, 1.0))
-
-
-def _score(rows: DataFrame, features: Mapping[str, Column], model_dir: str) -> DataFrame:
-    scored = store.load_model(model_dir).transform(rows.withColumns(features))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+def _dispatch_traits() -> Column:
+    return traits(
+        vehicle=plate_key(F.col("vehicle")),
+        company=F.col("company"),
+        hub=F.col("hub"),
+        locality=F.col("locality"),
+        merchant=F.col("merchant"),
+        weekday=F.weekday(route_day()),
+        size=magnitude(F.col("volume_m3")),
+        place_in_route=magnitude(stop_number()),
+        days_overdue=magnitude(F.datediff(route_day(), date_key(F.col("promised_at")))),
+    )
+
+
+def _package_traits() -> Column:
+    return traits(
+        status=F.col("status"),
+        cause=F.when(is_failed(), stated_cause()),
+        merchant=F.col("merchant"),
+        hub=F.col("hub"),
+        size=magnitude(F.col("volume_m3")),
+    )
+
+
+def _fit(examples: DataFrame, described: Column, outcome: str) -> PipelineModel:
+    return fit_effects(examples, described, F.col(outcome), LogisticRegression(), PENALTY, neutral_labels=(0.0, 1.0))
+
+
+def _score(rows: DataFrame, described: Column, model_dir: str) -> DataFrame:
+    scored = apply_effects(rows, described, model_dir)
+    return scored.select(*map(literal_name, rows.columns), vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
 def _reported(scores: DataFrame, outcome: str, model_dir: str) -> DataFrame:

@@ -10,36 +10,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.columns import literal_name, present
+from doorstep.operators.joins import lookup_join
+from doorstep.scratch import materialize
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Keep the first row of each key by the unique column ``order``, and every row with a null key.
+def mark_repeats(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Add the ``copies`` of each row's key, and ``is_repeat`` for all but the first by the unique ``order``.
 
-    ``copies`` is the number of rows that a kept row stands for.
+    A row with a null key repeats nothing. Only the keys are shuffled to find those that repeat; if these
+    are few, the rows themselves never move.
     """
-    own_group = F.when(~present(*keys), F.col(order))
-    groups = df.groupBy(*keys, own_group).agg(
-        F.min_by(_payload(df, keys), order).alias("kept"), F.count("*").alias("copies")
-    )
-    return groups.select(*_unpacked(df, keys), "copies")
+    groups = df.where(present(*keys)).groupBy(*keys).agg(F.min(order).alias("_first"), F.count("*").alias("copies"))
+    marked = lookup_join(df.drop("copies"), materialize(groups.where(F.col("copies") > 1)), keys)
+    return marked.withColumns(
+        {"copies": F.coalesce("copies", F.lit(1)), "is_repeat": F.coalesce(order > F.col("_first"), F.lit(False))}
+    ).drop("_first")
 
 
-def distinct_rows(df: DataFrame, order: str) -> DataFrame:
-    """Merge rows that differ only in ``order``, keeping its lowest value and counting the ``copies``."""
-    cells = [literal_name(name) for name in df.columns if name != order]
-    merged = df.groupBy(*cells).agg(F.min(order).alias(order), F.count("*").alias("copies"))
+def deduplicate(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Keep the first row of each key and every row with a null key, with the ``copies`` it stands for."""
+    return mark_repeats(df, keys, order).where(~F.col("is_repeat")).drop("is_repeat")
+
+
+def distinct_rows(df: DataFrame, cells: Sequence[str], order: str) -> DataFrame:
+    """Keep the first of the rows that are equal in ``cells``, nulls included, with the ``copies`` it stands for."""
+    others = [name for name in df.columns if name not in (*cells, order)]
+    kept = (F.min_by(literal_name(name), order).alias(name) for name in others)
+    merged = df.groupBy(*cells).agg(F.min(order).alias(order), F.count("*").alias("copies"), *kept)
     return merged.select(*map(literal_name, df.columns), "copies")
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:
     """Keep the row with the highest ``version`` of each key. Null is a key like any other."""
-    latest = df.groupBy(*keys).agg(F.max_by(_payload(df, keys), version).alias("kept"))
-    return latest.select(*_unpacked(df, keys))
-
-
-def _payload(df: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(literal_name(name) for name in df.columns if name not in keys))
-
-
-def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[Column]:
-    return [F.col(name) if name in keys else F.col("kept")[name].alias(name) for name in df.columns]
+    row = F.struct(*(literal_name(name) for name in df.columns if name not in keys))
+    latest = df.groupBy(*keys).agg(F.max_by(row, version).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*map(literal_name, df.columns))

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import is_blank
-from doorstep.operators.columns import present
-from doorstep.operators.joins import lookup_join
-from doorstep.scratch import materialize
+from doorstep.operators.duplicates import mark_repeats
 
 PASSED = "passed"
 HELD = "held"
@@ -14,14 +12,6 @@ HELD = "held"
 
 def dispatch_issues(trips: DataFrame) -> DataFrame:
     """Every silver trip with the list of its ``issues``, which is empty if it may leave."""
-    listing = ["package_id", "route_id"]
-    repeated = (
-        trips.where(present(*listing))
-        .groupBy(*listing)
-        .agg(F.min("row_id").alias("first_listed"), F.count("*").alias("listings"))
-        .where(F.col("listings") > 1)
-        .drop("listings")
-    )
     rules = {
         "no_suborder": is_blank(F.col("suborder_id")),
         "no_package": is_blank(F.col("package_id")),
@@ -30,10 +20,11 @@ def dispatch_issues(trips: DataFrame) -> DataFrame:
         "no_address": is_blank(F.col("address")),
         "bad_volume": F.coalesce("volume_m3", F.lit(0.0)) <= 0,
         "no_promised_date": F.col("promised_at").isNull(),
-        "listed_twice": F.col("row_id") > F.col("first_listed"),
+        "listed_twice": F.col("is_repeat"),
     }
     issues = F.array_remove(F.array(*(F.when(broken, name).otherwise("") for name, broken in rules.items())), "")
-    return lookup_join(trips, materialize(repeated), listing).withColumn("issues", issues).drop("first_listed")
+    listings = mark_repeats(trips, ["package_id", "route_id"], F.col("row_id"))
+    return listings.withColumn("issues", issues).drop("copies", "is_repeat")
 
 
 def validate_dispatch(spark: SparkSession, trips: DataFrame, output_dir: str) -> DataFrame:

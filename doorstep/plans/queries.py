@@ -31,7 +31,7 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips and returns to the two silver tables; returns their quality summary."""
     bronze = read_table(spark, data_dir, TRIP_SHEET), read_table(spark, data_dir, RETURN_SHEET)
-    return refresh.refine_silver(spark, _warehouse(spark).root, datetime.now(UTC), bronze=bronze)
+    return refresh.replace_silver(_warehouse(spark), *bronze, datetime.now(UTC))
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:

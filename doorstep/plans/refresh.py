@@ -72,17 +72,28 @@ def refine_silver(
     strict: bool = False,
     deduplicate: bool = False,
     date_formats: Sequence[str] = (),
-    bronze: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Replace both silver tables, and return the quality summary of what was stored.
+    """Replace both silver tables from stored bronze, and return the quality summary of what was stored.
 
     ``strict`` stops at an unreadable volume before anything is replaced. ``deduplicate`` removes
-    repeated rows, which changes the KPIs. ``date_formats`` are accepted besides ISO. ``bronze`` gives
-    raw trips and returns that are kept outside the warehouse. Null dates and the distributions of
-    status and merchant are left in ``_quality``.
+    repeated rows, which changes the KPIs. ``date_formats`` are accepted besides ISO. Null dates and the
+    distributions of status and merchant are left in ``_quality``.
     """
     store = Warehouse(spark, warehouse)
-    raw_trips, raw_returns = bronze or store.scan_tables(BRONZE_TABLES.values()).values()
+    raw_trips, raw_returns = store.scan_tables(BRONZE_TABLES.values()).values()
+    return replace_silver(store, raw_trips, raw_returns, run_ts, strict, deduplicate, date_formats)
+
+
+def replace_silver(
+    store: Warehouse,
+    raw_trips: DataFrame,
+    raw_returns: DataFrame,
+    run_ts: datetime,
+    strict: bool = False,
+    deduplicate: bool = False,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """``refine_silver`` for raw trips and returns from any source."""
     silver.check_bronze({TRIPS: raw_trips, RETURNS: raw_returns})
     if strict:
         quality.volume_validation(raw_trips, strict=True)

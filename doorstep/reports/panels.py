@@ -139,7 +139,9 @@ def trip_detail_sample(fact: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` trips for display, with the document shortened and the flags in words."""
     document, reason = F.col("document_id"), F.col("failure_reason")
     shortened = F.concat(F.left(document, F.lit(4)), F.lit(ELLIPSIS), F.right(document, F.lit(3)))
-    return first_rows(fact, n, ["row_id"]).select(
+    # Finding the cut from the ids alone lets the scan of the other columns skip nearly every row.
+    last_shown = first_rows(fact.select("row_id"), n, ["row_id"]).agg(F.max("row_id")).scalar()
+    return first_rows(fact.where(F.col("row_id") <= last_shown), n, ["row_id"]).select(
         "row_id",
         F.when(F.length(document) > 7, shortened).otherwise(document).alias("document"),
         "status",

@@ -11,7 +11,7 @@ from doorstep.functions.times import format_timestamp
 from doorstep.operators.columns import literal_name, map_columns
 from doorstep.session import run_together
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 # Keeps every part file within the row limit of a spreadsheet.
 MAX_RECORDS_PER_FILE = 1_000_000
 

@@ -22,6 +22,7 @@ DAMAGE = (
     ValueError,
 )
 MAX_SHEET_ROWS = 2**20
+_CHUNK_BYTES = 2**16
 
 # Built-in number formats that show a date or a time of day (ECMA-376 part 1, 18.8.30).
 _BUILT_IN_FORMATS = {
@@ -52,13 +53,13 @@ class Workbook:
         from_1904 = any(tag.get("date1904") in ("1", "true") for tag in book.iterfind("{*}workbookPr"))
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         self._formats = self._cell_formats(by_kind["styles"]) if "styles" in by_kind else {}
-        shared = self._stream(by_kind["sharedStrings"], "si") if "sharedStrings" in by_kind else ()
+        shared = self._stream(by_kind["sharedStrings"], "{*}sst") if "sharedStrings" in by_kind else ()
         self._strings = [self._rich_text(item) for item in shared]
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
         """The number and the cells of each row that holds a value."""
         number, positions = 0, {}
-        for row in self._stream(self.sheets[sheet], "row"):
+        for row in self._stream(self.sheets[sheet], "*/{*}sheetData"):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {number} follows row {previous}")
@@ -67,7 +68,8 @@ class Workbook:
                 letters = cell.get("r", "").rstrip("0123456789")
                 if letters not in positions:
                     positions[letters] = _column_position(letters)
-                cells += [None] * (positions[letters] - len(cells))
+                if positions[letters] > len(cells):
+                    cells += [None] * (positions[letters] - len(cells))
                 cells.append(self._text(cell))
             if any(cells):
                 yield number, cells
@@ -121,13 +123,19 @@ class Workbook:
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
-        wanted = self._namespace + tag
+    def _stream(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """The children of one element, parsed a chunk at a time and dropped once they were handed out."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == wanted:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
 
 
 def _column_position(letters: str) -> int:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: how they start and resume, and how an archive is replayed through them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,8 @@ class StreamJob(ABC):
     """A stream whose tables and checkpoint live in ``folder``. Started again, it resumes where it stopped."""
 
     output_mode = "update"
+    # The raw columns that the job reads, if it does not read all.
+    input_columns: Collection[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -70,7 +72,12 @@ def replay(job: StreamJob, archives: Sequence[DataFrame], arrival: str, runs: in
     spark = job.spark
     landing = [f"{scratch_folder(spark, 'landing')}.parquet" for _ in archives]
     partitions = max(archive.rdd.getNumPartitions() for archive in archives)
+
+    def land(rows: DataFrame, folder: str) -> None:
+        unread = set(rows.columns) - set(job.input_columns or rows.columns)
+        rows.drop(*unread).write.mode("append").parquet(folder)
+
     for deliveries in zip(*(split_in_order(archive, arrival, runs) for archive in archives)):
-        run_together(spark, (partial(df.write.parquet, path, "append") for df, path in zip(deliveries, landing)))
+        run_together(spark, (partial(land, rows, folder) for rows, folder in zip(deliveries, landing)))
         job.start(*landing, state_partitions=max(partitions, 1)).awaitTermination()
     return job.read()

@@ -1,12 +1,14 @@
 """Returns paired with trips while both sheets keep arriving."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.outcomes import route_day
 from doorstep.functions.times import date_key
 from doorstep.layers.silver import silver_returns, silver_trips
-from doorstep.operators.columns import present
+from doorstep.operators.columns import present, union_all
 from doorstep.sinks.batches import BatchLog
 from doorstep.streaming.feeds import RETURN_ROWS, TRIP_ROWS, read_feed
 from doorstep.streaming.job import StreamJob
@@ -15,45 +17,56 @@ from doorstep.streaming.job import StreamJob
 class ReturnMatches(StreamJob):
     """Every pair of a return and a trip that carried its package up to ``max_days`` before.
 
-    A stream-stream join emits a pair once, when its later side arrives. The trips of a package are spread
-    over ``salts`` keys and its returns copied to each, so that a placeholder label does not fill one task.
-    Neither setting may change once the job has run.
+    Either side may be arbitrarily late, so a stream-stream join could never drop a row from its state, and
+    would hold all rows of a much-used label in one task. Instead both streams are logged to Parquet, and
+    each batch is joined with the logged rows of nearby days. A pair is stored when its later side arrives.
     """
 
     output_mode = "append"
+    input_columns = (
+        *("row_id", "lpn", "fechainicioruta", "idruta", "estado"),
+        *("nro_etiqueta", "fecha_devolucion", "observaciones"),
+    )
 
-    def __init__(self, spark: SparkSession, folder: str, max_days: int = 30, salts: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, max_days: int = 30):
         super().__init__(spark, folder)
+        self._movements = BatchLog(spark, f"{folder}/package_movements")
         self._pairs = BatchLog(spark, f"{folder}/return_matches")
         self._max_days = max_days
-        self._salts = salts
 
     def stream(self, trips_landing: str, returns_landing: str) -> DataFrame:
         trips = silver_trips(read_feed(self.spark, trips_landing, TRIP_ROWS)).select(
-            F.col("row_id").alias("trip_row_id"),
-            "package_id",
-            "route_id",
-            "status",
-            route_day().alias("left_on"),
-            F.pmod(F.hash("row_id"), self._salts).alias("salt"),
+            "package_id", route_day().alias("day"), F.col("row_id").alias("trip_row_id"), "route_id", "status"
         )
         returns = silver_returns(read_feed(self.spark, returns_landing, RETURN_ROWS)).select(
-            F.col("row_id").alias("return_row_id"),
             F.col("label_id").alias("package_id"),
+            date_key(F.col("returned_at")).alias("day"),
+            F.col("row_id").alias("return_row_id"),
             "reason",
-            date_key(F.col("returned_at")).alias("back_on"),
-            F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))).alias("salt"),
-        )
-        return (
-            trips.where(present("package_id", "left_on"))
-            .join(returns.where(present("package_id", "back_on")), ["package_id", "salt"])
-            .withColumn("days_between", F.datediff("back_on", "left_on"))
-            .where(F.col("days_between").between(0, self._max_days))
-            .select("return_row_id", "trip_row_id", "package_id", "route_id", "status", "reason", "days_between")
         )
+        return union_all([trips, returns]).where(present("package_id"))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        self._pairs.append(rows, batch_id)
+        new = self._movements.append(rows, batch_id)
+        pairs = [self._match(new, new)]
+        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
+        if first_day and (earlier := self._movements.batch_ids(before=batch_id)):
+            reach = timedelta(self._max_days)
+            nearby = self._movements.read(earlier).where(F.col("day").between(first_day - reach, last_day + reach))
+            pairs += [self._match(new, nearby), self._match(nearby, new)]
+        self._pairs.append(union_all(pairs), batch_id)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
+
+    def _match(self, with_trips: DataFrame, with_returns: DataFrame) -> DataFrame:
+        trips = with_trips.where(present("trip_row_id")).drop("return_row_id", "reason")
+        returns = with_returns.where(present("return_row_id")).select(
+            "package_id", F.col("day").alias("returned_on"), "return_row_id", "reason"
+        )
+        return (
+            trips.join(returns, "package_id")
+            .withColumn("days_between", F.datediff("returned_on", "day"))
+            .where(F.col("days_between").between(0, self._max_days))
+            .select("return_row_id", "trip_row_id", "package_id", "route_id", "status", "reason", "days_between")
+        )

@@ -19,6 +19,8 @@ from doorstep.sinks.batches import DELETED, BatchLog, KeyedTable
 from doorstep.streaming.feeds import UPDATE_ROWS, read_feed
 from doorstep.streaming.job import StreamJob
 
+_MESSAGE = ("update_id", "changed_at", "estado")
+
 
 class SilverUpdates(StreamJob):
     """The log of all messages, cleaned like silver trips and without repeats."""
@@ -42,6 +44,8 @@ class SilverUpdates(StreamJob):
 class HourlyKpis(StreamJob):
     """Completed, failed and on-time visits per hub and clock hour. Late messages correct earlier hours."""
 
+    input_columns = (*_MESSAGE, "ct", "volumen", "fechapactada", "fechaentregareal")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._hours = KeyedTable(spark, f"{folder}/hourly_kpis", ["hub", "hour_start"])
@@ -70,6 +74,8 @@ class FailureAlerts(StreamJob):
     An alert is withdrawn if later messages bring the failed share below ``min_share``.
     """
 
+    input_columns = (*_MESSAGE, "patente")
+
     def __init__(self, spark: SparkSession, folder: str, min_failed: int = 3, min_share: Fraction = Fraction(1, 2)):
         super().__init__(spark, folder)
         self._alerts = KeyedTable(spark, f"{folder}/failure_alerts", ["vehicle", "period_start"])
@@ -102,6 +108,8 @@ class RouteProgress(StreamJob):
     Each batch then recounts only the routes that it touched.
     """
 
+    input_columns = (*_MESSAGE, "idruta", "suborden")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._suborders = KeyedTable(spark, f"{folder}/route_suborders", ["route_id", "suborder_id"])
@@ -137,6 +145,8 @@ class VehicleShifts(StreamJob):
     task orders more rows than a vehicle has periods. A shift is stored under its first period.
     """
 
+    input_columns = (*_MESSAGE, "patente")
+
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 60):
         super().__init__(spark, folder)
         self._periods = KeyedTable(spark, f"{folder}/vehicle_periods", ["vehicle", "period"])
