@@ -64,9 +64,10 @@ def approx_busiest_addresses(trips: DataFrame, share: float = 0.002) -> DataFram
     """
     tracked, listed = math.ceil(12 / share), math.ceil(2 / share)
     destination = F.to_json(F.array("locality", "address"))
+    lot = whole_quotient(F.spark_partition_id(), SKETCHES_PER_MERGE)
     sketches = (
         trips.where(present("locality", "address"))
-        .select(destination.alias("destination"), whole_quotient(F.spark_partition_id(), SKETCHES_PER_MERGE).alias("lot"))
+        .select(destination.alias("destination"), lot.alias("lot"))
         .groupBy("lot")
         .agg(
             F.count("*").alias("total"),

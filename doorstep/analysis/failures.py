@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from doorstep.functions.numbers import percent, rate_at_least, share_at_least
 from doorstep.functions.outcomes import is_attempt, is_failed, route_day, stated_cause
 from doorstep.functions.text import is_blank, match_key, strip_text
-from doorstep.functions.times import year_month
+from doorstep.functions.times import elapsed_minutes, year_month
 from doorstep.operators.columns import present
 from doorstep.operators.joins import lookup_join
-from doorstep.operators.ordered import running_totals
+from doorstep.operators.ordered import block_neighbours, range_blocks, running_totals
 
 # The stage of the delivery chain in which each failure reason has its cause.
 FAILURE_STAGES = {
@@ -167,5 +167,37 @@ def repeat_failure_addresses(trips: DataFrame, min_failed_visits: int = 3) -> Da
     return addresses.where(F.col("failed_visits") >= min_failed_visits)
 
 
+def retry_outcomes(trips: DataFrame) -> DataFrame:
+    """Per cause, null included: how often a failed attempt was repeated, how soon, and how often that worked.
+
+    This shows for which causes another visit is worth its cost. An attempt is a sub-order on a dated route;
+    it succeeded if any of its rows did, and its cause is that of its first row that states one.
+    """
+    attempts = (
+        trips.where(is_attempt() & present("suborder_id", "route_id", "route_started_at"))
+        .withColumn("cause", stated_cause())
+        .groupBy("suborder_id", "route_id")
+        .agg(
+            F.min("route_started_at").alias("started_at"),
+            F.bool_and(is_failed()).alias("failed"),
+            F.min_by("cause", F.when(present("cause"), F.col("row_id"))).alias("cause"),
+        )
+    )
+    keys, order = ["suborder_id"], ["started_at", "route_id"]
+    chained = block_neighbours(range_blocks(attempts, keys, order), keys, order, F.struct("started_at", "failed"))
+    recovered = F.count_if(~F.col("next.failed"))
+    return (
+        chained.where("failed")
+        .groupBy("cause")
+        .agg(
+            F.count("*").alias("failed_attempts"),
+            F.count("next").alias("retried"),
+            recovered.alias("recovered"),
+            percent(recovered, F.count("next")).alias("recovery_pct"),
+            F.avg(elapsed_minutes(F.col("started_at"), F.col("next.started_at")) / 60).alias("avg_hours_to_retry"),
+        )
+    )
+
+
 def _attempt_counts() -> list[Column]:
     return [F.count("*").alias("attempts"), F.count_if(is_failed()).alias("failed")]

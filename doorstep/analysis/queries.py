@@ -138,3 +138,13 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Warehouse(spark, scratch_folder(spark, "summaries"))
     sketches = store.replace_table(estimates.daily_sketches(silver_trips(spark, data_dir)), "daily_sketches")
     return estimates.distinct_rollup(sketches)
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cause of failure, how often and how soon the next attempt succeeds."""
+    return failures.retry_outcomes(silver_trips(spark, data_dir))
+
+
+def hub_merchant_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hub's monthly work rests on its largest merchant."""
+    return service.hub_merchant_dependence(trip_fact(spark, data_dir))

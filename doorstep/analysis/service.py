@@ -213,6 +213,26 @@ def order_fulfilment(trips: DataFrame) -> DataFrame:
     )
 
 
+def hub_merchant_dependence(fact: DataFrame) -> DataFrame:
+    """Per hub and month, its largest merchant and how much of the work would go with that one client.
+
+    ``effective_merchants`` is the number of equally large merchants that would be as concentrated (the
+    inverse Herfindahl index). A network with many clients can still have hubs that live off one.
+    """
+    merchants = (
+        fact.where(present("hub", "merchant", "date_key"))
+        .groupBy("hub", F.trunc("date_key", "month").alias("month"), "merchant")
+        .agg(F.count("*").alias("trips"))
+    )
+    return merchants.groupBy("hub", year_month(F.col("month")).alias("year_month")).agg(
+        F.sum("trips").alias("trips"),
+        F.count("*").alias("merchants"),
+        F.min_by("merchant", F.struct(-F.col("trips"), "merchant")).alias("top_merchant"),
+        percent(F.max("trips"), F.sum("trips")).alias("top_share_pct"),
+        (F.pow(F.sum("trips"), 2) / F.sum(F.pow("trips", 2))).alias("effective_merchants"),
+    )
+
+
 def _last_day(fact: DataFrame) -> Column:
     """The end of the calendar."""
     return fact.agg(F.max("date_key")).scalar()

@@ -295,3 +295,30 @@ consignments AS (
     FROM carried JOIN labels USING (container_id) GROUP BY consignment_id
 )
 SELECT * FROM labels JOIN consignments USING (consignment_id)"""
+
+RETRY_OUTCOMES = f"""{SILVER},
+attempts AS (
+    SELECT suborder_id, route_id, min(route_started_at) AS started, bool_or({_COMPLETED}) AS succeeded,
+        any_value({_CAUSE} ORDER BY row_id) AS cause
+    FROM silver_trips
+    WHERE {_ATTEMPT} AND suborder_id IS NOT NULL AND route_id IS NOT NULL AND route_started_at IS NOT NULL
+    GROUP BY ALL
+),
+chained AS (
+    SELECT *, lead(started) OVER w AS next_started, lead(succeeded) OVER w AS next_succeeded
+    FROM attempts WINDOW w AS (PARTITION BY suborder_id ORDER BY started, route_id)
+)
+SELECT cause, count(*) AS failed_attempts, count(next_started) AS retried, {counted("next_succeeded")} AS recovered,
+    recovered / nullif(retried, 0) * 100 AS recovery_pct,
+    avg({minutes_between("started", "next_started")} / 60) AS avg_hours_to_retry
+FROM chained WHERE NOT succeeded GROUP BY cause"""
+
+HUB_MERCHANT_DEPENDENCE = f"""{SILVER},
+counts AS (
+    SELECT hub, strftime(date_key, '%Y-%m') AS year_month, merchant, count(*) AS n
+    FROM silver_trips WHERE hub IS NOT NULL AND merchant IS NOT NULL AND date_key IS NOT NULL GROUP BY ALL
+)
+SELECT hub, year_month, sum(n)::BIGINT AS trips, count(*) AS merchants,
+    first(merchant ORDER BY n DESC, merchant) AS top_merchant, max(share) * 100 AS top_share_pct,
+    1 / sum(share * share) AS effective_merchants
+FROM (SELECT *, n / sum(n) OVER (PARTITION BY hub, year_month) AS share FROM counts) GROUP BY hub, year_month"""

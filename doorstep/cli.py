@@ -23,6 +23,7 @@ from doorstep.plans.dashboard import refresh_dashboard
 from doorstep.plans.dispatch import validate_dispatch
 from doorstep.plans.extracts import ingest_extracts
 from doorstep.reports import queries as reports
+from doorstep.scratch import scratch_scope
 from doorstep.session import build_session
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.warehouse import Warehouse
@@ -155,8 +156,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorstep", description="Last-mile delivery analytics on Apache Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        about = inspect.getdoc(command)
-        options = subcommands.add_parser(command.__name__.replace("_", "-"), help=about.split("\n")[0], description=about)
+        name, about = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        options = subcommands.add_parser(name, help=about.split("\n")[0], description=about)
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters)[1:]:
             options.add_argument(f"--{parameter.replace('_', '-')}", **OPTIONS[parameter])
@@ -168,4 +169,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "run_ts" in arguments:
         arguments["run_ts"] = arguments["run_ts"] or datetime.now(UTC)
     command = arguments.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **arguments).show(50, truncate=60)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        command(spark, **arguments).show(50, truncate=60)

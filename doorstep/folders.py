@@ -1,21 +1,23 @@
 """Folder lookups that work on every file system Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -23,5 +25,5 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears either completely or not at all."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)

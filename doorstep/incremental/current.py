@@ -40,7 +40,7 @@ class CurrentTrips:
         """
         keyed = updates.where(present("suborder_id"))
         version = F.struct("changed_at", "update_id")
-        stored = self._table.read(before=batch_id, matching=keyed.select("suborder_id"))
+        stored = self._table.look_up(keyed.select("suborder_id").distinct(), before=batch_id)
         known = stored.select("suborder_id", version.alias("stored_version"), "origin")
 
         origin = F.col("origin")
@@ -75,5 +75,5 @@ class CurrentTrips:
         signed = added.withColumn("sign", F.lit(1))
         if batch_id == START:
             return signed
-        replaced = self._table.read(before=batch_id, matching=added.select("suborder_id"))
+        replaced = self._table.look_up(added.select("suborder_id"), before=batch_id)
         return signed.unionByName(replaced.withColumn("sign", F.lit(-1)))

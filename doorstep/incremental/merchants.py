@@ -7,7 +7,7 @@ from doorstep.functions.measures import sum_or_zero, trip_tallies
 from doorstep.incremental.current import START, CurrentTrips
 from doorstep.layers.kpis import merchant_measures
 from doorstep.operators.columns import present, union_all
-from doorstep.scratch import materialize
+from doorstep.scratch import materialize, scratch_scope
 from doorstep.sinks.batches import DELETED, KeyedTable
 
 # All that the KPIs need to know about a trip.
@@ -37,10 +37,9 @@ class MerchantKpis:
 
     def catch_up(self, trips: CurrentTrips) -> None:
         """Apply, in order, each batch of ``trips`` that is not yet in the KPIs."""
-        applied = set(self._tallies.changes.batch_ids())
-        for batch_id in trips.batch_ids():
-            if batch_id not in applied:
-                changes = trips.changes(batch_id).where(present("merchant")).select(*KPI_INPUTS, "sign")
+        for batch_id in sorted(set(trips.batch_ids()) - set(self._tallies.changes.batch_ids())):
+            changes = trips.changes(batch_id).where(present("merchant")).select(*KPI_INPUTS, "sign")
+            with scratch_scope(changes.sparkSession):
                 self._apply(changes if batch_id == START else materialize(changes), batch_id)
 
     def read(self) -> DataFrame:
@@ -52,14 +51,15 @@ class MerchantKpis:
         # Decimals can be taken back without a residue. Volumes too large for them are summed apart.
         exact = F.col("volume_m3").try_cast("decimal(18, 12)")
         outsized = F.when(exact.isNull(), F.col("volume_m3"))
-        added = {**trip_tallies(), "volume": exact, "outsized": outsized, "n_outsized": F.isnotnull(outsized).cast("int")}
+        added = trip_tallies()
+        added.update(volume=exact, outsized=outsized, n_outsized=outsized.isNotNull().cast("int"))
         signed = (F.when(F.col("sign") > 0, value).otherwise(-value).alias(name) for name, value in added.items())
 
         moved = F.signum("rows").cast("int") - F.signum("rows_before").cast("int")
         fleet = (F.when(F.col("kind") == kind, moved).alias(kind) for kind in ("routes", "vehicles"))
         terms = [changes.select("merchant", *signed), self._update_usage(changes, batch_id).select("merchant", *fleet)]
         if batch_id != START:
-            terms.append(self._tallies.read(before=batch_id, matching=changes.select("merchant").distinct()))
+            terms.append(self._tallies.look_up(changes.select("merchant").distinct(), before=batch_id))
 
         stacked = union_all(terms)
         totals = stacked.groupBy("merchant").agg(*(sum_or_zero(name).alias(name) for name in stacked.columns[1:]))
@@ -80,7 +80,7 @@ class MerchantKpis:
         if batch_id == START:
             net = net.withColumn("rows", F.lit(0).cast("bigint"))
         else:
-            net = net.join(self._usage.read(before=batch_id, matching=net.select(keys)), keys, "left")
+            net = net.join(self._usage.look_up(net.select(keys), before=batch_id), keys, "left")
         before = F.coalesce("rows", F.lit(0))
         after = before + F.col("net")
         usage = net.select(*keys, before.alias("rows_before"), after.alias("rows"), (after == 0).alias(DELETED))

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import measures
-from doorstep.functions.numbers import is_unreadable_number
+from doorstep.functions.numbers import is_unreadable_number, parse_boolean
 from doorstep.functions.text import fold_accents, title_text
-from doorstep.functions.times import coerce_timestamp
+from doorstep.functions.times import coerce_timestamp, elapsed_minutes
 from doorstep.layers import gold
 from doorstep.layers.kpis import network_tallies
 from doorstep.layers.silver import DATE_COLUMNS, SILVER_TABLES, clean_names, with_row_id
@@ -66,11 +66,10 @@ def _date_profile(bronze: DataFrame, sheet: Sheet, date_formats: Sequence[str])
 
 def volume_validation(bronze_trips: DataFrame, strict: bool = False) -> DataFrame:
     """The trips whose volume is neither a number nor missing. ``strict`` raises if there is one."""
-    file = "source_file" if "source_file" in bronze_trips.columns else "_file"
     unreadable = (
         with_row_id(bronze_trips)
         .where(is_unreadable_number(F.col("volumen")))
-        .select("row_id", file, "suborden", "volumen")
+        .select("row_id", _source_file(bronze_trips), "suborden", "volumen")
         .toDF("row_id", "source_file", "suborder_id", "raw_volume")
     )
     if strict and (row := unreadable.first()):
@@ -78,6 +77,36 @@ def volume_validation(bronze_trips: DataFrame, strict: bool = False) -> DataFram
     return unreadable
 
 
+def source_file_quality(bronze_trips: DataFrame) -> DataFrame:
+    """Per source file, its rows and the cells that cleaning turns into null, to show who should fix an export."""
+    cells = {column.clean: F.col(column.raw) for column in TRIPS.columns}
+    lost_dates = (F.count(cells[name]) - F.count(coerce_timestamp(cells[name])) for name in DATE_COLUMNS[TRIPS])
+    return bronze_trips.groupBy(_source_file(bronze_trips)).agg(
+        F.count("*").alias("trips"),
+        F.count_if(F.coalesce(*cells.values()).isNull()).alias("empty_rows"),
+        sum(lost_dates).alias("unreadable_dates"),
+        F.count_if(is_unreadable_number(cells["volume_m3"])).alias("unreadable_volumes"),
+        (F.count(cells["is_active"]) - F.count(parse_boolean(cells["is_active"]))).alias("unreadable_flags"),
+    )
+
+
+def _source_file(bronze: DataFrame) -> Column:
+    return F.col("source_file" if "source_file" in bronze.columns else "_file").alias("source_file")
+
+
+def feed_lateness(updates: DataFrame) -> DataFrame:
+    """Per hub, how late and how often its cleaned change messages arrive: how far live figures can lag."""
+    messages = updates.groupBy("update_id", "hub", "changed_at", "received_at").count()
+    minutes = elapsed_minutes(F.col("changed_at"), F.col("received_at"))
+    return messages.groupBy("hub").agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("count") - 1).alias("repeats"),
+        F.count_if(minutes > 60).alias("over_an_hour"),
+        F.count_if(minutes > 24 * 60).alias("over_a_day"),
+        F.max(minutes).alias("max_minutes_late"),
+    )
+
+
 def distinct_merchants(bronze_trips: DataFrame) -> DataFrame:
     """Each cleaned merchant, null included, in first-seen order, with the raw spellings it absorbs."""
     spellings = (

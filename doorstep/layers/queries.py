@@ -8,7 +8,7 @@ from doorstep.layers import bronze, gold, kpis, quality, silver, star
 from doorstep.scratch import materialize
 from doorstep.sheets import RETURNS, TRIPS, Sheet
 from doorstep.sources.headers import EXTRA_CELLS
-from doorstep.sources.tables import RETURN_SHEET, TRIP_SHEET, WORKBOOK_FILES, read_table, table_path
+from doorstep.sources.tables import RETURN_SHEET, TRIP_SHEET, TRIP_UPDATES, WORKBOOK_FILES, read_table, table_path
 from doorstep.sources.workbooks import scan_workbooks, workbook_checks
 
 
@@ -129,3 +129,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the grouped gold tables count fewer rows than silver holds."""
     trips, returns = silver_trips(spark, data_dir), silver_returns(spark, data_dir)
     return quality.layer_reconciliation(trips, returns, gold.gold_tables(trips, returns))
+
+
+def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empty rows and unreadable cells of each source file."""
+    return quality.source_file_quality(read_table(spark, data_dir, TRIP_SHEET))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often each hub's change messages arrive."""
+    return quality.feed_lateness(silver.silver_trips(read_table(spark, data_dir, TRIP_UPDATES)))

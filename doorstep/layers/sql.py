@@ -5,6 +5,7 @@ from doorstep.functions.sql import (
     days_between,
     folded,
     iso_timestamp,
+    minutes_between,
     quoted_number,
     rounded,
     stripped,
@@ -180,3 +181,24 @@ FROM {source}"""
         ("gold_return_reason_kpis", "silver_returns", "reason", "label_id"),
     )
 )
+
+_LOST_DATES = " + ".join(
+    counted(f"{cell} IS NOT NULL AND ({iso_timestamp(cell)}) IS NULL")
+    for cell in ("fechainicioruta", "fechapactada", "fechaentregareal", "fechaestimada")
+)
+
+SOURCE_FILE_QUALITY = f"""
+SELECT source_file, count(*) AS trips,
+    {counted("any_cell IS NULL")} AS empty_rows,
+    {_LOST_DATES} AS unreadable_dates,
+    {counted(f"row_id IN (SELECT row_id FROM ({VOLUME_VALIDATION}))")} AS unreadable_volumes,
+    {counted("activa NOT IN ('True', 'False')")} AS unreadable_flags
+FROM (SELECT *, coalesce(*COLUMNS(* EXCLUDE (row_id, source_file))) AS any_cell FROM trip_sheet)
+GROUP BY source_file"""
+
+FEED_LATENESS = f"""
+SELECT ct AS hub, count(DISTINCT update_id) AS messages, count(*) - messages AS repeats,
+    count(DISTINCT update_id) FILTER (received_at > changed_at + INTERVAL 1 HOUR) AS over_an_hour,
+    count(DISTINCT update_id) FILTER (received_at > changed_at + INTERVAL 1 DAY) AS over_a_day,
+    max({minutes_between("changed_at", "received_at")}) AS max_minutes_late
+FROM trip_updates GROUP BY ct"""

@@ -37,8 +37,8 @@ def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> Data
     store.save_model(fit_effects(history, _traits(), F.log(pace), estimator, PENALTY, (0.0,)), model_dir)
 
     later = deliveries.where((route_day() >= cutoff) & present("planned_minutes", "actual_minutes"))
-    scored = score_arrival_time(later, model_dir).select("row_id", "planned_minutes", "actual_minutes", "predicted_minutes")
-    scores = store.save_scores(scored, model_dir)
+    shown = ["row_id", "planned_minutes", "actual_minutes", "predicted_minutes"]
+    scores = store.save_scores(score_arrival_time(later, model_dir).select(shown), model_dir)
     store.save_report(arrival_report(scores), model_dir)
     return scores
 

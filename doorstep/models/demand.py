@@ -58,6 +58,30 @@ def forecast_hub_demand(trips: DataFrame, cutoff: date, history_weeks: int = 10,
     )
 
 
+def hub_vehicle_needs(trips: DataFrame, cutoff: date, recent_days: int = 28) -> DataFrame:
+    """The vehicles that each hub's forecast calls for, against those it used in the days before ``cutoff``.
+
+    A vehicle is expected to carry as many trips a day as the hub's vehicles then did on average. For a hub
+    that used no known vehicle, the need is null.
+    """
+    fleets = (
+        trips.where(present("hub", "vehicle"))
+        .groupBy("hub", "vehicle", F.datediff(F.lit(cutoff), route_day()).alias("age"))
+        .count()
+        .where(F.col("age").between(1, recent_days))
+        .groupBy("hub")
+        .agg(F.avg("count").alias("trips_per_vehicle"), F.count_distinct("vehicle").alias("fleet"))
+    )
+    needed = F.ceil(F.round(F.col("forecast_trips") / F.col("trips_per_vehicle"), 6))
+    return (
+        forecast_hub_demand(trips, cutoff)
+        .select("hub", "route_day", "forecast_trips")
+        .join(fleets, "hub", "left")
+        .fillna({"fleet": 0})
+        .withColumns({"vehicles_needed": needed, "spare_vehicles": F.col("fleet") - needed})
+    )
+
+
 def demand_report(forecast: DataFrame) -> DataFrame:
     """One row: the summed absolute error in trips, of the forecast and of the baseline."""
     actual = F.col("actual_trips")

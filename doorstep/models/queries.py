@@ -54,6 +54,11 @@ def forecast_hub_demand(
     return forecast
 
 
+def hub_vehicle_needs(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The vehicles that each hub will need each day for its forecast trips, and how many it can spare."""
+    return demand.hub_vehicle_needs(silver_trips(spark, data_dir), cutoff)
+
+
 def segment_vehicles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each regularly used vehicle in one of three performance segments."""
     segmented = segments.segment_vehicles(silver_trips(spark, data_dir))

@@ -41,8 +41,8 @@ def segment_vehicles(trips: DataFrame, segments: int = 3, min_trips: int = 20) -
     best = min(run_together(trips.sparkSession, fits), key=lambda model: round(model.summary.trainingCost / count, 9))
 
     clustered = best.transform(points)
-    clusters = clustered.groupBy("prediction").agg(F.avg("undelivered_pct").alias("rate"), F.min("vehicle").alias("first"))
-    ranking = [row.prediction for row in sorted(clusters.collect(), key=lambda row: (row.rate, row.first))]
+    clusters = clustered.groupBy("prediction").agg(F.round(F.avg("undelivered_pct"), 9), F.min("vehicle")).collect()
+    ranking = [cluster for cluster, *_ in sorted(clusters, key=lambda row: row[1:])]
     segment = F.array_position(F.lit(ranking), F.col("prediction")).cast("int")
     return clustered.select(*vehicles.columns, segment.alias("segment"))
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         seed = F.lit(len(parents))
         owner = F.least(F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
         # Unlike a repartition, a rebalance lets Spark split the edges of a hot node over several tasks.
-        placed = edges.withColumn("owner", owner).hint("rebalance", *spread, "owner").select("a", "b")
-        trees = placed.mapInArrow(lambda batches: _trees(batches, edges_per_task), f"node {node_type}, root {node_type}")
+        # Sorting makes a retried task build the same trees as the one it replaces.
+        placed = edges.withColumn("owner", owner).hint("rebalance", *spread, "owner")
+        placed = placed.sortWithinPartitions("owner", "a", "b")
+        trees = placed.mapInArrow(partial(_trees, limit=edges_per_task), f"node {node_type}, root {node_type}")
 
         # A node has one row per tree, that is at most one per ``edges_per_task`` edges and task.
         its_trees = Window.partitionBy("node").orderBy("root")

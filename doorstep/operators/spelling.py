@@ -19,7 +19,9 @@ PIECES = 8
 
 def near_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """``name``, ``candidate`` and ``distance`` of all near pairs from two one-column tables of distinct texts."""
-    names, candidates = names.toDF("text"), candidates.toDF("text")
+    # A name has hundreds of signatures, so even a short list is worth all cores.
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    names, candidates = (side.toDF("text").repartition(cores, "text") for side in (names, candidates))
     length = F.length("text")
     growths = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
     edits = [pair for pair in product(growths, growths) if sum(map(abs, pair)) <= MAX_DISTANCE]

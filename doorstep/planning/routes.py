@@ -104,7 +104,12 @@ def _replan_pool(stops: pa.Table) -> pa.Table:
 
 
 def _trade_places(
-    route: np.ndarray, locality: np.ndarray, clock: np.ndarray, opens: np.ndarray, closes: np.ndarray, volume: np.ndarray
+    route: np.ndarray,
+    locality: np.ndarray,
+    clock: np.ndarray,
+    opens: np.ndarray,
+    closes: np.ndarray,
+    volume: np.ndarray,
 ) -> np.ndarray:
     """For each stop, the index of the stop whose place it takes.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.layers.gold import TRIP_FACT
 from doorstep.layers.silver import SILVER_TABLES
 from doorstep.reports.panels import dashboard_datasets
+from doorstep.scratch import scratch_scope
 from doorstep.sheets import RETURNS
 from doorstep.sinks.warehouse import Warehouse, row_counts
 
@@ -15,5 +16,6 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, report_dir: str) -> D
     The files of the fact and the returns are listed once, so all panels show the same load.
     """
     fact, returns = Warehouse(spark, warehouse).scan_tables([TRIP_FACT, SILVER_TABLES[RETURNS]]).values()
-    stored = Warehouse(spark, report_dir).publish_tables(dashboard_datasets(fact, returns))
+    with scratch_scope(spark):
+        stored = Warehouse(spark, report_dir).publish_tables(dashboard_datasets(fact, returns))
     return row_counts(spark, stored).withColumnRenamed("table_name", "dataset")

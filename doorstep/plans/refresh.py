@@ -16,7 +16,8 @@ from doorstep.layers.bronze import BRONZE_TABLES, bronze_tables
 from doorstep.layers.silver import DATE_COLUMNS, SILVER_TABLES
 from doorstep.operators.columns import stamp_layer, union_all
 from doorstep.operators.grouping import value_counts
-from doorstep.scratch import materialize
+from doorstep.scratch import materialize, scratch_scope
+from doorstep.session import run_together
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
 from doorstep.sinks.warehouse import Warehouse, row_counts
@@ -50,9 +51,15 @@ def ingest_bronze(spark: SparkSession, source: str, warehouse: str, run_ts: date
     files of each table.
     """
     store = Warehouse(spark, warehouse)
-    decoded = materialize(scan_workbooks(spark, source))
-    store.quarantine.replace_table(rejected_workbooks(decoded), REJECTED_WORKBOOKS)
-    stored = store.publish_tables(bronze_tables(decoded, run_ts))
+    with scratch_scope(spark):
+        decoded = materialize(scan_workbooks(spark, source))
+        stored, _ = run_together(
+            spark,
+            [
+                lambda: store.publish_tables(bronze_tables(decoded, run_ts)),
+                lambda: store.quarantine.replace_table(rejected_workbooks(decoded), REJECTED_WORKBOOKS),
+            ],
+        )
     return union_all(
         stored[name].agg(
             F.lit(name).alias("table_name"),

@@ -1,17 +1,25 @@
 """Intermediate results that must outlive any executor.
 
 They are written below the shared folder that the cluster names in ``spark.checkpoint.dir``, in one
-subfolder per Spark application. That subfolder can be expired once the application has ended.
+subfolder per Spark application. Results made inside a ``scratch_scope`` are removed when it ends; the others
+stay, because a DataFrame may still read them, and can be expired once the application has ended.
 """
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep import folders
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 @cache
 def _single_machine_root() -> str:
@@ -45,5 +53,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the ``with`` block, remove the folders that ``materialize`` created within it."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            file_system, location = folders.resolve(spark, path)
+            file_system.delete(location, True)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,5 +50,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Results come in the order of ``actions``. The first failure is raised after all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -7,7 +7,7 @@ Each table must have one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import folders
@@ -16,6 +16,7 @@ from doorstep.operators.duplicates import latest_rows
 from doorstep.operators.joins import lookup_join
 
 DELETED = "_deleted"
+_BATCH = "_batch"
 
 
 class BatchLog:
@@ -78,27 +79,43 @@ class KeyedTable:
         stored = self.changes.append(rows, batch_id)
         last_snapshot = max(self._snapshots.batch_ids(), default=-1)
         if sum(last_snapshot < earlier < batch_id for earlier in stored_ids) + 1 >= self._snapshot_every:
-            self._snapshots.append(self.read(before=batch_id + 1), batch_id)
+            self._snapshots.append(self.read(before=batch_id + 1).orderBy(self.keys), batch_id)
         return stored
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``matching`` narrows them to its values of some keys."""
-        change_ids, snapshot_ids = self.changes.batch_ids(before), self._snapshots.batch_ids(before)
-        log, base_ids = (self._snapshots, snapshot_ids[-1:]) if snapshot_ids else (self.changes, change_ids[:1])
-        base = log.read(base_ids)
-        later = [self.changes.read([n]).withColumn("_batch", F.lit(n)) for n in change_ids if n > base_ids[0]]
-
-        if matching is not None:
-            versions = union_all([base.withColumn("_batch", F.lit(base_ids[0])), *later])
-            rows = lookup_join(versions, matching, matching.columns, "left_semi")
-            rows = latest_rows(rows, self.keys, F.col("_batch")) if later else rows
-        elif later:
-            changed = union_all(later)
-            untouched = lookup_join(base, changed.select(self.keys), self.keys, "left_anti")
-            newest = latest_rows(changed, self.keys, F.col("_batch")) if len(later) > 1 else changed
-            rows = union_all([untouched, newest])
-        else:
-            rows = base
-        if DELETED in rows.columns:
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.drop(DELETED, "_batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a batch."""
+        base, later = self._versions(before)
+        if not later:
+            return _live(base)
+        changed = union_all(later)
+        untouched = lookup_join(base, changed.select(self.keys), self.keys, "left_anti")
+        return _live(union_all([untouched, self._newest(changed) if len(later) > 1 else changed]))
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` that match ``wanted``: distinct values of the first key, or of the first few.
+
+        Snapshots are sorted, so Parquet statistics skip what lies outside the range of the wanted keys. With
+        ids that grow over time, that is nearly all history.
+        """
+        key = F.col(self.keys[0])
+        in_range = key.isNull() | key.between(wanted.agg(F.min(key)).scalar(), wanted.agg(F.max(key)).scalar())
+        base, later = self._versions(before, in_range)
+        found = lookup_join(union_all([base, *later]), wanted, wanted.columns, "left_semi")
+        return _live(self._newest(found) if later else found)
+
+    def _versions(self, before: int | None, in_snapshot: Column | str = "true") -> tuple[DataFrame, list[DataFrame]]:
+        """The newest snapshot, or else the first batch, and the batches after it."""
+        batch_ids, snapshot_ids = self.changes.batch_ids(before), self._snapshots.batch_ids(before)
+        base_ids = snapshot_ids[-1:] or batch_ids[:1]
+        base = self._snapshots.read(base_ids).where(in_snapshot) if snapshot_ids else self.changes.read(base_ids)
+        later = [self.changes.read([n]).withColumn(_BATCH, F.lit(n)) for n in batch_ids if n > base_ids[0]]
+        return base.withColumn(_BATCH, F.lit(base_ids[0])), later
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_rows(versions, self.keys, F.col(_BATCH))
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    if DELETED in rows.columns:
+        rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+    return rows.drop(DELETED, _BATCH)

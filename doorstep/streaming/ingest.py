@@ -14,7 +14,7 @@ from doorstep.scratch import materialize
 from doorstep.session import run_together
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.batches import BatchLog
-from doorstep.sources.files import is_archive, number_files
+from doorstep.sources.files import is_archive, number_files, spread_files
 from doorstep.sources.headers import OK
 from doorstep.sources.workbooks import WORKBOOK_PATTERN, decode_workbooks, workbook_checks
 from doorstep.streaming.feeds import ARCHIVED_FILES, read_arriving_files, read_feed
@@ -43,7 +43,7 @@ class WorkbookIngest(StreamJob):
         return read_arriving_files(self.spark, landing, WORKBOOK_PATTERN)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        files = rows if "file_id" in rows.columns else number_files(rows, after=self._last_file_id(batch_id))
+        files = spread_files(rows) if "file_id" in rows.columns else number_files(rows, self._last_file_id(batch_id))
         decoded, run_ts = materialize(decode_workbooks(files)), datetime.now(UTC)
         tables = {}
         for sheet, clean in ((TRIPS, silver_trips), (RETURNS, silver_returns)):

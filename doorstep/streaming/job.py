@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.incremental.deliveries import split_in_order
-from doorstep.scratch import scratch_folder
+from doorstep.scratch import scratch_folder, scratch_scope
 from doorstep.session import configured, run_together
 
 # No job has a watermark, because a message counts however late it is. State therefore grows with the
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -55,13 +57,18 @@ class StreamJob(ABC):
         writer = (
             self.stream(*landing)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
         )
-        with configured(self.spark, {**STATE_SETTINGS, **partitions}):
+        # A stream copies the session's settings as it starts.
+        with _STARTING, configured(self.spark, {**STATE_SETTINGS, **partitions}):
             return writer.start()
 
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(rows, batch_id)
+
 
 def replay(job: StreamJob, archives: Sequence[DataFrame], arrival: str, runs: int = 2) -> DataFrame:
     """Backfill a new job from one archived table per input, and return its stored result.

@@ -123,7 +123,7 @@ class RouteProgress(StreamJob):
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         touched = self._suborders.upsert(rows, batch_id).select("route_id").distinct()
-        suborders = self._suborders.read(before=batch_id + 1, matching=touched)
+        suborders = self._suborders.look_up(touched, before=batch_id + 1)
         routes = suborders.groupBy("route_id").agg(
             F.count("*").alias("suborders"),
             F.count_if(is_completed()).alias("completed"),
@@ -169,7 +169,7 @@ class VehicleShifts(StreamJob):
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         changed = self._periods.upsert(rows.withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
-        periods = self._periods.read(before=batch_id + 1, matching=changed.select("vehicle").distinct())
+        periods = self._periods.look_up(changed.select("vehicle").distinct(), before=batch_id + 1)
 
         in_order = Window.partitionBy("vehicle").orderBy("period")
         after_gap = elapsed_minutes(F.lag("last_visit").over(in_order), F.col("first_visit")) > self._gap_minutes

@@ -33,7 +33,8 @@ GROUP BY 1, 2 HAVING failed >= 3 AND failed * 2 >= outcomes"""
 
 STREAM_VEHICLE_SHIFTS = f"""
 WITH gaps AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY vehicle ORDER BY changed_at) + INTERVAL 60 MINUTE AS begins
+    SELECT *,
+        changed_at > lag(changed_at) OVER (PARTITION BY vehicle ORDER BY changed_at) + INTERVAL 60 MINUTE AS begins
     FROM {_OUTCOMES} WHERE vehicle IS NOT NULL
 )
 SELECT vehicle, min(changed_at) AS shift_start, max(changed_at) AS shift_end, count(*) AS outcomes, {_FAILED}

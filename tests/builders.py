@@ -116,8 +116,8 @@ def write_hostile_folder(folder: Path, seed: int = 0) -> str:
 
     def date_cell():
         text = moment().isoformat(" ")
-        odd = [text[:10], text[:16], f"\t{text}\xa0", text.replace(" ", "T") + ".25", "46012", "2025-02-30", "9999-12-31"]
-        return cell(text, text, text, pick.choice(odd))
+        odd = [text[:10], text[:16], f"\t{text}\xa0", text.replace(" ", "T") + ".25"]
+        return cell(text, text, text, pick.choice([*odd, "46012", "2025-02-30", "9999-12-31"]))
 
     def name():
         return cell("Zeta Store", " zeta STORE", "Zeta Stor", "Zéta  Store", "d'VELA-2b", "Ñu & Hijas", "Nu", "X", " ")
@@ -126,16 +126,26 @@ def write_hostile_folder(folder: Path, seed: int = 0) -> str:
         return {
             "suborder_id": key("s", 200),
             "document_id": cell("000123456789", "0012", '1,"2"\r\n3 ', "\\", "#7\r", ""),
-            "status": cell("Terminado", "Pendiente", " PENDIENTE\n", "terminado\u2003", "Planificado", "en reparto", " "),
+            "status": cell(
+                "Terminado", "Pendiente", " PENDIENTE\n", "terminado\u2003", "Planificado", "en reparto", " "
+            ),
             "vehicle": cell("AB12CD", "ab12cd ", "EF34GH", "IJ56KL", "MN78OP", " "),
             "company": key("Fletes ", 1),
             "route_id": key("r", 40),
-            "route_position": cell("1", "2", "3", "07", "7", "0", "32768", "40000", "999999999", "s/n", "3.0", "-1", "4\n"),
+            "route_position": cell(
+                "1", "2", "3", "07", "7", "0", "32768", "40000", "999999999", "s/n", "3.0", "-1", "4\n"
+            ),
             "hub": key("CT ", 2),
-            "address": cell("Calle Ñandú 1", " CALLE  NANDU 1", "Calle N\u0303andu\u0301\xa01", "Pasaje 2", "Camino 3", " "),
+            "address": cell(
+                "Calle Ñandú 1", " CALLE  NANDU 1", "Calle N\u0303andu\u0301\xa01", "Pasaje 2", "Camino 3", " "
+            ),
             "locality": cell("Olarrúa", "olarrua", *(f"Villa {n}" for n in range(45)), ""),
-            "region": cell("Región Sur", " Región Sur\t", "Region  Sur", "REGIÓN SUR", "Regio\u0301n Sur", "Norte", "\xa0"),
-            "volume_m3": cell("0.0625", '"0.5"', '" 1.25 "', ".25", "5.", "2.5e-1", "0", "-0.5", "nan", "0,5", "1d", "1e999"),
+            "region": cell(
+                "Región Sur", " Región Sur\t", "Region  Sur", "REGIÓN SUR", "Regio\u0301n Sur", "Norte", "\xa0"
+            ),
+            "volume_m3": cell(
+                "0.0625", '"0.5"', '" 1.25 "', ".25", "5.", "2.5e-1", "0", "-0.5", "nan", "0,5", "1d", "1e999"
+            ),
             "start_time": cell("08:00:00", "09:00:00", "14:00:00", "8:00:00", "24:00:00"),
             "end_time": cell("10:00:00", "14:00:00", "09:00:00", "14:00"),
             "route_started_at": date_cell(),
@@ -143,7 +153,9 @@ def write_hostile_folder(folder: Path, seed: int = 0) -> str:
             "delivered_at": date_cell(),
             "estimated_at": date_cell(),
             "failure_comment": cell("nadie abre", "quedó en la rampa", "📦", " "),
-            "failure_reason": cell("Acceso cerrado", " ACCESO CERRADO", "Jornada agotada", "Embalaje abierto", "otro", " "),
+            "failure_reason": cell(
+                "Acceso cerrado", " ACCESO CERRADO", "Jornada agotada", "Embalaje abierto", "otro", " "
+            ),
             "package_id": key("p", 200),
             "container_id": key("c", 500),
             "merchant": name(),

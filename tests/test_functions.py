@@ -56,7 +56,9 @@ def test_null_stays_null_and_blank_becomes_empty(spark, function):
 def test_quoted_numbers(spark):
     readable = {'"0.5"': 0.5, '"" 0.25""': 0.25, ".5": 0.5, "5.": 5.0, "+1E-3": 0.001, "-12": -12.0, "0.5\n": 0.5}
     missing = dict.fromkeys([None, "nan", '" NaN"'])
-    unreadable = dict.fromkeys(["", '""', "0,5", "1d", "inf", "Infinity", "1e999", "0x1p3", "1.2.5", "-", ".", "٣", "-nan"])
+    unreadable = dict.fromkeys(
+        ["", '""', "0,5", "1d", "inf", "Infinity", "1e999", "0x1p3", "1.2.5", "-", ".", "٣", "-nan"]
+    )
     check_cases(spark, numbers.parse_quoted_number, readable | missing | unreadable)
     flags = dict.fromkeys(readable | missing, False) | dict.fromkeys(unreadable, True)
     check_cases(spark, numbers.is_unreadable_number, flags)

@@ -33,7 +33,7 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert folders.exists(spark, str(tmp_path / "snapshots"))
     assert dict(rows(table.read(before=3))) == states[3]
     wanted = spark.createDataFrame([("b",), ("c",), (None,)], "key string")
-    assert rows(table.read(matching=wanted)) == [(None, 3), ("c", 6)]
+    assert rows(table.look_up(wanted)) == [(None, 3), ("c", 6)]
 
 
 def test_batch_ids_must_ascend(spark, tmp_path):
@@ -78,8 +78,10 @@ def test_the_newest_update_wins_whenever_it_arrives(spark, tmp_path):
     def merge(batch_id, messages):
         CurrentTrips(spark, str(tmp_path)).merge(updates_frame(spark, messages), batch_id)
 
-    sheet = [{"suborder_id": name, "hub": hub, "vehicle": "v"} for name, hub in (("s1", "x"), ("s1", "last"), ("s2", "x"))]
-    first = [message(5, "10:00", suborder_id="s2", hub="new"), message(6, "10:00", suborder_id="s3"), message(7, "10:00")]
+    hubs = [("s1", "x"), ("s1", "last"), ("s2", "x")]
+    sheet = [{"suborder_id": name, "hub": hub, "vehicle": "v"} for name, hub in hubs]
+    keyless = message(7, "10:00")
+    first = [message(5, "10:00", suborder_id="s2", hub="new"), message(6, "10:00", suborder_id="s3"), keyless]
     second = [message(9, "09:00", suborder_id="s2", hub="late"), message(8, "10:00", suborder_id="s3", hub="tie")]
     CurrentTrips(spark, str(tmp_path)).start(trips_frame(spark, [*sheet, {}]))
     merge(1, first + first)
@@ -103,17 +105,16 @@ def test_merchant_kpis_take_back_what_replaced_rows_added(spark, tmp_path):
         return {"suborder_id": suborder, "merchant": merchant, "route_id": route, "vehicle": "v", "volume_m3": volume}
 
     sheet = [cells("s1", "alfa", "r1", "1e300"), cells("s2", "alfa", "r1", "0.1"), cells("s3", "beta", "r2", "0.2")]
-    batches = [
-        [message(1, "08:00", **cells("s1", "alfa", "r3", "0.7")), message(2, "08:00", **cells("s3", "alfa", "r3", None))],
-        [message(3, "09:00", **cells("s2", "beta", "r2", "3")), message(4, "09:00", **cells("s3", None, "r3", "1"))],
-    ]
+    changes = [("s1", "alfa", "r3", "0.7"), ("s3", "alfa", "r3", None)]
+    changes += [("s2", "beta", "r2", "3"), ("s3", None, "r3", "1")]
+    messages = [message(n, "08:00", **cells(*change)) for n, change in enumerate(changes)]
     trips, kpis = CurrentTrips(spark, str(tmp_path)), MerchantKpis(spark, str(tmp_path))
     trips.start(trips_frame(spark, sheet))
-    trips.merge(updates_frame(spark, batches[0]), 1)
+    trips.merge(updates_frame(spark, messages[:2]), 1)
     kpis.catch_up(trips)
     assert rows(kpis.read(), "merchant", "trips", "routes", "vehicles", "volume_m3") == [("Alfa", 3, 2, 1, 0.8)]
 
-    trips.merge(updates_frame(spark, batches[1] + batches[0]), 2)
+    trips.merge(updates_frame(spark, messages), 2)
     with stopping_before("merchant_kpis"):
         kpis.catch_up(trips)
     for _ in range(2):

@@ -73,7 +73,8 @@ def test_a_refresh_leaves_only_its_own_rows(loaded):
 
 
 def test_rejected_workbooks_are_listed_with_the_cause(loaded):
-    [(name, verdict, cause)] = rows(loaded.store.quarantine.scan_table("rejected_workbooks"), "file_name", "verdict", "cause")
+    rejected = loaded.store.quarantine.scan_table("rejected_workbooks")
+    [(name, verdict, cause)] = rows(rejected, "file_name", "verdict", "cause")
     assert (name, verdict) == ("b.xlsx", "unreadable") and "zip" in cause
 
 

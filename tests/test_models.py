@@ -115,6 +115,20 @@ def test_a_steady_weekly_pattern_is_continued_whatever_comes_later(spark):
     assert [row[4] for row in forecast] == pytest.approx([7, 0, 0, 0, 0, 0, 0] * 2)
 
 
+def test_vehicle_needs_follow_the_forecast_and_the_usual_load(spark):
+    mondays = [str(CUTOFF - timedelta(weeks=week)) for week in range(1, 11)]
+    trips = [
+        {"hub": "CT", "route_started_at": day, "vehicle": f"v{(week + n % 2) % 3}"}
+        for week, day in enumerate(mondays)
+        for n in range(10)
+    ]
+    without_plates = {"hub": "other", "route_started_at": mondays[0]}
+    needs = demand.hub_vehicle_needs(trips_frame(spark, [*trips, without_plates, {}]), CUTOFF)
+    found = rows(needs.drop("forecast_trips"))
+    assert found[:2] == [("CT", CUTOFF, 5.0, 3, 2, 1), ("CT", CUTOFF + timedelta(1), 5.0, 3, 0, 3)]
+    assert found[14] == ("other", CUTOFF, None, 0, None, None) and len(found) == 28
+
+
 def test_segments_are_compact_ordered_and_repeatable(trips):
     segmented = segments.segment_vehicles(trips)
     found = np.array(rows(segmented, *segments.FEATURES, "segment"))

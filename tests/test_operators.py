@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from doorstep import folders
 from doorstep.operators import spelling
 from doorstep.operators.components import connected_components
 from doorstep.operators.joins import lookup_join
 from doorstep.operators.ordered import BLOCK, block_neighbours, range_blocks, running_totals
 from doorstep.operators.overlap import overlapping_items
 from doorstep.operators.selection import exact_percentile, stratified_sample
-from doorstep.scratch import materialize, scratch_root
-from doorstep.session import configured
+from doorstep.scratch import materialize, scratch_root, scratch_scope
+from doorstep.session import configured, run_together
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -134,6 +135,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [materialize(outside), *run_together(spark, [lambda: materialize(outside)])]
+    assert outside.count() == 3
+    assert not any(folders.exists(spark, file) for df in inside for file in df.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -69,8 +69,9 @@ def test_sample_loads_are_balanced_by_moving_few_parcels(spark, sample_dir):
 
 def assert_sound_plan(stops: list) -> None:
     def misses(stop, moment):
-        known = stop.slot_start and moment
-        return bool(known) and not time.fromisoformat(stop.slot_start) <= moment.time() <= time.fromisoformat(stop.slot_end)
+        if not (stop.slot_start and moment):
+            return False
+        return not time.fromisoformat(stop.slot_start) <= moment.time() <= time.fromisoformat(stop.slot_end)
 
     places = Counter((s.hub, s.route_day, s.route_id, s.vehicle, s.stop_no, s.planned_at) for s in stops)
     taken = Counter((s.hub, s.route_day, s.new_route_id, s.new_vehicle, s.new_stop_no, s.new_planned_at) for s in stops)
@@ -78,7 +79,8 @@ def assert_sound_plan(stops: list) -> None:
 
     before, after = defaultdict(Counter), defaultdict(Counter)
     for stop in stops:
-        assert (stop.misses_slot, stop.new_misses_slot) == (misses(stop, stop.planned_at), misses(stop, stop.new_planned_at))
+        assert stop.misses_slot == misses(stop, stop.planned_at)
+        assert stop.new_misses_slot == misses(stop, stop.new_planned_at)
         assert stop.misses_slot or not stop.new_misses_slot
         before[stop.hub, stop.route_day][stop.route_id] += stop.volume_m3
         after[stop.hub, stop.route_day][stop.new_route_id] += stop.volume_m3

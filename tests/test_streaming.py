@@ -62,8 +62,8 @@ def test_a_late_message_corrects_its_hour(deliver):
 
 
 def test_an_alert_is_withdrawn_and_raised_again(deliver):
-    alerts = deliver(FailureAlerts, *(message(n, clock, **FAILED) for n, clock in enumerate(["08:00", "08:10", "08:59"])))
-    assert rows(alerts) == [("v", at("08:00"), 3, 3)]
+    failures = [message(n, clock, **FAILED) for n, clock in enumerate(["08:00", "08:10", "08:59"])]
+    assert rows(deliver(FailureAlerts, *failures)) == [("v", at("08:00"), 3, 3)]
     assert rows(deliver(FailureAlerts, *(message(n, "08:30", **DONE) for n in range(10, 14)))) == []
     assert rows(deliver(FailureAlerts, message(20, "08:45", **FAILED))) == [("v", at("08:00"), 8, 4)]
 

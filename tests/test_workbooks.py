@@ -72,10 +72,11 @@ def test_a_sheet_of_many_chunks_is_read_whole():
 
 def test_verdicts(spark):
     sound = workbook([{"suborder_id": "s1"}], [{"label_id": "e1"}])
+    widened = [*header_row(TRIPS), " ", "Turno", "Do"]
     renamed = [header.replace("Volumen", "VOLUMEN") for header in header_row(TRIPS)]
     decoded = decode(
         spark,
-        xlsx({"NOTAS": [["x"]], RETURNS.name: sheet_grid(RETURNS), TRIPS.name: [[*header_row(TRIPS), " ", "Turno", "Do"]]}),
+        xlsx({"NOTAS": [["x"]], RETURNS.name: sheet_grid(RETURNS), TRIPS.name: [widened]}),
         sound[:-40],
         b"",
         with_part_changed(sound, "xl/worksheets/1.xml", lambda xml: xml[:-30]),
