@@ -23,7 +23,6 @@ def route_scorecard(trips: DataFrame) -> DataFrame:
     Stops are compared within stretches of consecutive numbers and then from stretch to stretch. Stop
     numbers have nine digits at most, so neither window exceeds ``STOPS_PER_STRETCH`` rows.
     """
-    span = [F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at")]
     stops = (
         trips.where(present("route_id"))
         .groupBy("route_id", stop_number().alias("place"))
@@ -35,30 +34,11 @@ def route_scorecard(trips: DataFrame) -> DataFrame:
         )
     )
     visit = F.when(present("place"), F.col("first_visit"))
-    parts = stops.withColumns(
+    stops = stops.withColumns(
         {"first_visit": visit, "last_visit": visit, "stops": present("place").cast("int"), "out_of_turn": F.lit(0)}
     )
-
-    for _ in ("stretches of stops", "whole routes"):
-        group = ["route_id", "stretch"]
-        visit_before = F.lag("last_visit").over(Window.partitionBy(*group).orderBy(F.isnull("last_visit"), "place"))
-        visited_place = F.when(present("last_visit"), F.col("place"))
-        parts = (
-            parts.withColumn("stretch", whole_quotient(F.coalesce("place", F.lit(0)), STOPS_PER_STRETCH))
-            .withColumn("too_early", F.col("first_visit") < visit_before)
-            .groupBy(*group)
-            .agg(
-                *measures.merge_tallies(),
-                *span,
-                F.min_by("first_visit", visited_place).alias("first_visit"),
-                F.max_by("last_visit", visited_place).alias("last_visit"),
-                F.sum("stops").alias("stops"),
-                (F.sum("out_of_turn") + F.count_if("too_early")).alias("out_of_turn"),
-            )
-            .withColumnRenamed("stretch", "place")
-        )
-
-    return parts.select(
+    stretches = _join_consecutive(stops)
+    return _join_consecutive(stretches).select(
         "route_id",
         F.col("n_rows").alias("trips"),
         F.col("n_undelivered").alias("undelivered"),
@@ -71,6 +51,28 @@ def route_scorecard(trips: DataFrame) -> DataFrame:
     )
 
 
+def _join_consecutive(parts: DataFrame) -> DataFrame:
+    """Merge each run of ``STOPS_PER_STRETCH`` places of a route into one part with the same columns."""
+    group = ["route_id", "stretch"]
+    visit_before = F.lag("last_visit").over(Window.partitionBy(*group).orderBy(F.isnull("last_visit"), "place"))
+    visited_place = F.when(present("last_visit"), F.col("place"))
+    return (
+        parts.withColumn("stretch", whole_quotient(F.coalesce("place", F.lit(0)), STOPS_PER_STRETCH))
+        .withColumn("too_early", F.col("first_visit") < visit_before)
+        .groupBy(*group)
+        .agg(
+            *measures.merge_tallies(),
+            F.min("started_at").alias("started_at"),
+            F.max("finished_at").alias("finished_at"),
+            F.min_by("first_visit", visited_place).alias("first_visit"),
+            F.max_by("last_visit", visited_place).alias("last_visit"),
+            F.sum("stops").alias("stops"),
+            (F.sum("out_of_turn") + F.count_if("too_early")).alias("out_of_turn"),
+        )
+        .withColumnRenamed("stretch", "place")
+    )
+
+
 def loaded_trips(trips: DataFrame) -> DataFrame:
     """The trips that put a known, positive volume on a known vehicle at a hub, with their ``route_day``."""
     return trips.withColumn("route_day", route_day()).where(present(*HUB_DAY, "vehicle") & (F.col("volume_m3") > 0))

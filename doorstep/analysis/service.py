@@ -20,16 +20,15 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
     """Measures by merchant, region and month with all subtotals.
 
     ``grouping_level`` adds 4 where merchant is rolled up, 2 for region and 1 for month, which tells a
-    subtotal from a null value. Trips are merged per cell and route before they are copied to the levels.
+    subtotal from a null value. Routes are counted per level, because one route serves many cells.
     """
     dimensions = ["merchant", "region", "year_month"]
     cells = (
-        fact.groupBy("merchant", "region", F.trunc("date_key", "month").alias("year_month"), "route_id")
-        .agg(*measures.tally_trips())
+        fact.withColumn("year_month", F.trunc("date_key", "month"))
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),
-            *measures.merge_tallies(),
+            *measures.tally_trips(),
             F.count_distinct("route_id").alias("routes"),
         )
     )

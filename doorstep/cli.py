@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,10 @@ from doorstep.layers import gold, quality
 from doorstep.layers import queries as layers
 from doorstep.layers.silver import SILVER_TABLES, silver_trips
 from doorstep.models import queries as models
+from doorstep.models.arrival import score_arrival_time
+from doorstep.models.comments import classify_comments
+from doorstep.models.risk import first_attempts, score_failure_risk, score_return_risk
+from doorstep.models.store import read_report
 from doorstep.planning import queries as planning
 from doorstep.plans import queries as plans
 from doorstep.plans import refresh
@@ -47,6 +52,13 @@ STREAMS = {
     "vehicle-shifts": monitoring.VehicleShifts,
     "return-matches": ReturnMatches,
 }
+# For each model, the query that trains it and the function that applies it to silver trips.
+MODELS = {
+    "failure": (models.predict_failed_delivery, score_failure_risk),
+    "return": (models.predict_package_return, lambda trips, folder: score_return_risk(first_attempts(trips), folder)),
+    "arrival": (models.predict_arrival_time, score_arrival_time),
+    "comments": (models.classify_failure_comments, classify_comments),
+}
 SHEETS = {"trips": TRIPS, "returns": RETURNS}
 
 # How each parameter of a command is given on the command line.
@@ -66,7 +78,10 @@ OPTIONS = {
     "landing": {"required": True, "nargs": "+", "help": "folder in which files arrive; trips, then returns if two"},
     "every": {"help": 'keep running at an interval such as "5 minutes" (default: end when up to date)'},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": ", ".join(QUERIES)},
-    "data_dir": {"required": True, "help": "folder with the raw tables"},
+    "data_dir": {"required": True, "help": "folder with the raw tables, or a warehouse if silver is enough"},
+    "model": {"required": True, "choices": MODELS},
+    "model_dir": {"required": True, "help": "folder of the stored model"},
+    "cutoff": {"required": True, "type": date.fromisoformat, "help": "first day to hold out from learning"},
     "save_to": {"help": "new folder in which to store the result as Parquet"},
 }
 
@@ -126,11 +141,27 @@ def stream(spark: SparkSession, job: str, landing: Sequence[str], output_dir: st
 
 def query(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -> DataFrame:
     """Run one of the ready-made queries on a data folder."""
-    result = QUERIES[name](spark, data_dir)
-    if save_to is None:
+    return _saved(QUERIES[name](spark, data_dir), save_to)
+
+
+def train(spark: SparkSession, model: str, data_dir: str, cutoff: date, model_dir: str) -> DataFrame:
+    """Train and store a model, and show how it does on the days held out."""
+    backtest, _ = MODELS[model]
+    backtest(spark, data_dir, cutoff, model_dir)
+    return read_report(spark, model_dir)
+
+
+def score(spark: SparkSession, model: str, data_dir: str, model_dir: str, save_to: str | None) -> DataFrame:
+    """Apply a stored model to trips."""
+    _, apply = MODELS[model]
+    return _saved(apply(layers.silver_trips(spark, data_dir), model_dir), save_to)
+
+
+def _saved(result: DataFrame, folder: str | None) -> DataFrame:
+    if folder is None:
         return result
-    result.write.parquet(save_to)
-    return spark.read.parquet(save_to)
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
 
 
 COMMANDS: tuple[Callable[..., DataFrame], ...] = (
@@ -148,6 +179,8 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     merge_updates,
     stream,
     query,
+    train,
+    score,
 )
 
 
@@ -168,6 +201,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     if "run_ts" in arguments:
         arguments["run_ts"] = arguments["run_ts"] or datetime.now(UTC)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("doorstep").setLevel(logging.INFO)
+
     command = arguments.pop("command")
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):

@@ -1,12 +1,17 @@
-"""The layer tables and quality reports, computed straight from a data folder."""
+"""The layer tables and quality reports, computed straight from a data folder.
+
+Queries that need only silver, here and in the other packages, also accept a warehouse in its place.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.layers import bronze, gold, kpis, quality, silver, star
+from doorstep.operators.columns import drop_columns
 from doorstep.scratch import materialize
 from doorstep.sheets import RETURNS, TRIPS, Sheet
+from doorstep.sinks.warehouse import Warehouse
 from doorstep.sources.headers import EXTRA_CELLS
 from doorstep.sources.tables import RETURN_SHEET, TRIP_SHEET, TRIP_UPDATES, WORKBOOK_FILES, read_table, table_path
 from doorstep.sources.workbooks import scan_workbooks, workbook_checks
@@ -34,12 +39,17 @@ def _bronze(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip cleaned and typed, with its delay and its on-time and undelivered flags."""
-    return silver.silver_trips(read_table(spark, data_dir, TRIP_SHEET))
+    return _stored_silver(spark, data_dir, TRIPS) or silver.silver_trips(read_table(spark, data_dir, TRIP_SHEET))
 
 
 def silver_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every return cleaned and typed, with the days from trip to return."""
-    return silver.silver_returns(read_table(spark, data_dir, RETURN_SHEET))
+    return _stored_silver(spark, data_dir, RETURNS) or silver.silver_returns(read_table(spark, data_dir, RETURN_SHEET))
+
+
+def _stored_silver(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame | None:
+    store, name = Warehouse(spark, str(folder)), silver.SILVER_TABLES[sheet]
+    return drop_columns(store.scan_table(name)) if store.has_table(name) else None
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

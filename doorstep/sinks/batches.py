@@ -5,6 +5,7 @@ see half a batch, a batch that stopped midway is simply written again, and a rep
 Each table must have one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from doorstep.operators.columns import union_all
 from doorstep.operators.duplicates import latest_rows
 from doorstep.operators.joins import lookup_join
 
+log = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 _BATCH = "_batch"
 
@@ -38,10 +41,12 @@ class BatchLog:
         if folders.exists(self.spark, marker):
             # A stream saves its state only while a batch is computed, so a replayed one must still run.
             df.write.format("noop").mode("overwrite").save()
+            log.warning("Batch %d of %s was already stored and is left as it is", batch_id, self.root)
         else:
             df.write.mode("overwrite").parquet(self._folder(batch_id))
             folders.touch(self.spark, marker)
             self._schema = df.schema
+            log.info("Stored batch %d of %s", batch_id, self.root)
         return self.read([batch_id])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

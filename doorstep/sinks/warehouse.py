@@ -1,5 +1,6 @@
 """A warehouse: a folder with one Parquet table per subfolder."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -11,15 +12,22 @@ from doorstep import folders
 from doorstep.operators.columns import union_all
 from doorstep.session import run_together
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Reads, replaces and lists the tables below ``root``."""
+
     spark: SparkSession
     root: str
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def has_table(self, name: str) -> bool:
+        return folders.exists(self.spark, self.path(name))
+
     def table_names(self) -> list[str]:
         """The tables of the three layers. Folders that start with "_" or "." hold other things."""
         return [name for name in folders.list_names(self.spark, self.root) if not name.startswith(("_", "."))]
@@ -44,6 +52,7 @@ class Warehouse:
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
         """Replace a table's rows and schema, and return the stored rows."""
         df.write.mode("overwrite").parquet(self.path(name))
+        log.info("Replaced %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def publish_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

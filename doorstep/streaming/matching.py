@@ -23,10 +23,7 @@ class ReturnMatches(StreamJob):
     """
 
     output_mode = "append"
-    input_columns = (
-        *("row_id", "lpn", "fechainicioruta", "idruta", "estado"),
-        *("nro_etiqueta", "fecha_devolucion", "observaciones"),
-    )
+    input_columns = "row_id lpn fechainicioruta idruta estado nro_etiqueta fecha_devolucion observaciones".split()
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 30):
         super().__init__(spark, folder)

@@ -179,3 +179,16 @@ def test_updates_can_be_merged_into_stored_silver_from_the_command_line(loaded,
 def test_a_query_can_be_saved_from_the_command_line(spark, sample_dir, tmp_path):
     cli.main(["query", "--name", "top_return_reasons", "--data-dir", sample_dir, "--save-to", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_queries_also_run_on_a_warehouse(spark, loaded):
+    assert rows(cli.QUERIES["status_breakdown"](spark, loaded.store.root)) == [("Terminado", 3)]
+    assert rows(cli.QUERIES["deduplicate_returns"](spark, loaded.store.root), "reason", "copies") == [("Rota", 2)]
+
+
+def test_a_model_is_trained_and_then_applied_from_the_command_line(spark, loaded, data_root, tmp_path, capsys):
+    model = ["--model", "failure", "--model-dir", str(tmp_path / "model")]
+    cli.main(["train", *model, "--data-dir", str(data_root / "sf0.001"), "--cutoff", "2026-01-19"])
+    assert "roc_area" in capsys.readouterr().out
+    cli.main(["score", *model, "--data-dir", loaded.store.root, "--save-to", str(tmp_path / "out")])
+    assert [0 < risk < 1 for (risk,) in rows(spark.read.parquet(str(tmp_path / "out")), "risk")] == [True] * 3

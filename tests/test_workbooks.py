@@ -1,15 +1,23 @@
 """Reading workbooks. The damaged files here are broken on purpose."""
 
+import html
 import io
+import re
 import zipfile
+from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from doorstep.layers import bronze, queries
 from doorstep.layers.silver import silver_trips
-from doorstep.sheets import RETURNS, TRIPS
+from doorstep.plans.queries import ingest_bronze
+from doorstep.sheets import MISSING_VALUES, RETURNS, TRIPS
 from doorstep.sources.workbooks import decode_workbooks, scan_workbooks, sheet_rows, workbook_checks
 from doorstep.sources.xlsx import Workbook
+from doorstep.streaming.queries import stream_workbook_ingest
 from tests.builders import RUN_TS, Raw, file_table, header_row, sheet_grid, workbook, write_files, xlsx
 from tests.compare import rows
 
@@ -138,8 +146,67 @@ def test_a_folder_is_numbered_in_path_order(spark, tmp_path, spread_out):
     ]
 
 
-def test_sample_workbooks_give_clean_trips(spark, sample_dir):
-    trips = silver_trips(queries.bronze_trips(spark, sample_dir)).toArrow()
-    assert len(set(trips["row_id"].to_pylist())) == len(trips) > 100
-    for name in ("promised_at", "route_started_at", "volume_m3", "is_active", "merchant"):
-        assert trips[name].null_count < 0.1 * len(trips)
+def plain_sheets(content: bytes) -> dict[str, dict[int, dict[str, str]]]:
+    """Sheet, row number and column letters to text, by pattern matching. Good for the sample files only."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    strings = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
+
+    def text(attributes, xml):
+        value = html.unescape(re.sub(r"<[^>]*>", "", xml))
+        if 't="s"' in attributes:
+            return text("inlineStr", strings[int(value)])
+        if "inlineStr" in attributes:
+            return value
+        if 't="b"' in attributes:
+            return str(value == "1")
+        if re.search(r's="[123]"', attributes):
+            return str((pd.Timestamp("1899-12-30") + pd.Timedelta(days=float(value))).round("s"))
+        return np.format_float_positional(float(value), trim="-")
+
+    sheets = {}
+    for n, name in enumerate(re.findall(r'<sheet name="([^"]*)"', parts["xl/workbook.xml"]), 1):
+        cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/worksheets/sheet{n}.xml"], re.DOTALL)
+        for letters, number, attributes, xml in cells:
+            sheets.setdefault(name, {}).setdefault(int(number), {})[letters] = text(attributes, xml)
+    return sheets
+
+
+def plain_rows(grid: dict[int, dict[str, str]], sheet) -> list[tuple]:
+    unclaimed = dict(grid[1])
+    columns = []
+    for header in header_row(sheet):
+        columns.append([letters for letters, text in unclaimed.items() if text == header][0])
+        del unclaimed[columns[-1]]
+    cells = {n: [grid.get(n, {}).get(letters) for letters in columns] for n in range(2, max(grid) + 1)}
+    return [(n, *(None if text in MISSING_VALUES else text for text in row)) for n, row in cells.items()]
+
+
+def test_sample_workbooks_match_a_plain_reading(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    verdicts, expected = {}, {TRIPS: [], RETURNS: []}
+    for file in pq.read_table(f"{folder}/workbook_files.parquet").to_pylist():
+        try:
+            sheets = plain_sheets(file["content"])
+            grids = {sheet: sheets[sheet.name] for sheet in expected}
+            found = {sheet: plain_rows(grid, sheet) for sheet, grid in grids.items()}
+        except (zipfile.BadZipFile, KeyError, IndexError) as error:
+            causes = {zipfile.BadZipFile: "unreadable", KeyError: "missing_sheet", IndexError: "missing_columns"}
+            verdicts[file["file_id"]] = causes[type(error)]
+        else:
+            verdicts[file["file_id"]] = "ok"
+            for sheet in expected:
+                expected[sheet] += [(file["file_id"], *row, sheet.label, file["file_name"]) for row in found[sheet]]
+
+    assert dict(rows(queries.workbook_validation(spark, folder), "file_id", "verdict")) == verdicts
+    assert rows(queries.bronze_trips(spark, folder).drop("_ingested_at")) == sorted(expected[TRIPS])
+    assert rows(queries.bronze_returns(spark, folder).drop("_ingested_at")) == sorted(expected[RETURNS])
+
+    trips, returns = (Counter(row[0] for row in found) for found in expected.values())
+    assert rows(stream_workbook_ingest(spark, folder), "file_id", "verdict", "trips", "return_count") == [
+        (file_id, verdict, trips[file_id], returns[file_id]) for file_id, verdict in sorted(verdicts.items())
+    ]
+    assert rows(ingest_bronze(spark, folder)) == [
+        ("bronze_returns", "DEVOLUCIONES", returns.total(), len(returns)),
+        ("bronze_trips", "VIAJES_DIARIOS", trips.total(), len(trips)),
+    ]
