@@ -120,7 +120,7 @@ def adjusted_vehicle_failure(trips: DataFrame, iterations: int = 10, prior: floa
     def weigh(key: str, fitted: DataFrame) -> DataFrame:
         factors = fitted.select(key, "failure_factor")
         if localities > MAX_BROADCAST_LOCALITIES:
-            return lookup_join(cells, factors, [key], "inner")
+            return lookup_join(cells, materialize(factors), [key], "inner")
         # No vehicle has more cells than there are localities, so one shuffle by vehicle serves every step.
         by_vehicle = cells.where(present("vehicle", "locality")).repartition("vehicle")
         return by_vehicle.join(F.broadcast(factors) if key == "locality" else factors.hint("shuffle_hash"), key)

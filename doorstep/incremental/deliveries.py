@@ -1,29 +1,33 @@
-"""Cutting a large archive into deliveries, so that it can be loaded in several runs."""
+"""Cutting a large archive into deliveries, so that it can be loaded in several runs.
+
+Every row is in exactly one part. Each part is a range of one column, so Parquet statistics can skip the others.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def split_in_order(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Split ``df`` into consecutive ranges of a non-null ``column``, of about equal size.
-
-    Equal values stay together. Each part is a plain filter, so Parquet statistics can skip the others.
-    """
+    """Split ``df`` by a non-null number or time into parts of about equal size. Equal values stay together."""
     if parts == 1:
         return [df]
     quantiles = F.percentile_approx(column, [part / parts for part in range(1, parts)], 100 * parts)
     cuts = df.agg(quantiles.cast("array<string>")).first()[0]
-    if cuts is None:
-        return [df] * parts
+    return _ranges(df, column, cuts) if cuts else [df] * parts
+
 
-    value, pieces, rest = F.col(column), [], df
+def split_by_file(df: DataFrame, file: str, order: str, parts: int) -> list[DataFrame]:
+    """Split ``df`` between whole files, evenly if the names in the column ``file`` rise with ``order``."""
+    last_files = (part.agg(F.max_by(file, order)).first()[0] for part in split_in_order(df, order, parts)[:-1])
+    return _ranges(df, file, sorted(name or "" for name in last_files))
+
+
+def _ranges(df: DataFrame, column: str, cuts: Sequence[str]) -> list[DataFrame]:
+    value, ranges, rest = F.col(column), [], df
     for cut in cuts:
         bound = F.lit(cut).cast(df.schema[column].dataType)
-        pieces.append(rest.where(value <= bound))
+        ranges.append(rest.where(value <= bound))
         rest = df.where(value > bound)
-    return [*pieces, rest]
-
-
-def split_by_file(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Split ``df`` so that all rows of a file, named in ``column``, are in the same part."""
-    return [df.where(F.pmod(F.xxhash64(column), parts) == part) for part in range(parts)]
+    return [*ranges, rest]

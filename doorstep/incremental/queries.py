@@ -15,7 +15,7 @@ from doorstep.sources.tables import TRIP_SHEET, TRIP_UPDATES, read_table
 def incremental_fact_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """The daily totals of a trip fact that was loaded file by file."""
     fact = IncrementalFact(spark, scratch_folder(spark, "fact"))
-    for files in split_by_file(read_table(spark, data_dir, TRIP_SHEET), "source_file", runs):
+    for files in split_by_file(read_table(spark, data_dir, TRIP_SHEET), "source_file", "row_id", runs):
         fact.load(files)
     return fact.daily_totals()
 

@@ -1,5 +1,9 @@
 """Landing folders of Parquet files as streams, with the schemas that the files must have."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.sheets import RETURNS, TRIPS, Sheet
@@ -19,6 +23,7 @@ ARCHIVED_FILES = "file_id bigint, file_name string, content binary"
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files that land in ``folder``, each file once."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(folder)
 
 
@@ -35,3 +40,18 @@ def read_arriving_files(spark: SparkSession, folder: str, pattern: str) -> DataF
         )
         .load(folder)
     )
+
+
+def each_message_once(updates: DataFrame) -> DataFrame:
+    """Drop every later copy of an ``update_id``, however much later. Only the ids are kept as state.
+
+    Spark's streaming de-duplication does not combine before its shuffle, so each task first drops the copies
+    among its own rows. A sender that repeats one message without end then cannot fill a task.
+    """
+    return updates.mapInArrow(_without_nearby_copies, updates.schema).dropDuplicates(["update_id"])
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["update_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

@@ -16,7 +16,7 @@ from doorstep.functions.times import elapsed_minutes
 from doorstep.layers.silver import silver_trips
 from doorstep.operators.columns import present
 from doorstep.sinks.batches import DELETED, BatchLog, KeyedTable
-from doorstep.streaming.feeds import UPDATE_ROWS, read_feed
+from doorstep.streaming.feeds import UPDATE_ROWS, each_message_once, read_feed
 from doorstep.streaming.job import StreamJob
 
 _MESSAGE = ("update_id", "changed_at", "estado")
@@ -32,7 +32,7 @@ class SilverUpdates(StreamJob):
         self._log = BatchLog(spark, f"{folder}/silver_updates")
 
     def stream(self, landing: str) -> DataFrame:
-        return silver_trips(read_feed(self.spark, landing, UPDATE_ROWS).dropDuplicates(["update_id"]))
+        return silver_trips(each_message_once(read_feed(self.spark, landing, UPDATE_ROWS)))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         self._log.append(rows, batch_id)
@@ -191,6 +191,6 @@ class VehicleShifts(StreamJob):
 
 
 def _outcomes(spark: SparkSession, landing: str, *columns: str) -> DataFrame:
-    """The messages that report a visit, each once. Only their ids are kept as state."""
+    """The messages that report a visit, each once."""
     updates = silver_trips(read_feed(spark, landing, UPDATE_ROWS)).where(is_attempt())
-    return updates.select("update_id", "changed_at", "status", *columns).dropDuplicates(["update_id"])
+    return each_message_once(updates.select("update_id", "changed_at", "status", *columns))
