@@ -1,21 +1,22 @@
 """Ranks, running totals and neighbours within groups of any size.
 
-A window puts each group into one task. Here the sorted rows are cut into *blocks* of about one
-partition each. Windows run within a block, and the few groups that cross a cut hand one summary row
-from block to block.
+A window puts each group into one task. If a group turns out too large for that, the sorted rows are cut
+into *blocks* of about one partition each. Windows then run within a block, and the few groups that cross
+a cut hand one summary row from block to block.
 
 Throughout, ``order`` must have no ties within a group, and without ``keys`` all rows form one group.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import lookup_join
 from doorstep.scratch import materialize
 
 BLOCK = "_block"
+MAX_WINDOW_ROWS = 50_000
 
 
 def running_totals(
@@ -32,8 +33,10 @@ def range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """Add a ``BLOCK`` number that never decreases along the keys and the order, and splits the rows evenly.
 
     The cuts come from a sample, so the result is stored: every reader, and every retry after a lost
-    executor, must see the same ones.
+    executor, must see the same ones. Nothing is added if a count shows that every group fits a window.
     """
+    if keys and df.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).count() == 0:
+        return df
     return materialize(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
@@ -41,7 +44,7 @@ def block_totals(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """``running_totals`` for rows that ``range_blocks`` has already cut by the same keys and order."""
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = _within_block(blocks, keys, order).rowsBetween(Window.unboundedPreceding, 0)
     rows = blocks.withColumns({name: F.sum(value).over(in_block) for name, value in totals.items()})
     if _is_one_block(blocks):
         return rows
@@ -55,7 +58,7 @@ def block_totals(
 
 def block_neighbours(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add ``value`` of the group's ``previous`` and ``next`` row, for rows cut by ``range_blocks``."""
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    in_block = _within_block(blocks, keys, order)
     rows = blocks.withColumns({"previous": F.lag(value).over(in_block), "next": F.lead(value).over(in_block)})
     if _is_one_block(blocks):
         return rows
@@ -67,8 +70,12 @@ def block_neighbours(blocks: DataFrame, keys: Sequence[str], order: Sequence[str
     return _hand_over(rows, _summarise_crossing(blocks, keys, ends), keys, handed).withColumns(whole).drop("_handed")
 
 
+def _within_block(blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy([*keys, BLOCK] if BLOCK in blocks.columns else list(keys)).orderBy(*order)
+
+
 def _is_one_block(blocks: DataFrame) -> bool:
-    return len(blocks.inputFiles()) <= 1
+    return BLOCK not in blocks.columns or len(blocks.inputFiles()) <= 1
 
 
 def _summarise_crossing(blocks: DataFrame, keys: Sequence[str], summary: Sequence[Column]) -> DataFrame:

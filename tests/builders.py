@@ -111,7 +111,7 @@ def write_hostile_folder(folder: Path, seed: int = 0) -> str:
 
     def moment():
         # The clocks in Santiago skipped from 00:00 to 01:00 on 7 September 2025.
-        start = pick.choice([datetime(2025, 8, 30), datetime(2025, 8, 30), datetime(2025, 12, 26)])
+        start = pick.choice([datetime(2025, 8, 30)] * 2 + [datetime(2025, 12, 26), datetime(2026, 1, 14)])
         return start + timedelta(days=pick.randrange(12), minutes=pick.choice([0, 30, 480, 540, 600, 601, 840, 1439]))
 
     def date_cell():

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from doorstep.operators import ordered
 from doorstep.session import build_session, configured
 
 # Without coalescing, even a few rows are spread over all shuffle partitions, as a large table would be.
@@ -24,6 +25,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_windows():
+    """The hot groups of the test data are small, and must still count as too large for one window."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MAX_WINDOW_ROWS", 25)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -35,7 +35,8 @@ def assert_balanced(assignment: list[tuple]) -> None:
         assert not givers or max(before.values()) - min(before.values()) >= largest
 
 
-def test_awkward_hub_days_are_balanced_the_same_however_they_are_split(spark):
+@pytest.mark.parametrize("per_task", [0, 1000])
+def test_awkward_hub_days_are_balanced_the_same_however_they_are_split(spark, per_task):
     pick = random.Random(5)
     sizes = [
         lambda: 1.0,
@@ -54,11 +55,11 @@ def test_awkward_hub_days_are_balanced_the_same_however_they_are_split(spark):
         for _ in range(2500 if hub == 19 else pick.randint(1, 80))
     ]
     trips = materialize(trips_frame(spark, [*parcels, {}, {**parcels[0], "volume_m3": "0"}]))
-    assignment = rows(rebalance_vehicle_loads(trips))
+    assignment = rows(rebalance_vehicle_loads(trips, per_task))
     assert [row[0] for row in assignment] == list(range(1, len(parcels) + 1))
     assert_balanced(assignment)
     with configured(spark, SPREAD_OUT):
-        assert rows(rebalance_vehicle_loads(trips.repartition(5))) == assignment
+        assert rows(rebalance_vehicle_loads(trips.repartition(5), per_task)) == assignment
 
 
 def test_sample_loads_are_balanced_by_moving_few_parcels(spark, sample_dir):
