@@ -16,6 +16,7 @@ from doorstep.functions.times import elapsed_minutes, year_month
 from doorstep.operators.columns import present
 from doorstep.operators.joins import lookup_join
 from doorstep.operators.ordered import block_neighbours, range_blocks, running_totals
+from doorstep.scratch import materialize
 
 # The stage of the delivery chain in which each failure reason has its cause.
 FAILURE_STAGES = {
@@ -47,7 +48,7 @@ def failure_stage_split(fact: DataFrame, stages: Mapping[str, Sequence[str]] = F
 def hub_failure_pareto(fact: DataFrame) -> DataFrame:
     """Each hub's causes of non-delivery by rank and cumulative share, beside their share in the network."""
     trips = F.col("trips")
-    counts = (
+    counts = materialize(
         fact.where((F.col("is_undelivered") == 1) & present("hub") & ~is_blank(F.col("failure_reason")))
         .groupBy("hub", "failure_reason")
         .count()

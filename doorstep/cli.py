@@ -198,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
     if "run_ts" in arguments:
         arguments["run_ts"] = arguments["run_ts"] or datetime.now(UTC)

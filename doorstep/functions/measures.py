@@ -55,18 +55,22 @@ def distinct_list(value: Column, first_seen: Column, separator: str = ", ") -> C
 
 
 def on_time_pct(places: int | None = 2) -> Column:
+    """On-time trips per hundred, delivered or not. With ``places`` of None, no measure is rounded."""
     return _rounded(percent(F.col("n_on_time"), F.col("n_rows")), places).alias("on_time_pct")
 
 
 def undelivered_pct(places: int | None = 2) -> Column:
+    """Trips that are not completed, per hundred."""
     return _rounded(percent(F.col("n_undelivered"), F.col("n_rows")), places).alias("undelivered_pct")
 
 
 def avg_delay_days(places: int | None = 2) -> Column:
+    """The mean of the known delays, where early trips offset late ones."""
     return _rounded(F.try_divide("delay", "n_delays"), places).alias("avg_delay_days")
 
 
 def volume_m3() -> Column:
+    """The sum of the known volumes, to four places."""
     return round_half_even(F.col("volume"), 4).alias("volume_m3")
 
 

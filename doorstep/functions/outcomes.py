@@ -19,10 +19,12 @@ def undelivered_flag(status: Column, done: str = COMPLETED) -> Column:
 
 
 def is_completed() -> Column:
+    """The parcel was delivered."""
     return F.col("status") == COMPLETED
 
 
 def is_failed() -> Column:
+    """A visit was made and delivered nothing."""
     return F.col("status") == FAILED
 
 

@@ -14,8 +14,10 @@ _LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _ALREADY_TITLED = r"\A(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+(?:[ -@]++|\z))++(?<! )\z"
 # Latin-1 words between spaces, which ``initcap`` gets right by itself.
 _PLAIN_WORDS = r"\A[a-z A-Zà-öø-þÀ-ÖØ-Þ]*+\z"
-_ALREADY_FOLDED = r"\A[!-~]++(?: [!-~]++)*+\z"
+# Latin-1 words between single spaces: only accents are left to fold.
+_TIDY_LATIN_1 = r"\A[!-~¡-ÿ]++(?: [!-~¡-ÿ]++)*+\z"
 _HANGUL = r"[\uAC00-\uD7A3]"
+_LAST_DECOMPOSABLE = "\U0002fa1d"
 
 
 def strip_text(text: Column) -> Column:
@@ -29,6 +31,7 @@ def is_blank(text: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
+    """Treat empty text as missing."""
     return F.nullif(text, F.lit(""))
 
 
@@ -47,7 +50,9 @@ def fold_accents(text: Column) -> Column:
     """Decompose, drop combining marks, strip and leave one space per run of white space. Case stays."""
     unmarked = F.regexp_replace(F.translate(_split_hangul(text), *_base_characters()), r"\p{M}+", "")
     folded = F.trim(F.regexp_replace(unmarked, r"(?U)[\s\x1c-\x1f]+", " "))
-    return _null_only_if(text, F.when(text.rlike(_ALREADY_FOLDED), text).otherwise(folded))
+    is_ascii = F.octet_length(text) == F.length(text)
+    shortcut = F.when(is_ascii, text).otherwise(F.translate(text, *_base_characters(last="ÿ")))
+    return _null_only_if(text, F.when(text.rlike(_TIDY_LATIN_1), shortcut).otherwise(folded))
 
 
 def match_key(text: Column) -> Column:
@@ -81,10 +86,10 @@ def _split_hangul(text: Column) -> Column:
 
 
 @cache
-def _base_characters() -> tuple[str, str]:
-    """Every character that decomposes into one base character and marks, and those base characters."""
+def _base_characters(last: str = _LAST_DECOMPOSABLE) -> tuple[str, str]:
+    """The characters up to ``last`` that decompose into one base character and marks, and their bases."""
     bases = {}
-    for character in filter(unicodedata.decomposition, map(chr, range(0x30000))):
+    for character in filter(unicodedata.decomposition, map(chr, range(ord(last) + 1))):
         parts = unicodedata.normalize("NFD", character)
         base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
         if len(base) == 1 and base != character:

@@ -51,6 +51,7 @@ def timestamp_literal(moment: datetime) -> Column:
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
+    """Signed microseconds on the wall clock."""
     return whole_quotient(end - start, _microsecond())
 
 

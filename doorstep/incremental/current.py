@@ -32,7 +32,7 @@ class CurrentTrips:
         self._table.upsert(rows.drop("row_id", "copies").withColumns(unchanged), START)
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge cleaned updates under a ``batch_id`` above all earlier ones.
+        """Merge cleaned updates, with the columns given to ``start``, under a ``batch_id`` above all earlier ones.
 
         An update replaces the whole row if it is newer by ``changed_at``, then ``update_id``. So late and
         repeated updates change nothing, and a batch can be merged again after a stop. Updates without
@@ -60,6 +60,7 @@ class CurrentTrips:
         )
 
     def read(self) -> DataFrame:
+        """The current rows, each with the ``update_id`` and ``changed_at`` of its update and its ``origin``."""
         return self._table.read()
 
     def quarantined(self) -> DataFrame:
@@ -67,6 +68,7 @@ class CurrentTrips:
         return self._quarantine.read().distinct()
 
     def batch_ids(self) -> list[int]:
+        """The batches merged so far, from ``START`` on."""
         return self._table.changes.batch_ids()
 
     def changes(self, batch_id: int) -> DataFrame:

@@ -90,6 +90,7 @@ def return_reason_kpis(returns: DataFrame) -> DataFrame:
 
 
 def avg_days_to_return() -> Column:
+    """The mean of the known days from trip to return, to one place."""
     return round_half_even(F.avg("days_to_return"), 1).alias("avg_days_to_return")
 
 

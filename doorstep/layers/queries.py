@@ -3,6 +3,7 @@
 Queries that need only silver, here and in the other packages, also accept a warehouse in its place.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,18 @@ def _bronze(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip cleaned and typed, with its delay and its on-time and undelivered flags."""
-    return _stored_silver(spark, data_dir, TRIPS) or silver.silver_trips(read_table(spark, data_dir, TRIP_SHEET))
+    return _silver(spark, data_dir, silver.SILVER_TABLES[TRIPS], TRIP_SHEET, silver.silver_trips)
 
 
 def silver_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every return cleaned and typed, with the days from trip to return."""
-    return _stored_silver(spark, data_dir, RETURNS) or silver.silver_returns(read_table(spark, data_dir, RETURN_SHEET))
+    return _silver(spark, data_dir, silver.SILVER_TABLES[RETURNS], RETURN_SHEET, silver.silver_returns)
 
 
-def _stored_silver(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame | None:
-    store, name = Warehouse(spark, str(folder)), silver.SILVER_TABLES[sheet]
-    return drop_columns(store.scan_table(name)) if store.has_table(name) else None
+def _silver(spark: SparkSession, folder: str, name: str, raw: str, clean: Callable[..., DataFrame]) -> DataFrame:
+    """The stored table if the folder is a warehouse, or else the cleaned raw one."""
+    store = Warehouse(spark, str(folder))
+    return drop_columns(store.scan_table(name)) if store.has_table(name) else clean(read_table(spark, folder, raw))
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

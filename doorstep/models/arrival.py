@@ -32,9 +32,10 @@ def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> Data
         }
     )
     pace = F.try_divide("actual_minutes", "planned_minutes")
-    history = deliveries.where((route_day() < cutoff) & _plan_is_credible() & pace.between(1 / MAX_PACE, MAX_PACE))
-    estimator = LinearRegression(solver="l-bfgs")
-    store.save_model(fit_effects(history, _traits(), F.log(pace), estimator, PENALTY, (0.0,)), model_dir)
+    label = F.when(_plan_is_credible() & pace.between(1 / MAX_PACE, MAX_PACE), F.log(pace))
+    history = deliveries.where(route_day() < cutoff)
+    model = fit_effects(history, _traits(), label, LinearRegression(solver="l-bfgs"), PENALTY, neutral_labels=(0.0,))
+    store.save_model(model, model_dir)
 
     later = deliveries.where((route_day() >= cutoff) & present("planned_minutes", "actual_minutes"))
     shown = ["row_id", "planned_minutes", "actual_minutes", "predicted_minutes"]

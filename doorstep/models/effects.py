@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models.store import load_model
+from doorstep.operators.columns import present
 from doorstep.scratch import materialize
 
 # The hash space grows with the history, at one slot per 16 examples or so, between these sizes.
@@ -39,12 +40,12 @@ def fit_effects(
     penalty: float,
     neutral_labels: Sequence[float],
 ) -> PipelineModel:
-    """Fit ``estimator`` to examples that are ``described`` by ``traits``.
+    """Fit ``estimator`` to examples that are ``described`` by ``traits``. Rows with a null ``label`` are not used.
 
     ``penalty`` weighs against the summed loss, so its pull fades for traits with many examples. One
     example without traits per neutral label keeps the fit defined when history is empty or all alike.
     """
-    rows = materialize(examples.select(label.cast("double").alias("label"), described))
+    rows = materialize(examples.select(label.cast("double").alias("label"), described)).where(present("label"))
     neutral = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(neutral_labels))), traits())
     count = rows.count() + len(neutral_labels)
 

@@ -7,6 +7,7 @@ from doorstep.sinks.warehouse import Warehouse
 
 
 def save_model(model: PipelineModel, model_dir: str) -> None:
+    """Replace the stored model."""
     model.write().overwrite().save(f"{model_dir}/model")
 
 
@@ -20,6 +21,7 @@ def save_scores(scores: DataFrame, model_dir: str) -> DataFrame:
 
 
 def save_report(report: DataFrame, model_dir: str) -> None:
+    """Replace the stored quality figures."""
     Warehouse(report.sparkSession, model_dir).replace_table(report, "report")
 
 

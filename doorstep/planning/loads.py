@@ -98,7 +98,8 @@ def _shed(parcels: DataFrame, fleet: DataFrame) -> DataFrame:
     heavy = fleet.select(*VEHICLE, "level", "largest", (F.col("load") - F.col("level")).alias("excess"))
     offered = lookup_join(parcels, heavy.where(F.col("excess") > 0), VEHICLE, "inner")
     counted = running_totals(offered, VEHICLE, [F.desc("size"), "row_id"], {"shed": F.col("size")})
-    return counted.where(F.col("shed") - F.col("size") < F.col("excess")).drop("shed", "excess")
+    needed = counted.where(F.col("shed") - F.col("size") < F.col("excess"))
+    return materialize(needed.select("row_id", *VEHICLE, "size", "level", "largest"))
 
 
 def _fill_light_vehicles(shed: DataFrame, fleet: DataFrame) -> DataFrame:

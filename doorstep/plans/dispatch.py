@@ -22,7 +22,7 @@ def dispatch_issues(trips: DataFrame) -> DataFrame:
         "no_promised_date": F.col("promised_at").isNull(),
         "listed_twice": F.col("is_repeat"),
     }
-    issues = F.array_remove(F.array(*(F.when(broken, name).otherwise("") for name, broken in rules.items())), "")
+    issues = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
     listings = mark_repeats(trips, ["package_id", "route_id"], F.col("row_id"))
     return listings.withColumn("issues", issues).drop("copies", "is_repeat")
 

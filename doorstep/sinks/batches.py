@@ -8,7 +8,7 @@ Each table must have one writer at a time.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import folders
@@ -102,17 +102,18 @@ class KeyedTable:
         Snapshots are sorted, so Parquet statistics skip what lies outside the range of the wanted keys. With
         ids that grow over time, that is nearly all history.
         """
-        key = F.col(self.keys[0])
-        in_range = key.isNull() | key.between(wanted.agg(F.min(key)).scalar(), wanted.agg(F.max(key)).scalar())
-        base, later = self._versions(before, in_range)
+        base, later = self._versions(before, wanted)
         found = lookup_join(union_all([base, *later]), wanted, wanted.columns, "left_semi")
         return _live(self._newest(found) if later else found)
 
-    def _versions(self, before: int | None, in_snapshot: Column | str = "true") -> tuple[DataFrame, list[DataFrame]]:
+    def _versions(self, before: int | None, wanted: DataFrame | None = None) -> tuple[DataFrame, list[DataFrame]]:
         """The newest snapshot, or else the first batch, and the batches after it."""
         batch_ids, snapshot_ids = self.changes.batch_ids(before), self._snapshots.batch_ids(before)
         base_ids = snapshot_ids[-1:] or batch_ids[:1]
-        base = self._snapshots.read(base_ids).where(in_snapshot) if snapshot_ids else self.changes.read(base_ids)
+        base = (self._snapshots if snapshot_ids else self.changes).read(base_ids)
+        if snapshot_ids and wanted is not None:
+            key = F.col(self.keys[0])
+            base = base.where(key.isNull() | key.between(*wanted.agg(F.min(key), F.max(key)).first()))
         later = [self.changes.read([n]).withColumn(_BATCH, F.lit(n)) for n in batch_ids if n > base_ids[0]]
         return base.withColumn(_BATCH, F.lit(base_ids[0])), later
 

@@ -43,9 +43,11 @@ class Warehouse:
         return Warehouse(self.spark, self.path("_quality"))
 
     def scan_table(self, name: str) -> DataFrame:
+        """The rows that a table holds now."""
         return self.spark.read.parquet(self.path(name))
 
     def scan_tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name, opened side by side."""
         names = list(names)
         return dict(zip(names, run_together(self.spark, (partial(self.scan_table, name) for name in names))))
 

@@ -47,6 +47,7 @@ def workbook_checks(decoded: DataFrame) -> DataFrame:
 
 
 def rejected_workbooks(decoded: DataFrame) -> DataFrame:
+    """The checks of the files that give no rows."""
     return workbook_checks(decoded).where(F.col("verdict") != OK)
 
 

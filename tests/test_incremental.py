@@ -14,6 +14,7 @@ from doorstep.incremental.merchants import MerchantKpis
 from doorstep.layers.kpis import merchant_kpis
 from doorstep.layers.silver import silver_trips
 from doorstep.layers.star import trip_fact
+from doorstep.session import configured
 from doorstep.sinks.batches import DELETED, KeyedTable
 from tests.builders import at, message, raw_frame, trips_frame, updates_frame
 from tests.compare import rows
@@ -36,6 +37,16 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert rows(table.look_up(wanted)) == [(None, 3), ("c", 6)]
 
 
+def test_a_lookup_in_a_snapshot_hands_its_key_range_to_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=1)
+    table.upsert(spark.range(1000), 0)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        found = table.look_up(spark.range(990, 993))
+        assert sorted(row.id for row in found.collect()) == [990, 991, 992]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(IsNull(id),And(GreaterThanOrEqual(id," in plan
+
+
 def test_batch_ids_must_ascend(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(1), 5)
