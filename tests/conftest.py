@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }

@@ -1,9 +1,11 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job at the worst moment, and taking its shuffle output away."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from doorstep import folders
 
@@ -21,3 +23,27 @@ def stopping_before(table: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(folders, "touch", failing_touch)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, first_pause: float = 0.05) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when an executor is lost.
+
+    The pauses grow, so that the block ends however slow the machine is.
+    """
+    context = spark.sparkContext._jsc.sc()
+    tracker, executor, done = context.env().mapOutputTracker(), context.env().executorId(), Event()
+
+    def lose():
+        pause = first_pause
+        while not done.wait(pause):
+            tracker.removeOutputsOnExecutor(executor)
+            pause *= 1.05
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
