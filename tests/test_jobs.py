@@ -14,10 +14,23 @@ from doorstep.layers.quality import DataQualityError
 from doorstep.operators.columns import MissingColumnsError
 from doorstep.plans import refresh
 from doorstep.plans.dispatch import validate_dispatch
-from doorstep.sheets import RETURNS
+from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
 from doorstep.sinks.warehouse import Warehouse
-from tests.builders import RUN_TS, frame, land, message, raw_frame, trips_frame, update_table, workbook, write_files
+from tests.builders import (
+    RUN_TS,
+    csv_bytes,
+    frame,
+    land,
+    message,
+    raw_frame,
+    sheet_grid,
+    sheet_table,
+    trips_frame,
+    update_table,
+    workbook,
+    write_files,
+)
 from tests.compare import assert_same_rows, rows
 
 TRIP = {"vehicle": "AB12CD", "route_id": "r1", "status": "terminado", "promised_at": "2026-03-02", "volume_m3": "0.5"}
@@ -192,3 +205,18 @@ def test_a_model_is_trained_and_then_applied_from_the_command_line(spark, loaded
     assert "roc_area" in capsys.readouterr().out
     cli.main(["score", *model, "--data-dir", loaded.store.root, "--save-to", str(tmp_path / "out")])
     assert [0 < risk < 1 for (risk,) in rows(spark.read.parquet(str(tmp_path / "out")), "risk")] == [True] * 3
+
+
+def test_commands_that_load_or_check_into_a_folder(loaded, tmp_path, capsys):
+    extracts = write_files(tmp_path / "csv", {"monday.csv": csv_bytes(sheet_grid(TRIPS, [TRIP]))})
+    raw = land(sheet_table([TRIP], TRIPS), tmp_path / "raw")
+    feed = land(update_table([message(1, "08:15", **TRIP)]), tmp_path / "feed")
+    shown_by = {
+        "monday.csv": ["load-extracts", "--source", extracts, "--sheet", "trips", "--warehouse"],
+        "2026-03-02": ["load-new-files", "--source", raw, "--output-dir"],
+        "no_address": ["check-dispatch", "--warehouse", loaded.store.root, "--output-dir"],
+        "08:00:00": ["stream", "--job", "hourly-kpis", "--landing", feed, "--output-dir"],
+    }
+    for shown, arguments in shown_by.items():
+        cli.main([*arguments, str(tmp_path / arguments[0])])
+        assert shown in capsys.readouterr().out
