@@ -64,13 +64,13 @@ def _trees(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= limit:
-            yield _roots(pa.Table.from_batches(held))
+            yield local_components(pa.Table.from_batches(held))
             held = []
     if held:
-        yield _roots(pa.Table.from_batches(held))
+        yield local_components(pa.Table.from_batches(held))
 
 
-def _roots(edges: pa.Table) -> pa.RecordBatch:
+def local_components(edges: pa.Table) -> pa.RecordBatch:
     """Each node of ``edges`` with the smallest node that they connect it to."""
     nodes = pc.unique(pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks])).sort()
     a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
