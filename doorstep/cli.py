@@ -26,7 +26,7 @@ from doorstep.plans import queries as plans
 from doorstep.plans import refresh
 from doorstep.plans.dashboard import refresh_dashboard
 from doorstep.plans.dispatch import validate_dispatch
-from doorstep.plans.extracts import ingest_extracts
+from doorstep.plans.extracts import ingest_extracts, refresh_from_extracts
 from doorstep.reports import queries as reports
 from doorstep.scratch import scratch_scope
 from doorstep.session import build_session
@@ -34,7 +34,7 @@ from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.warehouse import Warehouse
 from doorstep.streaming import monitoring
 from doorstep.streaming import queries as streaming
-from doorstep.streaming.ingest import WorkbookIngest
+from doorstep.streaming.ingest import WorkbookIngest, WorkbooksToGold
 from doorstep.streaming.matching import ReturnMatches
 
 QUERIES = {
@@ -45,6 +45,7 @@ QUERIES = {
 }
 STREAMS = {
     "workbooks": WorkbookIngest,
+    "workbooks-to-gold": WorkbooksToGold,
     "silver-updates": monitoring.SilverUpdates,
     "hourly-kpis": monitoring.HourlyKpis,
     "route-progress": monitoring.RouteProgress,
@@ -71,6 +72,8 @@ OPTIONS = {
     "run_ts": {"type": datetime.fromisoformat, "help": "run time to stamp on the rows (default: now, in UTC)"},
     "strict": {"action": "store_true", "help": "stop at an unreadable volume"},
     "deduplicate": {"action": "store_true", "help": "remove repeated rows from silver"},
+    "fold_regions": {"action": "store_true", "help": "remove accents and extra spaces from silver's regions"},
+    "route_dim": {"action": "store_true", "help": "publish the route dimension as a seventh gold table"},
     "date_formats": {"nargs": "*", "default": (), "help": "patterns to accept besides ISO, such as dd/MM/yyyy"},
     "sheet": {"required": True, "choices": SHEETS},
     "batch_id": {"required": True, "type": int, "help": "number of this batch, above all earlier ones"},
@@ -169,6 +172,8 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     refresh.ingest_bronze,
     refresh.refine_silver,
     refresh.publish_gold,
+    refresh.publish_star,
+    refresh_from_extracts,
     refresh_dashboard,
     load_extracts,
     census,

@@ -1,4 +1,6 @@
-"""Folder lookups that work on every file system Spark can reach."""
+"""Folders and small files on every file system that Spark can reach."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,3 +29,24 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears either completely or not at all."""
     file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears either completely or not at all."""
+    file_system, location = resolve(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)

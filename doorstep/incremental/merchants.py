@@ -1,6 +1,6 @@
 """The merchant KPI table, kept current by adding changed rows and taking back the ones they replace."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.measures import sum_or_zero, trip_tallies
@@ -29,6 +29,9 @@ class MerchantKpis:
 
     A distinct count cannot be reduced by subtraction, so a second table holds how many of a merchant's
     rows use each route and vehicle. The count moves only when such a number leaves or reaches zero.
+
+    Volumes are summed as decimals, which can be taken back without a residue. One that no decimal can hold is
+    counted in the second table like a route, and those still there are added when the KPIs are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,15 +47,13 @@ class MerchantKpis:
 
     def read(self) -> DataFrame:
         """The same measures as the merchant KPI table of the gold layer."""
-        outsized = F.when(F.col("n_outsized") > 0, F.col("outsized")).otherwise(0.0)
-        return merchant_measures(self._tallies.read().withColumn("volume", F.col("volume").cast("double") + outsized))
+        usage = self._usage.read(before=self._tallies.changes.batch_ids()[-1] + 1).where(F.col("kind") == "outsized")
+        outsized = usage.groupBy("merchant").agg(F.sum(F.col("value").cast("double") * F.col("rows")).alias("outsized"))
+        volume = F.col("volume").cast("double") + F.coalesce("outsized", F.lit(0.0))
+        return merchant_measures(self._tallies.read().join(outsized, "merchant", "left").withColumn("volume", volume))
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        # Decimals can be taken back without a residue. Volumes too large for them are summed apart.
-        exact = F.col("volume_m3").try_cast("decimal(18, 12)")
-        outsized = F.when(exact.isNull(), F.col("volume_m3"))
-        added = trip_tallies()
-        added.update(volume=exact, outsized=outsized, n_outsized=outsized.isNotNull().cast("int"))
+        added = trip_tallies() | {"volume": _exact_volume()}
         signed = (F.when(F.col("sign") > 0, value).otherwise(-value).alias(name) for name, value in added.items())
 
         moved = F.signum("rows").cast("int") - F.signum("rows_before").cast("int")
@@ -69,9 +70,10 @@ class MerchantKpis:
     def _update_usage(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the ``rows`` and ``rows_before`` of every route and vehicle whose use changed."""
         keys = self._usage.keys
-        used = F.stack(F.lit(2), F.lit("routes"), "route_id", F.lit("vehicles"), "vehicle").alias("kind", "value")
+        outsized = F.when(_exact_volume().isNull(), F.col("volume_m3").cast("string"))
+        used = F.stack(F.lit(3), F.lit("routes"), "route_id", F.lit("vehicles"), "vehicle", F.lit("outsized"), outsized)
         net = (
-            changes.select("merchant", "sign", used)
+            changes.select("merchant", "sign", used.alias("kind", "value"))
             .where(present("value"))
             .groupBy(keys)
             .agg(F.sum("sign").alias("net"))
@@ -80,8 +82,13 @@ class MerchantKpis:
         if batch_id == START:
             net = net.withColumn("rows", F.lit(0).cast("bigint"))
         else:
+            net = materialize(net)
             net = net.join(self._usage.look_up(net.select(keys), before=batch_id), keys, "left")
         before = F.coalesce("rows", F.lit(0))
         after = before + F.col("net")
         usage = net.select(*keys, before.alias("rows_before"), after.alias("rows"), (after == 0).alias(DELETED))
         return self._usage.upsert(usage, batch_id)
+
+
+def _exact_volume() -> Column:
+    return F.col("volume_m3").try_cast("decimal(18, 12)")

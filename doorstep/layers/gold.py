@@ -1,9 +1,12 @@
 """The six tables that make up the gold layer."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from doorstep.layers import kpis, star
-from doorstep.operators.columns import metrics_to_rows
+from doorstep.operators.columns import metrics_to_rows, stamp_layer
 
 DELIVERY_KPIS = "gold_delivery_kpis"
 MERCHANT_KPIS = "gold_merchant_kpis"
@@ -11,6 +14,10 @@ VEHICLE_KPIS = "gold_vehicle_kpis"
 RETURN_REASON_KPIS = "gold_return_reason_kpis"
 CALENDAR_DIM = "gold_calendar_dim"
 TRIP_FACT = "gold_trip_fact"
+# Published only on request.
+ROUTE_DIM = "gold_route_dim"
+
+SUMMARIES = (DELIVERY_KPIS, MERCHANT_KPIS, VEHICLE_KPIS, RETURN_REASON_KPIS, CALENDAR_DIM)
 
 HEADLINES = (
     "on_time_pct",
@@ -35,6 +42,11 @@ def gold_tables(trips: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def stamped(tables: Mapping[str, DataFrame], run_ts: datetime) -> dict[str, DataFrame]:
+    """The tables with the run time, which only the calendar goes without."""
+    return {name: df if name == CALENDAR_DIM else stamp_layer(df, "gold", run_ts) for name, df in tables.items()}
+
+
 def headline_kpis(delivery_kpis: DataFrame) -> DataFrame:
     """The seven headline measures of the overall KPI table, one per row."""
     return metrics_to_rows(delivery_kpis, HEADLINES)

@@ -79,13 +79,23 @@ def vehicle_kpis(trips: DataFrame) -> DataFrame:
         measures.distinct_list(F.col("region"), F.col("first_seen")).alias("regions"),
         F.count("route_id").alias("routes"),
     )
-    kpis = vehicles.select("vehicle", *_service_measures(), "merchants", "regions", "routes")
+    return vehicle_measures(vehicles)
+
+
+def vehicle_measures(tallies: DataFrame) -> DataFrame:
+    """The vehicle KPI table from each vehicle's tallies, ``merchants``, ``regions`` and ``routes``."""
+    kpis = tallies.select("vehicle", *_service_measures(), "merchants", "regions", "routes")
     return sort_by_metric(kpis, "on_time_pct", "vehicle")
 
 
 def return_reason_kpis(returns: DataFrame) -> DataFrame:
     """Labelled returns, mean days to return and share per reason, largest first."""
     reasons = group_metrics(returns, "reason", [F.count("label_id").alias("return_count"), avg_days_to_return()])
+    return with_reason_shares(reasons)
+
+
+def with_reason_shares(reasons: DataFrame) -> DataFrame:
+    """Add each reason's share of the ``return_count``, and put the largest first."""
     return sort_by_metric(share_of_total(reasons, "return_count", "share_pct", 2), "return_count", "reason")
 
 

@@ -27,6 +27,8 @@ DATE_COLUMNS = {
 }
 RETURN_TEXT_COLUMNS = ("seller", "reception_status", "reason", "vehicle", "return_status")
 _OPTIONAL_COLUMNS = {TRIPS: (), RETURNS: RETURN_TEXT_COLUMNS}
+# The columns that can number the rows of a file, and how many a file can have.
+_POSITIONS = {"sheet_row": MAX_SHEET_ROWS, "record_no": 2**31}
 
 
 def silver_trips(bronze: DataFrame, date_formats: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -75,10 +77,11 @@ def clean_names(bronze: DataFrame, sheet: Sheet) -> DataFrame:
 
 
 def with_row_id(bronze: DataFrame) -> DataFrame:
-    """Give rows from workbooks a ``row_id`` that grows with the file and then with the sheet row."""
-    if "row_id" in bronze.columns or "sheet_row" not in bronze.columns:
+    """Give rows from files a ``row_id`` that grows with the file and then with the sheet row or CSV record."""
+    position = next((name for name in _POSITIONS if name in bronze.columns), None)
+    if "row_id" in bronze.columns or position is None:
         return bronze
-    row_id = F.try_add(F.try_multiply("file_id", F.lit(MAX_SHEET_ROWS)), F.col("sheet_row") - 1)
+    row_id = F.try_add(F.try_multiply("file_id", F.lit(_POSITIONS[position])), F.col(position) - 1)
     overflow = F.raise_error(F.format_string("file_id %d is too large to number its rows", "file_id"))
     return bronze.select(F.coalesce(row_id, overflow).alias("row_id"), "*")
 

@@ -73,3 +73,10 @@ def fact_with_merchant_kpis(fact: DataFrame, kpis: DataFrame) -> DataFrame:
     kpis = drop_columns(kpis)
     prefixed = kpis.toDF(*(name if name == "merchant" else f"merchant_{name}" for name in kpis.columns))
     return lookup_join(fact, prefixed, ["merchant"])
+
+
+def routes_with_totals(routes: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each row of the route dimension with the number of its facts, and of those on time and undelivered."""
+    flags = [F.sum("is_on_time").alias("on_time"), F.sum("is_undelivered").alias("undelivered")]
+    totals = group_metrics(fact, "route_id", [F.count("*").alias("trips"), *flags])
+    return drop_columns(routes).join(totals, "route_id")

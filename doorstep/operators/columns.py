@@ -30,10 +30,10 @@ def require_columns(tables: Mapping[str, tuple[DataFrame, Iterable[str]]]) -> No
         raise MissingColumnsError({table: names for table, names in absent.items() if names})
 
 
-def add_lineage(df: DataFrame, source: str, file: Column, run_ts: datetime | None = None) -> DataFrame:
-    """Record where each row came from and, if ``run_ts`` is given, when it was loaded."""
-    loaded = {} if run_ts is None else {"_ingested_at": timestamp_literal(run_ts)}
-    return df.withColumns({**loaded, "_source": F.lit(source), "_file": file})
+def lineage(source: str, file: Column, run_ts: datetime | None = None) -> list[Column]:
+    """Columns that record where a row came from and, if ``run_ts`` is given, when it was loaded."""
+    loaded = [] if run_ts is None else [timestamp_literal(run_ts).alias("_ingested_at")]
+    return [*loaded, F.lit(source).alias("_source"), file.alias("_file")]
 
 
 def stamp_layer(df: DataFrame, layer: str, run_ts: datetime) -> DataFrame:

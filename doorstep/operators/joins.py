@@ -1,10 +1,12 @@
-"""Many-to-one joins that survive hot keys."""
+"""Joins that survive hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_ROWS = 2000
+
 _KEY = "_join_key"
 
 
@@ -19,3 +21,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     packed = F.struct(*keys)
     right = lookup.withColumn(_KEY, packed).drop(*keys)
     return rows.withColumn(_KEY, packed).join(right, _KEY, how).drop(_KEY)
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides. Each side is read twice.
+
+    Adaptive execution sees the bytes that enter a task, not the pairs that they make. So each side of a key is
+    hashed into blocks of about ``block_rows``, and every pair of blocks is joined under a key of its own.
+    """
+    names = ["_left_blocks", "_right_blocks"]
+    blocks = F.ceil(F.count("*") / block_rows)
+    of_left, of_right = (side.groupBy(*keys).agg(blocks.alias(name)) for side, name in zip((left, right), names))
+    grids = of_left.join(of_right, list(keys)).where(F.greatest(*names) > 1)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(side, grids, keys).fillna(1, names)
+        own_block, other_blocks = F.pmod(F.xxhash64(*side.columns), own), F.sequence(F.lit(0), F.col(other) - 1)
+        cells = sized.select(*side.columns, own_block.alias(own), F.explode(other_blocks).alias(other))
+        return cells.repartition(partitions, *keys, *names)
+
+    return in_cells(left, *names).join(in_cells(right, *reversed(names)), [*keys, *names]).drop(*names)

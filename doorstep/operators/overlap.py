@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import share_at_least
-from doorstep.operators.joins import lookup_join
+from doorstep.operators.joins import lookup_join, spread_join
 from doorstep.operators.ordered import running_totals
 from doorstep.scratch import materialize
 
@@ -62,9 +62,9 @@ def _nominated_by_wide_groups(in_wide: DataFrame, min_shared: int, min_jaccard:
     """Prefix filtering: an item that needs k shared groups can ignore its k - 1 widest when seeking partners."""
     ranked = running_totals(in_wide, ["item"], [F.desc("width"), "group"], {"rank": F.lit(1)})
     rank = F.col("rank")
-    prefix = ranked.where((rank >= min_shared) & share_at_least(rank, F.col("size"), min_jaccard))
+    prefix = materialize(ranked.where((rank >= min_shared) & share_at_least(rank, F.col("size"), min_jaccard)))
     a, b = (prefix.select("group", F.col("item").alias(side)) for side in ("a", "b"))
-    return a.join(b, "group").where(F.col("a") < F.col("b")).select("a", "b", F.lit(0).alias("shared"))
+    return spread_join(a, b, ["group"]).where(F.col("a") < F.col("b")).select("a", "b", F.lit(0).alias("shared"))
 
 
 def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.layers import gold
+from doorstep.layers import gold, star
+from doorstep.layers.bronze import BRONZE_TABLES
 from doorstep.layers.queries import delivery_kpis, silver_returns, silver_trips, trip_fact
 from doorstep.layers.silver import SILVER_TABLES
-from doorstep.plans import dashboard, refresh
+from doorstep.plans import dashboard, extracts, refresh
 from doorstep.plans.dispatch import validate_dispatch
-from doorstep.plans.extracts import ingest_extracts
-from doorstep.scratch import scratch_folder
-from doorstep.sheets import RETURNS, TRIPS
+from doorstep.scratch import materialize, scratch_folder
+from doorstep.sheets import RETURNS, TRIPS, Sheet
 from doorstep.sinks.warehouse import Warehouse
+from doorstep.sources.headers import EXTRA_CELLS
 from doorstep.sources.tables import CSV_EXTRACTS, RETURN_SHEET, TRIP_SHEET, WORKBOOK_FILES, read_table, table_path
 
 
@@ -45,8 +46,19 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold tables to CSV; returns the trip fact as it reads back from its files."""
-    tables = gold.gold_tables(silver_trips(spark, data_dir), silver_returns(spark, data_dir))
-    return refresh.export_gold(spark, tables, scratch_folder(spark, "exports"))[gold.TRIP_FACT]
+    tables = gold.gold_tables(materialize(trip_fact(spark, data_dir)), silver_returns(spark, data_dir))
+    exports = scratch_folder(spark, "exports")
+    refresh.export_gold(spark, tables, exports)
+    return refresh.exported_rows(tables[gold.TRIP_FACT], exports, gold.TRIP_FACT)
+
+
+def publish_conformed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips and returns to seven gold tables, without repeats and with folded regions; returns the routes."""
+    store, options = _warehouse(spark), dict.fromkeys(["deduplicate", "fold_regions", "route_dim"], True)
+    raw = (read_table(spark, data_dir, name) for name in (TRIP_SHEET, RETURN_SHEET))
+    store.publish_tables(dict(zip(BRONZE_TABLES.values(), raw)))
+    refresh.publish_star(spark, store.root, scratch_folder(spark, "exports"), datetime.now(UTC), **options)
+    return star.routes_with_totals(*store.scan_tables([gold.ROUTE_DIM, gold.TRIP_FACT]).values())
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +78,25 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_trip_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV extracts of the trips sheet to bronze, with malformed records and files set aside."""
-    return ingest_extracts(spark, table_path(data_dir, CSV_EXTRACTS), TRIPS, _warehouse(spark).root)
+    return _extract_cells(spark, data_dir, TRIPS)
 
 
 def csv_return_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV extracts of the returns sheet to bronze, with malformed records and files set aside."""
-    return ingest_extracts(spark, table_path(data_dir, CSV_EXTRACTS), RETURNS, _warehouse(spark).root)
+    return _extract_cells(spark, data_dir, RETURNS)
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV extracts of both sheets to bronze; returns the records and files that were set aside, and why."""
+    store = _warehouse(spark)
+    extracts.replace_bronze_from_extracts(store, table_path(data_dir, CSV_EXTRACTS), datetime.now(UTC))
+    return store.quarantine.scan_table(extracts.SET_ASIDE).drop("cause")
+
+
+def refresh_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV extracts to ten tables and six exports; returns the stored vehicle KPIs."""
+    source, exports = table_path(data_dir, CSV_EXTRACTS), scratch_folder(spark, "exports")
+    return extracts.refresh_from_extracts(spark, source, _warehouse(spark).root, exports, datetime.now(UTC))
 
 
 def pre_dispatch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +104,10 @@ def pre_dispatch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_dispatch(spark, silver_trips(spark, data_dir), scratch_folder(spark, "dispatch"))
 
 
+def _extract_cells(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
+    stored = extracts.ingest_extracts(spark, table_path(data_dir, CSV_EXTRACTS), sheet, _warehouse(spark).root)
+    return stored.drop("record_no", EXTRA_CELLS.name)
+
+
 def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

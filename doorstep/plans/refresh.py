@@ -1,8 +1,8 @@
 """The full refresh: workbooks to bronze, silver and gold tables and CSV exports.
 
 Each step reads what the step before stored and replaces its own tables. So a step can run alone, and
-running it again, also after a stop at any point, leaves the same rows. Each returns a short report
-that is read from the stored tables.
+running it again, also after a stop at any point, leaves the same rows. Readers see all tables of a job change at
+once, when it has succeeded. Each job returns a short report that is read from the stored tables.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,17 +11,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.layers import gold, quality, silver
-from doorstep.layers.bronze import BRONZE_TABLES, bronze_tables
+from doorstep.functions.text import fold_accents
+from doorstep.layers import gold, quality, silver, star
+from doorstep.layers.bronze import BRONZE_TABLES, bronze_selection
 from doorstep.layers.silver import DATE_COLUMNS, SILVER_TABLES
 from doorstep.operators.columns import stamp_layer, union_all
 from doorstep.operators.grouping import value_counts
-from doorstep.scratch import materialize, scratch_scope
-from doorstep.session import run_together
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
-from doorstep.sinks.warehouse import Warehouse, row_counts
-from doorstep.sources.workbooks import rejected_workbooks, scan_workbooks
+from doorstep.sinks.warehouse import QUARANTINE, Warehouse, row_counts
+from doorstep.sources.headers import OK, check_columns
+from doorstep.sources.workbooks import scan_workbooks
 
 REJECTED_WORKBOOKS = "rejected_workbooks"
 
@@ -36,12 +36,35 @@ def refresh_layers(
     strict: bool = False,
     deduplicate: bool = False,
     date_formats: Sequence[str] = (),
+    fold_regions: bool = False,
+    route_dim: bool = False,
 ) -> DataFrame:
-    """Run all three steps and return the census of the warehouse. The options are ``refine_silver``'s."""
-    ingest_bronze(spark, source, warehouse, run_ts)
-    refine_silver(spark, warehouse, run_ts, strict=strict, deduplicate=deduplicate, date_formats=date_formats)
-    publish_gold(spark, warehouse, export_dir, run_ts)
-    return Warehouse(spark, warehouse).table_census()
+    """Run all three steps and return the census of the warehouse. The options are those of the steps."""
+    with Warehouse(spark, warehouse).load() as store:
+        bronze = replace_bronze(store, source, run_ts)
+        replace_silver(store, *bronze, run_ts, strict, deduplicate, date_formats, fold_regions)
+        published = replace_gold(store, run_ts, route_dim)
+    export_gold(spark, published, export_dir)
+    return store.table_census()
+
+
+def publish_star(
+    spark: SparkSession,
+    warehouse: str,
+    export_dir: str,
+    run_ts: datetime,
+    *,
+    deduplicate: bool = False,
+    fold_regions: bool = False,
+    route_dim: bool = False,
+) -> DataFrame:
+    """Refine and publish stored bronze in one load, with the steps' options, and return the warehouse's census."""
+    with Warehouse(spark, warehouse).load() as store:
+        bronze = store.scan_tables(BRONZE_TABLES.values()).values()
+        replace_silver(store, *bronze, run_ts, deduplicate=deduplicate, fold_regions=fold_regions)
+        published = replace_gold(store, run_ts, route_dim)
+    export_gold(spark, published, export_dir)
+    return store.table_census()
 
 
 def ingest_bronze(spark: SparkSession, source: str, warehouse: str, run_ts: datetime) -> DataFrame:
@@ -50,27 +73,27 @@ def ingest_bronze(spark: SparkSession, source: str, warehouse: str, run_ts: date
     The others are listed with the cause in ``_quarantine/rejected_workbooks``. Returns the rows and
     files of each table.
     """
-    store = Warehouse(spark, warehouse)
-    with scratch_scope(spark):
-        decoded = materialize(scan_workbooks(spark, source))
-        stored, _ = run_together(
-            spark,
-            [
-                lambda: store.publish_tables(bronze_tables(decoded, run_ts)),
-                lambda: store.quarantine.replace_table(rejected_workbooks(decoded), REJECTED_WORKBOOKS),
-            ],
-        )
+    stored = replace_bronze(Warehouse(spark, warehouse), source, run_ts)
     return union_all(
-        stored[name].agg(
+        table.agg(
             F.lit(name).alias("table_name"),
             F.lit(sheet.label).alias("source_label"),
             F.count("*").alias("row_count"),
             F.count_distinct("file_id").alias("files"),
         )
-        for sheet, name in BRONZE_TABLES.items()
+        for table, (sheet, name) in zip(stored, BRONZE_TABLES.items())
     )
 
 
+def replace_bronze(store: Warehouse, source: str, run_ts: datetime) -> list[DataFrame]:
+    """Decode and write the workbooks in one pass, and return the stored trips and returns."""
+    decoded = scan_workbooks(store.spark, source)
+    selections = {name: bronze_selection(decoded, sheet, run_ts) for sheet, name in BRONZE_TABLES.items()}
+    rejected = {QUARANTINE + REJECTED_WORKBOOKS: (F.col("verdict") != OK, check_columns())}
+    stored = store.split_into_tables(decoded, selections | rejected)
+    return [stored[name] for name in selections]
+
+
 def refine_silver(
     spark: SparkSession,
     warehouse: str,
@@ -79,16 +102,18 @@ def refine_silver(
     strict: bool = False,
     deduplicate: bool = False,
     date_formats: Sequence[str] = (),
+    fold_regions: bool = False,
 ) -> DataFrame:
     """Replace both silver tables from stored bronze, and return the quality summary of what was stored.
 
     ``strict`` stops at an unreadable volume before anything is replaced. ``deduplicate`` removes
-    repeated rows, which changes the KPIs. ``date_formats`` are accepted besides ISO. Null dates and the
-    distributions of status and merchant are left in ``_quality``.
+    repeated rows, which changes the KPIs. ``date_formats`` are accepted besides ISO. ``fold_regions`` makes one
+    region of spellings that differ only in accents and spacing. Null dates and the distributions of status and
+    merchant are left in ``_quality``.
     """
     store = Warehouse(spark, warehouse)
     raw_trips, raw_returns = store.scan_tables(BRONZE_TABLES.values()).values()
-    return replace_silver(store, raw_trips, raw_returns, run_ts, strict, deduplicate, date_formats)
+    return replace_silver(store, raw_trips, raw_returns, run_ts, strict, deduplicate, date_formats, fold_regions)
 
 
 def replace_silver(
@@ -99,6 +124,7 @@ def replace_silver(
     strict: bool = False,
     deduplicate: bool = False,
     date_formats: Sequence[str] = (),
+    fold_regions: bool = False,
 ) -> DataFrame:
     """``refine_silver`` for raw trips and returns from any source."""
     silver.check_bronze({TRIPS: raw_trips, RETURNS: raw_returns})
@@ -107,12 +133,14 @@ def replace_silver(
 
     trips = silver.silver_trips(raw_trips, date_formats)
     returns = silver.silver_returns(raw_returns, date_formats)
+    if fold_regions:
+        trips = trips.withColumn("region", fold_accents(F.col("region")))
     if deduplicate:
         trips, returns = silver.deduplicate_trips(trips), silver.deduplicate_returns(returns)
     cleaned = {SILVER_TABLES[TRIPS]: trips, SILVER_TABLES[RETURNS]: returns}
-    stored = store.publish_tables({name: stamp_layer(df, "silver", run_ts) for name, df in cleaned.items()})
-
-    store.quality.publish_tables(_silver_reports(stored))
+    with store.load() as load:
+        stored = load.publish_tables({name: stamp_layer(df, "silver", run_ts) for name, df in cleaned.items()})
+        load.quality.publish_tables(_silver_reports(stored))
     return quality.quality_summary(*stored.values())
 
 
@@ -129,24 +157,36 @@ def _silver_reports(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def publish_gold(spark: SparkSession, warehouse: str, export_dir: str, run_ts: datetime) -> DataFrame:
+def publish_gold(
+    spark: SparkSession, warehouse: str, export_dir: str, run_ts: datetime, *, route_dim: bool = False
+) -> DataFrame:
     """Replace the six gold tables and their CSV exports, and return the rows found in both.
 
-    The headline KPIs of this load are left in ``_quality/headline_kpis``.
+    ``route_dim`` adds the route dimension as a seventh. The headline KPIs are left in ``_quality/headline_kpis``.
     """
-    store = Warehouse(spark, warehouse)
-    tables = gold.gold_tables(*store.scan_tables(SILVER_TABLES.values()).values())
-    stored = store.publish_tables(
-        {name: df if name == gold.CALENDAR_DIM else stamp_layer(df, "gold", run_ts) for name, df in tables.items()}
-    )
-    exported = export_gold(spark, stored, export_dir)
-    store.quality.replace_table(gold.headline_kpis(stored[gold.DELIVERY_KPIS]), "headline_kpis")
-    exported_rows = row_counts(spark, exported).withColumnRenamed("row_count", "exported_rows")
-    return row_counts(spark, stored).join(exported_rows, "table_name")
+    stored = replace_gold(Warehouse(spark, warehouse), run_ts, route_dim)
+    export_gold(spark, stored, export_dir)
+    exported = row_counts(spark, {name: exported_rows(df, export_dir, name) for name, df in stored.items()})
+    return row_counts(spark, stored).join(exported.withColumnRenamed("row_count", "exported_rows"), "table_name")
+
+
+def replace_gold(store: Warehouse, run_ts: datetime, route_dim: bool = False) -> dict[str, DataFrame]:
+    """Replace the gold tables from stored silver. The fact has a folder per day, so a date filter opens no others."""
+    trips, returns = store.scan_tables(SILVER_TABLES.values()).values()
+    tables = gold.gold_tables(trips, returns) | ({gold.ROUTE_DIM: star.route_dim(trips)} if route_dim else {})
+    with store.load() as load:
+        stored = load.publish_tables(gold.stamped(tables, run_ts), partition_by={gold.TRIP_FACT: "date_key"})
+        load.quality.replace_table(gold.headline_kpis(stored[gold.DELIVERY_KPIS]), "headline_kpis")
+        if not route_dim:
+            load.unlist_table(gold.ROUTE_DIM)
+    return stored
+
+
+def export_gold(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> None:
+    """Export gold tables without the load-order index."""
+    export_csv(spark, {name: df.drop("row_id") for name, df in tables.items()}, export_dir)
 
 
-def export_gold(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> dict[str, DataFrame]:
-    """Export gold tables without the load-order index, and return each as it reads back from its files."""
-    published = {name: df.drop("row_id") for name, df in tables.items()}
-    export_csv(spark, published, export_dir)
-    return {name: read_export(spark, export_dir, name, df.schema) for name, df in published.items()}
+def exported_rows(table: DataFrame, export_dir: str, name: str) -> DataFrame:
+    """A table of ``export_gold`` as it reads back from its files."""
+    return read_export(table.sparkSession, export_dir, name, table.drop("row_id").schema)

@@ -1,6 +1,6 @@
 """What the batch jobs report, in DuckDB SQL. Jobs that decode files have no such statement."""
 
-from doorstep.functions.sql import stripped
+from doorstep.functions.sql import folded, stripped
 from doorstep.layers import sql as layers
 from doorstep.reports import sql as reports
 
@@ -47,3 +47,10 @@ SELECT row_id, suborder_id, route_id, hub, list_filter([
         AND row_id > min(row_id) OVER (PARTITION BY package_id, route_id) THEN 'listed_twice' END
 ], lambda issue: issue IS NOT NULL) AS issues
 FROM silver_trips QUALIFY len(issues) > 0"""
+
+PUBLISH_CONFORMED_STAR = f"""
+SELECT route_id, list_sort(list_distinct(list(hub))) AS hubs,
+    list_sort(list_distinct(list({folded("region")}))) AS regions,
+    list_sort(list_distinct(list(locality))) AS localities,
+    count(*) AS trips, sum(is_on_time)::BIGINT AS on_time, sum(is_undelivered)::BIGINT AS undelivered
+FROM ({layers.DEDUPLICATE_TRIPS}) WHERE route_id IS NOT NULL GROUP BY route_id"""

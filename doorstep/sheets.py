@@ -92,4 +92,8 @@ MISSING_VALUES = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "Non
 # Trip statuses after cleaning: completed, visit failed, planned, under way, cancelled.
 COMPLETED = "Terminado"
 FAILED = "Pendiente"
-STATUSES = (COMPLETED, FAILED, "Planificado", "En Reparto", "Anulado")
+CANCELLED = "Anulado"
+STATUSES = (COMPLETED, FAILED, "Planificado", "En Reparto", CANCELLED)
+
+# Return statuses after which the carrier no longer holds the package: back with the seller, or written off.
+CLOSED_RETURNS = ("Devuelto A Vendedor", "Dado De Baja")

@@ -7,8 +7,10 @@ Each table must have one writer at a time.
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import folders
@@ -20,6 +22,8 @@ log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 _BATCH = "_batch"
+_KEY_RANGES = 16
+_PREFIX_LENGTHS = range(1, 17)
 
 
 class BatchLog:
@@ -43,7 +47,7 @@ class BatchLog:
             df.write.format("noop").mode("overwrite").save()
             log.warning("Batch %d of %s was already stored and is left as it is", batch_id, self.root)
         else:
-            df.write.mode("overwrite").parquet(self._folder(batch_id))
+            df.write.mode("overwrite").parquet(self.folder(batch_id))
             folders.touch(self.spark, marker)
             self._schema = df.schema
             log.info("Stored batch %d of %s", batch_id, self.root)
@@ -55,11 +59,11 @@ class BatchLog:
         if not batch_ids:
             raise FileNotFoundError(f"No batch has been stored in {self.root}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*map(self._folder, batch_ids))
+        rows = reader.parquet(*map(self.folder, batch_ids))
         self._schema = rows.schema
         return rows
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
         return f"{self.root}/batch-{batch_id:08d}"
 
 
@@ -67,7 +71,8 @@ class KeyedTable:
     """A table with one row per key, where a batch stores only the rows that it changes.
 
     Reading lays the changes over the newest snapshot, and a snapshot is taken every ``snapshot_every``
-    batches. Nothing is removed here; the folders of batches before the last but one snapshot can be expired.
+    batches. Every file is sorted by key, so a lookup skips the row groups and pages of other keys. Nothing is
+    removed here; ``superseded`` lists what can be expired.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], snapshot_every: int = 32):
@@ -81,7 +86,7 @@ class KeyedTable:
         stored_ids = self.changes.batch_ids()
         if batch_id not in stored_ids and batch_id < max(stored_ids, default=batch_id):
             raise ValueError(f"Batch {batch_id} comes after batch {stored_ids[-1]}; ids must ascend")
-        stored = self.changes.append(rows, batch_id)
+        stored = self.changes.append(rows.sortWithinPartitions(self.keys), batch_id)
         last_snapshot = max(self._snapshots.batch_ids(), default=-1)
         if sum(last_snapshot < earlier < batch_id for earlier in stored_ids) + 1 >= self._snapshot_every:
             self._snapshots.append(self.read(before=batch_id + 1).orderBy(self.keys), batch_id)
@@ -97,23 +102,28 @@ class KeyedTable:
         return _live(union_all([untouched, self._newest(changed) if len(later) > 1 else changed]))
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of ``read`` that match ``wanted``: distinct values of the first key, or of the first few.
-
-        Snapshots are sorted, so Parquet statistics skip what lies outside the range of the wanted keys. With
-        ids that grow over time, that is nearly all history.
-        """
-        base, later = self._versions(before, wanted)
-        found = lookup_join(union_all([base, *later]), wanted, wanted.columns, "left_semi")
+        """The rows of ``read`` that match ``wanted``: distinct values of the first key, or of the first few."""
+        base, later = self._versions(before)
+        near = union_all([base, *later]).where(in_ranges_of(wanted, self.keys[0]))
+        found = lookup_join(near, wanted, wanted.columns, "left_semi")
         return _live(self._newest(found) if later else found)
 
-    def _versions(self, before: int | None, wanted: DataFrame | None = None) -> tuple[DataFrame, list[DataFrame]]:
+    def accumulate(self, rows: DataFrame, merged: Sequence[Column], batch_id: int) -> DataFrame:
+        """Upsert the aggregates ``merged`` over ``rows`` and the earlier row of each of their keys."""
+        if self.changes.batch_ids(before=batch_id):
+            rows = union_all([rows, self.look_up(rows.select(self.keys).distinct(), before=batch_id)])
+        return self.upsert(rows.groupBy(self.keys).agg(*merged), batch_id)
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader since the last but one snapshot needs."""
+        kept_from = [-1, -1, *self._snapshots.batch_ids()][-2]
+        return [part.folder(n) for part in (self.changes, self._snapshots) for n in part.batch_ids(before=kept_from)]
+
+    def _versions(self, before: int | None) -> tuple[DataFrame, list[DataFrame]]:
         """The newest snapshot, or else the first batch, and the batches after it."""
         batch_ids, snapshot_ids = self.changes.batch_ids(before), self._snapshots.batch_ids(before)
         base_ids = snapshot_ids[-1:] or batch_ids[:1]
         base = (self._snapshots if snapshot_ids else self.changes).read(base_ids)
-        if snapshot_ids and wanted is not None:
-            key = F.col(self.keys[0])
-            base = base.where(key.isNull() | key.between(*wanted.agg(F.min(key), F.max(key)).first()))
         later = [self.changes.read([n]).withColumn(_BATCH, F.lit(n)) for n in batch_ids if n > base_ids[0]]
         return base.withColumn(_BATCH, F.lit(base_ids[0])), later
 
@@ -121,6 +131,21 @@ class KeyedTable:
         return latest_rows(versions, self.keys, F.col(_BATCH))
 
 
+def in_ranges_of(wanted: DataFrame, name: str) -> Column:
+    """A few ranges that cover the column's values in ``wanted``, as a condition that reaches a Parquet scan.
+
+    Values are grouped by the longest prefix that leaves few groups. Ids that grow over time then give narrow
+    ranges, and one old id among new ones gets a range of its own instead of widening theirs to all history.
+    """
+    key, kind = F.col(name), wanted.schema[name].dataType
+    prefixes = [F.substring(key.cast("string"), 1, length) for length in _PREFIX_LENGTHS]
+    groups = wanted.agg(*(F.approx_count_distinct(prefix, 0.2) for prefix in prefixes)).first()
+    longest = [F.lit(""), *(prefix for prefix, count in zip(prefixes, groups) if count <= _KEY_RANGES)][-1]
+    bounds = wanted.groupBy(longest).agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
+    ranges = (key.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in bounds if low is not None)
+    return reduce(or_, ranges, key.isNull())
+
+
 def _live(rows: DataFrame) -> DataFrame:
     if DELETED in rows.columns:
         rows = rows.where(~F.col(DELETED).eqNullSafe(True))

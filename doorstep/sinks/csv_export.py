@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType, TimestampNTZType
 
 from doorstep.functions.times import format_timestamp
 from doorstep.operators.columns import literal_name, map_columns
@@ -28,6 +28,7 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
     """Replace ``folder/<name>`` with UTF-8 CSV files for each table. Null and empty text are empty fields.
 
     Every file has a header and, with ``bom``, the byte order mark by which spreadsheets recognise UTF-8.
+    Lists are written as JSON.
     """
     run_together(spark, (partial(_write, df, f"{folder}/{name}", bom) for name, df in tables.items()))
 
@@ -37,13 +38,20 @@ def read_export(spark: SparkSession, folder: str, name: str, schema: StructType)
     as_text = StructType()
     for field in schema:
         as_text.add(field.name, "string")
-    rows = spark.read.schema(as_text).options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(f"{folder}/{name}")
-    return rows.select(*(literal_name(field.name).cast(field.dataType) for field in schema))
+    reader = spark.read.schema(as_text).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True, **_DIALECT)
+    rows = reader.csv(f"{folder}/{name}")
+    return rows.select(*map(_typed, schema))
+
+
+def _typed(field: StructField) -> Column:
+    text, kind = literal_name(field.name), field.dataType
+    return (F.from_json(text, kind) if isinstance(kind, ArrayType) else text.cast(kind)).alias(field.name)
 
 
 def _write(df: DataFrame, path: str, bom: bool) -> None:
     text = map_columns(df, format_timestamp, dtype=TimestampNTZType())
     text = map_columns(text, _without_exponent, dtype=DoubleType())
+    text = map_columns(text, F.to_json, [field.name for field in df.schema if isinstance(field.dataType, ArrayType)])
     if bom:
         text = text.toDF(BYTE_ORDER_MARK + df.columns[0], *df.columns[1:])
     options = {"emptyValue": "", "maxRecordsPerFile": MAX_RECORDS_PER_FILE, **_DIALECT}

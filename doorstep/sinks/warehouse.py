@@ -1,69 +1,139 @@
-"""A warehouse: a folder with one Parquet table per subfolder."""
+"""A warehouse: a folder of Parquet tables that are replaced without ever being unreadable.
 
+A table is written to one of two folders in turn, never to the one in use. A small manifest names the current
+folders and schemas, and writing the next manifest switches any number of tables at once. So a failed job leaves
+the last load as it was. A warehouse takes one writing job at a time.
+"""
+
+import json
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doorstep import folders
-from doorstep.operators.columns import union_all
+from doorstep.operators.columns import literal_name, union_all
 from doorstep.session import run_together
 
 log = logging.getLogger(__name__)
 
+QUARANTINE, QUALITY = "_quarantine/", "_quality/"
+_SWITCHING = Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Reads, replaces and lists the tables below ``root``."""
+    """Reads, replaces and lists the tables below ``root``. A plain Parquet folder there is a table too."""
 
     spark: SparkSession
     root: str
+    _area: str = ""
+    _staged: dict[str, dict | None] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def has_table(self, name: str) -> bool:
-        return folders.exists(self.spark, self.path(name))
+        return name in self.table_names()
 
     def table_names(self) -> list[str]:
-        """The tables of the three layers. Folders that start with "_" or "." hold other things."""
-        return [name for name in folders.list_names(self.spark, self.root) if not name.startswith(("_", "."))]
+        """The tables of the three layers. Names that start with "_" or "." belong to other things."""
+        managed = (name.removeprefix(self._area) for name in self._entries() if name.startswith(self._area))
+        names = {*managed, *folders.list_names(self.spark, self.path(self._area))}
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     @property
     def quarantine(self) -> "Warehouse":
         """Where rejected files and rows are listed, apart from the layers."""
-        return Warehouse(self.spark, self.path("_quarantine"))
+        return replace(self, _area=QUARANTINE)
 
     @property
     def quality(self) -> "Warehouse":
         """Where the jobs leave their data-quality reports."""
-        return Warehouse(self.spark, self.path("_quality"))
+        return replace(self, _area=QUALITY)
 
     def scan_table(self, name: str) -> DataFrame:
-        """The rows that a table holds now."""
-        return self.spark.read.parquet(self.path(name))
+        """The rows that a table holds now. They stay readable until it is replaced a second time."""
+        return self.scan_tables([name])[name]
 
     def scan_tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables by name, opened side by side."""
-        names = list(names)
-        return dict(zip(names, run_together(self.spark, (partial(self.scan_table, name) for name in names))))
-
-    def replace_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Several tables by name, all as of one moment."""
+        entries, tables = self._entries(), {}
+        for name in names:
+            entry = entries.get(self._area + name)
+            tables[name] = self._open(entry) if entry else self.spark.read.parquet(self.path(self._area + name))
+        return tables
+
+    @contextmanager
+    def load(self) -> Iterator["Warehouse"]:
+        """A view whose replaced tables others see together at the end of the ``with`` block, or never if it fails."""
+        if self._staged is not None:
+            yield self
+            return
+        view = replace(self, _staged={})
+        yield view
+        with _SWITCHING:
+            following = self.path(f"_manifests/{self._manifest()[0] + 1:010d}")
+            folders.write_text(self.spark, following, json.dumps(view._entries()))
+        log.info("Replaced %s in %s", ", ".join(sorted(filter(view._staged.get, view._staged))), self.root)
+
+    def replace_table(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Replace a table's rows and schema, and return the stored rows."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        log.info("Replaced %s", self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
-
-    def publish_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side, and return the stored rows of each.
-
-        The set is not replaced atomically. After a stop, publishing again repairs it.
+        rows = df.hint("rebalance", partition_by) if partition_by else df
+        return self.link_table(name, [self._write(rows, name, partition_by)], df.schema)
+
+    def link_table(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """Make the Parquet folders ``parts`` below the root a table, and return its rows."""
+        entry = {"folders": [part.removeprefix(self.path("")) for part in parts], "schema": schema.jsonValue()}
+        with self.load() as view:
+            view._staged[self._area + name] = entry
+        return self._open(entry)
+
+    def unlist_table(self, name: str) -> None:
+        """Take a table out of the manifest, if it is there, so that it cannot be mistaken for part of a later load."""
+        with self.load() as view:
+            view._staged[self._area + name] = None
+
+    def publish_tables(
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables side by side and at once, and return the stored rows of each."""
+        partition_by = partition_by or {}
+        with self.load() as view:
+            writes = (partial(view.replace_table, df, name, partition_by.get(name)) for name, df in tables.items())
+            return dict(zip(tables, run_together(self.spark, writes)))
+
+    def split_into_tables(
+        self, df: DataFrame, selections: Mapping[str, tuple[Column, Sequence[Column | str]]]
+    ) -> dict[str, DataFrame]:
+        """``publish_tables`` for tables that are each a condition on ``df`` and a list of its columns.
+
+        ``df`` is computed and written only once. A row goes to the first table whose condition it meets, and
+        columns of one name must have one type.
         """
-        writes = (partial(self.replace_table, df, name) for name, df in tables.items())
-        return dict(zip(tables, run_together(self.spark, writes)))
+        schemas = {name: df.select(*columns).schema for name, (_, columns) in selections.items()}
+        table = F.coalesce(*(F.when(condition, n) for n, (condition, _) in enumerate(selections.values())))
+        rows = {f"row_{n}": F.when(table == n, F.struct(*cells)) for n, (_, cells) in enumerate(selections.values())}
+        sources = {}
+        for row, schema in zip(rows, schemas.values()):
+            for name in schema.names:
+                sources.setdefault(name, []).append(F.col(row)[name])
+        cells = (F.coalesce(*values).alias(name) for name, values in sources.items())
+        wide = df.withColumns(rows).select(*cells, table.alias("table")).where(F.col("table").isNotNull())
+
+        folder, stored = self._write(wide, next(iter(selections)), "table"), {}
+        with self.load() as view:
+            for number, (name, schema) in enumerate(schemas.items()):
+                folders.make_folder(self.spark, f"{folder}/table={number}")
+                stored[name] = view.link_table(name, [f"{folder}/table={number}"], schema)
+        return stored
 
     def table_census(self) -> DataFrame:
         """Every stored table with its layer and row count. A name with an unknown prefix counts as gold."""
@@ -72,6 +142,29 @@ class Warehouse:
         counts = row_counts(self.spark, self.scan_tables(self.table_names()))
         return counts.select(layer.otherwise("gold").alias("layer"), "*")
 
+    def _manifest(self) -> tuple[int, dict[str, dict]]:
+        names = list(filter(str.isdigit, folders.list_names(self.spark, self.path("_manifests"))))
+        if not names:
+            return 0, {}
+        return int(names[-1]), json.loads(folders.read_text(self.spark, self.path(f"_manifests/{names[-1]}")))
+
+    def _entries(self) -> dict[str, dict]:
+        return {name: entry for name, entry in (self._manifest()[1] | (self._staged or {})).items() if entry}
+
+    def _open(self, entry: dict) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        rows = self.spark.read.schema(schema).parquet(*map(self.path, entry["folders"]))
+        return rows if rows.columns == schema.names else rows.select(*map(literal_name, schema.names))
+
+    def _write(self, df: DataFrame, name: str, partition_by: str | None) -> str:
+        """Write to the first of the table's folders that no current or staged table uses."""
+        entries = [*self._manifest()[1].values(), *self._entries().values()]
+        in_use = [f"{folder}/" for entry in entries for folder in entry["folders"]]
+        turns = (f"_tables/{self._area}{name}/{turn}" for turn in count())
+        folder = self.path(next(turn for turn in turns if not any(used.startswith(f"{turn}/") for used in in_use)))
+        df.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+        return folder
+
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each table, 0 for an empty one."""

@@ -7,6 +7,7 @@ RETURN_SHEET = "return_sheet"
 TRIP_UPDATES = "trip_updates"
 WORKBOOK_FILES = "workbook_files"
 CSV_EXTRACTS = "csv_extracts"
+ADDRESS_POINTS = "address_points"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,7 +1,7 @@
 """A folder of XLSX workbooks as DataFrames of text.
 
 ``decode_workbooks`` opens every file once and gives one frame with a verdict row per file and the
-rows of its sheets. ``workbook_checks`` and ``sheet_rows`` select the parts.
+rows of its sheets, from 2 to the last with a value. ``workbook_checks`` and ``layers.bronze`` select the parts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,7 +24,7 @@ from doorstep.sources.headers import (
     cells_field,
     check_columns,
 )
-from doorstep.sources.xlsx import DAMAGE, Workbook
+from doorstep.sources.xlsx import Workbook
 
 WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
 
@@ -46,23 +46,17 @@ def workbook_checks(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("verdict").isNotNull()).select(*check_columns())
 
 
-def rejected_workbooks(decoded: DataFrame) -> DataFrame:
-    """The checks of the files that give no rows."""
-    return workbook_checks(decoded).where(F.col("verdict") != OK)
-
-
-def sheet_rows(decoded: DataFrame, sheet: Sheet) -> DataFrame:
-    """A sheet's rows from 2 to the last with a value. Further named columns are in ``extra_cells``."""
-    rows = decoded.where(F.col("sheet") == sheet.name)
-    return rows.select("file_id", "file_name", "sheet_row", f"{sheet.label}.*", EXTRA_CELLS.name)
-
-
 def _decode(content: bytes, wanted: set[str]) -> Iterator[dict]:
-    """Both sheets are read to the end first, so that a workbook is loaded whole or not at all."""
+    """Both sheets are read to the end first, so that a workbook is loaded whole or not at all.
+
+    Each codec and parser has errors of its own for damaged bytes. Only a lack of memory says nothing about the file.
+    """
     try:
         workbook = Workbook(content)
         found = {sheet: dict(workbook.rows(sheet.name)) for sheet in SHEETS if sheet.name in workbook.sheets}
-    except DAMAGE as damage:
+    except MemoryError:
+        raise
+    except Exception as damage:
         yield {"verdict": UNREADABLE, "cause": repr(damage)}
         return
     if absent := [sheet.name for sheet in SHEETS if sheet not in found]:

@@ -4,31 +4,16 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree
 
-# What a cut-off, encrypted or otherwise damaged file can raise.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 MAX_SHEET_ROWS = 2**20
 _CHUNK_BYTES = 2**16
 
 # Built-in number formats that show a date or a time of day (ECMA-376 part 1, 18.8.30).
-_BUILT_IN_FORMATS = {
-    **dict.fromkeys([*range(14, 18), 22, *range(27, 37), *range(50, 59)], "yyyy-mm-dd"),
-    **dict.fromkeys([*range(18, 22), *range(45, 48)], "hh:mm:ss"),
-}
+_BUILT_IN_MOMENTS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -52,7 +37,7 @@ class Workbook:
         }
         from_1904 = any(tag.get("date1904") in ("1", "true") for tag in book.iterfind("{*}workbookPr"))
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        self._formats = self._cell_formats(by_kind["styles"]) if "styles" in by_kind else {}
+        self._moment_styles = self._styles_of_moments(by_kind["styles"]) if "styles" in by_kind else set()
         shared = self._stream(by_kind["sharedStrings"], "{*}sst") if "sharedStrings" in by_kind else ()
         self._strings = [self._rich_text(item) for item in shared]
 
@@ -89,11 +74,10 @@ class Workbook:
             return self._moment((datetime.fromisoformat(value).replace(tzinfo=None) - self._epoch) / timedelta(1))
         if kind != "n":
             return value
-        shown_as = self._formats.get(cell.get("s", "0"))
-        if shown_as is None:
+        if cell.get("s", "0") not in self._moment_styles:
             return _plain_number(value)
         moment = self._moment(float(value))
-        return moment[11:] if shown_as == "time" and 0 <= float(value) < 1 else moment
+        return moment[11:] if 0 <= float(value) < 1 else moment
 
     def _moment(self, days: float) -> str | None:
         try:
@@ -106,19 +90,15 @@ class Workbook:
         text = "".join([run.findtext(self._namespace + "t", "") for run in runs])
         return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
-    def _cell_formats(self, part: str) -> dict[str, str]:
-        """Which cell styles show a number as a "date" or as a "time"."""
+    def _styles_of_moments(self, part: str) -> set[str]:
+        """The cell styles that show a number as a date or a time of day."""
         styles = self._parse(part)
-        codes = dict(_BUILT_IN_FORMATS)
+        is_moment = dict.fromkeys(_BUILT_IN_MOMENTS, True)
         for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-            codes[int(custom.attrib["numFmtId"])] = custom.attrib["formatCode"]
-        formats = {}
-        for index, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")):
-            code = codes.get(int(style.get("numFmtId", 0)), "").lower()
-            fields = set(_FORMAT_DECORATION.sub("", code)) & set("ymdhs")
-            if fields:
-                formats[str(index)] = "time" if fields & set("hs") and not fields & set("yd") else "date"
-        return formats
+            fields = _FORMAT_DECORATION.sub("", custom.attrib["formatCode"].lower())
+            is_moment[int(custom.attrib["numFmtId"])] = not set(fields).isdisjoint("ymdhs")
+        formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
+        return {str(index) for index, number in enumerate(formats) if is_moment.get(number)}
 
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))

@@ -10,6 +10,8 @@ from doorstep.sheets import RETURNS, TRIPS, Sheet
 
 # A backlog is worked off in batches of about this much input.
 MAX_BYTES_PER_BATCH = 64 * 2**30
+# By default Spark silently skips a file that is stamped a week before the newest, as after a move or a restore.
+_EVERY_FILE = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": "36500d"}
 
 
 def _cells(sheet: Sheet) -> str:
@@ -23,8 +25,8 @@ ARCHIVED_FILES = "file_id bigint, file_name string, content binary"
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, each file once."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(folder)
+    """The rows of the Parquet files that land in ``folder``, each file once, however old its time stamp."""
+    return spark.readStream.schema(schema).options(**_EVERY_FILE).parquet(folder)
 
 
 def read_arriving_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -32,12 +34,7 @@ def read_arriving_files(spark: SparkSession, folder: str, pattern: str) -> DataF
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(
-            pathGlobFilter=pattern,
-            recursiveFileLookup=True,
-            maxBytesPerTrigger=MAX_BYTES_PER_BATCH,
-            maxFileAge="36500d",
-        )
+        .options(pathGlobFilter=pattern, recursiveFileLookup=True, **_EVERY_FILE)
         .load(folder)
     )
 

@@ -1,4 +1,4 @@
-"""Workbooks loaded into bronze and silver as they land."""
+"""Workbooks loaded into bronze and silver as they land, and on into gold."""
 
 from datetime import UTC, datetime
 from functools import partial
@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.measures import sum_or_zero
+from doorstep.incremental.gold import RunningGold
+from doorstep.layers import gold
 from doorstep.layers.bronze import BRONZE_TABLES, bronze_sheet
 from doorstep.layers.silver import SILVER_TABLES, silver_returns, silver_trips
-from doorstep.operators.columns import stamp_layer, union_all
+from doorstep.layers.star import trip_fact
+from doorstep.operators.columns import drop_columns, stamp_layer, union_all
+from doorstep.plans.refresh import export_gold
 from doorstep.scratch import materialize
 from doorstep.session import run_together
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.batches import BatchLog
+from doorstep.sinks.warehouse import Warehouse
 from doorstep.sources.files import is_archive, number_files, spread_files
 from doorstep.sources.headers import OK
 from doorstep.sources.workbooks import WORKBOOK_PATTERN, decode_workbooks, workbook_checks
@@ -27,7 +32,8 @@ class WorkbookIngest(StreamJob):
     """Appends each sound workbook to both bronze and both silver tables, once, and records every verdict.
 
     The landing folder holds XLSX files, which are numbered as they arrive. If its name ends in
-    ``.parquet``, it holds archives of files that bring their own ``file_id``.
+    ``.parquet``, it holds archives of files that bring their own ``file_id``. The job's folder is a warehouse,
+    so the batch jobs and queries that read one also work on it.
     """
 
     output_mode = "append"
@@ -35,7 +41,8 @@ class WorkbookIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         names = [*BRONZE_TABLES.values(), *SILVER_TABLES.values(), CHECKS]
-        self._logs = {name: BatchLog(spark, f"{folder}/{name}") for name in names}
+        self._logs = {name: BatchLog(spark, f"{folder}/_batches/{name}") for name in names}
+        self._warehouse = Warehouse(spark, folder)
 
     def stream(self, landing: str) -> DataFrame:
         if is_archive(landing):
@@ -52,6 +59,8 @@ class WorkbookIngest(StreamJob):
         run_together(self.spark, (partial(self._logs[name].append, df, batch_id) for name, df in tables.items()))
         # Written last, so that a file with a verdict is in all four tables.
         self._logs[CHECKS].append(workbook_checks(decoded), batch_id)
+        with self._warehouse.load() as store:
+            self._publish(store, batch_id, run_ts)
 
     def table(self, name: str) -> DataFrame:
         """A bronze or silver table, or ``workbook_checks``."""
@@ -73,6 +82,50 @@ class WorkbookIngest(StreamJob):
         )
         return self.table(CHECKS).select("file_id", "verdict").join(loaded, "file_id", "left").fillna(0)
 
+    def _publish(self, store: Warehouse, batch_id: int, run_ts: datetime) -> None:
+        """Show the stored batches to the warehouse's readers."""
+        for name, log in self._logs.items():
+            parts = [log.folder(number) for number in log.batch_ids()]
+            (store.quality if name == CHECKS else store).link_table(name, parts, log.read([batch_id]).schema)
+
     def _last_file_id(self, batch_id: int) -> int:
         earlier = self._logs[CHECKS].batch_ids(before=batch_id)
         return (self._logs[CHECKS].read(earlier).agg(F.max("file_id")).first()[0] or 0) if earlier else 0
+
+
+class WorkbooksToGold(WorkbookIngest):
+    """Also brings the six gold tables and their CSV exports up to date after each batch.
+
+    A batch reads no earlier trips. Its facts are appended, in the export as a subfolder, and the summary tables
+    are derived from running tallies. Exports go to ``export_dir``, by default ``_exports`` in the job's folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, export_dir: str | None = None):
+        super().__init__(spark, folder)
+        self.export_dir = export_dir or f"{folder}/_exports"
+        self._logs[gold.TRIP_FACT] = BatchLog(spark, f"{folder}/_batches/{gold.TRIP_FACT}")
+        self._running = RunningGold(spark, f"{folder}/_batches/running_gold")
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        super().store(rows, batch_id)
+        new_facts = {f"{gold.TRIP_FACT}/batch-{batch_id:08d}": self._logs[gold.TRIP_FACT].read([batch_id])}
+        export_gold(self.spark, self._warehouse.scan_tables(gold.SUMMARIES) | new_facts, self.export_dir)
+
+    def read(self) -> DataFrame:
+        """One row: the stored overall KPIs, and the rows of the other five gold tables."""
+        overall, *others = self._warehouse.scan_tables([*gold.SUMMARIES, gold.TRIP_FACT]).values()
+        names = ("merchant_rows", "vehicle_rows", "reason_rows", "calendar_rows", "fact_rows")
+        counts = {name: table.agg(F.count("*")).scalar() for name, table in zip(names, others)}
+        return drop_columns(overall).withColumns(counts)
+
+    def _publish(self, store: Warehouse, batch_id: int, run_ts: datetime) -> None:
+        trips, returns = (self._logs[name].read([batch_id]) for name in SILVER_TABLES.values())
+        run_together(
+            self.spark,
+            [
+                lambda: self._logs[gold.TRIP_FACT].append(stamp_layer(trip_fact(trips), "gold", run_ts), batch_id),
+                lambda: self._running.add(trips, returns, batch_id),
+            ],
+        )
+        store.publish_tables(gold.stamped(self._running.tables(), run_ts))
+        super()._publish(store, batch_id, run_ts)

@@ -1,7 +1,5 @@
 """Returns paired with trips while both sheets keep arriving."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,9 @@ from doorstep.functions.outcomes import route_day
 from doorstep.functions.times import date_key
 from doorstep.layers.silver import silver_returns, silver_trips
 from doorstep.operators.columns import present, union_all
-from doorstep.sinks.batches import BatchLog
+from doorstep.operators.joins import lookup_join, spread_join
+from doorstep.scratch import materialize
+from doorstep.sinks.batches import BatchLog, in_ranges_of
 from doorstep.streaming.feeds import RETURN_ROWS, TRIP_ROWS, read_feed
 from doorstep.streaming.job import StreamJob
 
@@ -19,7 +19,8 @@ class ReturnMatches(StreamJob):
 
     Either side may be arbitrarily late, so a stream-stream join could never drop a row from its state, and
     would hold all rows of a much-used label in one task. Instead both streams are logged to Parquet, and
-    each batch is joined with the logged rows of nearby days. A pair is stored when its later side arrives.
+    each batch is joined with the logged rows of its labels on nearby days. The log is sorted by day, so other
+    days are skipped. A pair is stored when its later side arrives.
     """
 
     output_mode = "append"
@@ -41,28 +42,36 @@ class ReturnMatches(StreamJob):
             F.col("row_id").alias("return_row_id"),
             "reason",
         )
-        return union_all([trips, returns]).where(present("package_id"))
+        return union_all([trips, returns]).where(present("package_id", "day"))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        new = self._movements.append(rows, batch_id)
-        pairs = [self._match(new, new)]
-        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
-        if first_day and (earlier := self._movements.batch_ids(before=batch_id)):
-            reach = timedelta(self._max_days)
-            nearby = self._movements.read(earlier).where(F.col("day").between(first_day - reach, last_day + reach))
-            pairs += [self._match(new, nearby), self._match(nearby, new)]
-        self._pairs.append(union_all(pairs), batch_id)
+        new = self._movements.append(rows.sortWithinPartitions("day"), batch_id)
+        if earlier := self._movements.batch_ids(before=batch_id):
+            reach = F.sequence(F.date_sub("day", self._max_days), F.date_add("day", self._max_days))
+            days = new.select("day").distinct().select(F.explode(reach).alias("day"))
+            nearby = self._movements.read(earlier).where(in_ranges_of(days, "day"))
+            known = materialize(lookup_join(nearby, new.select("package_id").distinct(), ["package_id"], "left_semi"))
+            pairs = self._match(new, new.unionByName(known)).union(self._match(known, new))
+        else:
+            pairs = self._match(new, new)
+        self._pairs.append(pairs, batch_id)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _match(self, with_trips: DataFrame, with_returns: DataFrame) -> DataFrame:
-        trips = with_trips.where(present("trip_row_id")).drop("return_row_id", "reason")
+        """A return lies in its trip's stretch of days or the next, so a label that is used for years costs no more."""
+        stretch = F.floor(F.unix_date("day") / (self._max_days + 1))
+        trips = with_trips.where(present("trip_row_id")).drop("return_row_id", "reason").withColumn("stretch", stretch)
         returns = with_returns.where(present("return_row_id")).select(
-            "package_id", F.col("day").alias("returned_on"), "return_row_id", "reason"
+            "package_id",
+            F.explode(F.array(stretch - 1, stretch)).alias("stretch"),
+            F.col("day").alias("returned_on"),
+            "return_row_id",
+            "reason",
         )
         return (
-            trips.join(returns, "package_id")
+            spread_join(trips, returns, ["package_id", "stretch"])
             .withColumn("days_between", F.datediff("returned_on", "day"))
             .where(F.col("days_between").between(0, self._max_days))
             .select("return_row_id", "trip_row_id", "package_id", "route_id", "status", "reason", "days_between")

@@ -4,17 +4,19 @@ Each message counts once, however late or often it arrives, so no result depends
 on where batches begin. A batch writes only the rows that it changes.
 """
 
+from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.measures import sum_or_zero
 from doorstep.functions.numbers import percent, round_half_even, share_at_least
 from doorstep.functions.outcomes import is_attempt, is_completed, is_failed
-from doorstep.functions.times import elapsed_minutes
+from doorstep.functions.times import elapsed_minutes, timestamp_literal
 from doorstep.layers.silver import silver_trips
 from doorstep.operators.columns import present
+from doorstep.scratch import materialize
 from doorstep.sinks.batches import DELETED, BatchLog, KeyedTable
 from doorstep.streaming.feeds import UPDATE_ROWS, each_message_once, read_feed
 from doorstep.streaming.job import StreamJob
@@ -141,19 +143,20 @@ class VehicleShifts(StreamJob):
     """Each vehicle's visits cut into shifts wherever it was idle for more than ``gap_minutes``.
 
     The stream sums visits per vehicle and clock period of that length, within which there can be no gap.
-    Each batch chains the periods of the vehicles it touched, so a late visit can merge two shifts, and no
-    task orders more rows than a vehicle has periods. A shift is stored under its first period.
+    A shift is stored under each of its periods. A batch chains anew only the periods that it changed and those of
+    the shifts next to them, so a late visit can merge two shifts, and the rest of the history is not read.
     """
 
     input_columns = (*_MESSAGE, "patente")
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 60):
         super().__init__(spark, folder)
-        self._periods = KeyedTable(spark, f"{folder}/vehicle_periods", ["vehicle", "period"])
-        self._shifts = KeyedTable(spark, f"{folder}/vehicle_shifts", ["vehicle", "period"])
+        self._periods = KeyedTable(spark, f"{folder}/vehicle_periods", ["period", "vehicle"])
+        self._shifts = KeyedTable(spark, f"{folder}/vehicle_shifts", ["period", "vehicle"])
         self._gap_minutes = gap_minutes
 
     def stream(self, landing: str) -> DataFrame:
+        minutes = elapsed_minutes(timestamp_literal(datetime(1970, 1, 1)), F.col("period.start"))
         return (
             _outcomes(self.spark, landing, "vehicle")
             .where(present("vehicle"))
@@ -164,12 +167,13 @@ class VehicleShifts(StreamJob):
                 F.count("*").alias("outcomes"),
                 F.count_if(is_failed()).alias("failed"),
             )
-            .withColumn("period", F.col("period.start"))
+            .withColumn("period", F.floor(minutes / self._gap_minutes))
         )
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        changed = self._periods.upsert(rows.withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
-        periods = self._periods.look_up(changed.select("vehicle").distinct(), before=batch_id + 1)
+        periods = self._periods.upsert(rows, batch_id)
+        if self._shifts.changes.batch_ids(before=batch_id):
+            periods = self._periods.look_up(self._with_adjoining_shifts(periods, batch_id), before=batch_id + 1)
 
         in_order = Window.partitionBy("vehicle").orderBy("period")
         after_gap = elapsed_minutes(F.lag("last_visit").over(in_order), F.col("first_visit")) > self._gap_minutes
@@ -177,17 +181,29 @@ class VehicleShifts(StreamJob):
         shifts = periods.withColumn("shift_no", F.count_if(after_gap).over(in_order)).select(
             "vehicle",
             "period",
+            F.min("period").over(shift).alias("first_period"),
+            F.max("period").over(shift).alias("last_period"),
             F.min("first_visit").over(shift).alias("shift_start"),
             F.max("last_visit").over(shift).alias("shift_end"),
             F.sum("outcomes").over(shift).alias("outcomes"),
             F.sum("failed").over(shift).alias("failed"),
-            F.max("changed_in").over(shift).alias("changed_in"),
-            (F.col("period") > F.min("period").over(shift)).alias(DELETED),
         )
-        self._shifts.upsert(shifts.where(F.col("changed_in") == batch_id).drop("changed_in"), batch_id)
+        self._shifts.upsert(shifts, batch_id)
 
     def read(self) -> DataFrame:
-        return self._shifts.read().drop("period")
+        once_each = self._shifts.read().where(F.col("period") == F.col("first_period"))
+        return once_each.drop("period", "first_period", "last_period")
+
+    def _with_adjoining_shifts(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The keys of the changed periods, and of all periods of the shifts that hold or touch one."""
+
+        def periods_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+            return rows.select(F.explode(F.sequence(first, last)).alias("period"), "vehicle")
+
+        around = periods_between(changed, F.col("period") - 1, F.col("period") + 1).distinct()
+        shifts = self._shifts.look_up(around, before=batch_id).select("vehicle", "first_period", "last_period")
+        adjoining = periods_between(shifts.distinct(), F.col("first_period"), F.col("last_period"))
+        return materialize(changed.select("period", "vehicle").union(adjoining).distinct())
 
 
 def _outcomes(spark: SparkSession, landing: str, *columns: str) -> DataFrame:

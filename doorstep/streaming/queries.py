@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.scratch import scratch_folder
 from doorstep.sources.tables import RETURN_SHEET, TRIP_SHEET, TRIP_UPDATES, WORKBOOK_FILES, read_table
-from doorstep.streaming.ingest import WorkbookIngest
+from doorstep.streaming.ingest import WorkbookIngest, WorkbooksToGold
 from doorstep.streaming.job import StreamJob, replay
 from doorstep.streaming.matching import ReturnMatches
 from doorstep.streaming.monitoring import FailureAlerts, HourlyKpis, RouteProgress, SilverUpdates, VehicleShifts
@@ -16,6 +16,12 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, [read_table(spark, data_dir, WORKBOOK_FILES)], "arrived_at")
 
 
+def stream_workbooks_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall KPIs and the size of each gold table, after gold followed the files as they arrived."""
+    job = WorkbooksToGold(spark, scratch_folder(spark, "stream"))
+    return replay(job, [read_table(spark, data_dir, WORKBOOK_FILES)], "arrived_at")
+
+
 def stream_silver_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned log of trip changes, each message once."""
     return _replay_updates(spark, data_dir, SilverUpdates)

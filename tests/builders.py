@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 import zipfile
 from collections.abc import Mapping, Sequence
@@ -47,6 +48,13 @@ def file_table(contents: Sequence[bytes], first_id: int = 1) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([*_FILE, ("sheet_name", pa.string()), ("content", pa.binary())]))
 
 
+def point_table(lookups: Sequence[tuple]) -> pa.Table:
+    """Address points from (locality, address, x, y), numbered in this order."""
+    types = {"point_id": "int64", "locality": "string", "address": "string", "x_m": "int32", "y_m": "int32"}
+    rows = [dict(zip(types, (n, *lookup))) for n, lookup in enumerate(lookups)]
+    return pa.Table.from_pylist(rows, pa.schema(types))
+
+
 def frame(spark: SparkSession, table: pa.Table) -> DataFrame:
     """The table with its timestamps kept zone-less, as they are when read from Parquet."""
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
@@ -78,19 +86,23 @@ def at(clock: str) -> datetime:
 
 
 def land(table: pa.Table, folder: Path) -> str:
-    """Add a file to a landing folder."""
+    """Add a file to a landing folder. Each is stamped 30 days before the last, as if it had been restored."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(table, folder / f"part-{number}.parquet")
+    stamp = (datetime.now() - timedelta(days=30 * number)).timestamp()
+    os.utime(folder / f"part-{number}.parquet", (stamp, stamp))
     return str(folder)
 
 
-def write_data_folder(folder: Path, trips=(), returns=(), updates=()) -> str:
+def write_data_folder(folder: Path, trips=(), returns=(), updates=(), points=()) -> str:
     tables = {
         "trip_sheet": sheet_table(trips, TRIPS),
         "return_sheet": sheet_table(returns, RETURNS),
         "trip_updates": update_table(updates),
         "workbook_files": file_table([]),
         "csv_extracts": file_table([]),
+        "address_points": point_table(points),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -182,11 +194,17 @@ def write_hostile_folder(folder: Path, seed: int = 0) -> str:
         changed_at = datetime(2025, 9, 6, 20) + timedelta(minutes=15 * pick.randrange(60))
         return {"update_id": update_id, "changed_at": changed_at, "received_at": moment(), **trip()}
 
+    def point():
+        locality = cell("OLARRUA ", *(f"villa  {n}" for n in range(45)), "")
+        x, y = (cell(pick.randrange(9000), 0, 2**31 - 1, -(2**31)) for _ in range(2))
+        return locality, cell("calle nandu 1", "PASAJE 2", "Camino 3", " "), x, y
+
     return write_data_folder(
         folder,
         with_copies([trip() for _ in range(900)]),
         with_copies([returned() for _ in range(150)]),
         with_copies([update(n) for n in range(600)]),
+        [point() for _ in range(400)],
     )
 
 

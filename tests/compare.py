@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-ROW_TABLES = ("trip_sheet", "return_sheet", "trip_updates")
+ROW_TABLES = ("trip_sheet", "return_sheet", "trip_updates", "address_points")
 
 
 def sql_result(statement: str, data_dir) -> pa.Table:

@@ -37,14 +37,23 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert rows(table.look_up(wanted)) == [(None, 3), ("c", 6)]
 
 
-def test_a_lookup_in_a_snapshot_hands_its_key_range_to_the_scan(spark, tmp_path):
+def test_a_few_old_and_new_keys_read_a_small_part_of_a_large_first_batch(spark, tmp_path):
+    table, key = KeyedTable(spark, str(tmp_path), ["key"]), F.format_string("s%07d", "id").alias("key")
+    table.upsert(spark.range(1_000_000).select(key).repartition(2), 0)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.look_up(spark.range(999_900, 1_000_000).union(spark.range(7, 8)).select(key))
+        assert len(found.collect()) == 101
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_superseded_folders_are_not_needed_for_reading(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=1)
-    table.upsert(spark.range(1000), 0)
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "500"}):
-        found = table.look_up(spark.range(990, 993))
-        assert sorted(row.id for row in found.collect()) == [990, 991, 992]
-        plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [Or(IsNull(id),And(GreaterThanOrEqual(id," in plan
+    for batch_id in range(3):
+        table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    expired = table.superseded()
+    needed = [*table.read().inputFiles(), *table.read(before=2).inputFiles()]
+    assert len(expired) == 2 and not any(folder in file for folder in expired for file in needed)
 
 
 def test_batch_ids_must_ascend(spark, tmp_path):
@@ -134,6 +143,16 @@ def test_merchant_kpis_take_back_what_replaced_rows_added(spark, tmp_path):
     assert rows(kpis.read(), "merchant", "routes") == [("Alfa", 1), ("Beta", 1)]
 
 
+def test_a_vast_volume_is_taken_back_without_swallowing_a_large_one(spark, tmp_path):
+    volumes = {"s1": "1e300", "s2": "2000000", "s3": "0.5"}
+    sheet = [{"suborder_id": name, "merchant": "a", "volume_m3": volume} for name, volume in volumes.items()]
+    trips, kpis = CurrentTrips(spark, str(tmp_path)), MerchantKpis(spark, str(tmp_path))
+    trips.start(trips_frame(spark, sheet))
+    trips.merge(updates_frame(spark, [message(1, "08:00", **sheet[0] | {"volume_m3": "0.25"})]), 1)
+    kpis.catch_up(trips)
+    assert rows(kpis.read(), "volume_m3") == [(2000000.75,)]
+
+
 def test_only_status_and_route_begin_a_period(spark):
     changes = [
         (4, "10:00", None, "r1", "a"),

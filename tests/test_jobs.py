@@ -11,15 +11,18 @@ import pytest
 
 from doorstep import cli
 from doorstep.layers.quality import DataQualityError
-from doorstep.operators.columns import MissingColumnsError
+from doorstep.operators.columns import MissingColumnsError, drop_columns
 from doorstep.plans import refresh
 from doorstep.plans.dispatch import validate_dispatch
+from doorstep.plans.extracts import refresh_from_extracts
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
 from doorstep.sinks.warehouse import Warehouse
+from doorstep.streaming.ingest import WorkbookIngest, WorkbooksToGold
 from tests.builders import (
     RUN_TS,
     csv_bytes,
+    file_table,
     frame,
     land,
     message,
@@ -32,6 +35,7 @@ from tests.builders import (
     write_files,
 )
 from tests.compare import assert_same_rows, rows
+from tests.faults import stopping_before
 
 TRIP = {"vehicle": "AB12CD", "route_id": "r1", "status": "terminado", "promised_at": "2026-03-02", "volume_m3": "0.5"}
 FILES = {
@@ -61,7 +65,7 @@ CENSUS = [
 
 def exported_records(folder: Path) -> list[dict]:
     records = []
-    for part in folder.glob("*.csv"):
+    for part in folder.rglob("*.csv"):
         assert part.read_bytes().startswith(codecs.BOM_UTF8)
         with part.open(encoding="utf-8-sig", newline="") as lines:
             records += csv.DictReader(lines, strict=True)
@@ -126,6 +130,87 @@ def test_strict_refinement_stops_before_anything_is_replaced(spark, loaded):
     assert rows(loaded.store.scan_table("silver_returns"), "_silver_at") == [(RUN_TS,)] * 2
 
 
+def test_a_refresh_that_fails_leaves_the_last_load_as_it_was(spark, loaded, tmp_path, monkeypatch):
+    other = write_files(tmp_path / "in", {"x.xlsx": workbook([TRIP] * 5)})
+    monkeypatch.setattr(refresh.gold, "headline_kpis", lambda _: spark.sql("SELECT string(raise_error('stop')) AS x"))
+    with pytest.raises(Exception, match="stop"):
+        refresh.refresh_layers(spark, other, loaded.store.root, str(loaded.exports), datetime(2030, 1, 1))
+    assert rows(loaded.store.table_census()) == CENSUS
+    assert len(exported_records(loaded.exports / "gold_trip_fact")) == 3
+
+
+def test_a_table_takes_turns_between_two_folders(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    versions = [store.replace_table(spark.range(size), "t") for size in range(1, 5)]
+    assert [versions[2].count(), store.scan_table("t").count()] == [3, 4]
+    assert len(list((tmp_path / "_tables" / "t").iterdir())) == 2
+
+
+def test_a_date_filter_prunes_the_stored_fact(loaded, capsys):
+    day = loaded.store.scan_table("gold_trip_fact").where("date_key = DATE '2026-03-04'")
+    day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(date_key" in capsys.readouterr().out and rows(day, "suborder_id") == [("s2",)]
+
+
+def test_workbooks_extracts_and_the_stream_give_the_same_gold(spark, tmp_path):
+    back = {"label_id": "e1", "reason": "rota", "trip_at": "2026-03-01", "returned_at": "2026-03-04"}
+    days = [
+        ([{**TRIP, "suborder_id": "s1", "merchant": "zeta", "delivered_at": "2026-03-03"}, {"region": "Sur"}], [back]),
+        ([{**TRIP, "merchant": "alfa", "region": "Sur"}, {**TRIP, "merchant": "zeta"}], [{"reason": "rota"}]),
+        ([{**TRIP, "merchant": "alfa", "route_id": "r2", "promised_at": "2026-03-09"}], [{"label_id": "e2"}]),
+    ]
+    books = [workbook(*day) for day in days]
+    extracts = {
+        f"{n}-{sheet.label}.csv": csv_bytes(sheet_grid(sheet, cells))
+        for n, day in enumerate(days)
+        for sheet, cells in zip((TRIPS, RETURNS), day)
+    }
+
+    def folders_of(job):
+        return str(tmp_path / job), str(tmp_path / job / "_exports")
+
+    def gold_of(job):
+        names = [name for layer, name, _ in CENSUS if layer == "gold"]
+        tables = Warehouse(spark, str(tmp_path / job)).scan_tables(names).items()
+        exported = {name: len(exported_records(tmp_path / job / "_exports" / name)) for name in names}
+        return {name: (rows(drop_columns(df, names=["row_id"])), df.dtypes, exported[name]) for name, df in tables}
+
+    def arrive(number):
+        landing = land(file_table([books[number]], first_id=number), tmp_path / "landing.parquet")
+        WorkbooksToGold(spark, *folders_of("stream")).start(landing, state_partitions=1).awaitTermination()
+
+    source = write_files(tmp_path / "xlsx", {f"{n}.xlsx": book for n, book in enumerate(books)})
+    refresh.refresh_layers(spark, source, *folders_of("batch"), RUN_TS)
+    refresh_from_extracts(spark, write_files(tmp_path / "csv", extracts), *folders_of("extracts"), RUN_TS)
+    arrive(1)
+    with stopping_before("totals"):
+        arrive(2)
+    arrive(0)
+    assert gold_of("batch") == gold_of("extracts") == gold_of("stream")
+
+
+def test_gold_can_be_published_from_the_folder_of_a_stream(spark, tmp_path):
+    job = WorkbookIngest(spark, str(tmp_path / "job"))
+    job.start(write_files(tmp_path / "in", FILES), state_partitions=1).awaitTermination()
+    refresh.publish_gold(spark, job.folder, str(tmp_path / "exports"), RUN_TS)
+    assert rows(Warehouse(spark, job.folder).table_census()) == CENSUS
+
+
+def test_folded_regions_and_the_route_dimension_are_off_by_default(spark, tmp_path):
+    store, exports = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "exports"
+    trips = raw_frame(spark, [{**TRIP, "region": name} for name in ("Región  Sur", "Region Sur", "REGIÓN SUR", None)])
+    store.publish_tables({"bronze_trips": trips, "bronze_returns": raw_frame(spark, [], RETURNS)})
+
+    refresh.publish_star(spark, store.root, str(exports), RUN_TS, fold_regions=True, route_dim=True)
+    assert rows(store.scan_table("gold_route_dim"), "route_id", "regions") == [("r1", ["REGION SUR", "Region Sur"])]
+    assert exported_records(exports / "gold_route_dim")[0]["regions"] == '["REGION SUR","Region Sur"]'
+    stored = store.scan_table("gold_route_dim")
+    assert rows(refresh.exported_rows(stored, str(exports), "gold_route_dim")) == rows(stored)
+
+    assert refresh.publish_star(spark, store.root, str(exports), RUN_TS).count() == 10
+    assert ("Región  Sur",) in rows(store.scan_table("gold_trip_fact"), "region")
+
+
 def test_optional_deduplication_and_date_formats(spark, loaded, tmp_path):
     store = Warehouse(spark, str(tmp_path))
     bronze = loaded.store.scan_tables(["bronze_trips", "bronze_returns"]).values()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from doorstep import folders
 from doorstep.operators import spelling
 from doorstep.operators.components import connected_components
-from doorstep.operators.joins import lookup_join
+from doorstep.operators.joins import lookup_join, spread_join
 from doorstep.operators.ordered import BLOCK, block_neighbours, range_blocks, running_totals
 from doorstep.operators.overlap import overlapping_items
 from doorstep.operators.selection import exact_percentile, stratified_sample
@@ -147,3 +147,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_the_pairs_of_a_hot_key_are_made_in_many_tasks(spark):
+    key = F.greatest("id", F.lit(199)).alias("key")
+    left, right = (spark.range(size).select(key, F.col("id").alias(name)) for size, name in ((203, "a"), (201, "b")))
+    pairs = rows(spread_join(left, right, ["key"], block_rows=20).select("a", "b", F.spark_partition_id()))
+    assert [pair[:2] for pair in pairs] == [*((a, b) for a in range(200) for b in range(200)), (200, 200)]
+    assert max(Counter(task for *_, task in pairs).values()) < 0.4 * len(pairs)

@@ -62,5 +62,7 @@ def test_query_copes_with_odd_data(results, name, data):
     if data == "empty" and "row_count" in result.column_names:
         for row in result.to_pylist():
             assert row["row_count"] == (1 if row["table_name"] == "gold_delivery_kpis" else 0)
+    elif data == "empty" and "fact_rows" in result.column_names:
+        assert [set(row.values()) for row in result.to_pylist()] == [{0, None}]
     elif data == "empty":
         assert len(result) == 0

@@ -11,11 +11,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from doorstep.layers import bronze, queries
+from doorstep.layers import queries
+from doorstep.layers.bronze import bronze_sheet
 from doorstep.layers.silver import silver_trips
 from doorstep.plans.queries import ingest_bronze
+from doorstep.session import configured
 from doorstep.sheets import MISSING_VALUES, RETURNS, TRIPS
-from doorstep.sources.workbooks import decode_workbooks, scan_workbooks, sheet_rows, workbook_checks
+from doorstep.sources.workbooks import decode_workbooks, scan_workbooks, workbook_checks
 from doorstep.sources.xlsx import Workbook
 from doorstep.streaming.queries import stream_workbook_ingest
 from tests.builders import RUN_TS, Raw, file_table, header_row, sheet_grid, workbook, write_files, xlsx
@@ -26,13 +28,17 @@ def decode(spark, *contents):
     return decode_workbooks(spark.createDataFrame(file_table(contents)))
 
 
+def sheet_rows(decoded, sheet):
+    return bronze_sheet(decoded, sheet, RUN_TS)
+
+
 def with_trips(grid) -> bytes:
     return xlsx({TRIPS.name: grid, RETURNS.name: sheet_grid(RETURNS)})
 
 
-def with_part_changed(content: bytes, part: str, change) -> bytes:
+def with_part_changed(content: bytes, part: str, change, compression: int = zipfile.ZIP_STORED) -> bytes:
     changed = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(changed, "w") as target:
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(changed, "w", compression) as target:
         for name in source.namelist():
             target.writestr(name, change(source.read(name)) if name == part else source.read(name))
     return changed.getvalue()
@@ -61,6 +67,8 @@ def with_part_changed(content: bytes, part: str, change) -> bytes:
         (Raw('s="4"><v>46083</v>'), "46083"),
         (Raw('s="5"><v>0.5</v>'), "0.5"),
         (Raw('s="6"><v>0.375</v>'), "09:00:00"),
+        (Raw('s="2"><v>0.375</v>'), "09:00:00"),
+        (Raw('s="6"><v>46083.375</v>'), "2026-03-02 09:00:00"),
         (Raw('t="d"><v>2026-03-02T08:10:04Z</v>'), "2026-03-02 08:10:04"),
     ],
 )
@@ -120,30 +128,36 @@ def test_columns_are_found_by_header_and_the_left_status_is_the_reception(spark)
     assert found.extra_cells == {} and "stray note" not in list(found)
 
 
-def test_further_headers_become_columns_without_clashing(spark):
-    first = with_trips([[*header_row(TRIPS), "Turno", "ESTADO", "Do"], ["s1", *[None] * 24, "PM", "x", "again"]])
-    second = with_trips([["turno", "row_id", *header_row(TRIPS)], ["night", "9", "s2"]])
-    trips = silver_trips(bronze.bronze_tables(decode(spark, first, second), RUN_TS)["bronze_trips"])
-    assert rows(trips, "suborder_id", "Turno", "turno_extra", "ESTADO_extra", "`Do.1`", "row_id_extra") == [
-        ("s1", "PM", None, "x", "again", None),
-        ("s2", None, "night", None, None, "9"),
-    ]
+def test_a_file_that_another_codec_cannot_unpack_is_unreadable(spark):
+    packed = with_part_changed(workbook([{"suborder_id": "s1"}]), "", None, zipfile.ZIP_LZMA)
+    checks = rows(workbook_checks(decode(spark, packed, packed[:60] + b"\xff" * 30 + packed[90:])), "verdict", "cause")
+    assert [verdict for verdict, _ in checks] == ["ok", "unreadable"] and "LZMAError" in checks[1][1]
 
 
-def test_headers_beyond_the_limit_keep_their_cells_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(bronze, "MAX_FURTHER_COLUMNS", 1)
-    content = with_trips([["A", "B", *header_row(TRIPS)], ["a", "b"]])
-    table = bronze.bronze_tables(decode(spark, content), RUN_TS)["bronze_trips"]
-    assert rows(table, "A", "extra_cells") == [("a", {"B": "b"})]
+@pytest.mark.parametrize("further", [5, 500])
+def test_further_headers_keep_their_cells_in_one_layout(spark, further):
+    cells = {header: f"under {header}" for header in ["row_id", "ESTADO", *map(str, range(further))]}
+    content = with_trips([[*cells, *header_row(TRIPS), "Do"], [*cells.values(), "s1", *[None] * 24, "again"]])
+    trips = silver_trips(sheet_rows(decode(spark, content), TRIPS))
+    assert rows(trips, "suborder_id", "extra_cells") == [("s1", cells | {"Do.1": "again"})]
+    assert trips.schema == silver_trips(sheet_rows(decode(spark, workbook()), TRIPS)).schema
 
 
-def test_a_folder_is_numbered_in_path_order(spark, tmp_path, spread_out):
+def test_a_folder_is_numbered_in_path_order_and_every_file_gets_a_verdict(spark, tmp_path, spread_out):
     names = [f"cierre día {n}+%20.xlsx" for n in range(7)] + ["z.XLSX"]
     files = {name: workbook([{"suborder_id": name}]) for name in reversed(names)} | {"notes.txt": b"x", "zz.xlsx": b""}
     decoded = scan_workbooks(spark, write_files(tmp_path / "in", files))
-    assert rows(sheet_rows(decoded, TRIPS), "file_id", "file_name", "suborden") == [
+    assert rows(sheet_rows(decoded, TRIPS), "file_id", "_file", "suborden") == [
         (n, name, name) for n, name in enumerate(names, 1)
     ]
+    assert rows(workbook_checks(decoded), "file_id", "file_name", "verdict")[8:] == [(9, "zz.xlsx", "unreadable")]
+
+
+def test_numbering_a_folder_shuffles_no_content(spark, tmp_path, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scan_workbooks(spark, write_files(tmp_path / "in", {"a.xlsx": workbook()})).explain("formatted")
+    exchanged = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any("content" in columns for columns in exchanged)
 
 
 def plain_sheets(content: bytes) -> dict[str, dict[int, dict[str, str]]]:
