@@ -1,7 +1,9 @@
 """How long after departure a stop is reached.
 
 Delays build up along a route, so the model learns a *pace*: the factor by which a vehicle at a hub
-stretches the planner's minutes. It is fitted on a log scale, where a few long waits count little.
+stretches the planner's minutes. It is fitted on the scale of asinh, which is logarithmic but also defined for
+times of zero and below. So every delivery is learned from and scored, and Huber weights keep a mistyped time
+from pulling harder than a long wait.
 """
 
 from datetime import date
@@ -18,9 +20,8 @@ from doorstep.models.effects import apply_effects, fit_effects, magnitude, trait
 from doorstep.operators.columns import literal_name, present
 
 PENALTY = 20.0
-# A pace beyond this factor either way, or a plan of over a day, comes from a mistyped time.
-MAX_PACE = 4.0
-MAX_PLANNED_MINUTES = 24 * 60
+# Up to a pace of about 2 either way, a delivery has full weight.
+FULL_WEIGHT_UP_TO = 0.7
 
 
 def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
@@ -31,11 +32,10 @@ def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> Data
             "actual_minutes": elapsed_minutes(F.col("route_started_at"), F.col("delivered_at")),
         }
     )
-    pace = F.try_divide("actual_minutes", "planned_minutes")
-    label = F.when(_plan_is_credible() & pace.between(1 / MAX_PACE, MAX_PACE), F.log(pace))
+    log_pace = F.asinh("actual_minutes") - F.asinh("planned_minutes")
+    weight = FULL_WEIGHT_UP_TO / F.greatest(F.abs(log_pace), F.lit(FULL_WEIGHT_UP_TO))
     history = deliveries.where(route_day() < cutoff)
-    model = fit_effects(history, _traits(), label, LinearRegression(solver="l-bfgs"), PENALTY, neutral_labels=(0.0,))
-    store.save_model(model, model_dir)
+    fit_effects(history, _traits(), log_pace, LinearRegression(solver="l-bfgs"), PENALTY, (0.0,), model_dir, weight)
 
     later = deliveries.where((route_day() >= cutoff) & present("planned_minutes", "actual_minutes"))
     shown = ["row_id", "planned_minutes", "actual_minutes", "predicted_minutes"]
@@ -45,10 +45,9 @@ def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> Data
 
 
 def score_arrival_time(trips: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_minutes`` to silver trips. An estimate that is not credible is left as it is."""
-    pace = F.when(_plan_is_credible(), F.exp("prediction")).otherwise(1.0)
-    scored = apply_effects(trips, _traits(), model_dir)
-    return scored.select(*map(literal_name, trips.columns), (_planned_minutes() * pace).alias("predicted_minutes"))
+    """Add ``predicted_minutes`` to silver trips. It is null only without a departure or an estimate."""
+    predicted = F.sinh(F.asinh(_planned_minutes()) + F.col("prediction")).alias("predicted_minutes")
+    return apply_effects(trips, _traits(), model_dir).select(*map(literal_name, trips.columns), predicted)
 
 
 def arrival_report(scores: DataFrame) -> DataFrame:
@@ -64,10 +63,6 @@ def _planned_minutes() -> Column:
     return elapsed_minutes(F.col("route_started_at"), F.col("estimated_at"))
 
 
-def _plan_is_credible() -> Column:
-    return _planned_minutes().between(1, MAX_PLANNED_MINUTES)
-
-
 def _traits() -> Column:
     return traits(
         vehicle=plate_key(F.col("vehicle")),
@@ -75,4 +70,5 @@ def _traits() -> Column:
         hub=F.col("hub"),
         locality=F.col("locality"),
         place_in_route=magnitude(stop_number()),
+        planned=magnitude(_planned_minutes()),
     )

@@ -1,10 +1,11 @@
-"""The cause of a failed visit, read from the courier's free-text comment."""
+"""The cause of a failed visit, read from the courier's free-text comment.
+
+The model is naive Bayes over the words and word pairs of whole comments. It is two tables of weights, learned by
+aggregation and applied by a join, so it can tell apart any number of causes and terms.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +13,12 @@ from doorstep.functions.outcomes import route_day, stated_cause
 from doorstep.functions.text import is_blank, match_key
 from doorstep.models import store
 from doorstep.operators.columns import literal_name, present
-from doorstep.operators.grouping import top_values
+from doorstep.operators.joins import lookup_join
 from doorstep.scratch import materialize
+from doorstep.sinks.warehouse import Warehouse
 
-# The model has one weight per cause and hashed term, so it tells apart only the most frequent causes.
-MAX_CAUSES = 100
-HASHED_TERMS = 2**15
+# How many terms' worth of all comments each cause's own are blended with.
+SMOOTHING_TERMS = 100
 
 
 def classify_failure_comments(trips: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
@@ -32,34 +33,51 @@ def classify_failure_comments(trips: DataFrame, cutoff: date, model_dir: str) ->
             (present("stated_cause", "route_started_at") & (route_day() < cutoff)).alias("is_example"),
         )
     )
-    store.save_model(fit_comment_model(comments.where("is_example")), model_dir)
+    fit_comment_model(comments.where("is_example"), model_dir)
     classified = classify_comments(comments.where(~F.col("is_example")), model_dir)
     scores = store.save_scores(classified.select("row_id", "stated_cause", "predicted_cause"), model_dir)
     store.save_report(comment_report(scores), model_dir)
     return scores
 
 
-def fit_comment_model(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes over the words and word pairs of whole comments. Without examples, it predicts null."""
-    causes = [row.stated_cause for row in top_values(examples, "stated_cause", MAX_CAUSES).orderBy("rank").collect()]
-    if not causes:
-        return PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_cause FROM __THIS__")])
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-        NaiveBayes(smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes),
-    ]
-    label = F.array_position(F.lit(causes), F.col("stated_cause")) - 1.0
-    return Pipeline(stages=stages).fit(examples.select(_text(), label.alias("label")).where(F.col("label") >= 0))
+def fit_comment_model(examples: DataFrame, model_dir: str) -> None:
+    """Store the tables ``causes`` and ``terms``.
+
+    A cause scores its ``prior``, plus ``per_term`` for each known term of a comment, plus the ``weight`` of those
+    terms that it was itself seen with.
+    """
+    described = examples.select(F.col("stated_cause").alias("cause"), _words().alias("words"))
+    described = described.select("cause", _terms().alias("terms"))
+    counts = materialize(described.select("cause", F.explode("terms").alias("term")).groupBy("cause", "term").count())
+    usual = counts.groupBy("term").agg(F.sum("count").alias("anywhere"))
+    expected = SMOOTHING_TERMS * F.col("anywhere") / counts.agg(F.sum("count")).scalar()
+    weight = F.log1p(F.col("count") / expected).alias("weight")
+    per_term = -F.log1p(F.sum(F.size("terms")) / SMOOTHING_TERMS)
+    tables = {
+        "causes": described.groupBy("cause").agg(F.log(F.count("*")).alias("prior"), per_term.alias("per_term")),
+        "terms": lookup_join(counts, usual, ["term"]).select("term", "cause", weight),
+    }
+    Warehouse(examples.sparkSession, model_dir).publish_tables(tables)
 
 
 def classify_comments(trips: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_cause``, which depends on the comment alone, not on its case, accents or spacing."""
-    classified = store.load_model(model_dir).transform(trips.select("*", _text()))
-    return classified.select(*map(literal_name, trips.columns), "predicted_cause")
+    """Add ``predicted_cause``, which depends on the comment alone, not on its case, accents or spacing.
+
+    It is the best of the causes that share a term with the comment, or else the commonest; null if none was learned.
+    """
+    causes, terms = Warehouse(trips.sparkSession, model_dir).scan_tables(["causes", "terms"]).values()
+    keyed = trips.withColumn("_wording", F.md5(F.array_join(_words(), " ")))
+    wordings = keyed.select("_wording", _words().alias("words")).distinct()
+    used = wordings.select("_wording", F.explode(_terms()).alias("term"))
+    known = materialize(lookup_join(used, terms.select("term").distinct(), ["term"], "left_semi"))
+
+    evidence = known.join(terms, "term").groupBy("_wording", "cause").agg(F.sum("weight").alias("weight"))
+    candidates = evidence.join(known.groupBy("_wording").count(), "_wording")
+    # Rounded, because the last digits of a sum depend on the order of its terms.
+    score = F.round(F.col("prior") + F.col("count") * F.col("per_term") + F.col("weight"), 6)
+    best = lookup_join(candidates, causes, ["cause"]).groupBy("_wording").agg(_best_cause(score).alias("_cause"))
+    predicted = F.coalesce("_cause", causes.agg(_best_cause(F.col("prior"))).scalar()).alias("predicted_cause")
+    return lookup_join(keyed, best, ["_wording"]).select(*map(literal_name, trips.columns), predicted)
 
 
 def comment_report(scores: DataFrame) -> DataFrame:
@@ -71,5 +89,15 @@ def comment_report(scores: DataFrame) -> DataFrame:
     )
 
 
-def _text() -> Column:
-    return F.coalesce(match_key(F.col("failure_comment")), F.lit("")).alias("text")
+def _words() -> Column:
+    return F.regexp_extract_all(match_key(F.col("failure_comment")), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _terms() -> Column:
+    """The distinct words and word pairs of the column ``words``."""
+    pairs = F.transform("words", lambda word, place: F.concat_ws(" ", word, F.get("words", place + 1)))
+    return F.array_union("words", pairs)
+
+
+def _best_cause(score: Column) -> Column:
+    return F.min(F.struct(-score, "cause"))["cause"]

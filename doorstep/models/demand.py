@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.measures import sum_or_zero
 from doorstep.functions.outcomes import route_day
+from doorstep.functions.text import empty_to_null, plate_key
 from doorstep.operators.columns import present
+from doorstep.scratch import materialize
 
 # A week counts half as much for the level as one this many weeks later.
 HALF_LIFE_WEEKS = 6
@@ -58,27 +60,35 @@ def forecast_hub_demand(trips: DataFrame, cutoff: date, history_weeks: int = 10,
     )
 
 
-def hub_vehicle_needs(trips: DataFrame, cutoff: date, recent_days: int = 28) -> DataFrame:
-    """The vehicles that each hub's forecast calls for, against those it used in the days before ``cutoff``.
+def hub_vehicle_needs(trips: DataFrame, cutoff: date, recent_weeks: int = 4) -> DataFrame:
+    """The vehicles that each hub's forecast calls for, against those that it can count on for that day.
 
-    A vehicle is expected to carry as many trips a day as the hub's vehicles then did on average. For a hub
-    that used no known vehicle, the need is null.
+    A vehicle is a plate, whatever its case and padding. It is in the ``fleet`` of one hub: that for which it carried
+    most in the ``recent_weeks`` before ``cutoff``. ``available`` is the most of these vehicles that then worked on one
+    day of the same weekday. A vehicle is expected to carry as many trips a day as those that served the hub did on
+    average, so for a hub that used no known vehicle the need is null. Negative ``spare_vehicles`` are lacking.
     """
-    fleets = (
-        trips.where(present("hub", "vehicle"))
-        .groupBy("hub", "vehicle", F.datediff(F.lit(cutoff), route_day()).alias("age"))
+    plate, offset = empty_to_null(plate_key(F.col("vehicle"))), F.datediff(route_day(), F.lit(cutoff))
+    days = materialize(
+        trips.groupBy("hub", plate.alias("plate"), offset.alias("offset"))
         .count()
-        .where(F.col("age").between(1, recent_days))
-        .groupBy("hub")
-        .agg(F.avg("count").alias("trips_per_vehicle"), F.count_distinct("vehicle").alias("fleet"))
+        .where(present("hub", "plate") & F.col("offset").between(-7 * recent_weeks, -1))
     )
+    carried = days.groupBy("plate", "hub").agg(F.sum("count").alias("trips"))
+    homes = carried.groupBy("plate").agg(F.min(F.struct(-F.col("trips"), "hub"))["hub"].alias("hub"))
+    at_work = days.select("plate", "offset").distinct().join(homes, "plate").groupBy("hub", "offset").count()
+    weekday = F.weekday(F.date_add(F.lit(cutoff), "offset")).alias("weekday")
+
     needed = F.ceil(F.round(F.col("forecast_trips") / F.col("trips_per_vehicle"), 6))
     return (
         forecast_hub_demand(trips, cutoff)
-        .select("hub", "route_day", "forecast_trips")
-        .join(fleets, "hub", "left")
-        .fillna({"fleet": 0})
-        .withColumns({"vehicles_needed": needed, "spare_vehicles": F.col("fleet") - needed})
+        .withColumn("weekday", F.weekday("route_day"))
+        .join(days.groupBy("hub").agg(F.avg("count").alias("trips_per_vehicle")), "hub", "left")
+        .join(homes.groupBy("hub").agg(F.count("*").alias("fleet")), "hub", "left")
+        .join(at_work.groupBy("hub", weekday).agg(F.max("count").alias("available")), ["hub", "weekday"], "left")
+        .select("hub", "route_day", "forecast_trips", "trips_per_vehicle", "fleet", "available")
+        .fillna({"fleet": 0, "available": 0})
+        .withColumns({"vehicles_needed": needed, "spare_vehicles": F.col("available") - needed})
     )
 
 

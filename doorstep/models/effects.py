@@ -13,13 +13,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.models.store import load_model
+from doorstep.models.store import load_model, save_model
 from doorstep.operators.columns import present
 from doorstep.scratch import materialize
+from doorstep.sinks.warehouse import Warehouse
 
-# The hash space grows with the history, at one slot per 16 examples or so, between these sizes.
-MIN_HASH_BITS, MAX_HASH_BITS = 14, 22
-MAX_ITERATIONS = 20
+# The size of a model. Raise it where there are more than a few tens of thousands of vehicles and merchants.
+HASH_SLOTS = 2**17
+# A fit ends when a step improves its loss by less than this share. The report says if it ran out of steps instead.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 500
 
 
 def traits(**values: Column) -> Column:
@@ -39,20 +42,31 @@ def fit_effects(
     estimator: LogisticRegression | LinearRegression,
     penalty: float,
     neutral_labels: Sequence[float],
-) -> PipelineModel:
-    """Fit ``estimator`` to examples that are ``described`` by ``traits``. Rows with a null ``label`` are not used.
+    model_dir: str,
+    weight: Column | None = None,
+    hash_slots: int = HASH_SLOTS,
+) -> None:
+    """Fit ``estimator`` to all examples with a ``label``, which are ``described`` by ``traits``, and store it.
 
     ``penalty`` weighs against the summed loss, so its pull fades for traits with many examples. One
     example without traits per neutral label keeps the fit defined when history is empty or all alike.
+    How the fit ended is stored in the table ``fit``.
     """
-    rows = materialize(examples.select(label.cast("double").alias("label"), described)).where(present("label"))
-    neutral = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(neutral_labels))), traits())
+    spark, weight = examples.sparkSession, F.lit(1.0) if weight is None else weight
+    rows = examples.select(label.cast("double").alias("label"), weight.alias("weight"), described)
+    rows = materialize(rows).where(present("label"))
+    neutral = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(neutral_labels))), F.lit(1.0), traits())
     count = rows.count() + len(neutral_labels)
 
-    bits = min(max((count // 16).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits)
-    estimator = estimator.setRegParam(penalty / count).setStandardization(False).setMaxIter(MAX_ITERATIONS)
-    return PipelineModel([hasher, estimator.fit(hasher.transform(rows.union(neutral)))])
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=hash_slots)
+    estimator = estimator.setRegParam(penalty / count).setStandardization(False).setWeightCol("weight")
+    fitted = estimator.setTol(TOLERANCE).setMaxIter(MAX_ITERATIONS).fit(hasher.transform(rows.union(neutral)))
+    save_model(PipelineModel([hasher, fitted]), model_dir)
+
+    steps = fitted.summary.totalIterations
+    ending = {"examples": count - len(neutral_labels), "iterations": steps, "converged": steps < MAX_ITERATIONS}
+    fit = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in ending.items()))
+    Warehouse(spark, model_dir).replace_table(fit, "fit")
 
 
 def apply_effects(rows: DataFrame, described: Column, model_dir: str) -> DataFrame:

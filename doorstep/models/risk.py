@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +22,7 @@ RISK_LEVELS = 10_000
 def predict_failed_delivery(trips: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Train on the attempts that left before ``cutoff``, store the model, and score the later ones with it."""
     attempts = trips.where(is_attempt()).withColumn("failed", is_failed().cast("int"))
-    store.save_model(_fit(attempts.where(route_day() < cutoff), _dispatch_traits(), "failed"), model_dir)
+    _fit(attempts.where(route_day() < cutoff), _dispatch_traits(), "failed", model_dir)
     scored = score_failure_risk(attempts.where(route_day() >= cutoff), model_dir)
     return _reported(scored.select("row_id", "failed", "risk"), "failed", model_dir)
 
@@ -37,7 +36,7 @@ def predict_package_return(trips: DataFrame, returns: DataFrame, cutoff: date, m
     """Train on the packages first attempted before ``cutoff``, store the model, and score the later ones."""
     labels = returns.select(F.col("label_id").alias("package_id"), F.lit(1).alias("returned")).distinct()
     packages = materialize(first_attempts(trips).join(labels, "package_id", "left").fillna({"returned": 0}))
-    store.save_model(_fit(packages.where(route_day() < cutoff), _package_traits(), "returned"), model_dir)
+    _fit(packages.where(route_day() < cutoff), _package_traits(), "returned", model_dir)
     scored = score_return_risk(packages.where(route_day() >= cutoff), model_dir)
     return _reported(scored.select("package_id", "returned", "risk"), "returned", model_dir)
 
@@ -104,8 +103,8 @@ def _package_traits() -> Column:
     )
 
 
-def _fit(examples: DataFrame, described: Column, outcome: str) -> PipelineModel:
-    return fit_effects(examples, described, F.col(outcome), LogisticRegression(), PENALTY, neutral_labels=(0.0, 1.0))
+def _fit(examples: DataFrame, described: Column, outcome: str, model_dir: str) -> None:
+    fit_effects(examples, described, F.col(outcome), LogisticRegression(), PENALTY, (0.0, 1.0), model_dir)
 
 
 def _score(rows: DataFrame, described: Column, model_dir: str) -> DataFrame:

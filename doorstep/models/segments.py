@@ -1,28 +1,30 @@
 """Vehicles grouped by workload, punctuality and failures, instead of by fixed cut-offs."""
 
 import math
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.measures import flag_rate
 from doorstep.operators.grouping import group_metrics
 from doorstep.scratch import materialize
-from doorstep.session import run_together
 
 FEATURES = ("trips", "on_time_pct", "undelivered_pct")
-RESTARTS = 4
-VEHICLES_PER_TASK = 200_000
+RESTARTS = 8
+# K-means ends when no restart lowers its cost by more than this share.
+TOLERANCE = 1e-3
+# Coordinates are whole thousandths of a standard deviation, whose sums do not depend on the order of their terms.
+_STEPS = 1000
+
+Centres = Sequence[Sequence[float]]
 
 
 def segment_vehicles(trips: DataFrame, segments: int = 3, min_trips: int = 20) -> DataFrame:
     """Each vehicle with enough trips and its k-means ``segment``, numbered from 1 by rising failure rate.
 
-    K-means draws its starting points per partition. The vehicles are therefore laid out in a way that
-    depends on nothing but themselves, so the same input always gives the same segments.
+    Starting centres are drawn by a hash of the vehicle, and each step of all restarts is one aggregation. So the
+    same input gives the same segments, however many vehicles there are and however they are split.
     """
     features = [F.count("*"), flag_rate("is_on_time"), flag_rate("is_undelivered")]
     vehicles = group_metrics(trips, "vehicle", [value.alias(name) for name, value in zip(FEATURES, features)])
@@ -30,17 +32,13 @@ def segment_vehicles(trips: DataFrame, segments: int = 3, min_trips: int = 20) -
 
     # Rounded, because the last digits of a sum depend on the order of its terms.
     moments = (F.array(F.round(F.avg(name), 9), F.round(F.stddev_pop(name), 9)) for name in FEATURES)
-    count, *scales = vehicles.agg(F.count("*"), *moments).first()
+    scales = vehicles.agg(*moments).first()
     if not any(deviation for _, deviation in scales):
         return vehicles.withColumn("segment", F.lit(1))
 
     standardised = ((F.col(name) - mean) / (deviation or math.inf) for name, (mean, deviation) in zip(FEATURES, scales))
-    points = vehicles.withColumn("features", array_to_vector(F.array(*standardised)))
-    layout = points.repartition(math.ceil(count / VEHICLES_PER_TASK), "vehicle").sortWithinPartitions("vehicle")
-    fits = (partial(KMeans(k=segments, seed=seed).fit, layout) for seed in range(RESTARTS))
-    best = min(run_together(trips.sparkSession, fits), key=lambda model: round(model.summary.trainingCost / count, 9))
-
-    clustered = best.transform(points)
+    points = vehicles.withColumn("point", F.array(*(F.rint(value * _STEPS) for value in standardised)))
+    clustered = points.withColumn("prediction", _nearest(F.lit(_best_centres(points, segments)))["cluster"])
     clusters = clustered.groupBy("prediction").agg(F.round(F.avg("undelivered_pct"), 9), F.min("vehicle")).collect()
     ranking = [cluster for cluster, *_ in sorted(clusters, key=lambda row: row[1:])]
     segment = F.array_position(F.lit(ranking), F.col("prediction")).cast("int")
@@ -51,3 +49,31 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's number of vehicles and their mean features."""
     means = (F.avg(name).alias(f"avg_{name}") for name in FEATURES)
     return segmented.groupBy("segment").agg(F.count("*").alias("vehicles"), *means)
+
+
+def _best_centres(points: DataFrame, k: int) -> Centres:
+    """The centres of the restart that keeps most clusters, and among those has the lowest cost."""
+    lots = points.groupBy("point").agg(F.min(F.xxhash64("vehicle")).alias("lot"))
+    drawn = [row.point for row in lots.orderBy("lot").limit(k * RESTARTS).collect()]
+    restarts = [drawn[start : start + k] for start in range(0, len(drawn), k)]
+    costs = [math.inf] * len(restarts)
+    means = F.array(*(F.rint(F.avg(F.col("point")[axis])) for axis in range(len(FEATURES))))
+    while True:
+        tried = points.select("point", F.posexplode(F.lit(restarts)).alias("restart", "centres"))
+        assigned = tried.withColumn("nearest", _nearest(F.col("centres"))).groupBy("restart", "nearest.cluster")
+        clusters = sorted(assigned.agg(means.alias("mean"), F.sum("nearest.distance").alias("cost")).collect())
+        found = [[cluster for cluster in clusters if cluster.restart == number] for number in range(len(restarts))]
+        earlier, costs = costs, [sum(cluster.cost for cluster in own) for own in found]
+        if all(cost >= (1 - TOLERANCE) * before for cost, before in zip(costs, earlier)):
+            return restarts[min(range(len(restarts)), key=lambda number: (-len(found[number]), costs[number]))]
+        restarts = [[cluster.mean for cluster in own] for own in found]
+
+
+def _nearest(centres: Column) -> Column:
+    """The squared ``distance`` to the closest of ``centres``, and its number as ``cluster``."""
+
+    def measured(centre: Column, cluster: Column) -> Column:
+        distance = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES)))
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(centres, measured))

@@ -1,4 +1,4 @@
-"""A model folder: the trained model in ``model`` and its figures on held-out data in ``report``."""
+"""A model folder: the trained model, and the tables ``scores`` and ``report`` for the held-out data."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession

@@ -1,8 +1,7 @@
 """Even out each hub's daily load over its own vehicles.
 
-A hub-day of up to ``MAX_PARCELS_PER_TASK`` parcels is balanced greedily within a task. That hands out parcels
-one by one, so a larger one reaches the same guarantee in three steps that are all running totals and joins.
-With ``level`` the mean load and ``largest`` the biggest parcel of the hub-day:
+Handing out parcels one by one would tie a hub-day to one task. The same guarantee is reached in three steps that
+are all running totals and joins. With ``level`` the mean load and ``largest`` the biggest parcel of the hub-day:
 
 1. Vehicles above the level shed parcels until they are not. They end less than ``largest`` below it.
 2. The shed parcels are laid end to end, and so is the room left in the vehicles that are more than
@@ -12,10 +11,6 @@ With ``level`` the mean load and ``largest`` the biggest parcel of the hub-day:
    ``largest`` and fall as the loads rise, so the sums still differ by at most ``largest``.
 """
 
-import heapq
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,58 +21,28 @@ from doorstep.operators.ordered import running_totals
 from doorstep.scratch import materialize
 
 VEHICLE = [*HUB_DAY, "vehicle"]
-MAX_PARCELS_PER_TASK = 250_000
 # Sizes are whole cubic millimetres. Their sums are exact, so the result does not depend on row order.
-_MM3_PER_M3 = 1e9
-_LARGEST_SUMMABLE_M3 = 1e100
+_UNIT_M3 = 1e-9
+# A double has no more digits than this, so beside a vast parcel a finer unit could only overflow.
+_FINEST_SHARE = 1e-15
 
 
-def rebalance_vehicle_loads(trips: DataFrame, max_parcels_per_task: int = MAX_PARCELS_PER_TASK) -> DataFrame:
+def rebalance_vehicle_loads(trips: DataFrame) -> DataFrame:
     """Each loaded trip with its ``assigned_vehicle``.
 
     Afterwards the loads of a hub-day differ by at most its largest parcel. A hub-day that was already
     that even stays as it is, and a vehicle below the mean gives nothing away.
     """
     loaded = materialize(loaded_trips(trips).select("row_id", *VEHICLE, "volume_m3"))
-    size = F.rint(F.least("volume_m3", F.lit(_LARGEST_SUMMABLE_M3)) * _MM3_PER_M3)
-    parcels = loaded.withColumn("size", size)
-    large_days = materialize(loaded.groupBy(HUB_DAY).count().where(F.col("count") > max_parcels_per_task))
-
-    assigned = (
-        lookup_join(parcels, large_days, HUB_DAY, "left_anti")
-        .groupBy(HUB_DAY)
-        .applyInArrow(_balance_in_task, parcels.withColumn("assigned_vehicle", F.col("vehicle")).schema)
-    )
-    if not large_days.isEmpty():
-        assigned = assigned.unionByName(_balance_across_tasks(lookup_join(parcels, large_days, HUB_DAY, "left_semi")))
-    return assigned.drop("size")
-
-
-def _balance_in_task(parcels: pa.Table) -> pa.Table:
-    """Heavy vehicles shed their biggest parcels down to the level, and each goes to whichever is then lightest."""
-    parcels = parcels.sort_by([("size", "descending"), ("row_id", "ascending")])
-    vehicles = parcels["vehicle"].combine_chunks().dictionary_encode()
-    carrier, size = vehicles.indices.to_pylist(), parcels["size"].to_pylist()
-    load = np.bincount(carrier, size).tolist()
-    if max(load) - min(load) > size[0]:
-        level, shed = sum(load) // len(load), []
-        for parcel, vehicle in enumerate(carrier):
-            if load[vehicle] > level:
-                load[vehicle] -= size[parcel]
-                shed.append(parcel)
-        lightest = sorted(zip(load, range(len(load))))
-        for parcel in shed:
-            carried, carrier[parcel] = lightest[0]
-            heapq.heapreplace(lightest, (carried + size[parcel], carrier[parcel]))
-    return parcels.append_column("assigned_vehicle", vehicles.dictionary.take(carrier))
-
-
-def _balance_across_tasks(parcels: DataFrame) -> DataFrame:
+    unit = F.greatest(F.lit(_UNIT_M3), F.max("volume_m3") * _FINEST_SHARE).alias("unit")
+    scaled = lookup_join(loaded, loaded.groupBy(HUB_DAY).agg(unit), HUB_DAY)
+    parcels = scaled.withColumn("size", F.rint(F.col("volume_m3") / F.col("unit")))
+
     fleet = _uneven_fleets(parcels)
     shed = _fill_light_vehicles(_shed(parcels, fleet), fleet)
     moves = shed.where(F.isnotnull("taker")).select("row_id", "taker").union(_deal_leftovers(shed, fleet))
     assigned = F.coalesce("taker", "vehicle").alias("assigned_vehicle")
-    return parcels.join(moves, "row_id", "left").select(*parcels.columns, assigned)
+    return loaded.join(moves, "row_id", "left").select(*loaded.columns, assigned)
 
 
 def _uneven_fleets(parcels: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Regroup and reorder each hub's daily stops so that fewer fall outside their delivery slot.
 
-The sheets hold no coordinates or driving times, only the planner's timetable: when each route is
-expected at its first, second, ... stop. That timetable is kept, and stops trade places in it. So the
-plan needs no more vehicles or hours, and every route keeps its number of stops.
+The planner's timetable says when each route is expected at its first, second, ... stop. That timetable is kept,
+and two stops trade places in it only if they lie in the same locality and are planned for the same date. So every
+route still drives through the same localities in the same order and at the same times, and the plan needs no more
+vehicles or hours.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,40 +15,53 @@ from pyspark.sql import functions as F
 
 from doorstep.analysis.fleet import HUB_DAY
 from doorstep.functions.measures import sum_or_zero
-from doorstep.functions.numbers import round_half_even, whole_quotient
+from doorstep.functions.numbers import round_half_even
 from doorstep.functions.outcomes import route_day, stop_number
-from doorstep.functions.times import MICROS_PER_DAY, micros_of_day, parse_clock
-from doorstep.operators.columns import present
+from doorstep.functions.text import empty_to_null, match_key
+from doorstep.functions.times import MICROS_PER_DAY, date_key, micros_of_day, parse_clock
+from doorstep.operators.columns import present, union_all
 from doorstep.operators.joins import lookup_join
 from doorstep.scratch import materialize
+from doorstep.sheets import CANCELLED
 
-# A hub-day is planned in pools of whole routes, with about this many stops each.
-STOPS_PER_POOL = 1000
+STOPS_PER_TASK = 5000
 # What a stop takes over from the one whose place it gets.
 PLACE = ("route_id", "vehicle", "stop_no", "planned_at")
+# The stops that may trade places.
+_MARKET = [*HUB_DAY, "area", "planned_on"]
 
 
-def optimize_route_stops(trips: DataFrame, stops_per_pool: int = STOPS_PER_POOL) -> DataFrame:
+def optimize_route_stops(trips: DataFrame, stops_per_task: int = STOPS_PER_TASK) -> DataFrame:
     """One row per stop, with its place in the current plan and, prefixed ``new_``, in the proposed one.
 
-    No stop that met its slot loses it, and no route gets heavier than the heaviest in its pool was. A
-    stop without a number or a planned time stays where it is.
+    No stop that met its slot loses it, and no route gets heavier than the heaviest of its hub-day was. A stop
+    without a number, a planned time or a locality stays where it is.
+
+    Localities trade side by side, in passes, until a pass saves a hub-day nothing more. One with more than
+    ``stops_per_task`` stops is dealt to several tasks, afresh in each pass, so any of its stops can meet any other.
     """
     stops = materialize(planned_stops(trips))
-    pools = stops.groupBy(HUB_DAY).agg(F.ceil(F.count("*") / stops_per_pool).alias("pools"))
-    # Even a route with endless stops is spread, by cutting it into stretches.
-    stretch = F.xxhash64("route_id", whole_quotient(F.col("stop_no"), stops_per_pool))
-    pooled = lookup_join(stops, pools, HUB_DAY).withColumns(
+    area = empty_to_null(match_key(F.col("locality")))
+    plan = stops.withColumns(
         {
-            "pool": F.pmod(stretch, "pools"),
-            "clock": F.coalesce(F.when(present("stop_no"), micros_of_day(F.col("planned_at"))), F.lit(-1)),
+            "area": area,
+            "planned_on": date_key(F.col("planned_at")),
+            "movable": present("stop_no", "planned_at") & area.isNotNull(),
             "opens": F.coalesce(parse_clock(F.col("slot_start")), F.lit(0)),
             "closes": F.coalesce(parse_clock(F.col("slot_end")), F.lit(MICROS_PER_DAY)),
+            **{f"new_{name}": F.col(name) for name in PLACE},
         }
     )
-    schema = pooled.withColumns({f"new_{name}": F.col(name) for name in PLACE}).schema
-    proposal = pooled.groupBy(*HUB_DAY, "pool").applyInArrow(_replan_pool, schema.toNullable())
-    return proposal.select(
+    settled = []
+    for turn in count():
+        traded = materialize(_trade_once(plan, stops_per_task, turn))
+        improved = traded.where("traded").select(HUB_DAY).distinct()
+        settled.append(lookup_join(traded, improved, HUB_DAY, "left_anti"))
+        if improved.isEmpty():
+            break
+        plan = lookup_join(traded, improved, HUB_DAY, "left_semi").drop("traded")
+
+    return union_all(settled).select(
         *stops.columns,
         _misses_slot("planned_at").alias("misses_slot"),
         *(f"new_{name}" for name in PLACE),
@@ -66,13 +82,16 @@ def route_plan_savings(proposal: DataFrame) -> DataFrame:
 
 
 def planned_stops(trips: DataFrame) -> DataFrame:
-    """The current plan: the trips at one position of one route form a stop, with their earliest-closing slot."""
+    """The current plan: the trips at one position of one route form a stop, with their earliest-closing slot.
+
+    Cancelled trips are no stops.
+    """
     has_slot = parse_clock(F.col("start_time")) <= parse_clock(F.col("end_time"))
     slot = F.min(F.when(has_slot, F.struct("end_time", "start_time")))
     volume = sum_or_zero(F.when(F.col("volume_m3") > 0, F.col("volume_m3")))
     return (
         trips.withColumn("route_day", route_day())
-        .where(present(*HUB_DAY, "route_id"))
+        .where(present(*HUB_DAY, "route_id") & ~F.col("status").eqNullSafe(CANCELLED))
         .groupBy(*HUB_DAY, "route_id", stop_number().alias("stop_no"))
         .agg(
             F.min("vehicle").alias("vehicle"),
@@ -90,46 +109,61 @@ def _misses_slot(moment: str) -> Column:
     return ~F.coalesce(micros_of_day(F.col(moment)).between(F.col("opens"), F.col("closes")), F.lit(True))
 
 
-def _replan_pool(stops: pa.Table) -> pa.Table:
-    stops = stops.sort_by([("route_id", "ascending"), ("stop_no", "ascending")]).combine_chunks()
-    route, locality = (
-        stops[name].chunk(0).dictionary_encode(null_encoding="encode").indices.to_numpy()
-        for name in ("route_id", "locality")
+def _trade_once(plan: DataFrame, stops_per_task: int, turn: int) -> DataFrame:
+    """One pass. A route's spare room is shared among its stops, so tasks can fill it without asking each other."""
+    route = [*HUB_DAY, "new_route_id"]
+    loads = plan.groupBy(route).agg(F.sum(_whole_volume()).alias("load"), F.count("*").alias("stops"))
+    limits = loads.groupBy(HUB_DAY).agg(F.max("load").alias("limit"))
+    room = ((F.col("limit") - F.col("load")) / F.col("stops")).alias("room")
+    rooms = lookup_join(loads, limits, HUB_DAY).select(*route, room)
+    hands = plan.groupBy(_MARKET).agg(F.ceil(F.count("*") / stops_per_task).alias("hands"))
+
+    dealt = lookup_join(lookup_join(plan, rooms, route), hands, _MARKET).withColumns(
+        {
+            "hand": F.pmod(F.xxhash64(F.lit(turn), "route_id", "stop_no"), "hands"),
+            "clock": F.when(F.col("movable"), micros_of_day(F.col("new_planned_at"))).otherwise(-1),
+            "size": _whole_volume(),
+            "traded": F.lit(False),
+        }
     )
-    numbers = (stops[name].to_numpy() for name in ("clock", "opens", "closes", "volume_m3"))
-    places = _trade_places(route, locality, *numbers)
-    for name in PLACE:
-        stops = stops.append_column(f"new_{name}", stops[name].take(places))
-    return stops
+    traded = dealt.groupBy(*_MARKET, "hand").applyInArrow(_replan, dealt.schema.toNullable())
+    return traded.select(*plan.columns, "traded")
+
+
+def _whole_volume() -> Column:
+    """Cubic centimetres, whose sums are exact and so do not depend on row order."""
+    return F.rint(F.col("volume_m3") * 1e6)
+
+
+def _replan(stops: pa.Table) -> pa.Table:
+    stops = stops.sort_by([("route_id", "ascending"), ("stop_no", "ascending")]).combine_chunks()
+    route = stops["new_route_id"].chunk(0).dictionary_encode().indices.to_numpy()
+    places = _trade_places(route, *(stops[name].to_numpy() for name in ("clock", "opens", "closes", "size", "room")))
+    moved = {f"new_{name}": stops[f"new_{name}"].take(places) for name in PLACE}
+    return pa.table(dict(zip(stops.column_names, stops.columns)) | moved | {"traded": places != np.arange(len(places))})
 
 
 def _trade_places(
-    route: np.ndarray,
-    locality: np.ndarray,
-    clock: np.ndarray,
-    opens: np.ndarray,
-    closes: np.ndarray,
-    volume: np.ndarray,
+    route: np.ndarray, clock: np.ndarray, opens: np.ndarray, closes: np.ndarray, size: np.ndarray, room: np.ndarray
 ) -> np.ndarray:
     """For each stop, the index of the stop whose place it takes.
 
     A stop that misses its slot swaps with one such that both meet theirs. Preferred, in this order, is a
-    partner that also missed its slot, one on the same route, and one in the same locality.
+    partner that also missed its slot, and one on the same route.
     """
     place, route, clock = np.arange(len(clock)), route.copy(), clock.copy()
-    load = np.bincount(route, volume)
-    capacity = load.max()
+    spare = np.bincount(route, room)
     missed = (clock >= 0) & ((clock < opens) | (clock > closes))
     for stop in sorted(np.flatnonzero(missed), key=lambda i: closes[i] - opens[i]):
         if not missed[stop]:
             continue
-        same_route, gain = route == route[stop], volume - volume[stop]
+        same_route, gain = route == route[stop], size - size[stop]
         timely = (opens[stop] <= clock) & (clock <= closes[stop]) & (opens <= clock[stop]) & (clock[stop] <= closes)
-        possible = timely & (same_route | ((load[route[stop]] + gain <= capacity) & (load[route] - gain <= capacity)))
+        possible = timely & (same_route | ((gain <= spare[route[stop]]) & (-gain <= spare[route])))
         if possible.any():
-            other = np.argmax(possible * (8 + 4 * missed + 2 * same_route + (locality == locality[stop])))
-            load[route[stop]] += gain[other]
-            load[route[other]] -= gain[other]
+            other = np.argmax(possible * (4 + 2 * missed + same_route))
+            spare[route[stop]] -= gain[other]
+            spare[route[other]] += gain[other]
             for held in (place, route, clock):
                 held[[stop, other]] = held[[other, stop]]
             missed[[stop, other]] = False

@@ -11,6 +11,7 @@ from doorstep.models import arrival, comments, demand, queries, risk, segments
 from doorstep.models.queries import CUTOFF
 from doorstep.models.store import read_report
 from doorstep.scratch import materialize
+from doorstep.sinks.warehouse import Warehouse
 from tests.builders import trips_frame
 from tests.compare import rows
 
@@ -71,6 +72,9 @@ def test_arrival_time(spark, trips, tmp_path):
     errors = np.abs(predicted - actual).mean(), np.abs(planned - actual).mean()
     assert errors[0] <= 0.8 * errors[1]
     assert tuple(read_report(spark, str(tmp_path / "a")).first()) == pytest.approx((len(actual), *errors))
+    history = trips.where(f"status = 'Terminado' and route_started_at <= '{BEFORE}'")
+    fit = Warehouse(spark, str(tmp_path / "a")).scan_table("fit").first()
+    assert fit.converged and fit.examples == history.dropna(subset=["estimated_at", "delivered_at"]).count()
 
     delayed = rewritten_future(trips, delivered_at=F.col("delivered_at") + timedelta(hours=3))
     again = arrival.predict_arrival_time(delayed, CUTOFF, str(tmp_path / "b"))
@@ -98,6 +102,14 @@ def test_the_whole_comment_counts_but_not_its_case(spark, tmp_path):
     assert rows(unlearned) == [(1, None, None)]
 
 
+def test_every_cause_is_learned_however_many_there_are(spark, tmp_path):
+    # The comments are made up.
+    cases = [{"failure_comment": f"falla número {n}", "failure_reason": f"Causa {n}"} for n in range(150)]
+    history = [case | {"route_started_at": BEFORE} for case in cases + cases[:1] * 20]
+    scores = rows(comments.classify_failure_comments(trips_frame(spark, history + cases), CUTOFF, str(tmp_path)))
+    assert [predicted for _, _, predicted in scores] == [case["failure_reason"] for case in cases]
+
+
 def test_demand_forecast_beats_the_mean_day(spark, data_root, tmp_path):
     forecast = queries.forecast_hub_demand(spark, str(data_root / "sf0.1"), model_dir=str(tmp_path))
     actual, baseline, predicted = np.array(rows(forecast, "actual_trips", "baseline_trips", "forecast_trips")).T
@@ -125,8 +137,15 @@ def test_vehicle_needs_follow_the_forecast_and_the_usual_load(spark):
     without_plates = {"hub": "other", "route_started_at": mondays[0]}
     needs = demand.hub_vehicle_needs(trips_frame(spark, [*trips, without_plates, {}]), CUTOFF)
     found = rows(needs.drop("forecast_trips"))
-    assert found[:2] == [("CT", CUTOFF, 5.0, 3, 2, 1), ("CT", CUTOFF + timedelta(1), 5.0, 3, 0, 3)]
-    assert found[14] == ("other", CUTOFF, None, 0, None, None) and len(found) == 28
+    assert found[:2] == [("CT", CUTOFF, 5.0, 3, 2, 2, 0), ("CT", CUTOFF + timedelta(1), 5.0, 3, 0, 0, 0)]
+    assert found[14] == ("other", CUTOFF, None, 0, 0, None, None) and len(found) == 28
+
+
+def test_a_plate_counts_once_whatever_its_spelling_and_however_many_hubs_it_serves(spark):
+    served = [("north", "AB12"), ("north", " ab12"), ("south", "Ab12"), ("south", "CD34"), ("south", " ")]
+    trips = [{"hub": hub, "vehicle": plate, "route_started_at": str(CUTOFF - timedelta(7))} for hub, plate in served]
+    needs = demand.hub_vehicle_needs(trips_frame(spark, trips), CUTOFF).where(F.col("route_day") == CUTOFF)
+    assert rows(needs, "hub", "fleet", "available") == [("north", 1, 1), ("south", 1, 1)]
 
 
 def test_segments_are_compact_ordered_and_repeatable(trips):

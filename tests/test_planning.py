@@ -1,6 +1,7 @@
 """The proposals keep their promises, checked row by row in plain Python."""
 
 import random
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import time
 
@@ -35,8 +36,7 @@ def assert_balanced(assignment: list[tuple]) -> None:
         assert not givers or max(before.values()) - min(before.values()) >= largest
 
 
-@pytest.mark.parametrize("per_task", [0, 1000])
-def test_awkward_hub_days_are_balanced_the_same_however_they_are_split(spark, per_task):
+def test_awkward_hub_days_are_balanced_the_same_however_they_are_split(spark):
     pick = random.Random(5)
     sizes = [
         lambda: 1.0,
@@ -55,11 +55,17 @@ def test_awkward_hub_days_are_balanced_the_same_however_they_are_split(spark, pe
         for _ in range(2500 if hub == 19 else pick.randint(1, 80))
     ]
     trips = materialize(trips_frame(spark, [*parcels, {}, {**parcels[0], "volume_m3": "0"}]))
-    assignment = rows(rebalance_vehicle_loads(trips, per_task))
+    assignment = rows(rebalance_vehicle_loads(trips))
     assert [row[0] for row in assignment] == list(range(1, len(parcels) + 1))
     assert_balanced(assignment)
     with configured(spark, SPREAD_OUT):
-        assert rows(rebalance_vehicle_loads(trips.repartition(5), per_task)) == assignment
+        assert rows(rebalance_vehicle_loads(trips.repartition(5))) == assignment
+
+
+def test_vast_parcels_are_shared_out_too(spark):
+    loads = [("a", "1e300"), ("a", "1e300"), ("a", "2e299"), ("b", "1e120"), ("b", "1e120"), ("c", "0.5")]
+    parcels = [{"hub": "CT", "route_started_at": "2026-03-02", "vehicle": v, "volume_m3": size} for v, size in loads]
+    assert_balanced(rows(rebalance_vehicle_loads(trips_frame(spark, parcels))))
 
 
 def test_sample_loads_are_balanced_by_moving_few_parcels(spark, sample_dir):
@@ -74,8 +80,12 @@ def assert_sound_plan(stops: list) -> None:
             return False
         return not time.fromisoformat(stop.slot_start) <= moment.time() <= time.fromisoformat(stop.slot_end)
 
-    places = Counter((s.hub, s.route_day, s.route_id, s.vehicle, s.stop_no, s.planned_at) for s in stops)
-    taken = Counter((s.hub, s.route_day, s.new_route_id, s.new_vehicle, s.new_stop_no, s.new_planned_at) for s in stops)
+    def setting(stop):
+        plain = unicodedata.normalize("NFKD", stop.locality or "").encode("ascii", "ignore")
+        return stop.hub, stop.route_day, tuple(plain.lower().split()), stop.planned_at and stop.planned_at.date()
+
+    places = Counter((*setting(s), s.route_id, s.vehicle, s.stop_no, s.planned_at) for s in stops)
+    taken = Counter((*setting(s), s.new_route_id, s.new_vehicle, s.new_stop_no, s.new_planned_at) for s in stops)
     assert places == taken and set(places.values()) == {1}
 
     before, after = defaultdict(Counter), defaultdict(Counter)
@@ -88,17 +98,18 @@ def assert_sound_plan(stops: list) -> None:
     assert all(max(after[day].values()) <= max(before[day].values()) + 1e-9 for day in before)
 
 
-def test_a_morning_and_an_evening_stop_trade_routes(spark):
-    def stop(route, position, planned, opens, closes):
-        timing = {"route_started_at": "2026-03-02", "estimated_at": f"2026-03-02 {planned}"}
-        slot = {"start_time": f"{opens}:00:00", "end_time": f"{closes}:00:00"}
-        return {"hub": "CT", "route_id": route, "route_position": position, **timing, **slot}
+def stop(route, position, planned, opens, closes, **cells):
+    timing = {"route_started_at": "2026-03-02", "estimated_at": f"2026-03-02 {planned}"}
+    slot = {"start_time": f"{opens}:00:00", "end_time": f"{closes}:00:00"}
+    return {"hub": "CT", "locality": "Olarrúa", "route_id": route, "route_position": position} | timing | slot | cells
 
+
+def test_a_morning_and_an_evening_stop_trade_routes(spark):
     trips = [
         stop("am", "1", "08:30", "09", "18"),
         stop("am", "2", "09:30", "08", "14"),
         stop("am", "3", "10:30", "17", "23"),
-        stop("pm", "1", "18:00", "08", "14"),
+        stop("pm", "1", "18:00", "08", "14", locality=" OLARRUA"),
         stop("pm", "s/n", "19:00", "08", "14"),
     ]
     proposal = optimize_route_stops(trips_frame(spark, trips))
@@ -112,17 +123,37 @@ def test_a_morning_and_an_evening_stop_trade_routes(spark):
     assert rows(route_plan_savings(proposal).drop("hub", "route_day")) == [(5, 4, 1, 2, 2)]
 
 
-@pytest.mark.parametrize("stops_per_pool", [25, 1000])
-def test_odd_stops_get_a_sound_plan_whatever_the_pool_size(spark, tmp_path, stops_per_pool):
+def test_no_place_is_taken_in_another_locality_on_another_date_or_from_a_cancelled_trip(spark):
+    trips = [
+        stop("am", "1", "10:30", "17", "23"),
+        stop("pm", "1", "18:00", "08", "14", locality="Villa Sur"),
+        stop("pm", "2", "18:30", "08", "14", estimated_at="2026-03-03 18:30"),
+        stop("pm", "3", "19:00", "08", "14", status="anulado"),
+    ]
+    savings = route_plan_savings(optimize_route_stops(trips_frame(spark, trips)))
+    assert rows(savings.drop("hub", "route_day")) == [(3, 3, 3, 0, 0)]
+
+
+def test_stops_of_a_large_locality_find_partners_across_tasks(spark):
+    early = [stop(f"am{n // 30}", str(n % 30), "09:00", "17", "23") for n in range(3000)]
+    late = [stop(f"pm{n // 30}", str(n % 30), "18:00", "08", "14") for n in range(3000)]
+    stops = optimize_route_stops(trips_frame(spark, early + late), stops_per_task=1000).collect()
+    assert_sound_plan(stops)
+    assert len(stops) == 6000 and sum(stop.new_misses_slot for stop in stops) <= 6
+
+
+@pytest.mark.parametrize("stops_per_task", [3, 1000])
+def test_odd_stops_get_a_sound_plan_however_they_are_dealt(spark, tmp_path, stops_per_task):
     trips = silver_trips(spark, write_hostile_folder(tmp_path))
-    proposal = optimize_route_stops(trips, stops_per_pool)
+    proposal = optimize_route_stops(trips, stops_per_task)
     assert_sound_plan(proposal.collect())
-    assert rows(optimize_route_stops(trips.repartition(3), stops_per_pool)) == rows(proposal)
+    assert rows(optimize_route_stops(trips.repartition(3), stops_per_task)) == rows(proposal)
 
 
-def test_sample_routes_miss_far_fewer_slots(spark, sample_dir):
-    trips = silver_trips(spark, sample_dir)
+def test_sample_routes_miss_far_fewer_slots(spark, data_root):
+    trips = silver_trips(spark, str(data_root / "sf0.1"))
     stops = optimize_route_stops(trips).collect()
     assert_sound_plan(stops)
-    assert sum(stop.trips for stop in stops) == trips.dropna(subset=["hub", "route_id", "route_started_at"]).count()
+    planned = trips.dropna(subset=["hub", "route_id", "route_started_at"]).where("status is distinct from 'Anulado'")
+    assert sum(stop.trips for stop in stops) == planned.count()
     assert sum(stop.new_misses_slot for stop in stops) < 0.7 * sum(stop.misses_slot for stop in stops)
