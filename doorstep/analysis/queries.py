@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.analysis import estimates, failures, fleet, network, returns, service, timing
+from doorstep.analysis import estimates, failures, fleet, mileage, network, returns, service, timing
 from doorstep.layers.queries import silver_returns, silver_trips, trip_fact
 from doorstep.scratch import scratch_folder
 from doorstep.sinks.warehouse import Warehouse
+from doorstep.sources.tables import ADDRESS_POINTS, read_table
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +149,13 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_merchant_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hub's monthly work rests on its largest merchant."""
     return service.hub_merchant_dependence(trip_fact(spark, data_dir))
+
+
+def failed_visit_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's planned and driven distance, and the detour spent on stops where nothing was delivered."""
+    return mileage.failed_visit_mileage(silver_trips(spark, data_dir), read_table(spark, data_dir, ADDRESS_POINTS))
+
+
+def open_return_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returned packages that the carrier still holds, and how long they have waited."""
+    return returns.open_return_ageing(silver_returns(spark, data_dir))

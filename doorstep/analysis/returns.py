@@ -1,5 +1,7 @@
 """Returns related to the trips, vehicles and merchants they came from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from doorstep.functions.text import match_key, plate_key
 from doorstep.functions.times import date_key, week_start
 from doorstep.layers.kpis import avg_days_to_return, return_rate
 from doorstep.operators.columns import present, union_all
+from doorstep.operators.duplicates import latest_rows
 from doorstep.operators.grouping import value_counts
 from doorstep.operators.joins import lookup_join
 from doorstep.operators.spelling import near_matches
 from doorstep.scratch import materialize
+from doorstep.sheets import CLOSED_RETURNS
 
 COHORT_DAYS = (7, 14, 30)
 
@@ -120,3 +124,28 @@ def _names(df: DataFrame, column: str, count: str) -> DataFrame:
     """The distinct non-empty names in a column, with their rows and the ``key`` to compare them by."""
     names = materialize(value_counts(df, column, count).withColumn("key", match_key(F.col(column))))
     return names.where(F.col(column) != "")
+
+
+def open_return_ageing(returns: DataFrame, closing: Sequence[str] = CLOSED_RETURNS) -> DataFrame:
+    """Per seller and state on receipt: the returned packages still held, and how many days they have waited.
+
+    A package is a label in its latest row, and is held unless that has a ``closing`` status. Ages run to the last
+    return date on record, so the same data gives the same report on any day.
+    """
+    as_of = returns.agg(date_key(F.max("returned_at"))).scalar()
+    shown = ["label_id", "row_id", "returned_at", "seller", "reception_status", "return_status"]
+    labelled = returns.where(present("label_id")).select(shown)
+    current = latest_rows(labelled, ["label_id"], F.struct("returned_at", "row_id"))
+    held = current.where(F.isnull("return_status") | ~F.col("return_status").isin(list(closing)))
+    age = F.col("age")
+    return (
+        held.withColumn("age", F.datediff(as_of, date_key(F.col("returned_at"))))
+        .groupBy("seller", "reception_status")
+        .agg(
+            F.count("*").alias("packages"),
+            F.count_if(age.isNull()).alias("undated"),
+            *(F.count_if(age > days).alias(f"over_{days}d") for days in (7, 30)),
+            F.avg(age).alias("avg_age_days"),
+            F.max(age).alias("max_age_days"),
+        )
+    )

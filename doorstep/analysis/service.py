@@ -20,15 +20,18 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
     """Measures by merchant, region and month with all subtotals.
 
     ``grouping_level`` adds 4 where merchant is rolled up, 2 for region and 1 for month, which tells a
-    subtotal from a null value. Routes are counted per level, because one route serves many cells.
+    subtotal from a null value. Routes are counted per level, because one route serves many cells. So trips
+    are first reduced to one row per route and finest cell, and only those rows are repeated for the levels.
     """
     dimensions = ["merchant", "region", "year_month"]
     cells = (
         fact.withColumn("year_month", F.trunc("date_key", "month"))
+        .groupBy(*dimensions, "route_id")
+        .agg(*measures.tally_trips())
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),
-            *measures.tally_trips(),
+            *measures.merge_tallies(),
             F.count_distinct("route_id").alias("routes"),
         )
     )

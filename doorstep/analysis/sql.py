@@ -322,3 +322,46 @@ SELECT hub, year_month, sum(n)::BIGINT AS trips, count(*) AS merchants,
     first(merchant ORDER BY n DESC, merchant) AS top_merchant, max(share) * 100 AS top_share_pct,
     1 / sum(share * share) AS effective_merchants
 FROM (SELECT *, n / sum(n) OVER (PARTITION BY hub, year_month) AS share FROM counts) GROUP BY hub, year_month"""
+
+_LEG = "abs(x_m - lag(x_m) OVER tour) + abs(y_m - lag(y_m) OVER tour)"
+
+FAILED_VISIT_MILEAGE = f"""{SILVER},
+points AS (
+    SELECT lower({folded("locality")}) AS locality_key, lower({folded("address")}) AS address_key,
+        x_m::BIGINT AS x_m, y_m::BIGINT AS y_m
+    FROM address_points WHERE x_m IS NOT NULL AND y_m IS NOT NULL AND locality_key <> '' AND address_key <> ''
+    QUALIFY row_number() OVER (PARTITION BY locality_key, address_key ORDER BY point_id) = 1
+),
+stops AS (
+    SELECT route_id, route_position::INT AS stop_no, arg_min(x_m, row_id) AS x_m, arg_min(y_m, row_id) AS y_m,
+        min(delivered_at) FILTER ({_ATTEMPT}) AS visited_at,
+        visited_at IS NOT NULL AND {counted(_COMPLETED)} = 0 AS failed
+    FROM silver_trips
+    JOIN points ON locality_key = lower({folded("locality")}) AND address_key = lower({folded("address")})
+    WHERE route_id IS NOT NULL AND regexp_full_match(route_position, '[0-9]{{1,9}}') GROUP BY route_id, stop_no
+),
+legs AS (
+    SELECT route_id, visited_at, failed, {_LEG} AS planned
+    FROM stops WINDOW tour AS (PARTITION BY route_id ORDER BY stop_no)
+    UNION ALL BY NAME
+    SELECT route_id, {_LEG} AS driven FROM stops WHERE visited_at IS NOT NULL
+    WINDOW tour AS (PARTITION BY route_id ORDER BY visited_at, stop_no)
+    UNION ALL BY NAME
+    SELECT route_id, {_LEG} AS useful FROM stops WHERE visited_at IS NOT NULL AND NOT failed
+    WINDOW tour AS (PARTITION BY route_id ORDER BY visited_at, stop_no)
+)
+SELECT route_id, count(failed) AS stops, count(visited_at) AS visited_stops, {counted("failed")} AS failed_stops,
+    coalesce(sum(planned), 0)::BIGINT AS planned_m, coalesce(sum(driven), 0)::BIGINT AS driven_m,
+    driven_m - coalesce(sum(useful), 0)::BIGINT AS detour_m
+FROM legs GROUP BY route_id"""
+
+OPEN_RETURN_AGEING = f"""{SILVER},
+packages AS (
+    SELECT *, (SELECT max(returned_at)::DATE FROM silver_returns) - returned_at::DATE AS age
+    FROM silver_returns WHERE label_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY label_id ORDER BY returned_at DESC NULLS LAST, row_id DESC) = 1
+)
+SELECT seller, reception_status, count(*) AS packages, {counted("age IS NULL")} AS undated,
+    {counted("age > 7")} AS over_7d, {counted("age > 30")} AS over_30d, avg(age) AS avg_age_days,
+    max(age)::INT AS max_age_days
+FROM packages WHERE coalesce(return_status, '') NOT IN ('Devuelto A Vendedor', 'Dado De Baja') GROUP BY ALL"""
