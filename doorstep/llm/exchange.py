@@ -2,6 +2,9 @@
 
 A Spark row per record would cost several times the record's size. So a block of documents sends one row of
 array columns to each *shard* of the key space, and a task then works on one whole shard.
+
+With very many shards such a *parcel* would hold only a record or two. No task therefore writes to more than
+``FAN_OUT`` partitions: beyond that, records first go to a task near their shard, which packs them anew.
 """
 
 import math
@@ -18,13 +21,18 @@ from doorstep.llm.arrays import as_lists, mix, run_heads
 from doorstep.llm.corpus import map_blocks
 
 RECORDS_PER_SHARD = 1_500_000
+FAN_OUT = 4096
+# The most partitions that a Spark shuffle can have. Beyond it, shards grow instead.
+_MAX_SHARDS = 1 << 24
+_BOUND_FOR = "bound_for"
 
 Records = dict[str, np.ndarray]
 
 
 def shard_count(spark: SparkSession, records: float) -> int:
     """Enough shards for about so many records, and for every shuffle partition of the session."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(records / RECORDS_PER_SHARD))
+    needed = min(math.ceil(records / RECORDS_PER_SHARD), _MAX_SHARDS)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
 
 
 def regroup(
@@ -40,9 +48,25 @@ def regroup(
     Beside the records, ``emit`` returns a 64-bit route for each; equal routes meet in one shard. Documents are
     sorted first, so that a task that is run again cuts the same blocks and sends every record the same way.
     """
-    columns = ", ".join(f"{name} array<{kind}>" for name, kind in record_types.items())
-    parcels = map_blocks(docs.sortWithinPartitions("doc_id"), partial(_scatter, emit, shards), f"shard int, {columns}")
-    return parcels.repartitionById(shards, "shard").mapInArrow(partial(_gather, reduce), schema)
+    parcels = map_blocks(docs.sortWithinPartitions("doc_id"), *scattering(emit, record_types, shards))
+    return reduce_shards(parcels, shards, reduce, schema)
+
+
+def scattering(emit: Callable, record_types: dict[str, str], shards: int) -> tuple[Callable, str]:
+    """A function that packs what ``emit`` returns into one row per shard, and the schema of these parcels."""
+    stride = _stride(shards)
+    types = record_types | ({_BOUND_FOR: "int"} if stride > 1 else {})
+    columns = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    return partial(_scatter, emit, shards, stride), f"shard int, {columns}"
+
+
+def reduce_shards(parcels: DataFrame, shards: int, reduce: Callable, schema: str) -> DataFrame:
+    """Bring the parcels of each shard to one task, and ``reduce`` their records there."""
+    parcels = parcels.repartitionById(shards, "shard")
+    if _stride(shards) > 1:
+        relayed = parcels.mapInArrow(partial(_gather, _relay), parcels.drop(_BOUND_FOR).schema)
+        parcels = relayed.repartitionById(shards, "shard")
+    return parcels.mapInArrow(partial(_gather, reduce), schema)
 
 
 def combine_routes(group: np.ndarray, key: np.ndarray, identity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,14 +88,31 @@ def group_numbers(*columns: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _scatter(emit: Callable, shards: int, block: pa.RecordBatch) -> pa.RecordBatch:
+def _stride(shards: int) -> int:
+    """How many neighbouring shards share their parcels on the first leg."""
+    return math.ceil(shards / FAN_OUT)
+
+
+def _scatter(emit: Callable, shards: int, stride: int, block: pa.RecordBatch | Records) -> pa.RecordBatch:
     routes, records = emit(block)
-    shard = (mix(routes) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
+    hashes = mix(routes)
+    shard = (hashes % np.uint64(shards)).astype(np.int32)
+    if stride == 1:
+        return _parcels(shard, records)
+    neighbour = int(hashes.sum()) % stride
+    return _parcels((shard // stride * stride + neighbour) % shards, records | {_BOUND_FOR: shard})
+
+
+def _relay(records: Records) -> pa.RecordBatch:
+    return _parcels(records.pop(_BOUND_FOR), records)
+
+
+def _parcels(shard: np.ndarray, records: Records) -> pa.RecordBatch:
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
     heads = np.flatnonzero(run_heads(shard[order]))
     offsets = np.append(heads, len(order))
     lists = {name: as_lists(offsets, column[order]) for name, column in records.items()}
-    return pa.record_batch({"shard": shard[order[heads]].astype(np.int32), **lists})
+    return pa.record_batch({"shard": shard[order[heads]], **lists})
 
 
 def _gather(reduce: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
