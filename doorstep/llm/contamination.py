@@ -1,4 +1,8 @@
-"""Finding test material in documents with one Aho-Corasick automaton."""
+"""Finding test material in documents with one Aho-Corasick automaton.
+
+The automaton reads each word as the two digits of its number among the words of the test items. That makes it
+several times smaller than one over letters, and keeps the branches of a state, which are searched in turn, few.
+"""
 
 import math
 from collections import defaultdict
@@ -8,18 +12,21 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.arrays import as_lists, as_structs, merge_spans, offsets_of, sums_between
+from doorstep.llm.arrays import as_lists, as_structs, merge_spans, sums_between
 from doorstep.llm.corpus import annotate, store
 from doorstep.llm.words import ASCII_NON_ALPHANUMERIC, Words
-from doorstep.operators.columns import literal_name
+from doorstep.operators.columns import literal_name, union_all
+from doorstep.operators.joins import lookup_join
 
+# An automaton with its lists of items takes about a hundred times the bytes of its text, in every Python worker.
 MAX_AUTOMATON_TEXT_BYTES = 2 << 20
 
-_SPANS = "array<struct<start: long, end: long, first_word: long, words: long>>"
+_HITS = {"item_ids": "array<string>", "spans": "array<struct<start: long, end: long, first_word: long, words: long>>"}
 
 
 def find_contamination(
@@ -37,61 +44,76 @@ def find_contamination(
     an occurrence of a window. ``spans`` locates the hits in code points of the original text, and in words.
 
     Null and empty texts have no words, and an item without an id hits words but is not listed. Repeated items
-    count once. All rows and columns of ``docs`` stay, and nothing is shuffled. The items' size is measured before
-    they are collected and broadcast: beyond ``max_automaton_bytes`` of text they are hashed into parts of about
-    that size, and each part's scan adds to the hits of those before. An automaton takes 400 times its text.
+    count once. All rows and columns of ``docs`` stay.
+
+    The items are measured before they are collected and broadcast. Up to ``max_automaton_bytes`` of text, the
+    documents are scanned once and nothing is shuffled. More items are hashed into parts of about that size, and
+    the hits of a scan for each part are united, which gives the same result.
     """
     texts = F.explode(F.array(*(literal_name(field).cast("string") for field in fields)))
     items = items.select(F.col("item_id").cast("string"), texts.alias("text"))
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / max_automaton_bytes)
+    schema = ", ".join(["n_words long, n_hit long", *map(" ".join, _HITS.items())])
 
-    found: list[Column] = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    for part in range(parts):
+    def scan(rows: DataFrame, part: int, earlier: Sequence[Column]) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
-        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(_automaton(own, window_words)))
-        schema = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
-        docs = annotate(store(docs) if part else docs, scan, schema, *found)
-        found = [F.col("item_ids"), F.col("spans")]
-    return docs.withColumn("contaminated", F.col("n_hit") > 0)
+        shared = docs.sparkSession.sparkContext.broadcast(_automaton(own, window_words))
+        return annotate(rows, partial(_scan, shared), schema, *earlier)
+
+    nothing = [F.array().cast(kind) for kind in _HITS.values()]
+    if parts == 1:
+        return scan(docs, 0, nothing).withColumn("contaminated", F.col("n_hit") > 0)
 
+    keyed = docs.withColumn("_digest", F.md5("text"))
+    hits = (scan(keyed, part, nothing).where("n_hit > 0").select("_digest", *_HITS) for part in range(1, parts))
+    united = union_all(map(store, hits)).groupBy("_digest").agg(*(F.flatten(F.collect_set(x)).alias(x) for x in _HITS))
+    known = lookup_join(keyed.drop(*_HITS), united, ["_digest"]).drop("_digest")
+    return scan(known, 0, list(map(F.coalesce, _HITS, nothing))).withColumn("contaminated", F.col("n_hit") > 0)
 
-def _normalised(texts: pa.Array) -> tuple[Words, list[str]]:
-    """The words, and per text their bytes as characters, with a space on both sides of every word."""
-    words = Words(texts, ASCII_NON_ALPHANUMERIC, lower=True)
-    return words, [f" {joined.decode('latin-1')} " for joined in words.joined().to_pylist()]
 
+def _normalised(texts: pa.Array) -> Words:
+    return Words(texts, ASCII_NON_ALPHANUMERIC, lower=True)
 
-def _automaton(items: pa.Table, width: int) -> tuple[ahocorasick.Automaton | None, np.ndarray, list[set[str]]]:
-    """An automaton that yields window numbers, and per window its length in words and its items."""
-    sources = defaultdict(set)
-    for item_id, text in zip(items["item_id"].to_pylist(), _normalised(items["text"].combine_chunks())[1]):
-        words = [word for word in text.split(" ") if word]
-        for start in range(max(len(words) - width + 1, bool(words))):
-            sources[" ".join(words[start : start + width])] |= {item_id} - {None}
+
+def _spelled(words: Words, vocabulary: pa.Array) -> list[str]:
+    """Each text with two characters per word, from two separate ranges so that no match can begin within a word.
+
+    All words outside the ``vocabulary`` are spelled alike.
+    """
+    base = math.isqrt(len(vocabulary)) + 1
+    high, low = np.divmod(pc.fill_null(pc.index_in(words.values, vocabulary), -1).to_numpy() + 1, base)
+    letters = np.column_stack([high, base + low]).astype("<u4").tobytes().decode("utf-32-le")
+    return [letters[2 * start : 2 * end] for start, end in zip(words.offsets, words.offsets[1:])]
+
+
+def _automaton(items: pa.Table, width: int) -> tuple[ahocorasick.Automaton | None, pa.Array, np.ndarray, pa.Array]:
+    """An automaton that yields window numbers, the vocabulary, and per window its number of words and its items."""
+    words, sources = _normalised(items["text"].combine_chunks()), defaultdict(list)
+    for item_id, text in zip(items["item_id"].to_pylist(), _spelled(words, words.vocabulary)):
+        starts = range(0, max(len(text) - 2 * width + 1, bool(text)), 2)
+        for window in {text[start : start + 2 * width] for start in starts}:
+            sources[window].append(item_id)
 
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for number, window in enumerate(sources):
-        automaton.add_word(f" {window} ", number)
+        automaton.add_word(window, number)
     automaton.make_automaton()
-    widths = np.array([window.count(" ") + 1 for window in sources], np.int64)
-    return automaton if sources else None, widths, list(sources.values())
+    widths, item_ids = np.array(list(map(len, sources))) // 2, pa.array(sources.values(), pa.list_(pa.string()))
+    return automaton if sources else None, words.vocabulary, widths, item_ids
 
 
 def _scan(shared: Broadcast, texts: pa.Array, earlier_items: pa.ListArray, earlier: pa.ListArray) -> pa.StructArray:
-    automaton, widths, sources = shared.value
-    words, normalised = _normalised(texts)
-    # Within a text, the differences of these are the positions of the spaces in its normalised form.
-    spaces = offsets_of(words.ends - words.starts + 1)
-
+    automaton, vocabulary, widths, sources = shared.value
+    words = _normalised(texts)
     _, _, first_word, length = (field.to_numpy() for field in earlier.flatten().flatten())
     firsts = [np.repeat(words.offsets[:-1], earlier.value_lengths().to_numpy()) + first_word]
     afters, item_ids = [firsts[0] + length], earlier_items.to_pylist()
-    for row, text in enumerate(normalised if automaton else ()):
-        ends, windows = np.fromiter(automaton.iter(text), (np.int64, 2)).T
-        if len(ends):
-            afters.append(np.searchsorted(spaces, spaces[words.offsets[row]] + ends))
+    for row, text in enumerate(_spelled(words, vocabulary) if automaton else ()):
+        last_letters, windows = np.fromiter(automaton.iter(text), (np.int64, 2)).T
+        if len(windows):
+            afters.append(words.offsets[row] + last_letters // 2 + 1)
             firsts.append(afters[-1] - widths[windows])
-            item_ids[row] = sorted(set(item_ids[row]).union(*(sources[window] for window in np.unique(windows))))
+            item_ids[row] += sources.take(np.unique(windows)).flatten().unique().drop_null().to_pylist()
 
     first, after = merge_spans(np.concatenate(firsts), np.concatenate(afters))
     start, end = words.character_spans(first, after)
@@ -100,6 +122,6 @@ def _scan(shared: Broadcast, texts: pa.Array, earlier_items: pa.ListArray, earli
     return as_structs(
         n_words=words.counts,
         n_hit=sums_between(after - first, offsets),
-        item_ids=pa.array(item_ids, pa.list_(pa.string())),
+        item_ids=pa.array([sorted(set(own)) for own in item_ids], pa.list_(pa.string())),
         spans=as_lists(offsets, as_structs(start=start, end=end, first_word=first_word, words=after - first)),
     )

@@ -52,7 +52,8 @@ def test_hits_equal_those_of_trying_every_window(spark, small_blocks, automaton_
 
 def test_spans_locate_questions_and_answers_in_the_original_text(spark):
     # The quiz item is made up for the test.
-    items = spark.createDataFrame([("q1", "Which ñandú is tallest?", "The grey one")], ["item_id", "question", "answer"])
+    item = ("q1", "Which ñandú is tallest?", "The grey one")
+    items = spark.createDataFrame([item], ["item_id", "question", "answer"])
     texts = {0: "é é", 1: "😀 é: WHICH  ñandú -- is\ntallest?! Oh, the Grey one."}
     (spans,) = by_id(find_contamination(frame(spark, texts, 1), items, ["question", "answer"]), "spans")[1]
     assert [texts[1][span.start : span.end] for span in spans] == ["WHICH  ñandú -- is\ntallest", "the Grey one"]
