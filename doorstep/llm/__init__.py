@@ -7,4 +7,5 @@ Documents are rows with a long ``doc_id`` and a ``text``. All operators treat od
 * Those that compare documents address them by id, as ``corpus.identified`` describes, and ignore other columns.
 
 A null text counts as an empty one, a text is always read to its end, and an empty table gives an empty result.
+Bytes that are no valid UTF-8 are read as the replacement character.
 """

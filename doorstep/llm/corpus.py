@@ -52,7 +52,7 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """Only the ids and texts of the ``identified`` documents."""
-    return identified(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    return identified(docs.select(F.col("doc_id").cast("long"), _valid_text()))
 
 
 def corpus_of(docs: DataFrame) -> Corpus:
@@ -91,7 +91,7 @@ def annotate(docs: DataFrame, describe: Callable[..., pa.StructArray], schema: s
     def by_blocks(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(*(column[rows] for column in columns)) for rows in _blocks(columns[0])])
 
-    described = F.arrow_udf(by_blocks, fields)(F.col("text").cast("string"), *more)
+    described = F.arrow_udf(by_blocks, fields)(_valid_text(), *more)
     # Behind a generator, a later filter on a result cannot make Spark call the function a second time.
     kept = map(literal_name, docs.drop(*fields.names).columns)
     return docs.select(*kept, F.inline(F.array(described)))
@@ -102,6 +102,10 @@ def map_blocks(docs: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBat
     return docs.mapInArrow(partial(_convert_blocks, convert), schema)
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def _convert_blocks(convert: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in _blocks(batch["text"]):

@@ -147,7 +147,8 @@ def _maximise(
         slope = np.bincount(terms, values * (above - below)[rows], width) + ridge * ahead[:width]
         weights = ahead[:width] - slope / curvature
         weights = np.sign(weights) * np.maximum(np.abs(weights) - lasso / curvature, 0)
-        moved = cuts[1:-1] - to_thresholds(below + squeeze, -above - squeeze) / (to_thresholds(stiffness, stiffness) + 1)
+        pull = to_thresholds(below + squeeze, -above - squeeze)
+        moved = cuts[1:-1] - pull / (to_thresholds(stiffness, stiffness) + 1)
         reached = np.concatenate([weights, np.maximum.accumulate(moved)])
         point, ahead = reached, reached + step / (step + 3) * (reached - point)
     return point[:width], point[width:]

@@ -35,7 +35,9 @@ class Capacity(NamedTuple):
     attention: int = 2048**2
 
 
-def cut_pieces(docs: DataFrame, max_tokens: int = 2048, end_id: int = 0, tokenizer_path: str | None = None) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, max_tokens: int = 2048, end_id: int = 0, tokenizer_path: str | None = None
+) -> DataFrame:
     """Per ``piece`` of each document: its ``start`` in the document, its ``length`` and its ``ids``.
 
     A document is its tokens and then ``end_id``; ``ids`` holds them as little-endian unsigned 32-bit numbers. Only

@@ -45,7 +45,11 @@ class Rule(NamedTuple):
 
 
 def learn_rules(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, min_precision: float = 0.8, min_support: int = 3
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = 20_000,
+    min_precision: float = 0.8,
+    min_support: int = 3,
 ) -> list[Rule]:
     """An ordered list of rules that reject what ``labels`` of ``doc_id`` and ``quality`` mark with 0.
 

@@ -34,8 +34,8 @@ def assign_shards(
     row = F.struct(*map(literal_name, docs.drop("size", "shard", "slot").columns))
     size = F.greatest((stored_size() if size is None else size).cast("long"), F.lit(1))
     key = F.struct(*map(literal_name, order))
-    ranged = docs.select(row.alias("row"), size.alias("size"), key.alias("key")).repartitionByRange("key")
-    ranged = ranged.sortWithinPartitions("key", "size", F.xxhash64(F.to_json("row")))
+    ranged = docs.select(row.alias("row"), size.alias("size"), key.alias("key"))
+    ranged = ranged.repartitionByRange("key", "size").sortWithinPartitions("key", "size", F.xxhash64(F.to_json("row")))
     ranged = ranged.select("row", "size", F.spark_partition_id().alias("part"))
 
     # The ranges come from a sample, so the totals and the rows must be read from one stored outcome.
@@ -63,7 +63,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard, each file a run of slots. Fails if ``path`` exists."""
+    """Write one folder of Parquet files per shard, each file in slot order. Fails if ``path`` exists."""
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

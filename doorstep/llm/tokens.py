@@ -88,7 +88,8 @@ def _byte_ranks(definition: dict) -> tuple[dict[bytes, int], dict[str, int]] | N
         *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
     ]
-    if any(extras) or (model.get("type"), splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
+    kind = model.get("type"), splitter.get("type"), splitter.get("use_regex")
+    if any(extras) or kind != ("BPE", "ByteLevel", True):
         return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged != sorted(set(merged)):

@@ -35,7 +35,7 @@ def counted_by_hand(text):
 def test_statistics_and_the_base_check(spark, small_blocks):
     rng = random.Random(8)
     noise = ["".join(rng.choices(["a ", "b ", "é\n", "\n", "#", "<|", " ", "\r\n"], k=150)) for _ in range(40)]
-    borders = [" ".join(map(str, range(unique))) + " x" * same for unique, same in ((49, 0), (50, 0), (30, 30), (30, 31))]
+    borders = [" ".join(map(str, range(once))) + " x" * same for once, same in ((49, 0), (50, 0), (30, 30), (30, 31))]
     texts = numbered([*ODD_TEXTS, *noise, *borders, *borders, prose(rng, 50_000)])
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     expected = {doc_id: counted_by_hand(text) for doc_id, text in texts.items()}
