@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import GOLDEN, as_lists, as_structs, mix, offsets_of, owners_of, sums_between
-from doorstep.llm.corpus import annotate, map_blocks, store, texts_by_id
+from doorstep.llm.corpus import annotate, flag_ids, map_blocks, store, texts_by_id
 from doorstep.llm.edit_distance import MAX_EDITS, code_points, within_edits
 from doorstep.llm.exchange import Records, combine_routes, group_numbers, regroup, shard_count
 from doorstep.llm.linking import TILE_SIDE_ROWS, link_classes
@@ -40,10 +40,14 @@ def repeated_lines(
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_length")
     docs = texts_by_id(docs)
     lines = store(map_blocks(docs, _occurrences, "doc_id long, line int, tag long, tail long"))
-    classes = _line_classes(docs, lines, max_edits, min_length, tile_rows)
-
-    frequent = classes.where(F.col("occurrences") >= max(min_count, 2))
-    later = lookup_join(lines, frequent, ["tag", "tail"], "inner").where(F.struct("doc_id", "line") != F.col("keeper"))
+    members = store(_bucket_members(docs, lines.count(), max_edits, min_length))
+
+    # From here on, only the few lines that repeat or share a segment are shuffled.
+    repeated = lines.groupBy("tag").count().where(F.col("count") > 1).select("tag")
+    suspects = store(lines.join(repeated.union(members.select("tag")), "tag", "left_semi"))
+    classes = _line_classes(docs, suspects, members, max_edits, tile_rows)
+    placed = lookup_join(suspects, classes.where(F.col("occurrences") >= min_count), ["tag", "tail"], "inner")
+    later = placed.where(F.struct("doc_id", "line") != F.col("keeper"))
     return store(later.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
 
 
@@ -75,26 +79,27 @@ def probe_plan(max_edits: int) -> Iterator[tuple[int, int, int]]:
                 yield shorter, segment, shift
 
 
-def _line_classes(docs: DataFrame, lines: DataFrame, max_edits: int, min_length: int, tile_rows: int) -> DataFrame:
-    """For each distinct line that has a copy or near copy: the ``occurrences`` and the ``keeper`` of its class."""
-    shards = shard_count(docs.sparkSession, lines.count() * len(list(probe_plan(max_edits))))
+def _bucket_members(docs: DataFrame, lines: int, max_edits: int, min_length: int) -> DataFrame:
+    """The ``tag`` of each line in each ``bucket`` where a probe meets another line's segment, and its ``size``."""
+    shards = shard_count(docs.sparkSession, lines * len(list(probe_plan(max_edits))))
     segments = partial(_segment_records, max_edits, min_length)
     met = regroup(docs, segments, _SEGMENT_RECORD, shards, _shared_segments, "bucket long, tag long, indexed boolean")
     met = store(met.groupBy("bucket", "tag").agg(F.max("indexed").alias("indexed")))
     buckets = met.groupBy("bucket").agg(F.count("*").alias("size"), F.max("indexed").alias("indexed"))
-    buckets = buckets.where(F.col("indexed") & (F.col("size") > 1)).drop("indexed")
-    members = lookup_join(met, buckets, ["bucket"], "inner")
+    buckets = buckets.where(F.col("indexed") & (F.col("size") > 1))
+    return lookup_join(met, buckets, ["bucket"], "inner").drop("indexed")
+
 
-    counts = lines.groupBy("tag", "tail").count()
-    flagged = counts.join(met.select("tag", F.lit(True).alias("candidate")).distinct(), "tag", "left")
-    notable = lookup_join(lines, flagged.where(F.col("candidate") | (F.col("count") > 1)), ["tag", "tail"], "inner")
+def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
+    """For each distinct one of ``lines``: the ``occurrences`` and the ``keeper`` of its class."""
     first = F.min(F.struct("doc_id", "line")).alias("first")
-    notable = notable.groupBy("tag", "tail", "count", "candidate").agg(first)
+    notable = lines.groupBy("tag", "tail").agg(F.count("*").alias("count"), first)
     notable = store(notable.withColumn("node", F.concat_ws(":", F.hex("tag"), F.hex("tail"))))
 
-    places = notable.where("candidate").groupBy("first.doc_id")
-    wanted = places.agg(F.collect_list(F.struct("node", "tag", "first.line")).alias("wanted"))
-    texts = store(map_blocks(docs.join(wanted, "doc_id"), _wanted_lines, "node string, tag long, text string"))
+    places = notable.join(members, "tag", "left_semi").groupBy("first.doc_id")
+    wanted = store(places.agg(F.collect_list(F.struct("node", "tag", "first.line")).alias("wanted")))
+    sources = flag_ids(docs, wanted, "is_source").where("is_source").join(wanted, "doc_id")
+    texts = store(map_blocks(sources, _wanted_lines, "node string, tag long, text string"))
     linked = link_classes(members, texts, partial(within_edits, max_edits), tile_rows)
 
     labelled = store(notable.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
