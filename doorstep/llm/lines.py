@@ -5,6 +5,7 @@ The join is that of Li, Deng, Wang and Feng, "Pass-Join: a partition-based metho
 
 from collections.abc import Iterator
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,18 @@ from doorstep.llm.arrays import GOLDEN, as_lists, as_structs, mix, offsets_of, o
 from doorstep.llm.corpus import annotate, flag_ids, map_blocks, store, texts_by_id
 from doorstep.llm.edit_distance import MAX_EDITS, code_points, within_edits
 from doorstep.llm.exchange import Records, combine_routes, group_numbers, regroup, shard_count
-from doorstep.llm.linking import TILE_SIDE_ROWS, link_classes
+from doorstep.llm.linking import Limits, link_classes
 from doorstep.llm.words import digests, has_words
+from doorstep.operators.columns import union_all
 from doorstep.operators.joins import lookup_join
 
+# A crowded bucket is cut again until so many cuts in a row have failed to halve it.
+_PATIENCE = 2
 _SEGMENT_RECORD = {"bucket": "long", "tag": "long", "indexed": "boolean", "shared": "boolean"}
 
 
 def repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 30, min_count: int = 2, tile_rows: int = TILE_SIDE_ROWS
+    docs: DataFrame, max_edits: int = 2, min_length: int = 30, min_count: int = 2, limits: Limits = Limits()
 ) -> DataFrame:
     """For each document that has any: the sorted numbers, from 0, of the lines to be ``removed``.
 
@@ -34,7 +38,8 @@ def repeated_lines(
 
     Blank lines always stay, and a null or empty text has no lines. Null and repeated ids are resolved by
     ``corpus.identified``, and other columns are ignored. Equal lines are recognised by a 128-bit digest and reduced
-    by aggregation, so a line may be in any number of documents.
+    by aggregation, so a line may be in any number of documents. A text of any length is read whole, and an empty
+    table gives no rows.
     """
     if not 0 <= max_edits <= min(MAX_EDITS, min_length - 1):
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_length")
@@ -45,7 +50,7 @@ def repeated_lines(
     # From here on, only the few lines that repeat or share a segment are shuffled.
     repeated = lines.groupBy("tag").count().where(F.col("count") > 1).select("tag")
     suspects = store(lines.join(repeated.union(members.select("tag")), "tag", "left_semi"))
-    classes = _line_classes(docs, suspects, members, max_edits, tile_rows)
+    classes = _line_classes(docs, suspects, members, max_edits, limits)
     placed = lookup_join(suspects, classes.where(F.col("occurrences") >= min_count), ["tag", "tail"], "inner")
     later = placed.where(F.struct("doc_id", "line") != F.col("keeper"))
     return store(later.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
@@ -84,13 +89,17 @@ def _bucket_members(docs: DataFrame, lines: int, max_edits: int, min_length: int
     shards = shard_count(docs.sparkSession, lines * len(list(probe_plan(max_edits))))
     segments = partial(_segment_records, max_edits, min_length)
     met = regroup(docs, segments, _SEGMENT_RECORD, shards, _shared_segments, "bucket long, tag long, indexed boolean")
-    met = store(met.groupBy("bucket", "tag").agg(F.max("indexed").alias("indexed")))
+    return _useful_buckets(met)
+
+
+def _useful_buckets(records: DataFrame) -> DataFrame:
+    met = store(records.groupBy("bucket", "tag").agg(F.max("indexed").alias("indexed")))
     buckets = met.groupBy("bucket").agg(F.count("*").alias("size"), F.max("indexed").alias("indexed"))
     buckets = buckets.where(F.col("indexed") & (F.col("size") > 1))
     return lookup_join(met, buckets, ["bucket"], "inner").drop("indexed")
 
 
-def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
+def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edits: int, limits: Limits) -> DataFrame:
     """For each distinct one of ``lines``: the ``occurrences`` and the ``keeper`` of its class."""
     first = F.min(F.struct("doc_id", "line")).alias("first")
     notable = lines.groupBy("tag", "tail").agg(F.count("*").alias("count"), first)
@@ -100,13 +109,60 @@ def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edi
     wanted = store(places.agg(F.collect_list(F.struct("node", "tag", "first.line")).alias("wanted")))
     sources = flag_ids(docs, wanted, "is_source").where("is_source").join(wanted, "doc_id")
     texts = store(map_blocks(sources, _wanted_lines, "node string, tag long, text string"))
-    linked = link_classes(members, texts, partial(within_edits, max_edits), tile_rows)
+    refine = partial(_by_finer_segments, max_edits, limits.crowd)
+    linked = link_classes(members, texts, partial(within_edits, max_edits), refine, limits)
 
     labelled = store(notable.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
     totals = labelled.groupBy("component").agg(F.sum("count").alias("occurrences"), F.min("first").alias("keeper"))
     return lookup_join(labelled, totals, ["component"], "inner").select("tag", "tail", "occurrences", "keeper")
 
 
+def _by_finer_segments(max_edits: int, small: int, crowds: DataFrame) -> DataFrame:
+    """Finer buckets that lose no link, by applying the join to what is left of the lines.
+
+    The edits between two lines lie outside what all lines of their bucket begin and end with, and outside the
+    segment that they met by. So that is cut away and the rest is split into segments again, until buckets are small.
+    """
+    rest, finished = crowds.withColumn("stalls", F.lit(0)), []
+    while not rest.isEmpty():
+        ends = [extreme(side) for side in ("text", F.reverse("text")) for extreme in (F.min, F.max)]
+        outlines = rest.groupBy("bucket").agg(
+            F.array(*ends).alias("extremes"),
+            F.min(F.length("text")).alias("shortest"),
+            F.count_distinct("tag").alias("former"),
+        )
+        outlines = outlines.withColumn("common", F.arrow_udf(_common_ends, "array<long>")("extremes")).drop("extremes")
+        prefix = F.col("common")[0]
+        middle = F.length("text") - F.least(prefix + F.col("common")[1], "shortest")
+        trimmed = lookup_join(rest, outlines, ["bucket"]).withColumn("text", F.substr("text", prefix + 1, middle))
+
+        schema = "bucket long, tag long, indexed boolean, text string, former long, stalls int"
+        records = store(map_blocks(trimmed, partial(_remainders, max_edits), schema))
+        history = records.groupBy("bucket").agg(F.max("former").alias("former"), F.max("stalls").alias("stalls"))
+        stalls = F.when(2 * F.col("size") > F.col("former"), F.col("stalls") + 1).otherwise(0)
+        members = store(lookup_join(_useful_buckets(records), history, ["bucket"]).withColumn("stalls", stalls))
+        again = (F.col("size") > small) & (F.col("stalls") <= _PATIENCE)
+        finished.append(members.where(~again).select("bucket", "tag", "size"))
+        crowded = members.where(again).select("bucket", "tag", "stalls")
+        rest = store(crowded.join(records.select("bucket", "tag", "text"), ["bucket", "tag"]).distinct())
+    return union_all(finished)
+
+
+def _common_ends(extremes: pa.Array) -> pa.Array:
+    """What the least and the greatest of some texts begin with, all of them do. The same holds for them reversed."""
+    lengths = [[len(commonprefix(texts[:2])), len(commonprefix(texts[2:]))] for texts in extremes.to_pylist()]
+    return pa.array(lengths, pa.list_(pa.int64()))
+
+
+def _remainders(max_edits: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    """For each segment and probe of each text: its bucket within the text's own, and the text without it."""
+    line, key, indexed, start, end = _segments(block["text"], max_edits, 0)
+    texts, bucket = block["text"].to_pylist(), mix(key, block["bucket"].to_numpy()[line]).view(np.int64)
+    rest = pa.array([texts[row][:low] + texts[row][high:] for row, low, high in zip(line, start, end)], pa.string())
+    tag, former, stalls = (block[name].take(line) for name in ("tag", "former", "stalls"))
+    return pa.record_batch(dict(bucket=bucket, tag=tag, indexed=indexed, text=rest, former=former, stalls=stalls))
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lines of all texts, and the offsets of the texts in them."""
     filled = pc.fill_null(pc.binary_length(texts), 0).to_numpy() > 0
@@ -128,22 +184,27 @@ def _occurrences(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": block["doc_id"].take(owners), "line": number, "tag": tag, "tail": tail})
 
 
-def _segment_records(max_edits: int, min_length: int, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
-    """Each distinct line's own segments and its probes, keyed by indexed length, segment number and content."""
-    lines, _ = _split(block["text"])
-    lines = pc.unique(lines.filter(has_words(lines) & (pc.utf8_length(lines).to_numpy() >= min_length)))
+def _segments(lines: pa.Array, max_edits: int, min_length: int) -> tuple[np.ndarray, ...]:
+    """The lines' own segments and their probes, keyed by indexed length, segment number and content.
+
+    Returns for each its line, its key, whether it is an own segment, and its start and end in the line.
+    """
     points, offsets = code_points(lines)
     shorter, segment, shift = np.array(list(probe_plan(max_edits))).T
-
     length = np.diff(offsets)[:, None] - shorter
-    line, probe = np.nonzero(length >= min_length)
-    length, segment, origin = length[line, probe], segment[probe], offsets[line] + shift[probe]
-    start, end = (origin + length * part // (max_edits + 1) for part in (segment, segment + 1))
-    bucket = mix(_substring_hashes(points, start, end), length * (max_edits + 1) + segment).view(np.int64)
+    start, end = (shift + length * part // (max_edits + 1) for part in (segment, segment + 1))
+    line, probe = possible = np.nonzero((length >= min_length) & (start >= 0) & (end <= length + shorter))
+    content = _substring_hashes(points, offsets[line] + start[possible], offsets[line] + end[possible])
+    key = mix(content, length[possible] * (max_edits + 1) + segment[probe]).view(np.int64)
+    return line, key, ((shorter == 0) & (shift == 0))[probe], start[possible], end[possible]
 
+
+def _segment_records(max_edits: int, min_length: int, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+    lines, _ = _split(block["text"])
+    lines = pc.unique(lines.filter(has_words(lines)))
+    line, bucket, indexed, *_ = _segments(lines, max_edits, min_length)
     tag = _digest_halves(lines)[0][line]
     routes, counts = combine_routes(group_numbers(bucket), bucket, tag)
-    indexed = ((shorter == 0) & (shift == 0))[probe]
     return routes, {"bucket": bucket, "tag": tag, "indexed": indexed, "shared": counts != 1}
 
 

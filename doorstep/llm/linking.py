@@ -5,13 +5,16 @@
    however large it is.
 2. Where a bucket still holds several classes, its *strays*, those outside the largest class, are compared with
    all its members. So no link is lost: two texts of a bucket were either compared or are already in one class.
+3. Very many strays are a *crowd*, such as pages that share a template and little else. A crowd is not compared
+   but put into finer buckets, by an exact filter that the caller supplies, and these go through steps 1 and 2.
 
-Buckets around the same hub or class are merged, so a text travels once and not once per bucket. Comparisons run
-in tiles of bounded size that are spread over all tasks, and only the links that unite classes leave a task.
+Buckets around the same hub are merged, so a text travels once and not once per bucket. Comparisons run in tiles
+of bounded size that are spread over all tasks, and only the links that unite classes leave a task.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +28,47 @@ from doorstep.operators.components import connected_components, local_components
 from doorstep.operators.joins import lookup_join
 
 TILE_SIDE_BYTES = 1 << 19
-TILE_SIDE_ROWS = 256
+# What a row counts for at least where tiles are worked on together, which bounds their pairs.
+_LEAST_ROW_BYTES = 512
+
+
+class Limits(NamedTuple):
+    """A tile compares about ``tile_rows`` texts with as many others. More strays than ``crowd`` are a crowd.
+
+    Both change the work, but not what is linked.
+    """
+
+    tile_rows: int = 256
+    crowd: int = 4096
+
 
 Verify = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+Refine = Callable[[DataFrame], DataFrame]
 
 
-def link_classes(members: DataFrame, texts: DataFrame, verify: Verify, side_rows: int = TILE_SIDE_ROWS) -> DataFrame:
+def link_classes(
+    members: DataFrame, texts: DataFrame, verify: Verify, refine: Refine | None, limits: Limits
+) -> DataFrame:
     """Each linked ``node`` with the smallest node of its class as ``component``.
 
     ``texts`` is a stored table of ``node``, ``tag`` and ``text``. ``members`` says which ``tag`` is in which
     ``bucket``, and the bucket's ``size``. ``verify(texts, left, right)`` tells for pairs of positions in an array
-    of texts whether they are linked. A tile compares about ``side_rows`` texts with as many others.
+    of texts whether they are linked. ``refine`` turns the ``bucket``, ``tag`` and ``text`` of crowds into members.
     """
-    share = F.least(F.greatest(F.octet_length("text") / TILE_SIDE_BYTES, F.lit(1 / side_rows)), F.lit(1.0))
+    share = F.least(F.greatest(F.octet_length("text") / TILE_SIDE_BYTES, F.lit(1 / limits.tile_rows)), F.lit(1.0))
     nodes = members.join(texts.select("tag", "node", share.alias("share")), "tag")
-    company = F.sum("size").over(Window.partitionBy("tag"))
-    members = store(nodes.select("bucket", "size", "node", "share", company.alias("company")))
+    standing = F.struct(F.sum("size").over(Window.partitionBy("tag")).alias("company"), "node")
+    members = store(nodes.select("bucket", "size", "node", "share", standing.alias("standing")))
+
+    near_hubs = store(connected_components(_compare(_tiled(store(_around_hubs(members))), texts, verify)))
+    unsettled = store(_around_classes(members, near_hubs))
+    in_crowd = (F.col("probes") > limits.crowd) & F.lit(refine is not None)
+    merged = connected_components(_compare(_tiled(unsettled).where(~in_crowd), texts, verify))
+    if _grids(unsettled).where(in_crowd).count():
+        crowds = _tiled(unsettled).where(in_crowd).join(texts, "node").withColumnRenamed("group", "bucket")
+        finer = link_classes(refine(store(crowds.select("bucket", "tag", "text"))), texts, verify, None, limits)
+        return connected_components(near_hubs.union(merged).union(finer))
 
-    near_hubs = store(connected_components(_compare(_around_hubs(members), texts, verify)))
-    merged = connected_components(_compare(_around_classes(members, near_hubs), texts, verify))
     relabelled = lookup_join(near_hubs, merged.toDF("component", "merged"), ["component"])
     every = relabelled.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merged)
     return every.groupBy("node").agg(F.min("component").alias("component"))
@@ -51,7 +76,7 @@ def link_classes(members: DataFrame, texts: DataFrame, verify: Verify, side_rows
 
 def _around_hubs(members: DataFrame) -> DataFrame:
     """Groups in which the hub is the only probe."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("group"))
+    hubs = members.groupBy("bucket").agg(F.max("standing")["node"].alias("group"))
     grouped = lookup_join(members, hubs, ["bucket"], "inner").select("group", "node", "share").distinct()
     return grouped.withColumns({"label": F.col("node"), "probe": F.col("node") == F.col("group")})
 
@@ -59,20 +84,32 @@ def _around_hubs(members: DataFrame) -> DataFrame:
 def _around_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Groups in which the strays are the probes. A bucket of two was settled by its hub."""
     labelled = members.where(F.col("size") > 2).join(classes, "node", "left")
-    labelled = labelled.select("bucket", "node", "share", F.coalesce("component", "node").alias("label"))
-    largest = F.max(F.struct("count", "label"))["label"].alias("group")
-    mixed = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(largest, F.count("*").alias("classes"))
+    labelled = labelled.withColumn("label", F.coalesce("component", "node"))
+    parts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("count"), F.max("standing").alias("hub"))
+    largest = F.max(F.struct("count", "hub", "label"))["label"].alias("largest")
+    mixed = parts.groupBy("bucket").agg(largest, F.max("hub").alias("hub"), F.count("*").alias("classes"))
     grouped = lookup_join(labelled, mixed.where(F.col("classes") > 1), ["bucket"], "inner")
-    distinct = grouped.select("group", "node", "share", "label").distinct()
-    return distinct.withColumn("probe", F.col("label") != F.col("group"))
+    group, probe = F.xxhash64("hub", "largest"), F.col("label") != F.col("largest")
+    return grouped.select(group.alias("group"), "node", "share", "label", probe.alias("probe")).distinct()
+
+
+def _grids(groups: DataFrame) -> DataFrame:
+    """Each group's number of ``probes``, and the ``height`` and ``width`` of its grid of tiles."""
+    # Decimals, so that a task that is run again finds the same grid whatever the order of the terms.
+    share = F.col("share").cast("decimal(7, 6)")
+    return groups.groupBy("group").agg(
+        F.count_if("probe").alias("probes"),
+        F.ceil(F.sum(F.when(F.col("probe"), share))).cast("long").alias("height"),
+        F.ceil(F.sum(share)).cast("long").alias("width"),
+    )
+
+
+def _tiled(groups: DataFrame) -> DataFrame:
+    return lookup_join(groups, _grids(groups), ["group"], "inner")
 
 
 def _compare(groups: DataFrame, texts: DataFrame, verify: Verify) -> DataFrame:
-    """Links between labels, from comparing each group's probes with all its members."""
-    groups = store(groups)
-    grids = groups.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("probe"), F.col("share")))).alias("height"), F.ceil(F.sum("share")).alias("width")
-    )
+    """Links between labels, from comparing each ``_tiled`` group's probes with all its members."""
 
     def seat(row: Column, column: Column, asks: bool) -> Column:
         return F.struct(F.xxhash64("group", row, column).alias("tile"), F.lit(asks).alias("asks"))
@@ -82,7 +119,7 @@ def _compare(groups: DataFrame, texts: DataFrame, verify: Verify) -> DataFrame:
     as_probe = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda each: seat(row, each, True))
     seats = F.when(F.col("probe"), F.concat(as_member, as_probe)).otherwise(as_member)
 
-    placed = lookup_join(groups, grids, ["group"], "inner").join(texts.select("node", "text"), "node")
+    placed = groups.join(texts.select("node", "text"), "node")
     tiles = placed.select("node", "label", "text", F.inline(seats)).repartition("tile").sortWithinPartitions("tile")
     kind = groups.schema["label"].dataType.simpleString()
     return tiles.mapInArrow(partial(_links, verify), f"node {kind}, root {kind}")
@@ -112,7 +149,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest = None
     for batch in batches:
         rest = batch if rest is None else pa.concat_batches([rest, batch])
-        weight = np.maximum(pc.binary_length(rest["text"]).to_numpy(), TILE_SIDE_BYTES // TILE_SIDE_ROWS // 4)
+        weight = np.maximum(pc.binary_length(rest["text"]).to_numpy(), _LEAST_ROW_BYTES)
         heads = np.flatnonzero(run_heads(rest["tile"].to_numpy()))
         cuts = heads[run_heads(np.cumsum(weight)[heads] // (2 * TILE_SIDE_BYTES))]
         yield from (rest[start:end] for start, end in zip(cuts, cuts[1:]))

@@ -8,12 +8,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_heads, sums_between
 from doorstep.llm.corpus import corpus_of, flag_ids, map_blocks, store
-from doorstep.llm.linking import TILE_SIDE_ROWS, link_classes
+from doorstep.llm.linking import Limits, link_classes
 from doorstep.llm.words import Words
 from doorstep.operators.joins import lookup_join
 
@@ -27,7 +27,7 @@ def near_duplicates(
     min_similarity_pct: int = 80,
     bands: int = 40,
     band_rows: int = 5,
-    tile_rows: int = TILE_SIDE_ROWS,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Per document: ``n_shingles``, the smallest id of its group as ``component_id``, and whether it is ``kept``.
 
@@ -38,7 +38,8 @@ def near_duplicates(
 
     A null, empty or blank text has no shingles, is linked with nothing and is kept. Null and repeated ids are
     resolved by ``corpus.identified``, and other columns are ignored. Equal sets are reduced to one by aggregation
-    before any bucket is formed, so copies cost no comparisons.
+    before any bucket is formed, so copies cost no comparisons. A text of any length is read whole, and an empty
+    table gives no rows.
     """
     corpus = corpus_of(docs)
     sketch = partial(_band_keys, shingle_words, bands, band_rows)
@@ -53,8 +54,9 @@ def near_duplicates(
     members = store(lookup_join(entries, shared, ["bucket"], "inner"))
 
     candidates = flag_ids(corpus.docs, members.select(F.col("tag").alias("doc_id")).distinct(), "wanted")
-    texts = store(candidates.where("wanted").select(F.col("doc_id").alias("node"), F.col("node").alias("tag"), "text"))
-    classes = link_classes(members, texts, partial(similar_pairs, shingle_words, min_similarity_pct), tile_rows)
+    texts = store(candidates.where("wanted").selectExpr("doc_id AS node", "doc_id AS tag", "text"))
+    verify, refine = (partial(step, shingle_words, min_similarity_pct) for step in (similar_pairs, _by_rare_shingles))
+    classes = link_classes(members, texts, verify, refine, limits)
 
     labels = originals.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("label"))
     labelled = lookup_join(sketches.drop("keys"), labels, ["digest"])
@@ -115,6 +117,33 @@ def similar_pairs(width: int, min_pct: int, texts: pa.Array, left: np.ndarray, r
     return suffices(common)
 
 
+def _by_rare_shingles(width: int, min_pct: int, crowds: DataFrame) -> DataFrame:
+    """Finer buckets that lose no link, by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
+
+    Order a crowd's shingles from rare to common. All that two documents share comes at or after the first shingle
+    that they share. So a shingle is a bucket only for the documents that have enough shingles left from there on.
+    """
+    schema = "crowd long, tag long, n_shingles long, shingle long"
+    shingles = store(map_blocks(crowds, partial(_shingle_rows, width), schema))
+    keys, size = ["crowd", "shingle"], F.col("n_shingles")
+    shared = shingles.groupBy(keys).count().where(F.col("count") > 1)
+    left = F.row_number().over(Window.partitionBy("crowd", "tag").orderBy(F.desc("count"), "shingle"))
+    ranked = lookup_join(shingles, shared, keys, "inner").withColumn("left", left)
+    prefixes = store(ranked.where(100 * F.col("left") >= min_pct * size).withColumn("bucket", F.xxhash64(*keys)))
+
+    # The smaller set of a linked pair would also have enough left for a partner of its own size.
+    can_be_smaller = F.max((100 + min_pct) * F.col("left") >= 2 * min_pct * size).alias("can_be_smaller")
+    buckets = prefixes.groupBy("bucket").agg(F.count("*").alias("size"), can_be_smaller)
+    buckets = buckets.where(F.col("can_be_smaller") & (F.col("size") > 1))
+    return lookup_join(prefixes, buckets, ["bucket"], "inner").select("bucket", "tag", "size")
+
+
+def _shingle_rows(width: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    owners, shingles = _shingle_sets(Words(block["text"], lower=True), width)
+    crowd, tag, sizes = block["bucket"].take(owners), block["tag"].take(owners), np.bincount(owners)[owners]
+    return pa.record_batch({"crowd": crowd, "tag": tag, "n_shingles": sizes, "shingle": shingles.view(np.int64)})
+
+
 def _ranked(turn: int, drawn: np.ndarray) -> np.ndarray:
     """Values that sort by round first, so that a later round never displaces an earlier one."""
     return drawn & np.uint64((1 << _VALUE_BITS) - 1) | np.uint64(turn << _VALUE_BITS)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from doorstep.llm.edit_distance import within_edits
 from doorstep.llm.lines import deduplicate_lines
+from doorstep.llm.linking import Limits
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, smallest_reachable, words_of
 
 
@@ -52,8 +53,8 @@ def test_the_bit_parallel_band_agrees_with_trying_all_edits(lines, edits):
     assert within_edits(edits, pa.array(lines), left, right).tolist() == expected
 
 
-@pytest.mark.parametrize(("max_edits", "min_length", "min_count"), [(2, 30, 2), (3, 8, 4)])
-def test_removed_lines_equal_those_of_comparing_all_pairs(spark, small_blocks, max_edits, min_length, min_count):
+@pytest.mark.parametrize(("max_edits", "min_length", "min_count", "crowd"), [(2, 30, 2, 25), (3, 8, 4, 4096)])
+def test_removed_lines_equal_those_of_comparing_all_pairs(spark, small_blocks, max_edits, min_length, min_count, crowd):
     rng = random.Random(max_edits)
     seeds = [" ".join(words_of(prose(rng, rng.randrange(1, 12)))) for _ in range(40)]
     pool = [edited(rng, rng.choice(seeds), rng.randrange(5)) for _ in range(350)] + ["", "  ", "\r"]
@@ -63,7 +64,7 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, small_blocks, m
     texts = numbered([*ODD_TEXTS, *pages, long, f"x{long}y", f"wxyz{long}wxyz", f"{seeds[0]}\n" * 300])
 
     options = {"max_edits": max_edits, "min_length": min_length, "min_count": min_count}
-    result = deduplicate_lines(frame(spark, texts), tile_rows=16, **options)
+    result = deduplicate_lines(frame(spark, texts), limits=Limits(16, crowd), **options)
     assert by_id(result, "n_lines", "n_removed", "text") == brute_force(texts, **options)
 
 

@@ -4,10 +4,21 @@ import numpy as np
 import pytest
 
 from doorstep.llm.arrays import mix
+from doorstep.llm.linking import Limits
 from doorstep.llm.near_duplicates import near_duplicates, similarity_sketches
 from doorstep.llm.queries import near_dedup
 from doorstep.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, frame, mutated, numbered, prose, smallest_reachable, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    by_id,
+    frame,
+    mutated,
+    numbered,
+    prose,
+    smallest_reachable,
+    words_of,
+)
 
 COLUMNS = ("n_shingles", "component_id", "kept")
 
@@ -29,7 +40,8 @@ def brute_force(texts, width):
     return {doc_id: (len(sets[doc_id]), labels[doc_id], labels[doc_id] == doc_id) for doc_id in texts}
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark, small_blocks):
+@pytest.mark.parametrize("most_strays", [3, 4096])
+def test_groups_equal_those_of_comparing_all_pairs(spark, small_blocks, most_strays):
     rng = random.Random(1)
     original, long, chain = prose(rng, 120), prose(rng, 30_000), [prose(rng, 100)]
     for _ in range(25):
@@ -38,7 +50,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, small_blocks):
     copies_of_strays = [mutated(rng, text, 1) for text in crowd[:30]]
     others = [prose(rng, rng.randrange(1, 90)) for _ in range(40)] + [long, mutated(rng, long, 300), long[:60_000]]
     texts = numbered([*ODD_TEXTS, *ODD_TEXTS, *chain, *crowd, *copies_of_strays, *others])
-    assert by_id(near_duplicates(frame(spark, texts), tile_rows=8), *COLUMNS) == brute_force(texts, 5)
+    found = near_duplicates(frame(spark, texts), limits=Limits(8, most_strays))
+    assert by_id(found, *COLUMNS) == brute_force(texts, 5)
 
 
 def test_exactly_eighty_percent_links_and_less_does_not(spark):
