@@ -8,7 +8,8 @@ A window finds its counters through a locality-sensitive hash, the lowest hash o
 words. Equal windows get the same counters, so the estimate of a repeated window is at least 2. Overlapping windows
 mostly share their anchor and then count and travel as one, which makes this pass several times smaller.
 
-**Second pass.** Only the windows estimated to repeat get a 128-bit fingerprint and are grouped by it.
+**Second pass.** Only the windows estimated to repeat get a 128-bit fingerprint and are grouped by it. Most of
+them do repeat, so the grouping reports the others, and a block of documents sends each distinct window only once.
 """
 
 from functools import partial
@@ -56,14 +57,16 @@ def remove_repeated_passages(
     block of documents sends it to its shard only once.
     """
     corpus = corpus_of(docs)
-    suspects = store(estimated_repeats(corpus, window_words, anchor_words, depth, counters_per_key))
-    shards = shard_count(docs.sparkSession, suspects.agg(F.sum("windows")).first()[0] or 0)
+    runs = F.collect_list(F.struct("start", "windows")).alias("runs")
+    estimated = estimated_repeats(corpus, window_words, anchor_words, depth, counters_per_key)
+    suspects = store(estimated.groupBy("doc_id").agg(runs, F.sum("windows").alias("windows")))
 
-    runs = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    suspected, fingerprints = corpus.docs.join(runs, "doc_id"), partial(_fingerprints, window_words)
-    found = regroup(suspected, fingerprints, _WINDOW_RECORD, shards, _repeats, "doc_id long, starts array<int>")
-    repeats = store(found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    return map_blocks(corpus.docs.join(repeats, "doc_id", "left"), partial(_cut, window_words), _RESULT)
+    shards = shard_count(docs.sparkSession, suspects.agg(F.sum("windows")).first()[0] or 0)
+    suspected, fingerprints = corpus.docs.join(suspects, "doc_id"), partial(_fingerprints, window_words)
+    singles = regroup(suspected, fingerprints, _WINDOW_RECORD, shards, _single_windows, "doc_id long, start int")
+    cleared = store(singles.groupBy("doc_id").agg(F.collect_list("start").alias("cleared")))
+    judged = corpus.docs.join(suspects, "doc_id", "left").join(cleared, "doc_id", "left")
+    return map_blocks(judged, partial(_cut, window_words), _RESULT)
 
 
 def estimated_repeats(
@@ -82,10 +85,14 @@ def _block_sketch(width: int, anchor_words: int, block: pa.RecordBatch) -> tuple
     words = Words(block["text"])
     starts, hashes = words.window_starts(width), window_hashes(words.hashes(), anchor_words)
     anchors = _lowest_positions(hashes, width - anchor_words + 1)[starts]
-    heads = np.flatnonzero(run_heads(anchors))
-    key, place = hashes[anchors[heads]].view(np.int64), _places(block, words, starts[heads])
-    routes, counts = combine_routes(group_numbers(key), key, _identities(place))
+    heads = np.flatnonzero(run_heads(hashes[anchors], words.owners[starts]))
     windows = np.diff(heads, append=len(starts)).astype(np.int32)
+    key, place = hashes[anchors[heads]].view(np.int64), _places(block, words, starts[heads])
+
+    # In a text that stutters, one entry stands for several occurrences of its anchor.
+    group, occurrences = group_numbers(key), sums_between(run_heads(anchors), np.append(heads, len(starts)))
+    routes, entries = combine_routes(group, key, mix(place["doc_id"], place["start"]))
+    counts = np.where(entries > 0, np.bincount(group, occurrences)[group], 0).astype(np.int32)
     return routes, {"key": key, "count": counts, **place, "windows": windows}
 
 
@@ -106,28 +113,35 @@ def _merge_tile(depth: int, counters_per_key: float, entries: Records) -> pa.Rec
     return pa.record_batch({name: entries[name][suspect] for name in ("doc_id", "start", "windows")})
 
 
+def _suspect_starts(block: pa.RecordBatch, words: Words) -> np.ndarray:
+    """For each word of the block, whether the window that starts there was estimated to repeat."""
+    first, windows = (field.to_numpy() for field in block["runs"].flatten().flatten())
+    suspect = np.zeros(len(words.starts), dtype=bool)
+    suspect[ranges(words.offsets[_list_owners(block["runs"])] + first, windows)] = True
+    return suspect
+
+
 def _fingerprints(width: int, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+    """Each distinct suspect window of a block, with its count and its first place there."""
     words = Words(block["text"])
-    first, windows = (field.to_numpy() for field in block["runs"].flatten().flatten())
-    starts = np.sort(ranges(words.offsets[_list_owners(block["runs"])] + first, windows))
+    starts = np.flatnonzero(_suspect_starts(block, words))
     key, tail = (window_hashes(words.hashes(half), width)[starts].view(np.int64) for half in (0, 1))
-    place = _places(block, words, starts)
-    routes, counts = combine_routes(group_numbers(key, tail), key, _identities(place))
-    return routes, {"key": key, "tail": tail, "count": counts, **place}
+    _, first, counts = np.unique(group_numbers(key, tail), return_index=True, return_counts=True)
+    place = _places(block, words, starts[first])
+    return key[first], {"key": key[first], "tail": tail[first], "count": counts.astype(np.int32), **place}
 
 
-def _repeats(windows: Records) -> pa.RecordBatch:
-    """Per document, where those windows of a shard start whose fingerprint occurs again."""
+def _single_windows(windows: Records) -> pa.RecordBatch:
     group = group_numbers(windows["key"], windows["tail"])
-    repeated = np.flatnonzero((windows["count"] == 0) | (np.bincount(group, windows["count"])[group] > 1))
-    doc_id, start = windows["doc_id"][repeated], windows["start"][repeated]
-    heads = np.flatnonzero(run_heads(doc_id))
-    return pa.record_batch({"doc_id": doc_id[heads], "starts": as_lists(np.append(heads, len(start)), start)})
+    single = np.bincount(group, windows["count"])[group] == 1
+    return pa.record_batch({name: windows[name][single] for name in ("doc_id", "start")})
 
 
 def _cut(width: int, block: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(block["text"])
-    starts = words.offsets[_list_owners(block["starts"])] + block["starts"].flatten().to_numpy()
+    repeats = _suspect_starts(block, words)
+    repeats[words.offsets[_list_owners(block["cleared"])] + block["cleared"].flatten().to_numpy()] = False
+    starts = np.flatnonzero(repeats)
     first, after = merge_spans(starts, starts + width)
     removed = np.zeros(len(words.starts), dtype=bool)
     removed[ranges(first, after - first)] = True
@@ -148,9 +162,5 @@ def _places(block: pa.RecordBatch, words: Words, starts: np.ndarray) -> Records:
     return {"doc_id": block["doc_id"].to_numpy()[owners], "start": (starts - words.offsets[owners]).astype(np.int32)}
 
 
-def _identities(place: Records) -> np.ndarray:
-    return mix(place["doc_id"], place["start"])
-
-
 def _list_owners(lists: pa.ListArray) -> np.ndarray:
     return owners_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
