@@ -43,8 +43,9 @@ def find_contamination(
     ``window_words`` consecutive words of a field, or all of a shorter one. A document's word is hit if it lies in
     an occurrence of a window. ``spans`` locates the hits in code points of the original text, and in words.
 
-    Null and empty texts have no words, and an item without an id hits words but is not listed. Repeated items
-    count once. All rows and columns of ``docs`` stay.
+    Null and empty texts have no words, and an item without an id hits words but is not listed. Repeated items count
+    once. All rows and columns of ``docs`` stay. A text of any length is read whole, and an empty table gives no
+    rows.
 
     The items are measured before they are collected and broadcast. Up to ``max_automaton_bytes`` of text, the
     documents are scanned once and nothing is shuffled. More items are hashed into parts of about that size, and

@@ -67,7 +67,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
 
     A document is kept if that probability reaches ``min_probability``. A null or empty text has only the term for
     its length. All rows and columns stay, and equal texts get equal results. The model has a fixed size and is
-    broadcast; nothing is shuffled.
+    broadcast; nothing is shuffled. A text of any length is read whole, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
     grade = partial(_grade, shared, min_grade, min_probability)

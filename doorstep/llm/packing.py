@@ -44,7 +44,7 @@ def cut_pieces(
     one that is longer than ``max_tokens`` is cut, into full pieces after a first one that takes the remainder.
 
     A null or empty text is the one token ``end_id``. Null and repeated ids are resolved by ``corpus.identified``,
-    and other columns are ignored.
+    and other columns are ignored. A text of any length is read whole, and an empty table gives no rows.
     """
     cut = partial(_cut, Encoder(docs.sparkSession, tokenizer_path), max_tokens, end_id)
     return map_blocks(texts_by_id(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -59,10 +59,11 @@ def pack_pieces(
 ) -> DataFrame:
     """Add to each of the ``cut_pieces`` its ``sequence_id`` and its gapless ``offset`` there. Other columns stay.
 
-    Pieces are hashed into pools of about ``pool_pieces``, so each pool has the corpus's mix of lengths whatever
-    its sources. In a pool, the longest piece goes first, with ties by id. Of the sequences that have room for it
-    in every dimension it takes the one with the lowest score: the weighted ``norm`` of the room that would be left,
-    or the weighted ``dot`` product of that room and its demand. A piece that fits no empty sequence is an error.
+    Pieces are hashed into pools of about ``pool_pieces``, so each pool has the corpus's mix of lengths whatever its
+    sources. In a pool, the longest piece goes first, with ties by id. Of the sequences that have room for it in
+    every dimension it takes the one with the lowest score: the weighted ``norm`` of the room that would be left, or
+    the weighted ``dot`` product of that room and its demand. A piece that fits no empty sequence is an error. No
+    pieces give no rows.
     """
     if score not in BIN_SCORES:
         raise ValueError(f"score must be one of {', '.join(BIN_SCORES)}")

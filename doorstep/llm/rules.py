@@ -67,7 +67,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule], min_words: int = 50, max
 
     The base check fails a text of fewer than ``min_words`` words, so also a null or empty one, and a text with more
     than ``max_repeat_pct`` percent of repeated words. A document is kept if it passes and no rule holds. All rows
-    and columns stay, and equal texts get equal results. Nothing is shuffled.
+    and columns stay, and equal texts get equal results. Nothing is shuffled. A text of any length is read whole, and
+    an empty table gives no rows.
     """
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     judged = text_statistics(docs).withColumns({"base_failed": base_failed, "rejected_by": first_rule(rules)})

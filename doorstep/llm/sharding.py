@@ -26,8 +26,9 @@ def assign_shards(
     lies. So a shard misses the mean size by at most the largest row, and one can be empty if rows are few or huge.
     The rows are range-partitioned and summed within each partition. Only the partitions' totals meet in one place.
 
-    All rows and columns stay. Nulls in ``order`` come first, ties are broken by a hash of the row, and repeated
-    rows get a slot each. ``size`` is ``stored_size`` by default, and a null or smaller one counts as 1.
+    All rows and columns stay. Nulls in ``order`` come first, ties are broken by a hash of the row, and repeated rows
+    get a slot each. ``size`` is ``stored_size`` by default, and a null or smaller one counts as 1. An empty table
+    gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -54,7 +54,8 @@ def remove_repeated_passages(
 
     A null or empty text gives no words and an empty text. Null and repeated ids are resolved by
     ``corpus.identified``, and other columns are ignored. A passage may be in any number of documents, since each
-    block of documents sends it to its shard only once.
+    block of documents sends it to its shard only once. A text of any length is read whole, and an empty table gives
+    no rows.
     """
     corpus = corpus_of(docs)
     runs = F.collect_list(F.struct("start", "windows")).alias("runs")

@@ -40,7 +40,8 @@ def attribute_tokens(docs: DataFrame, rule: str = "majority", tokenizer_path: st
     to them. So sections that tile a text add up to ``n_tokens``. They may also overlap, nest or leave gaps.
 
     A null or empty text has no tokens. Null sections are none, a null start or end is that of the text, and a
-    section that ends before it starts is empty. All rows and columns stay, repeated ones too. Nothing is shuffled.
+    section that ends before it starts is empty. All rows and columns stay, repeated ones too. Nothing is shuffled. A
+    text of any length is read whole, and an empty table gives no rows.
     """
     if rule not in CROSSING_RULES:
         raise ValueError(f"rule must be one of {', '.join(CROSSING_RULES)}")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.llm.ordinal import fit_ordinal, grade_documents
+from doorstep.llm.ordinal import OrdinalModel, fit_ordinal, grade_documents
 from doorstep.llm.queries import CLEAN, JUNK, TOXIC, graded_ratings
 from doorstep.llm.rules import Condition, Rule, apply_rules, learn_rules, sequential_covering
 from doorstep.sources.tables import read_table
@@ -79,6 +79,13 @@ def test_grades_hold_on_documents_that_the_model_has_not_seen(labelled):
     assert np.abs(means.expected_grade - means.index).max() < 0.25
 
 
+def test_the_last_word_of_a_long_text_counts(spark):
+    model = OrdinalModel(np.random.default_rng(2).normal(size=1 << 16), np.zeros(1))
+    body = prose(random.Random(14), 100_000)
+    scores = by_id(grade_documents(frame(spark, {1: f"{body} a", 2: f"{body} b", 3: f"{body} a"}), model, 1), "score")
+    assert scores[1] == scores[3] != scores[2]
+
+
 def test_the_fit_recovers_the_probabilities_of_a_cumulative_link_model(spark):
     rng, scores, thresholds = np.random.default_rng(1), {"poor": -2.0, "fair": 0.0, "fine": 1.5}, np.array([-1, 0.5, 2])
     texts = dict(enumerate(rng.choice(list(scores), 6000).tolist()))

@@ -69,6 +69,13 @@ def test_a_token_that_forms_across_two_fields_counts_once(spark):
     assert counted == {1: (2, [0, 2]), 2: (1, [0, 1])}
 
 
+def test_a_long_text_is_counted_to_its_end(spark, encode):
+    text = prose(random.Random(13), 60_000)
+    counted = attribute_tokens(split_sections(frame(spark, {1: text}, 1))).first()
+    assert counted.n_tokens == sum(section.tokens for section in counted.sections) == len(encode(text))
+    assert counted.sections[-1].end == len(text)
+
+
 def test_odd_sections(spark):
     sections = [("all", None, None), ("reversed", 5, 2), ("beyond", 5, 99), None]
     schema = "doc_id long, text string, sections array<struct<name: string, start: int, end: int>>"
