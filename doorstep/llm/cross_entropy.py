@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import mix, owners_of
 from doorstep.llm.corpus import corpus_of, flag_ids, map_blocks, store
-from doorstep.llm.exchange import Records, regroup, shard_count
+from doorstep.llm.exchange import Records, reduce_shards, regroup, scattering, shard_count
 from doorstep.llm.words import Words
 
 MODELS = ("target", "background")
@@ -31,8 +31,9 @@ MODELS = ("target", "background")
 _BOUNDARY = 1
 _COUNT_RECORD = {"key": "long", "count": "int", "is_word": "boolean", "in_target": "boolean"}
 _TOKEN_RECORD = {"word": "long", "context": "long", "doc_id": "long", "in_target": "boolean"}
+_LOSS_RECORD = {"doc_id": "long", "tokens": "int", "target": "double", "background": "double"}
 _COUNTS = "key long, words long, target long, background long"
-_LOSSES = "doc_id long, tokens long, target double, background double"
+_LOSSES = "doc_id long, tokens int, target double, background double"
 
 
 class _Models(NamedTuple):
@@ -71,10 +72,12 @@ def cross_entropy_difference(
     models = _Models(spark.sparkContext.broadcast(frequent), tuple(tokens), vocabulary, prior)
 
     shards = shard_count(spark, tokens[1])
-    rare = regroup(docs, partial(_rare_tokens, models), _TOKEN_RECORD, shards, partial(_losses, models), _LOSSES)
-    losses = rare.unionByName(map_blocks(docs, partial(_frequent_losses, models), _LOSSES))
-    means = [F.try_divide(F.sum(model), F.sum("tokens")).alias(f"{model}_bits") for model in MODELS]
-    scored = losses.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), *means)
+    to_documents = scattering(partial(_losses, models), _LOSS_RECORD, shards)
+    of_rare = regroup(docs, partial(_rare_tokens, models), _TOKEN_RECORD, shards, *to_documents)
+    of_frequent = map_blocks(docs, *scattering(partial(_frequent_losses, models), _LOSS_RECORD, shards))
+    losses = reduce_shards(of_rare.union(of_frequent), shards, _document_losses, _LOSSES)
+    means = (F.try_divide(model, "tokens").alias(f"{model}_bits") for model in MODELS)
+    scored = losses.select("doc_id", F.col("tokens").cast("long").alias("n_tokens"), *means)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -129,25 +132,34 @@ def _rare_tokens(models: _Models, block: pa.RecordBatch) -> tuple[np.ndarray, Re
     return np.where(_is_frequent(models, tokens["word"]), _bigrams(tokens), tokens["word"]), tokens
 
 
-def _frequent_losses(models: _Models, block: pa.RecordBatch) -> pa.RecordBatch:
-    """The losses of tokens whose counts are all broadcast, and an empty row for every document."""
-    tokens = _tokens(block)
-    losses = _losses(models, _select(tokens, _is_frequent(models, _bigrams(tokens))))
-    nothing = np.zeros(len(block))
-    every = pa.record_batch([block["doc_id"], nothing.astype(np.int64), nothing, nothing], losses.schema)
-    return pa.concat_batches([losses, every])
+def _frequent_losses(models: _Models, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+    """For every document: the number of its tokens, and the ``_losses`` of those whose counts are all broadcast."""
+    tokens, doc_id = _tokens(block), block["doc_id"].to_numpy()
+    _, losses = _losses(models, _select(tokens, _is_frequent(models, _bigrams(tokens))))
+    every = pd.DataFrame(losses).set_index("doc_id").reindex(doc_id, fill_value=0)
+    every["tokens"] = pd.Series(tokens["doc_id"]).value_counts().reindex(doc_id, fill_value=0).astype(np.int32)
+    return doc_id, {"doc_id": doc_id, **{name: column.to_numpy() for name, column in every.items()}}
 
 
-def _losses(models: _Models, tokens: Records) -> pa.RecordBatch:
-    """Per document, the number of these tokens and their summed loss under each model."""
-    documents, doc_id = pd.factorize(tokens["doc_id"])
-    columns = {"doc_id": doc_id, "tokens": np.bincount(documents)}
+def _losses(models: _Models, tokens: Records) -> tuple[np.ndarray, Records]:
+    """Per document, and routed by it: the summed loss of these tokens under each model."""
+    losses = {"doc_id": tokens["doc_id"], "tokens": np.zeros(len(tokens["doc_id"]), np.int32)}
     words, bigrams = (_counts(models, keys, tokens["in_target"]) for keys in (tokens["word"], _bigrams(tokens)))
     for model, own, total, word, bigram in zip(MODELS, (tokens["in_target"], 1), models.tokens, words, bigrams):
         unigram = (word - own + 1) / (total - own + models.vocabulary)
-        loss = np.log2((word - own + models.prior) / (bigram - own + models.prior * unigram))
-        columns[model] = np.bincount(documents, loss).astype(float)
-    return pa.record_batch(columns)
+        losses[model] = np.log2((word - own + models.prior) / (bigram - own + models.prior * unigram))
+    summed = _summed(losses)
+    return summed["doc_id"], summed
+
+
+def _summed(losses: Records) -> Records:
+    documents, doc_id = pd.factorize(losses["doc_id"])
+    sums = {name: np.bincount(documents, losses[name]).astype(losses[name].dtype) for name in ("tokens", *MODELS)}
+    return {"doc_id": doc_id, **sums}
+
+
+def _document_losses(losses: Records) -> pa.RecordBatch:
+    return pa.record_batch(_summed(losses))
 
 
 def _counts(models: _Models, keys: np.ndarray, in_target: np.ndarray) -> np.ndarray:
