@@ -50,9 +50,13 @@ def identified(docs: DataFrame) -> DataFrame:
     return store(docs.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("r")).select("r.*"))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), _valid_text())
+
+
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """Only the ids and texts of the ``identified`` documents."""
-    return identified(docs.select(F.col("doc_id").cast("long"), _valid_text()))
+    return identified(ids_and_texts(docs))
 
 
 def corpus_of(docs: DataFrame) -> Corpus:
@@ -62,15 +66,18 @@ def corpus_of(docs: DataFrame) -> Corpus:
     return Corpus(docs, rows, text_bytes or 0)
 
 
-def flag_ids(docs: DataFrame, ids: DataFrame, name: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Add the boolean ``name``: whether the row's ``doc_id`` is among ``ids``.
+def join_ids(docs: DataFrame, ids: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Join documents by ``doc_id`` with a table of narrow rows.
 
-    Up to ``max_broadcast`` counted ids are broadcast, which spares the texts a shuffle. More are joined.
+    Up to ``max_broadcast`` counted rows are broadcast, which spares the texts a shuffle. More are shuffled.
     """
-    listed = ids.select("doc_id").distinct().withColumn(name, F.lit(True))
-    if ids.count() <= max_broadcast:
-        listed = F.broadcast(listed)
-    return docs.drop(name).join(listed, "doc_id", "left").withColumn(name, F.col(name).isNotNull())
+    return docs.join(F.broadcast(ids) if ids.count() <= max_broadcast else ids, "doc_id", how)
+
+
+def flag_ids(docs: DataFrame, ids: DataFrame, name: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Add the boolean ``name``: whether the row's ``doc_id`` is among ``ids``."""
+    listed = store(ids.select("doc_id").distinct()).withColumn(name, F.lit(True))
+    return join_ids(docs.drop(name), listed, "left", max_broadcast).withColumn(name, F.col(name).isNotNull())
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

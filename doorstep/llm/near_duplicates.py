@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_heads, sums_between
-from doorstep.llm.corpus import corpus_of, flag_ids, map_blocks, store
+from doorstep.llm.corpus import join_ids, map_blocks, store, texts_by_id
 from doorstep.llm.linking import Limits, link_classes
 from doorstep.llm.words import Words
 from doorstep.operators.joins import lookup_join
@@ -41,9 +41,9 @@ def near_duplicates(
     before any bucket is formed, so copies cost no comparisons. A text of any length is read whole, and an empty
     table gives no rows.
     """
-    corpus = corpus_of(docs)
+    docs = texts_by_id(docs)
     sketch = partial(_band_keys, shingle_words, bands, band_rows)
-    sketches = store(map_blocks(corpus.docs, sketch, "doc_id long, n_shingles long, digest binary, keys array<long>"))
+    sketches = store(map_blocks(docs, sketch, "doc_id long, n_shingles long, digest binary, keys array<long>"))
     filled = sketches.where(F.col("n_shingles") > 0)
     originals = store(filled.groupBy("digest").agg(F.min("doc_id").alias("node")))
 
@@ -53,8 +53,8 @@ def near_duplicates(
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = store(lookup_join(entries, shared, ["bucket"], "inner"))
 
-    candidates = flag_ids(corpus.docs, members.select(F.col("tag").alias("doc_id")).distinct(), "wanted")
-    texts = store(candidates.where("wanted").selectExpr("doc_id AS node", "doc_id AS tag", "text"))
+    candidates = join_ids(docs, members.select(F.col("tag").alias("doc_id")), "left_semi")
+    texts = store(candidates.selectExpr("doc_id AS node", "doc_id AS tag", "text"))
     verify, refine = (partial(step, shingle_words, min_similarity_pct) for step in (similar_pairs, _by_rare_shingles))
     classes = link_classes(members, texts, verify, refine, limits)
 
