@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import GOLDEN, as_lists, as_structs, mix, offsets_of, owners_of, sums_between
-from doorstep.llm.corpus import annotate, flag_ids, map_blocks, store, texts_by_id
+from doorstep.llm.corpus import annotate, ids_and_texts, join_ids, map_blocks, store, texts_by_id
 from doorstep.llm.edit_distance import MAX_EDITS, code_points, within_edits
 from doorstep.llm.exchange import Records, combine_routes, group_numbers, regroup, shard_count
 from doorstep.llm.linking import Limits, link_classes
@@ -36,14 +36,13 @@ def repeated_lines(
     are at most ``max_edits`` apart; in shorter lines a few edits change the meaning. A class is what links connect.
     Of a class with at least ``min_count`` occurrences in the corpus only the first stays, by id and line number.
 
-    Blank lines always stay, and a null or empty text has no lines. Null and repeated ids are resolved by
-    ``corpus.identified``, and other columns are ignored. Equal lines are recognised by a 128-bit digest and reduced
-    by aggregation, so a line may be in any number of documents. A text of any length is read whole, and an empty
-    table gives no rows.
+    ``docs`` must be ``corpus.identified``; other columns are ignored. Blank lines always stay, and a null or empty
+    text has no lines. Equal lines are recognised by a 128-bit digest and reduced by aggregation, so a line may be in
+    any number of documents. A line of any length is compared whole, and an empty table gives no rows.
     """
     if not 0 <= max_edits <= min(MAX_EDITS, min_length - 1):
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_length")
-    docs = texts_by_id(docs)
+    docs = ids_and_texts(docs)
     lines = store(map_blocks(docs, _occurrences, "doc_id long, line int, tag long, tail long"))
     members = store(_bucket_members(docs, lines.count(), max_edits, min_length))
 
@@ -61,12 +60,16 @@ def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
     ``docs`` are the ``identified`` documents in which they were found. Other columns stay, as does a null text.
     """
-    marked = docs.drop("removed").join(removed, "doc_id", "left")
+    # A hash join streams the texts past the few line numbers of their partition, where a merge would sort them.
+    marked = docs.drop("removed").join(removed.hint("shuffle_hash"), "doc_id", "left")
     return annotate(marked, _rewrite, "n_lines long, n_removed long, text string", F.coalesce("removed", F.array()))
 
 
 def deduplicate_lines(docs: DataFrame, **options: int) -> DataFrame:
-    """Per document: ``n_lines``, ``n_removed`` and the ``text`` that is left without its ``repeated_lines``."""
+    """Per document: ``n_lines``, ``n_removed`` and the ``text`` that is left without its ``repeated_lines``.
+
+    Null and repeated ids are resolved by ``corpus.identified``. A null text stays null.
+    """
     docs = texts_by_id(docs)
     return without_lines(docs, repeated_lines(docs, **options)).drop("removed")
 
@@ -107,7 +110,7 @@ def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edi
 
     places = notable.join(members, "tag", "left_semi").groupBy("first.doc_id")
     wanted = store(places.agg(F.collect_list(F.struct("node", "tag", "first.line")).alias("wanted")))
-    sources = flag_ids(docs, wanted, "is_source").where("is_source").join(wanted, "doc_id")
+    sources = join_ids(docs, wanted.select("doc_id"), "left_semi").join(wanted, "doc_id")
     texts = store(map_blocks(sources, _wanted_lines, "node string, tag long, text string"))
     refine = partial(_by_finer_segments, max_edits, limits.crowd)
     linked = link_classes(members, texts, partial(within_edits, max_edits), refine, limits)
