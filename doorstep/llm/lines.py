@@ -1,11 +1,9 @@
 """Removing repeated lines, also where they differ by a few characters, with a segment-partition edit join.
 
-The join is that of Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins" (VLDB 2011).
+Lines meet by the keys of ``segments``, are verified by ``edit_distance``, and are put into classes by ``linking``.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.arrays import GOLDEN, as_lists, as_structs, mix, offsets_of, owners_of, sums_between
+from doorstep.llm.arrays import as_lists, as_structs, offsets_of, owners_of, sums_between
 from doorstep.llm.corpus import annotate, ids_and_texts, join_ids, map_blocks, store, texts_by_id
-from doorstep.llm.edit_distance import MAX_EDITS, code_points, within_edits
+from doorstep.llm.edit_distance import MAX_EDITS, within_edits
 from doorstep.llm.exchange import Records, combine_routes, group_numbers, regroup, shard_count
 from doorstep.llm.linking import Limits, link_classes
+from doorstep.llm.segments import by_finer_segments, probe_plan, segment_keys, useful_buckets
 from doorstep.llm.words import digests, has_words
-from doorstep.operators.columns import union_all
 from doorstep.operators.joins import lookup_join
 
-# A crowded bucket is cut again until so many cuts in a row have failed to halve it.
-_PATIENCE = 2
+# A line's digest has the halves ``tag`` and ``tail``. The tag alone is enough to nominate candidates.
 _SEGMENT_RECORD = {"bucket": "long", "tag": "long", "indexed": "boolean", "shared": "boolean"}
 
 
@@ -74,32 +71,11 @@ def deduplicate_lines(docs: DataFrame, **options: int) -> DataFrame:
     return without_lines(docs, repeated_lines(docs, **options)).drop("removed")
 
 
-def probe_plan(max_edits: int) -> Iterator[tuple[int, int, int]]:
-    """Where a line must look for the segments of lines that are up to ``max_edits`` shorter.
-
-    Yields the difference in length, the segment's number and its shift. Of ``max_edits + 1`` segments, one is
-    untouched and has at most as many edits before it as segments, and likewise after it. That bounds its shift.
-    """
-    for shorter in range(max_edits + 1):
-        for segment in range(max_edits + 1):
-            after = max_edits - segment
-            for shift in range(max(-segment, shorter - after), min(segment, shorter + after) + 1):
-                yield shorter, segment, shift
-
-
 def _bucket_members(docs: DataFrame, lines: int, max_edits: int, min_length: int) -> DataFrame:
-    """The ``tag`` of each line in each ``bucket`` where a probe meets another line's segment, and its ``size``."""
     shards = shard_count(docs.sparkSession, lines * len(list(probe_plan(max_edits))))
     segments = partial(_segment_records, max_edits, min_length)
     met = regroup(docs, segments, _SEGMENT_RECORD, shards, _shared_segments, "bucket long, tag long, indexed boolean")
-    return _useful_buckets(met)
-
-
-def _useful_buckets(records: DataFrame) -> DataFrame:
-    met = store(records.groupBy("bucket", "tag").agg(F.max("indexed").alias("indexed")))
-    buckets = met.groupBy("bucket").agg(F.count("*").alias("size"), F.max("indexed").alias("indexed"))
-    buckets = buckets.where(F.col("indexed") & (F.col("size") > 1))
-    return lookup_join(met, buckets, ["bucket"], "inner").drop("indexed")
+    return useful_buckets(met)
 
 
 def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edits: int, limits: Limits) -> DataFrame:
@@ -112,7 +88,7 @@ def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edi
     wanted = store(places.agg(F.collect_list(F.struct("node", "tag", "first.line")).alias("wanted")))
     sources = join_ids(docs, wanted.select("doc_id"), "left_semi").join(wanted, "doc_id")
     texts = store(map_blocks(sources, _wanted_lines, "node string, tag long, text string"))
-    refine = partial(_by_finer_segments, max_edits, limits.crowd)
+    refine = partial(by_finer_segments, max_edits, limits.crowd)
     linked = link_classes(members, texts, partial(within_edits, max_edits), refine, limits)
 
     labelled = store(notable.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -120,52 +96,6 @@ def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edi
     return lookup_join(labelled, totals, ["component"], "inner").select("tag", "tail", "occurrences", "keeper")
 
 
-def _by_finer_segments(max_edits: int, small: int, crowds: DataFrame) -> DataFrame:
-    """Finer buckets that lose no link, by applying the join to what is left of the lines.
-
-    The edits between two lines lie outside what all lines of their bucket begin and end with, and outside the
-    segment that they met by. So that is cut away and the rest is split into segments again, until buckets are small.
-    """
-    rest, finished = crowds.withColumn("stalls", F.lit(0)), []
-    while not rest.isEmpty():
-        ends = [extreme(side) for side in ("text", F.reverse("text")) for extreme in (F.min, F.max)]
-        outlines = rest.groupBy("bucket").agg(
-            F.array(*ends).alias("extremes"),
-            F.min(F.length("text")).alias("shortest"),
-            F.count_distinct("tag").alias("former"),
-        )
-        outlines = outlines.withColumn("common", F.arrow_udf(_common_ends, "array<long>")("extremes")).drop("extremes")
-        prefix = F.col("common")[0]
-        middle = F.length("text") - F.least(prefix + F.col("common")[1], "shortest")
-        trimmed = lookup_join(rest, outlines, ["bucket"]).withColumn("text", F.substr("text", prefix + 1, middle))
-
-        schema = "bucket long, tag long, indexed boolean, text string, former long, stalls int"
-        records = store(map_blocks(trimmed, partial(_remainders, max_edits), schema))
-        history = records.groupBy("bucket").agg(F.max("former").alias("former"), F.max("stalls").alias("stalls"))
-        stalls = F.when(2 * F.col("size") > F.col("former"), F.col("stalls") + 1).otherwise(0)
-        members = store(lookup_join(_useful_buckets(records), history, ["bucket"]).withColumn("stalls", stalls))
-        again = (F.col("size") > small) & (F.col("stalls") <= _PATIENCE)
-        finished.append(members.where(~again).select("bucket", "tag", "size"))
-        crowded = members.where(again).select("bucket", "tag", "stalls")
-        rest = store(crowded.join(records.select("bucket", "tag", "text"), ["bucket", "tag"]).distinct())
-    return union_all(finished)
-
-
-def _common_ends(extremes: pa.Array) -> pa.Array:
-    """What the least and the greatest of some texts begin with, all of them do. The same holds for them reversed."""
-    lengths = [[len(commonprefix(texts[:2])), len(commonprefix(texts[2:]))] for texts in extremes.to_pylist()]
-    return pa.array(lengths, pa.list_(pa.int64()))
-
-
-def _remainders(max_edits: int, block: pa.RecordBatch) -> pa.RecordBatch:
-    """For each segment and probe of each text: its bucket within the text's own, and the text without it."""
-    line, key, indexed, start, end = _segments(block["text"], max_edits, 0)
-    texts, bucket = block["text"].to_pylist(), mix(key, block["bucket"].to_numpy()[line]).view(np.int64)
-    rest = pa.array([texts[row][:low] + texts[row][high:] for row, low, high in zip(line, start, end)], pa.string())
-    tag, former, stalls = (block[name].take(line) for name in ("tag", "former", "stalls"))
-    return pa.record_batch(dict(bucket=bucket, tag=tag, indexed=indexed, text=rest, former=former, stalls=stalls))
-
-
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lines of all texts, and the offsets of the texts in them."""
     filled = pc.fill_null(pc.binary_length(texts), 0).to_numpy() > 0
@@ -187,38 +117,15 @@ def _occurrences(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": block["doc_id"].take(owners), "line": number, "tag": tag, "tail": tail})
 
 
-def _segments(lines: pa.Array, max_edits: int, min_length: int) -> tuple[np.ndarray, ...]:
-    """The lines' own segments and their probes, keyed by indexed length, segment number and content.
-
-    Returns for each its line, its key, whether it is an own segment, and its start and end in the line.
-    """
-    points, offsets = code_points(lines)
-    shorter, segment, shift = np.array(list(probe_plan(max_edits))).T
-    length = np.diff(offsets)[:, None] - shorter
-    start, end = (shift + length * part // (max_edits + 1) for part in (segment, segment + 1))
-    line, probe = possible = np.nonzero((length >= min_length) & (start >= 0) & (end <= length + shorter))
-    content = _substring_hashes(points, offsets[line] + start[possible], offsets[line] + end[possible])
-    key = mix(content, length[possible] * (max_edits + 1) + segment[probe]).view(np.int64)
-    return line, key, ((shorter == 0) & (shift == 0))[probe], start[possible], end[possible]
-
-
 def _segment_records(max_edits: int, min_length: int, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
     lines, _ = _split(block["text"])
     lines = pc.unique(lines.filter(has_words(lines)))
-    line, bucket, indexed, *_ = _segments(lines, max_edits, min_length)
+    line, bucket, indexed, *_ = segment_keys(lines, max_edits, min_length)
     tag = _digest_halves(lines)[0][line]
     routes, counts = combine_routes(group_numbers(bucket), bucket, tag)
     return routes, {"bucket": bucket, "tag": tag, "indexed": indexed, "shared": counts != 1}
 
 
-def _substring_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes from prefix sums, each divided by the power at which its substring begins."""
-    powers = np.full(len(points) + 1, GOLDEN).cumprod()
-    sums = np.zeros(len(points) + 1, dtype=np.uint64)
-    np.cumsum(points * powers[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers[len(points) - starts] * np.uint64(pow(int(powers[-1]), -1, 2**64)))
-
-
 def _shared_segments(records: Records) -> pa.RecordBatch:
     """The records whose key different lines have."""
     group = group_numbers(records["bucket"])
