@@ -174,7 +174,7 @@ def retry_outcomes(trips: DataFrame) -> DataFrame:
     This shows for which causes another visit is worth its cost. An attempt is a sub-order on a dated route;
     it succeeded if any of its rows did, and its cause is that of its first row that states one.
     """
-    attempts = (
+    attempts = materialize(
         trips.where(is_attempt() & present("suborder_id", "route_id", "route_started_at"))
         .withColumn("cause", stated_cause())
         .groupBy("suborder_id", "route_id")

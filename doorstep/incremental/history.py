@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators.columns import present
 from doorstep.operators.ordered import block_neighbours, block_totals, range_blocks
+from doorstep.scratch import materialize
 
 
 def trip_status_history(updates: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def trip_status_history(updates: DataFrame) -> DataFrame:
     state = F.struct("status", "route_id")
     messages = updates.where(present("suborder_id")).select(*keys, *order, "status", "route_id").distinct()
 
-    blocks = range_blocks(messages, keys, order)
+    blocks = range_blocks(materialize(messages), keys, order)
     blocks = block_neighbours(blocks, keys, order, F.struct(state.alias("state"), "changed_at"))
     begins = ~state.eqNullSafe(F.col("previous.state"))
     numbered = block_totals(blocks, keys, order, {"period_no": begins.cast("int")})

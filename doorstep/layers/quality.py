@@ -140,24 +140,23 @@ def layer_reconciliation(trips: DataFrame, returns: DataFrame, tables: Mapping[s
     query fails if a table does not balance, as happens when gold is older than silver.
     """
     accounts = [
-        (gold.MERCHANT_KPIS, trips, "merchant", "suborder_id", "trips"),
-        (gold.VEHICLE_KPIS, trips, "vehicle", "suborder_id", "trips"),
-        (gold.RETURN_REASON_KPIS, returns, "reason", "label_id", "return_count"),
+        (trips, "suborder_id", "trips", {gold.MERCHANT_KPIS: "merchant", gold.VEHICLE_KPIS: "vehicle"}),
+        (returns, "label_id", "return_count", {gold.RETURN_REASON_KPIS: "reason"}),
     ]
     figures = []
-    for name, source, key, identifier, counted in accounts:
-        table_name = F.lit(name).alias("table_name")
-        figures += [
-            source.agg(
-                table_name,
+    for source, identifier, counted, keys in accounts:
+        losses = (
+            F.struct(
+                F.lit(name).alias("table_name"),
                 F.count("*").alias("source_rows"),
                 F.count_if(F.isnull(key)).alias("null_key_rows"),
                 F.count_if(F.isnotnull(key) & F.isnull(identifier)).alias("null_id_rows"),
-            ),
-            tables[name].agg(
-                table_name, F.count("*").alias("gold_rows"), measures.sum_or_zero(counted).alias("counted_rows")
-            ),
-        ]
+            )
+            for name, key in keys.items()
+        )
+        stored = [F.count("*").alias("gold_rows"), measures.sum_or_zero(counted).alias("counted_rows")]
+        figures.append(source.agg(F.array(*losses).alias("losses")).select(F.inline("losses")))
+        figures += [tables[name].agg(F.lit(name).alias("table_name"), *stored) for name in keys]
     stacked = union_all(figures)
     balance = stacked.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:]))
     explained = F.col("null_key_rows") + F.col("null_id_rows") + F.col("counted_rows")
