@@ -25,15 +25,16 @@ from doorstep.llm.arrays import mix, owners_of
 from doorstep.llm.corpus import corpus_of, flag_ids, map_blocks, store
 from doorstep.llm.exchange import Records, reduce_shards, regroup, scattering, shard_count
 from doorstep.llm.words import Words
+from doorstep.operators.columns import union_all
 
 MODELS = ("target", "background")
 
 _BOUNDARY = 1
 _COUNT_RECORD = {"key": "long", "count": "int", "is_word": "boolean", "in_target": "boolean"}
 _TOKEN_RECORD = {"word": "long", "context": "long", "doc_id": "long", "in_target": "boolean"}
-_LOSS_RECORD = {"doc_id": "long", "tokens": "int", "target": "double", "background": "double"}
+_LOSS_RECORD = {"doc_id": "long", "target": "double", "background": "double"}
 _COUNTS = "key long, words long, target long, background long"
-_LOSSES = "doc_id long, tokens int, target double, background double"
+_LOSSES = "doc_id long, target double, background double"
 
 
 class _Models(NamedTuple):
@@ -46,7 +47,7 @@ class _Models(NamedTuple):
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, prior: float = 1000.0, max_frequent: int = 1 << 22
+    docs: DataFrame, target_ids: DataFrame, prior: float = 1000.0, max_frequent: int = 1 << 22, waves: int = 3
 ) -> DataFrame:
     """Per document: ``n_tokens``, both models' mean loss in bits per token, and their difference as ``score``.
 
@@ -55,10 +56,12 @@ def cross_entropy_difference(
     the corpus is counted, and is left out of the counts while it is itself predicted.
 
     Words and bigrams so common that there can be at most ``max_frequent`` of each are broadcast, so no hot key is
-    shuffled; all others are counted where their occurrences meet. That changes the work but never a score.
+    shuffled; all others are counted where their occurrences meet. Their tokens take several times the bytes of the
+    text, so they are shuffled in ``waves``, each of which reads the corpus again. Neither setting changes a score.
 
     A text without words, such as a null one, has no tokens and null losses. An empty target gives a uniform model.
-    Null and repeated ids are resolved by ``corpus.identified``, and other columns are ignored.
+    Null and repeated ids are resolved by ``corpus.identified``, and other columns are ignored. A text of any length
+    is read whole, and an empty table gives no rows.
     """
     spark, corpus = docs.sparkSession, corpus_of(docs)
     docs = flag_ids(corpus.docs, target_ids, "in_target")
@@ -71,13 +74,15 @@ def cross_entropy_difference(
     frequent = counts.where(F.col("key").isNotNull()).select("key", *MODELS).toArrow().to_pandas().set_index("key")
     models = _Models(spark.sparkContext.broadcast(frequent), tuple(tokens), vocabulary, prior)
 
-    shards = shard_count(spark, tokens[1])
+    shards = shard_count(spark, tokens[1] / waves)
     to_documents = scattering(partial(_losses, models), _LOSS_RECORD, shards)
-    of_rare = regroup(docs, partial(_rare_tokens, models), _TOKEN_RECORD, shards, *to_documents)
-    of_frequent = map_blocks(docs, *scattering(partial(_frequent_losses, models), _LOSS_RECORD, shards))
-    losses = reduce_shards(of_rare.union(of_frequent), shards, _document_losses, _LOSSES)
-    means = (F.try_divide(model, "tokens").alias(f"{model}_bits") for model in MODELS)
-    scored = losses.select("doc_id", F.col("tokens").cast("long").alias("n_tokens"), *means)
+    losses = [map_blocks(docs, partial(_frequent_losses, models), f"{_LOSSES}, tokens long")]
+    for wave in range(waves):
+        parts = regroup(docs, partial(_rare_tokens, models, wave, waves), _TOKEN_RECORD, shards, *to_documents)
+        losses.append(store(reduce_shards(parts, shards, _document_losses, _LOSSES)))
+
+    means = (F.try_divide(F.sum(model), F.sum("tokens")).alias(f"{model}_bits") for model in MODELS)
+    scored = union_all(losses).groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), *means)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -125,25 +130,28 @@ def _is_frequent(models: _Models, keys: np.ndarray) -> np.ndarray:
     return models.frequent.value.index.get_indexer(keys) >= 0
 
 
-def _rare_tokens(models: _Models, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
-    """Tokens of rare bigrams. They meet by word, unless the word is frequent and its counts are known anyway."""
+def _rare_tokens(models: _Models, wave: int, waves: int, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+    """A wave's tokens of rare bigrams. They meet by word, unless that is frequent and its counts are known anyway."""
     tokens = _tokens(block)
-    tokens = _select(tokens, ~_is_frequent(models, _bigrams(tokens)))
-    return np.where(_is_frequent(models, tokens["word"]), _bigrams(tokens), tokens["word"]), tokens
+    bigrams = _bigrams(tokens)
+    routes = np.where(_is_frequent(models, tokens["word"]), bigrams, tokens["word"])
+    chosen = np.flatnonzero(routes % waves == wave)
+    chosen = chosen[~_is_frequent(models, bigrams[chosen])]
+    return routes[chosen], _select(tokens, chosen)
 
 
-def _frequent_losses(models: _Models, block: pa.RecordBatch) -> tuple[np.ndarray, Records]:
-    """For every document: the number of its tokens, and the ``_losses`` of those whose counts are all broadcast."""
-    tokens, doc_id = _tokens(block), block["doc_id"].to_numpy()
+def _frequent_losses(models: _Models, block: pa.RecordBatch) -> pa.RecordBatch:
+    """For every document: the ``_losses`` of tokens whose counts are all broadcast, and the number of all tokens."""
+    tokens = _tokens(block)
     _, losses = _losses(models, _select(tokens, _is_frequent(models, _bigrams(tokens))))
-    every = pd.DataFrame(losses).set_index("doc_id").reindex(doc_id, fill_value=0)
-    every["tokens"] = pd.Series(tokens["doc_id"]).value_counts().reindex(doc_id, fill_value=0).astype(np.int32)
-    return doc_id, {"doc_id": doc_id, **{name: column.to_numpy() for name, column in every.items()}}
+    every = pd.DataFrame(losses).set_index("doc_id").reindex(block["doc_id"].to_numpy(), fill_value=0)
+    every["tokens"] = pd.Series(tokens["doc_id"]).value_counts().reindex(every.index, fill_value=0)
+    return pa.record_batch(every.reset_index())
 
 
 def _losses(models: _Models, tokens: Records) -> tuple[np.ndarray, Records]:
     """Per document, and routed by it: the summed loss of these tokens under each model."""
-    losses = {"doc_id": tokens["doc_id"], "tokens": np.zeros(len(tokens["doc_id"]), np.int32)}
+    losses = {"doc_id": tokens["doc_id"]}
     words, bigrams = (_counts(models, keys, tokens["in_target"]) for keys in (tokens["word"], _bigrams(tokens)))
     for model, own, total, word, bigram in zip(MODELS, (tokens["in_target"], 1), models.tokens, words, bigrams):
         unigram = (word - own + 1) / (total - own + models.vocabulary)
@@ -154,8 +162,7 @@ def _losses(models: _Models, tokens: Records) -> tuple[np.ndarray, Records]:
 
 def _summed(losses: Records) -> Records:
     documents, doc_id = pd.factorize(losses["doc_id"])
-    sums = {name: np.bincount(documents, losses[name]).astype(losses[name].dtype) for name in ("tokens", *MODELS)}
-    return {"doc_id": doc_id, **sums}
+    return {"doc_id": doc_id, **{model: np.bincount(documents, losses[model]).astype(float) for model in MODELS}}
 
 
 def _document_losses(losses: Records) -> pa.RecordBatch:
