@@ -21,7 +21,8 @@ from doorstep.llm.arrays import as_lists, mix, run_heads
 from doorstep.llm.corpus import map_blocks
 
 RECORDS_PER_SHARD = 1_500_000
-FAN_OUT = 4096
+# About where the overhead of small parcels comes to cost as much as a second shuffle.
+FAN_OUT = 16_384
 # The most partitions that a Spark shuffle can have. Beyond it, shards grow instead.
 _MAX_SHARDS = 1 << 24
 _BOUND_FOR = "bound_for"
