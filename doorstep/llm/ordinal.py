@@ -21,6 +21,8 @@ from doorstep.llm.words import ASCII_NON_ALPHANUMERIC, Texts, Words, byte_class
 _PUNCTUATION = byte_class(string.punctuation.encode())
 # Terms that are no word: below 256 a punctuation byte, then two word shapes, then the classes of length.
 _ENDS_IN_CAPITAL, _ECHOES_PREVIOUS, _LENGTH_CLASSES = 256, 257, 258
+# Each use of a rare term counts in full. From about this share on, a value grows only with the square root.
+_DAMPED_FROM = 0.01
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ def fit_ordinal(
     max_training_rows: int = 8000,
     buckets: int = 1 << 20,
     lasso: float = 0.02,
-    ridge: float = 0.0005,
+    ridge: float = 0.0001,
     steps: int = 300,
 ) -> OrdinalModel:
     """Learn from ``ratings`` of ``doc_id`` and ``grade``, from 0 for the worst to ``grades - 1``.
@@ -75,7 +77,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
 
 
 def hashed_terms(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix as rows, buckets and values: the square root of each term's share of its text's terms.
+    """A sparse matrix as rows, buckets and values, which grow with each term's share of its text's terms.
 
     Terms are the lower-cased words, each punctuation mark, two word shapes, and the text's class of length.
     """
@@ -92,7 +94,8 @@ def hashed_terms(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray,
     rows = np.concatenate([words.owners, *(owners for owners, _ in others)])
     hashes = np.concatenate([words.hashes(), *(mix(terms.astype(np.int64)) for _, terms in others)])
     cells, counts = np.unique(rows * buckets + (hashes % np.uint64(buckets)).view(np.int64), return_counts=True)
-    return cells // buckets, cells % buckets, np.sqrt(counts / np.bincount(rows)[cells // buckets])
+    shares = counts / np.bincount(rows)[cells // buckets]
+    return cells // buckets, cells % buckets, shares / np.sqrt(shares + _DAMPED_FROM)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
