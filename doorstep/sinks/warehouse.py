@@ -41,7 +41,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def has_table(self, name: str) -> bool:
-        return name in self.table_names()
+        return self._area + name in self._entries() or folders.exists(self.spark, self.path(self._area + name))
 
     def table_names(self) -> list[str]:
         """The tables of the three layers. Names that start with "_" or "." belong to other things."""
