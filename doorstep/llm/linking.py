@@ -38,7 +38,7 @@ class Limits(NamedTuple):
     Both change the work, but not what is linked.
     """
 
-    tile_rows: int = 256
+    tile_rows: int = 128
     crowd: int = 4096
 
 
