@@ -18,10 +18,10 @@ from doorstep.operators.columns import present
 from doorstep.scratch import materialize
 from doorstep.sinks.warehouse import Warehouse
 
-# The size of a model. Raise it where there are more than a few tens of thousands of vehicles and merchants.
-HASH_SLOTS = 2**17
-# A fit ends when a step improves its loss by less than this share. The report says if it ran out of steps instead.
-TOLERANCE = 1e-4
+# The size of a model. Raise it where there are tens of thousands of vehicles and merchants.
+HASH_SLOTS = 2**16
+# A fit ends when its last steps together improve the loss by less than this share. Running out of steps is recorded.
+TOLERANCE = 2e-3
 MAX_ITERATIONS = 500
 
 
