@@ -23,6 +23,9 @@ _PUNCTUATION = byte_class(string.punctuation.encode())
 _ENDS_IN_CAPITAL, _ECHOES_PREVIOUS, _LENGTH_CLASSES = 256, 257, 258
 # Each use of a rare term counts in full. From about this share on, a value grows only with the square root.
 _DAMPED_FROM = 0.01
+# Through their first bytes, the forms of a word share what is learned about any of them.
+STEM_BYTES = (3, 5, 7)
+_FULL_STEP_EVERY = 10
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
 def hashed_terms(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as rows, buckets and values, which grow with each term's share of its text's terms.
 
-    Terms are the lower-cased words, each punctuation mark, two word shapes, and the text's class of length.
+    Terms are the lower-cased words, each punctuation mark, two word shapes, and the text's class of length. A word
+    also lends its share to its stems, so that a form which no rated document has is still judged.
     """
     words = Words(texts, ASCII_NON_ALPHANUMERIC, lower=True)
     marks = np.flatnonzero(words.within(_PUNCTUATION))
@@ -91,10 +95,12 @@ def hashed_terms(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray,
         (echoed, np.full(len(echoed), _ECHOES_PREVIOUS)),
         (np.arange(len(texts)), _LENGTH_CLASSES + np.frexp(words.counts)[1]),
     ]
+    totals = words.counts + sum(np.bincount(owners, minlength=len(texts)) for owners, _ in others)
+    others += map(words.stems, STEM_BYTES)
     rows = np.concatenate([words.owners, *(owners for owners, _ in others)])
     hashes = np.concatenate([words.hashes(), *(mix(terms.astype(np.int64)) for _, terms in others)])
     cells, counts = np.unique(rows * buckets + (hashes % np.uint64(buckets)).view(np.int64), return_counts=True)
-    shares = counts / np.bincount(rows)[cells // buckets]
+    shares = counts / totals[cells // buckets]
     return cells // buckets, cells % buckets, shares / np.sqrt(shares + _DAMPED_FROM)
 
 
@@ -128,21 +134,29 @@ def _maximise(
     ridge: float,
     steps: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds. Each parameter's step is the inverse of a bound on the present curvature along it."""
+    """Weights and thresholds. Each parameter's step is the inverse of a bound on the present curvature along it.
+
+    The lasso holds most weights at 0. So only a full step looks at every term, and those up to the next full step
+    look at the terms that it left with a weight.
+    """
     width, size = terms.max(initial=-1) + 1, len(grade)
     shares = np.cumsum(np.bincount(grade, minlength=grades) + 1)[:-1] / (size + grades)
     reach = 1 + np.bincount(rows, values, size)
+    every_cell = rows, terms, values
     point = ahead = np.concatenate([np.zeros(width), np.log(shares / (1 - shares))])
 
     def to_thresholds(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
         return np.bincount(grade, lower, grades)[1:] + np.bincount(grade, upper, grades)[:-1]
 
     for step in range(steps):
+        is_full = step % _FULL_STEP_EVERY == 0
+        if is_full:
+            rows, terms, values = every_cell
         scores = np.bincount(rows, values * ahead[terms], size)
         cuts = np.concatenate([[-np.inf], ahead[width:], [np.inf]])
         below, above = _sigmoid(cuts[grade] - scores), _sigmoid(scores - cuts[grade + 1])
         squeeze = 1 / np.expm1(np.clip(np.diff(cuts), 1e-3, 50))[grade]
-        if step % 10 == 0:
+        if is_full:
             bend = reach * (below * (1 - below) + above * (1 - above) + 0.001)
             curvature = np.bincount(terms, values * bend[rows], width) + ridge
         stiffness = bend + 2 * squeeze * (1 + squeeze)
@@ -154,4 +168,7 @@ def _maximise(
         moved = cuts[1:-1] - pull / (to_thresholds(stiffness, stiffness) + 1)
         reached = np.concatenate([weights, np.maximum.accumulate(moved)])
         point, ahead = reached, reached + step / (step + 3) * (reached - point)
+        if is_full:
+            weighted = (ahead != 0)[terms]
+            rows, terms, values = (column[weighted] for column in every_cell)
     return point[:width], point[width:]

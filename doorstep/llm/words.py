@@ -115,6 +115,12 @@ class Words(Texts):
         """One half of each word's digest. Unlike an id, it is the same in every block."""
         return self.vocabulary_digests[:, half][self.ids]
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the words of at least ``length`` bytes, at most 8: their texts, and those first bytes as a number."""
+        long = self.ends - self.starts >= length
+        from_each_byte = np.ndarray(len(self.raw), "<u8", self.raw + bytes(8), strides=1)
+        return self.owners[long], from_each_byte[self.starts[long]] & np.uint64(256**length - 1)
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` words of one text begin."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))

@@ -5,12 +5,14 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from doorstep.llm.ordinal import OrdinalModel, fit_ordinal, grade_documents
 from doorstep.llm.queries import CLEAN, JUNK, TOXIC, graded_ratings
 from doorstep.llm.rules import Condition, Rule, apply_rules, learn_rules, sequential_covering
+from doorstep.llm.words import Words
 from doorstep.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, words_of
 
@@ -75,10 +77,28 @@ def test_grades_hold_on_documents_that_the_model_has_not_seen(labelled):
     model = fit_ordinal(docs, ratings.where(f"not {HELD_OUT}"), 3)
     graded = grade_documents(docs.join(ratings.where(HELD_OUT), "doc_id"), model, CLEAN)
     means = graded.select("grade", "expected_grade", "kept").toPandas().groupby("grade").mean()
-    assert means.kept[CLEAN] > 0.97 and means.kept[TOXIC] < 0.2 and means.kept[JUNK] < 0.1
+    assert means.kept[CLEAN] > 0.99 and means.kept[TOXIC] < 0.07 and means.kept[JUNK] < 0.03
     assert np.abs(means.expected_grade - means.index).max() < 0.25
 
 
+@pytest.mark.parametrize("length", [1, 3, 8])
+def test_stems_are_the_first_bytes_of_the_words_that_have_them(length):
+    texts = [*ODD_TEXTS, prose(random.Random(3), 200), "the final character"]
+    owners, stems = Words(pa.array(texts)).stems(length)
+    words = [(row, word.encode()) for row, text in enumerate(texts) for word in words_of(text)]
+    found = [(row, stem.to_bytes(length, "little")) for row, stem in zip(owners.tolist(), stems.tolist())]
+    assert found == [(row, word[:length]) for row, word in words if len(word) >= length]
+
+
+def test_an_unseen_form_of_a_word_is_judged_like_the_rated_ones(spark):
+    rng = random.Random(5)
+    texts = {n: f"{prose(rng, 30)} {('grumbl', 'delight')[n % 2]}{n}" for n in range(200)}
+    ratings = spark.createDataFrame([(n, n % 2) for n in range(100)], "doc_id long, grade int")
+    docs = frame(spark, texts)
+    unseen = grade_documents(docs.where("doc_id >= 100"), fit_ordinal(docs, ratings, 2), min_grade=1)
+    assert by_id(unseen, "kept") == {n: (n % 2 == 1,) for n in range(100, 200)}
+
+
 def test_the_last_word_of_a_long_text_counts(spark):
     model = OrdinalModel(np.random.default_rng(2).normal(size=1 << 16), np.zeros(1))
     body = prose(random.Random(14), 100_000)
