@@ -5,6 +5,7 @@ see half a batch, a batch that stopped midway is simply written again, and a rep
 Each table must have one writer at a time.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from functools import reduce
@@ -21,7 +22,9 @@ from doorstep.operators.joins import lookup_join
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
-_BATCH = "_batch"
+# A snapshot rewrites smaller files even if they did not change, so that they do not pile up.
+MIN_SHARED_FILE_BYTES = 4 << 20
+_BATCH, _FILE, _FILE_BYTES = "_batch", "_file", "_file_bytes"
 _KEY_RANGES = 16
 _PREFIX_LENGTHS = range(1, 17)
 
@@ -53,13 +56,13 @@ class BatchLog:
             log.info("Stored batch %d of %s", batch_id, self.root)
         return self.read([batch_id])
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all complete ones."""
+    def read(self, batch_ids: Sequence[int] | None = None, more_files: Sequence[str] = ()) -> DataFrame:
+        """The rows of the given batches, by default of all complete ones, and of ``more_files`` with their schema."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             raise FileNotFoundError(f"No batch has been stored in {self.root}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*map(self.folder, batch_ids))
+        rows = reader.parquet(*map(self.folder, batch_ids), *more_files)
         self._schema = rows.schema
         return rows
 
@@ -71,11 +74,13 @@ class KeyedTable:
     """A table with one row per key, where a batch stores only the rows that it changes.
 
     Reading lays the changes over the newest snapshot, and a snapshot is taken every ``snapshot_every``
-    batches. Every file is sorted by key, so a lookup skips the row groups and pages of other keys. Nothing is
+    batches. It rewrites only the files that hold a changed key, and shares the others with the snapshot before
+    it. Every file is sorted by key, so a lookup skips the row groups and pages of other keys. Nothing is
     removed here; ``superseded`` lists what can be expired.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], snapshot_every: int = 32):
+        self._spark, self._root = spark, root
         self.keys = list(keys)
         self.changes = BatchLog(spark, f"{root}/changes")
         self._snapshots = BatchLog(spark, f"{root}/snapshots")
@@ -88,25 +93,20 @@ class KeyedTable:
             raise ValueError(f"Batch {batch_id} comes after batch {stored_ids[-1]}; ids must ascend")
         stored = self.changes.append(rows.sortWithinPartitions(self.keys), batch_id)
         last_snapshot = max(self._snapshots.batch_ids(), default=-1)
-        if sum(last_snapshot < earlier < batch_id for earlier in stored_ids) + 1 >= self._snapshot_every:
-            self._snapshots.append(self.read(before=batch_id + 1).orderBy(self.keys), batch_id)
+        if sum(last_snapshot < n <= batch_id for n in {*stored_ids, batch_id}) >= self._snapshot_every:
+            self._take_snapshot(batch_id)
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before a batch."""
-        base, later = self._versions(before)
-        if not later:
-            return _live(base)
-        changed = union_all(later)
-        untouched = lookup_join(base, changed.select(self.keys), self.keys, "left_anti")
-        return _live(union_all([untouched, self._newest(changed) if len(later) > 1 else changed]))
+        return self._overlay(*self._versions(before)).drop(DELETED)
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of ``read`` that match ``wanted``: distinct values of the first key, or of the first few."""
         base, later = self._versions(before)
         near = union_all([base, *later]).where(in_ranges_of(wanted, self.keys[0]))
         found = lookup_join(near, wanted, wanted.columns, "left_semi")
-        return _live(self._newest(found) if later else found)
+        return _live(self._newest(found) if later else found).drop(DELETED)
 
     def accumulate(self, rows: DataFrame, merged: Sequence[Column], batch_id: int) -> DataFrame:
         """Upsert the aggregates ``merged`` over ``rows`` and the earlier row of each of their keys."""
@@ -115,18 +115,59 @@ class KeyedTable:
         return self.upsert(rows.groupBy(self.keys).agg(*merged), batch_id)
 
     def superseded(self) -> list[str]:
-        """The folders that no reader since the last but one snapshot needs."""
+        """What no reader since the last but one snapshot needs: whole folders, and files of those partly shared."""
         kept_from = [-1, -1, *self._snapshots.batch_ids()][-2]
-        return [part.folder(n) for part in (self.changes, self._snapshots) for n in part.batch_ids(before=kept_from)]
+        shared, unused = set(self._shared_paths(kept_from)), []
+        for part in (self.changes, self._snapshots):
+            for folder in map(part.folder, part.batch_ids(before=kept_from)):
+                files = {f"{folder}/{name}" for name in folders.list_names(self._spark, folder)}
+                unused += sorted(files - shared) if files & shared else [folder]
+        return unused
+
+    def _take_snapshot(self, batch_id: int) -> None:
+        """List the files to share, then write all other rows. After a stop in between, the stored list holds."""
+        base, later = self._versions(before=batch_id + 1)
+        located = base.withColumns(
+            {_FILE: F.substring_index("_metadata.file_path", "/", -3), _FILE_BYTES: F.col("_metadata.file_size")}
+        )
+        if not folders.exists(self._spark, self._listing(batch_id)):
+            large = located.where(F.col(_FILE_BYTES) >= MIN_SHARED_FILE_BYTES)
+            changed = union_all([base.limit(0), *later]).select(self.keys)
+            touched = lookup_join(large, changed, self.keys, "left_semi")
+            intact = large.select(_FILE).distinct().subtract(touched.select(_FILE).distinct())
+            folders.write_text(self._spark, self._listing(batch_id), json.dumps([file for (file,) in intact.collect()]))
+        rewritten = located.where(~F.col(_FILE).isin(self._shared_files(batch_id))).drop(_FILE, _FILE_BYTES)
+        self._snapshots.append(self._overlay(rewritten, later).orderBy(self.keys), batch_id)
+
+    def _listing(self, snapshot_id: int) -> str:
+        return f"{self._snapshots.root}/_shared/{snapshot_id}"
+
+    def _shared_files(self, snapshot_id: int) -> list[str]:
+        """The earlier files that are part of a snapshot, relative to the root so that the table can be moved."""
+        listing = self._listing(snapshot_id)
+        return json.loads(folders.read_text(self._spark, listing)) if folders.exists(self._spark, listing) else []
+
+    def _shared_paths(self, snapshot_id: int) -> list[str]:
+        return [f"{self._root}/{file}" for file in self._shared_files(snapshot_id)]
 
     def _versions(self, before: int | None) -> tuple[DataFrame, list[DataFrame]]:
         """The newest snapshot, or else the first batch, and the batches after it."""
         batch_ids, snapshot_ids = self.changes.batch_ids(before), self._snapshots.batch_ids(before)
         base_ids = snapshot_ids[-1:] or batch_ids[:1]
-        base = (self._snapshots if snapshot_ids else self.changes).read(base_ids)
+        if snapshot_ids:
+            base = self._snapshots.read(base_ids, self._shared_paths(snapshot_ids[-1]))
+        else:
+            base = self.changes.read(base_ids)
         later = [self.changes.read([n]).withColumn(_BATCH, F.lit(n)) for n in batch_ids if n > base_ids[0]]
         return base.withColumn(_BATCH, F.lit(base_ids[0])), later
 
+    def _overlay(self, base: DataFrame, later: list[DataFrame]) -> DataFrame:
+        if not later:
+            return _live(base)
+        changed = union_all(later)
+        untouched = lookup_join(base, changed.select(self.keys), self.keys, "left_anti")
+        return _live(union_all([untouched, self._newest(changed) if len(later) > 1 else changed]))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_rows(versions, self.keys, F.col(_BATCH))
 
@@ -149,4 +190,4 @@ def in_ranges_of(wanted: DataFrame, name: str) -> Column:
 def _live(rows: DataFrame) -> DataFrame:
     if DELETED in rows.columns:
         rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-    return rows.drop(DELETED, _BATCH)
+    return rows.drop(_BATCH)

@@ -21,11 +21,20 @@ from tests.compare import rows
 from tests.faults import stopping_before
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
+@pytest.fixture
+def sharing_small_files(monkeypatch):
+    monkeypatch.setattr("doorstep.sinks.batches.MIN_SHARED_FILE_BYTES", 0)
+
+
+@pytest.mark.parametrize(("snapshot_every", "min_shared_bytes"), [(4, 1 << 20), (1, 0)])
+def test_a_keyed_table_follows_a_dictionary_through_snapshots(
+    spark, tmp_path, monkeypatch, snapshot_every, min_shared_bytes
+):
+    monkeypatch.setattr("doorstep.sinks.batches.MIN_SHARED_FILE_BYTES", min_shared_bytes)
     batches = [{"a": 1, "b": 1, None: 1}, {"a": None, "c": 2}, {None: 3}, {}, {"a": 5, "b": None}, {"c": 6, "x": None}]
     states = [{}]
     for batch_id, batch in enumerate(batches):
-        table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=4)
+        table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every)
         changes = spark.createDataFrame(list(batch.items()), "key string, value int").coalesce(1)
         table.upsert(changes.withColumn(DELETED, F.isnull("value")), batch_id)
         states.append({key: value for key, value in (states[-1] | batch).items() if value})
@@ -56,6 +65,30 @@ def test_superseded_folders_are_not_needed_for_reading(spark, tmp_path):
     assert len(expired) == 2 and not any(folder in file for folder in expired for file in needed)
 
 
+def test_a_snapshot_rewrites_only_the_files_with_a_changed_key(spark, tmp_path, sharing_small_files):
+    root = tmp_path / "a table"
+    table = KeyedTable(spark, str(root), ["id"], snapshot_every=2)
+    table.upsert(spark.range(0, 1000, numPartitions=10).withColumn("value", F.lit("old")), 0)
+    changes = spark.createDataFrame([(250, "new"), (5000, "new")], "id long, value string")
+    with stopping_before("snapshots"):
+        table.upsert(changes, 1)
+    table.upsert(changes, 1)
+
+    assert rows(spark.read.parquet(f"{root}/snapshots/batch-*"), "id") == [(n,) for n in [*range(200, 300), 5000]]
+    expected = dict.fromkeys(range(1000), "old") | {250: "new", 5000: "new"}
+    assert rows(KeyedTable(spark, str(root), ["id"]).read()) == sorted(expected.items())
+
+
+def test_files_that_a_snapshot_shares_are_not_superseded(spark, tmp_path, sharing_small_files):
+    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=1)
+    for batch_id, changes in enumerate([spark.range(0, 30, numPartitions=3), spark.range(1), spark.range(10, 11)]):
+        table.upsert(changes, batch_id)
+    expired = table.superseded()
+    needed = [*table.read().inputFiles(), *table.read(before=2).inputFiles()]
+    assert not any(path in file for path in expired for file in needed)
+    assert sum(path.endswith(".parquet") for path in expired) == 1 and table.read().count() == 30
+
+
 def test_batch_ids_must_ascend(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(1), 5)
