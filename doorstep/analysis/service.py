@@ -21,19 +21,23 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
 
     ``grouping_level`` adds 4 where merchant is rolled up, 2 for region and 1 for month, which tells a
     subtotal from a null value. Routes are counted per level, because one route serves many cells. So trips
-    are first reduced to one row per route and finest cell, and only those rows are repeated for the levels.
+    are first reduced to one row per route, region and month, with and without the merchant. A route's few rows
+    of either kind then meet in one task, which derives the coarser levels from them without shuffling the repeats.
     """
     dimensions = ["merchant", "region", "year_month"]
+    finest, level = [*dimensions, "route_id"], F.col("grouping_level")
     cells = (
         fact.withColumn("year_month", F.trunc("date_key", "month"))
-        .groupBy(*dimensions, "route_id")
-        .agg(*measures.tally_trips())
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
-            *measures.merge_tallies(),
-            F.count_distinct("route_id").alias("routes"),
-        )
+        .groupingSets([finest, finest[1:]], *finest)
+        .agg((4 * F.grouping("merchant")).cast("int").alias("grouping_level"), *measures.tally_trips())
+        .repartition("merchant", "route_id")
+        .withColumn("grouping_level", F.explode(F.sequence(level, level + 3)))
+        .withColumn("region", F.when(level.bitwiseAND(2) == 0, F.col("region")))
+        .withColumn("year_month", F.when(level.bitwiseAND(1) == 0, F.col("year_month")))
+        .groupBy(level, *finest)
+        .agg(*measures.merge_tallies())
+        .groupBy(level, *dimensions)
+        .agg(*measures.merge_tallies(), F.count("route_id").alias("routes"))
     )
     return cells.withColumn("year_month", year_month(F.col("year_month"))).select(
         "grouping_level",

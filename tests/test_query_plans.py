@@ -36,6 +36,11 @@ def test_the_trips_are_scanned_once(plan, name):
     assert plan(name).count("ReadSchema") == 1
 
 
+def test_the_cube_does_not_shuffle_a_route_once_per_level(plan):
+    shuffles = [line for line in plan("kpi_cube").splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 3 and not any("grouping_level" in line and "route_id" in line for line in shuffles)
+
+
 def test_only_the_needed_columns_are_read(plan):
     assert re.findall(r"ReadSchema: (.*)", plan("status_breakdown")) == ["struct<estado:string>"]
     assert "Expand" not in plan("merchant_comparison") and "idruta" not in plan("merchant_comparison")
