@@ -15,6 +15,8 @@ HUB_DAY = ["hub", "route_day"]
 
 STOPS_PER_STRETCH = 32_768
 MAX_BROADCAST_LOCALITIES = 100_000
+# A lost executor costs a fit at most so many iterations.
+ITERATIONS_PER_CHECKPOINT = 4
 
 
 def route_scorecard(trips: DataFrame) -> DataFrame:
@@ -121,11 +123,13 @@ def adjusted_vehicle_failure(trips: DataFrame, iterations: int = 10, prior: floa
         factors = fitted.select(key, "failure_factor")
         if localities > MAX_BROADCAST_LOCALITIES:
             return lookup_join(cells, materialize(factors), [key], "inner")
-        # No vehicle has more cells than there are localities, so one shuffle by vehicle serves every step.
+        # No vehicle has more cells than there are localities, so one shuffle serves every step up to a checkpoint.
         by_vehicle = cells.where(present("vehicle", "locality")).repartition("vehicle")
         return by_vehicle.join(F.broadcast(factors) if key == "locality" else factors.hint("shuffle_hash"), key)
 
     vehicles = fit("vehicle", cells.withColumn("failure_factor", F.lit(1.0)))
-    for _ in range(iterations - 1):
+    for done in range(1, iterations):
+        if done % ITERATIONS_PER_CHECKPOINT == 0:
+            vehicles = materialize(vehicles)
         vehicles = fit("vehicle", weigh("locality", fit("locality", weigh("vehicle", vehicles))))
     return vehicles
