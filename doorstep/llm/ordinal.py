@@ -5,8 +5,10 @@ P(grade > g) = sigmoid(score - thresholds[g]), as in McCullagh, "Regression Mode
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from doorstep.llm.arrays import as_lists, as_structs, mix, owners_of, run_heads
+from doorstep.llm.arrays import as_lists, as_structs, mix, run_heads
 from doorstep.llm.corpus import annotate, labelled_sample
 from doorstep.llm.words import ASCII_NON_ALPHANUMERIC, Texts, Words, byte_class
 
@@ -26,6 +28,7 @@ _DAMPED_FROM = 0.01
 # Through their first bytes, the forms of a word share what is learned about any of them.
 STEM_BYTES = (3, 5, 7)
 _FULL_STEP_EVERY = 10
+_CELLS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,33 @@ class OrdinalModel:
         return _sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
 
 
+class _Cells(NamedTuple):
+    """A sparse matrix of documents by terms. Products go slice by slice, so they take little memory of their own."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def by_row(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of values, weighted by term."""
+        sums = (np.bincount(rows, values * weights[terms], self.shape[0]) for rows, terms, values in self._slices())
+        return sum(sums, np.zeros(self.shape[0]))
+
+    def by_term(self, weights: np.ndarray) -> np.ndarray:
+        """Each term's sum of values, weighted by row."""
+        sums = (np.bincount(terms, values * weights[rows], self.shape[1]) for rows, terms, values in self._slices())
+        return sum(sums, np.zeros(self.shape[1]))
+
+    def of_terms(self, chosen: np.ndarray) -> "_Cells":
+        kept = chosen[self.terms]
+        return _Cells(self.rows[kept], self.terms[kept], self.values[kept], self.shape)
+
+    def _slices(self) -> Iterator[list[np.ndarray]]:
+        for start in range(0, len(self.rows), _CELLS_AT_ONCE):
+            yield [column[start : start + _CELLS_AT_ONCE] for column in (self.rows, self.terms, self.values)]
+
+
 def fit_ordinal(
     docs: DataFrame,
     ratings: DataFrame,
@@ -57,13 +87,9 @@ def fit_ordinal(
     """
     rated = labelled_sample(docs, ratings.where(ratings["grade"].between(0, grades - 1)), "grade", max_training_rows)
     sample = annotate(rated, partial(_term_lists, buckets), "terms array<int>, values array<float>")
-    sample = sample.drop("text").toArrow().sort_by("doc_id")
-
-    rows, values = owners_of(pc.list_value_length(sample["terms"]).to_numpy()), pc.list_flatten(sample["values"])
-    seen, terms = np.unique(pc.list_flatten(sample["terms"]).to_numpy(), return_inverse=True)
-    grade = sample["label"].to_numpy().astype(np.int64)
+    cells, seen, grade = _examples(sample.drop("text").toArrow().sort_by("doc_id"), buckets)
     weights = np.zeros(buckets, np.float32)
-    weights[seen], thresholds = _maximise(rows, terms, values.to_numpy(), grade, grades, lasso, ridge, steps)
+    weights[seen], thresholds = _maximise(cells, grade, grades, lasso, ridge, steps)
     return OrdinalModel(weights, thresholds)
 
 
@@ -124,25 +150,28 @@ def _grade(shared: Broadcast, min_grade: int, min_probability: float, texts: pa.
     return as_structs(score=scores, expected_grade=expected, tail_probability=tail, kept=tail >= min_probability)
 
 
+def _examples(sample: pa.Table, buckets: int) -> tuple[_Cells, np.ndarray, np.ndarray]:
+    """The sample's matrix over only the buckets that it uses, which of all buckets those are, and its grades."""
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), pc.list_value_length(sample["terms"]).to_numpy())
+    terms, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "values"))
+    seen = np.zeros(buckets, dtype=bool)
+    seen[terms] = True
+    numbers = np.cumsum(seen, dtype=np.int32) - 1
+    cells = _Cells(rows, numbers[terms], values, (len(sample), int(seen.sum())))
+    return cells, seen, sample["label"].to_numpy().astype(np.int64)
+
+
 def _maximise(
-    rows: np.ndarray,
-    terms: np.ndarray,
-    values: np.ndarray,
-    grade: np.ndarray,
-    grades: int,
-    lasso: float,
-    ridge: float,
-    steps: int,
+    cells: _Cells, grade: np.ndarray, grades: int, lasso: float, ridge: float, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds. Each parameter's step is the inverse of a bound on the present curvature along it.
 
     The lasso holds most weights at 0. So only a full step looks at every term, and those up to the next full step
     look at the terms that it left with a weight.
     """
-    width, size = terms.max(initial=-1) + 1, len(grade)
+    size, width = cells.shape
     shares = np.cumsum(np.bincount(grade, minlength=grades) + 1)[:-1] / (size + grades)
-    reach = 1 + np.bincount(rows, values, size)
-    every_cell = rows, terms, values
+    reach = 1 + cells.by_row(np.ones(width))
     point = ahead = np.concatenate([np.zeros(width), np.log(shares / (1 - shares))])
 
     def to_thresholds(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
@@ -151,17 +180,17 @@ def _maximise(
     for step in range(steps):
         is_full = step % _FULL_STEP_EVERY == 0
         if is_full:
-            rows, terms, values = every_cell
-        scores = np.bincount(rows, values * ahead[terms], size)
+            active = cells
+        scores = active.by_row(ahead)
         cuts = np.concatenate([[-np.inf], ahead[width:], [np.inf]])
         below, above = _sigmoid(cuts[grade] - scores), _sigmoid(scores - cuts[grade + 1])
         squeeze = 1 / np.expm1(np.clip(np.diff(cuts), 1e-3, 50))[grade]
         if is_full:
             bend = reach * (below * (1 - below) + above * (1 - above) + 0.001)
-            curvature = np.bincount(terms, values * bend[rows], width) + ridge
+            curvature = cells.by_term(bend) + ridge
         stiffness = bend + 2 * squeeze * (1 + squeeze)
 
-        slope = np.bincount(terms, values * (above - below)[rows], width) + ridge * ahead[:width]
+        slope = active.by_term(above - below) + ridge * ahead[:width]
         weights = ahead[:width] - slope / curvature
         weights = np.sign(weights) * np.maximum(np.abs(weights) - lasso / curvature, 0)
         pull = to_thresholds(below + squeeze, -above - squeeze)
@@ -169,6 +198,5 @@ def _maximise(
         reached = np.concatenate([weights, np.maximum.accumulate(moved)])
         point, ahead = reached, reached + step / (step + 3) * (reached - point)
         if is_full:
-            weighted = (ahead != 0)[terms]
-            rows, terms, values = (column[weighted] for column in every_cell)
+            active = cells.of_terms(ahead != 0)
     return point[:width], point[width:]
