@@ -16,7 +16,7 @@ from doorstep.llm.corpus import annotate, ids_and_texts, join_ids, map_blocks, s
 from doorstep.llm.edit_distance import MAX_EDITS, within_edits
 from doorstep.llm.exchange import Records, combine_routes, group_numbers, regroup, shard_count
 from doorstep.llm.linking import Limits, link_classes
-from doorstep.llm.segments import by_finer_segments, probe_plan, segment_keys, useful_buckets
+from doorstep.llm.segments import allowed_edits, by_finer_segments, probe_plan, segment_keys, useful_buckets
 from doorstep.llm.words import digests, has_words
 from doorstep.operators.joins import lookup_join
 
@@ -29,8 +29,9 @@ def repeated_lines(
 ) -> DataFrame:
     """For each document that has any: the sorted numbers, from 0, of the lines to be ``removed``.
 
-    Lines end at ``\\n``. Two are linked if they are equal, or if both have at least ``min_length`` code points and
-    are at most ``max_edits`` apart; in shorter lines a few edits change the meaning. A class is what links connect.
+    Lines end at ``\\n``. Two are linked if they are at most ``max_edits`` apart and both have at least
+    ``min_length`` code points. Below that, where an edit changes more of the meaning, the allowance shrinks in
+    proportion to the shorter line: by default one edit from 15 on, and none under 15. A class is what links connect.
     Of a class with at least ``min_count`` occurrences in the corpus only the first stays, by id and line number.
 
     ``docs`` must be ``corpus.identified``; other columns are ignored. Blank lines always stay, and a null or empty
@@ -46,7 +47,7 @@ def repeated_lines(
     # From here on, only the few lines that repeat or share a segment are shuffled.
     repeated = lines.groupBy("tag").count().where(F.col("count") > 1).select("tag")
     suspects = store(lines.join(repeated.union(members.select("tag")), "tag", "left_semi"))
-    classes = _line_classes(docs, suspects, members, max_edits, limits)
+    classes = _line_classes(docs, suspects, members, max_edits, min_length, limits)
     placed = lookup_join(suspects, classes.where(F.col("occurrences") >= min_count), ["tag", "tail"], "inner")
     later = placed.where(F.struct("doc_id", "line") != F.col("keeper"))
     return store(later.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
@@ -78,7 +79,9 @@ def _bucket_members(docs: DataFrame, lines: int, max_edits: int, min_length: int
     return useful_buckets(met)
 
 
-def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edits: int, limits: Limits) -> DataFrame:
+def _line_classes(
+    docs: DataFrame, lines: DataFrame, members: DataFrame, max_edits: int, min_length: int, limits: Limits
+) -> DataFrame:
     """For each distinct one of ``lines``: the ``occurrences`` and the ``keeper`` of its class."""
     first = F.min(F.struct("doc_id", "line")).alias("first")
     notable = lines.groupBy("tag", "tail").agg(F.count("*").alias("count"), first)
@@ -89,13 +92,24 @@ def _line_classes(docs: DataFrame, lines: DataFrame, members: DataFrame, max_edi
     sources = join_ids(docs, wanted.select("doc_id"), "left_semi").join(wanted, "doc_id")
     texts = store(map_blocks(sources, _wanted_lines, "node string, tag long, text string"))
     refine = partial(by_finer_segments, max_edits, limits.crowd)
-    linked = link_classes(members, texts, partial(within_edits, max_edits), refine, limits)
+    linked = link_classes(members, texts, partial(_close_lines, max_edits, min_length), refine, limits)
 
     labelled = store(notable.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
     totals = labelled.groupBy("component").agg(F.sum("count").alias("occurrences"), F.min("first").alias("keeper"))
     return lookup_join(labelled, totals, ["component"], "inner").select("tag", "tail", "occurrences", "keeper")
 
 
+def _close_lines(max_edits: int, min_length: int, lines: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether the lines of each pair are within the ``allowed_edits`` of the shorter one."""
+    lengths = pc.utf8_length(lines).to_numpy()
+    allowed = allowed_edits(np.minimum(lengths[left], lengths[right]), max_edits, min_length)
+    close = np.zeros(len(left), dtype=bool)
+    for edits in np.unique(allowed).tolist():
+        pairs = allowed == edits
+        close[pairs] = within_edits(edits, lines, left[pairs], right[pairs])
+    return close
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lines of all texts, and the offsets of the texts in them."""
     filled = pc.fill_null(pc.binary_length(texts), 0).to_numpy() > 0

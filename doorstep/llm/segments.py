@@ -35,16 +35,24 @@ def probe_plan(max_edits: int) -> Iterator[tuple[int, int, int]]:
                 yield shorter, segment, shift
 
 
+def allowed_edits(length: np.ndarray, max_edits: int, min_length: int) -> np.ndarray:
+    """The edits that a line may be from one at least as long: all from ``min_length`` on, below it in proportion."""
+    return np.where(length >= min_length, max_edits, length * max_edits // max(min_length, 1))
+
+
 def segment_keys(lines: pa.Array, max_edits: int, min_length: int) -> tuple[np.ndarray, ...]:
     """The lines' own segments and their probes, keyed by indexed length, segment number and content.
 
+    An indexed line has one segment more than its ``allowed_edits``, and none if it is too short for any edit.
     Returns for each its line, its key, whether it is an own segment, and its start and end in the line.
     """
     points, offsets = code_points(lines)
-    shorter, segment, shift = np.array(list(probe_plan(max_edits))).T
+    plan = [(edits, *probe) for edits in (*range(1, max_edits), max_edits) for probe in probe_plan(edits)]
+    edits, shorter, segment, shift = np.array(plan).T
     length = np.diff(offsets)[:, None] - shorter
-    start, end = (shift + length * part // (max_edits + 1) for part in (segment, segment + 1))
-    line, probe = possible = np.nonzero((length >= min_length) & (start >= 0) & (end <= length + shorter))
+    start, end = (shift + length * part // (edits + 1) for part in (segment, segment + 1))
+    applies = (length >= 0) & (allowed_edits(length, max_edits, min_length) == edits)
+    line, probe = possible = np.nonzero(applies & (start >= 0) & (end <= length + shorter))
     content = _substring_hashes(points, offsets[line] + start[possible], offsets[line] + end[possible])
     key = mix(content, length[possible] * (max_edits + 1) + segment[probe]).view(np.int64)
     return line, key, ((shorter == 0) & (shift == 0))[probe], start[possible], end[possible]

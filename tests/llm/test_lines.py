@@ -32,7 +32,7 @@ def brute_force(texts, max_edits, min_length, min_count):
     split = {doc_id: text.split("\n") if text else [] for doc_id, text in sorted(texts.items())}
     filled = [line for lines in split.values() for line in lines if words_of(line)]
     classes = smallest_reachable(
-        list(set(filled)), lambda a, b: min(len(a), len(b)) >= min_length and is_within(a, b, max_edits)
+        list(set(filled)), lambda a, b: is_within(a, b, min(len(a), len(b), min_length) * max_edits // min_length)
     )
     sizes, seen, result = Counter(map(classes.get, filled)), set(), {}
     for doc_id, lines in split.items():
@@ -68,6 +68,14 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, small_blocks, m
     assert by_id(result, "n_lines", "n_removed", "text") == brute_force(texts, **options)
 
 
+def test_a_line_may_differ_by_one_edit_from_15_code_points_and_by_two_from_30(spark):
+    linked = [("a" * 29, "a" * 30), ("é" * 15, "é" * 7 + "x" + "é" * 7), ("b" * 30, "b" * 32), ("c" * 5, "c" * 5)]
+    apart = [("d" * 29, "d" * 31), ("ñ" * 14, "ñ" * 15), ("e" * 20, "e" * 18 + "xy")]
+    texts = dict(enumerate(map("\n".join, linked + apart)))
+    expected = [(1,)] * len(linked) + [(0,)] * len(apart)
+    assert by_id(deduplicate_lines(frame(spark, texts)), "n_removed") == dict(enumerate(expected))
+
+
 def test_more_edits_than_a_line_has_characters_are_refused(spark):
     with pytest.raises(ValueError, match="max_edits"):
         deduplicate_lines(frame(spark, {}), max_edits=5, min_length=5)
