@@ -16,7 +16,7 @@ from doorstep.functions.outcomes import is_completed, route_day, stop_number
 from doorstep.functions.text import plate_key
 from doorstep.functions.times import elapsed_minutes
 from doorstep.models import store
-from doorstep.models.effects import apply_effects, fit_effects, magnitude, traits
+from doorstep.models.effects import HASH_SLOTS, apply_effects, fit_effects, magnitude, traits
 from doorstep.operators.columns import literal_name, present
 
 PENALTY = 20.0
@@ -24,7 +24,7 @@ PENALTY = 20.0
 FULL_WEIGHT_UP_TO = 0.7
 
 
-def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
+def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str, hash_slots: int = HASH_SLOTS) -> DataFrame:
     """Train on the deliveries that left before ``cutoff``, store the model, and score the later ones with it."""
     deliveries = trips.where(is_completed()).withColumns(
         {
@@ -34,8 +34,8 @@ def predict_arrival_time(trips: DataFrame, cutoff: date, model_dir: str) -> Data
     )
     log_pace = F.asinh("actual_minutes") - F.asinh("planned_minutes")
     weight = FULL_WEIGHT_UP_TO / F.greatest(F.abs(log_pace), F.lit(FULL_WEIGHT_UP_TO))
-    history = deliveries.where(route_day() < cutoff)
-    fit_effects(history, _traits(), log_pace, LinearRegression(solver="l-bfgs"), PENALTY, (0.0,), model_dir, weight)
+    history, estimator = deliveries.where(route_day() < cutoff), LinearRegression(solver="l-bfgs")
+    fit_effects(history, _traits(), log_pace, estimator, PENALTY, (0.0,), model_dir, weight, hash_slots)
 
     later = deliveries.where((route_day() >= cutoff) & present("planned_minutes", "actual_minutes"))
     shown = ["row_id", "planned_minutes", "actual_minutes", "predicted_minutes"]

@@ -18,10 +18,10 @@ from doorstep.operators.columns import present
 from doorstep.scratch import materialize
 from doorstep.sinks.warehouse import Warehouse
 
-# The size of a model. Raise it where there are tens of thousands of vehicles and merchants.
-HASH_SLOTS = 2**16
+# The size of a model. Of n distinct traits, a share of about n / HASH_SLOTS has its effect in common with another.
+HASH_SLOTS = 2**20
 # A fit ends when its last steps together improve the loss by less than this share. Running out of steps is recorded.
-TOLERANCE = 2e-3
+TOLERANCE = 1e-4
 MAX_ITERATIONS = 500
 
 

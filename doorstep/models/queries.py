@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.layers.queries import silver_returns, silver_trips
 from doorstep.models import arrival, comments, demand, risk, segments, store
+from doorstep.models.effects import HASH_SLOTS
 from doorstep.scratch import scratch_folder
 
 # The first day that is held out from learning.
@@ -16,25 +17,37 @@ CUTOFF = date(2026, 1, 19)
 
 
 def predict_failed_delivery(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    model_dir: str | None = None,
+    hash_slots: int = HASH_SLOTS,
 ) -> DataFrame:
     """The chance that each later delivery attempt fails, from what is known at dispatch."""
-    return risk.predict_failed_delivery(silver_trips(spark, data_dir), cutoff, _folder(spark, model_dir))
+    return risk.predict_failed_delivery(silver_trips(spark, data_dir), cutoff, _folder(spark, model_dir), hash_slots)
 
 
 def predict_package_return(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    model_dir: str | None = None,
+    hash_slots: int = HASH_SLOTS,
 ) -> DataFrame:
     """The chance that each later package comes back, from its first delivery attempt."""
     trips, returns = silver_trips(spark, data_dir), silver_returns(spark, data_dir)
-    return risk.predict_package_return(trips, returns, cutoff, _folder(spark, model_dir))
+    return risk.predict_package_return(trips, returns, cutoff, _folder(spark, model_dir), hash_slots)
 
 
 def predict_arrival_time(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    model_dir: str | None = None,
+    hash_slots: int = HASH_SLOTS,
 ) -> DataFrame:
     """The minutes from departure to each later delivery: planned, actual and predicted."""
-    return arrival.predict_arrival_time(silver_trips(spark, data_dir), cutoff, _folder(spark, model_dir))
+    return arrival.predict_arrival_time(silver_trips(spark, data_dir), cutoff, _folder(spark, model_dir), hash_slots)
 
 
 def classify_failure_comments(

@@ -11,7 +11,7 @@ from doorstep.functions.outcomes import is_attempt, is_failed, route_day, stated
 from doorstep.functions.text import plate_key
 from doorstep.functions.times import date_key
 from doorstep.models import store
-from doorstep.models.effects import apply_effects, fit_effects, magnitude, traits
+from doorstep.models.effects import HASH_SLOTS, apply_effects, fit_effects, magnitude, traits
 from doorstep.operators.columns import literal_name, present
 from doorstep.scratch import materialize
 
@@ -19,10 +19,10 @@ PENALTY = 8.0
 RISK_LEVELS = 10_000
 
 
-def predict_failed_delivery(trips: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
+def predict_failed_delivery(trips: DataFrame, cutoff: date, model_dir: str, hash_slots: int = HASH_SLOTS) -> DataFrame:
     """Train on the attempts that left before ``cutoff``, store the model, and score the later ones with it."""
     attempts = trips.where(is_attempt()).withColumn("failed", is_failed().cast("int"))
-    _fit(attempts.where(route_day() < cutoff), _dispatch_traits(), "failed", model_dir)
+    _fit(attempts.where(route_day() < cutoff), _dispatch_traits(), "failed", model_dir, hash_slots)
     scored = score_failure_risk(attempts.where(route_day() >= cutoff), model_dir)
     return _reported(scored.select("row_id", "failed", "risk"), "failed", model_dir)
 
@@ -32,11 +32,13 @@ def score_failure_risk(trips: DataFrame, model_dir: str) -> DataFrame:
     return _score(trips, _dispatch_traits(), model_dir)
 
 
-def predict_package_return(trips: DataFrame, returns: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
+def predict_package_return(
+    trips: DataFrame, returns: DataFrame, cutoff: date, model_dir: str, hash_slots: int = HASH_SLOTS
+) -> DataFrame:
     """Train on the packages first attempted before ``cutoff``, store the model, and score the later ones."""
     labels = returns.select(F.col("label_id").alias("package_id"), F.lit(1).alias("returned")).distinct()
     packages = materialize(first_attempts(trips).join(labels, "package_id", "left").fillna({"returned": 0}))
-    _fit(packages.where(route_day() < cutoff), _package_traits(), "returned", model_dir)
+    _fit(packages.where(route_day() < cutoff), _package_traits(), "returned", model_dir, hash_slots)
     scored = score_return_risk(packages.where(route_day() >= cutoff), model_dir)
     return _reported(scored.select("package_id", "returned", "risk"), "returned", model_dir)
 
@@ -103,8 +105,9 @@ def _package_traits() -> Column:
     )
 
 
-def _fit(examples: DataFrame, described: Column, outcome: str, model_dir: str) -> None:
-    fit_effects(examples, described, F.col(outcome), LogisticRegression(), PENALTY, (0.0, 1.0), model_dir)
+def _fit(examples: DataFrame, described: Column, outcome: str, model_dir: str, hash_slots: int) -> None:
+    label = F.col(outcome)
+    fit_effects(examples, described, label, LogisticRegression(), PENALTY, (0.0, 1.0), model_dir, hash_slots=hash_slots)
 
 
 def _score(rows: DataFrame, described: Column, model_dir: str) -> DataFrame:

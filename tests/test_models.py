@@ -4,12 +4,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from doorstep.layers.queries import silver_returns, silver_trips
-from doorstep.models import arrival, comments, demand, queries, risk, segments
+from doorstep.models import arrival, comments, demand, effects, queries, risk, segments
 from doorstep.models.queries import CUTOFF
-from doorstep.models.store import read_report
+from doorstep.models.store import load_model, read_report
 from doorstep.scratch import materialize
 from doorstep.sinks.warehouse import Warehouse
 from tests.builders import trips_frame
@@ -81,6 +82,21 @@ def test_arrival_time(spark, trips, tmp_path):
     assert [row[3] for row in rows(again)] == pytest.approx(list(predicted))
 
 
+def test_few_vehicles_of_a_large_fleet_share_an_effect(spark, tmp_path):
+    fleet, described = spark.range(40_000, numPartitions=1), effects.traits(vehicle=F.col("id"))
+    effects.fit_effects(fleet, described, F.lit(0.0), LinearRegression(solver="l-bfgs"), 1.0, (0.0,), str(tmp_path))
+    slots = effects.apply_effects(fleet, described, str(tmp_path)).select("features").collect()
+    assert len({features.indices[0] for (features,) in slots}) >= 0.97 * 40_000
+
+
+@pytest.mark.parametrize(
+    "query", [queries.predict_failed_delivery, queries.predict_package_return, queries.predict_arrival_time]
+)
+def test_the_caller_chooses_the_size_of_a_model(spark, data_root, tmp_path, query):
+    query(spark, str(data_root / "sf0.001"), model_dir=str(tmp_path), hash_slots=64)
+    assert load_model(str(tmp_path)).stages[-1].numFeatures == 64
+
+
 def test_comment_accuracy(spark, trips, tmp_path):
     scores = rows(comments.classify_failure_comments(trips, CUTOFF, str(tmp_path)), "stated_cause", "predicted_cause")
     accuracy = np.mean([stated == predicted for stated, predicted in scores if stated])
