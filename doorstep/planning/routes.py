@@ -38,7 +38,8 @@ def optimize_route_stops(trips: DataFrame, stops_per_task: int = STOPS_PER_TASK)
     without a number, a planned time or a locality stays where it is.
 
     Localities trade side by side, in passes, until a pass saves a hub-day nothing more. One with more than
-    ``stops_per_task`` stops is dealt to several tasks, afresh in each pass, so any of its stops can meet any other.
+    ``stops_per_task`` stops is dealt to several tasks, differently in each pass. While such a locality has a miss,
+    its hub-day goes on until every two of the locality's stops have shared a task since the last trade.
     """
     stops = materialize(planned_stops(trips))
     area = empty_to_null(match_key(F.col("locality")))
@@ -49,17 +50,18 @@ def optimize_route_stops(trips: DataFrame, stops_per_task: int = STOPS_PER_TASK)
             "movable": present("stop_no", "planned_at") & area.isNotNull(),
             "opens": F.coalesce(parse_clock(F.col("slot_start")), F.lit(0)),
             "closes": F.coalesce(parse_clock(F.col("slot_end")), F.lit(MICROS_PER_DAY)),
+            "idle": F.lit(0),
             **{f"new_{name}": F.col(name) for name in PLACE},
         }
     )
     settled = []
     for turn in count():
         traded = materialize(_trade_once(plan, stops_per_task, turn))
-        improved = traded.where("traded").select(HUB_DAY).distinct()
-        settled.append(lookup_join(traded, improved, HUB_DAY, "left_anti"))
-        if improved.isEmpty():
+        unsettled = materialize(_unsettled_days(traded))
+        settled.append(lookup_join(traded, unsettled, HUB_DAY, "left_anti"))
+        if unsettled.isEmpty():
             break
-        plan = lookup_join(traded, improved, HUB_DAY, "left_semi").drop("traded")
+        plan = lookup_join(traded.drop("traded", "cycle", "idle"), unsettled, HUB_DAY, "inner")
 
     return union_all(settled).select(
         *stops.columns,
@@ -116,18 +118,38 @@ def _trade_once(plan: DataFrame, stops_per_task: int, turn: int) -> DataFrame:
     limits = loads.groupBy(HUB_DAY).agg(F.max("load").alias("limit"))
     room = ((F.col("limit") - F.col("load")) / F.col("stops")).alias("room")
     rooms = lookup_join(loads, limits, HUB_DAY).select(*route, room)
-    hands = plan.groupBy(_MARKET).agg(F.ceil(F.count("*") / stops_per_task).alias("hands"))
+    cycles = plan.groupBy(_MARKET).agg((2 * F.ceil(F.count("*") / stops_per_task) - 1).alias("cycle"))
 
-    dealt = lookup_join(lookup_join(plan, rooms, route), hands, _MARKET).withColumns(
+    dealt = lookup_join(lookup_join(plan, rooms, route), cycles, _MARKET).withColumns(
         {
-            "hand": F.pmod(F.xxhash64(F.lit(turn), "route_id", "stop_no"), "hands"),
+            "hand": _hand(turn),
             "clock": F.when(F.col("movable"), micros_of_day(F.col("new_planned_at"))).otherwise(-1),
             "size": _whole_volume(),
             "traded": F.lit(False),
         }
     )
     traded = dealt.groupBy(*_MARKET, "hand").applyInArrow(_replan, dealt.schema.toNullable())
-    return traded.select(*plan.columns, "traded")
+    return traded.select(*plan.columns, "traded", "cycle")
+
+
+def _hand(turn: int) -> Column:
+    """A stop's task within its locality. Any ``cycle`` turns in a row bring every two stops together.
+
+    Stops are hashed into half hands, which are paired as in a round-robin tournament: one stays put, and the
+    others move round a circle of ``cycle`` seats and join the half that sits opposite.
+    """
+    cycle = F.col("cycle")
+    half = F.pmod(F.xxhash64("route_id", "stop_no"), cycle + 1)
+    seat = F.pmod(half + turn, cycle)
+    return F.when(half == cycle, 0).otherwise(F.least(seat, cycle - seat))
+
+
+def _unsettled_days(traded: DataFrame) -> DataFrame:
+    """The hub-days in which a miss may yet find a partner, with their ``idle`` passes since the last trade."""
+    idle = F.when(F.max("traded"), 0).otherwise(F.max("idle") + 1)
+    needed = F.max(F.when(F.col("movable") & _misses_slot("new_planned_at"), F.col("cycle")).otherwise(0))
+    days = traded.groupBy(HUB_DAY).agg(idle.alias("idle"), needed.alias("needed"))
+    return days.where(F.col("idle") < F.col("needed")).drop("needed")
 
 
 def _whole_volume() -> Column:

@@ -142,6 +142,18 @@ def test_stops_of_a_large_locality_find_partners_across_tasks(spark):
     assert len(stops) == 6000 and sum(stop.new_misses_slot for stop in stops) <= 6
 
 
+def test_a_miss_finds_its_only_partner_in_whichever_task_that_is(spark):
+    trips = []
+    for n in range(6):
+        early, late = f"{2 * n:02d}", f"{2 * n + 1:02d}"
+        trips.append(stop("am", str(n), f"{early}:00", late, late))
+        # Every other partner misses its own slot too.
+        trips.append(stop("pm", str(n), f"{late}:00", early, late if n % 2 else early))
+    stops = optimize_route_stops(trips_frame(spark, trips), stops_per_task=4).collect()
+    assert_sound_plan(stops)
+    assert sum(stop.misses_slot for stop in stops) == 9 and sum(stop.new_misses_slot for stop in stops) == 0
+
+
 @pytest.mark.parametrize("stops_per_task", [3, 1000])
 def test_odd_stops_get_a_sound_plan_however_they_are_dealt(spark, tmp_path, stops_per_task):
     trips = silver_trips(spark, write_hostile_folder(tmp_path))
