@@ -16,6 +16,9 @@ from doorstep.functions.text import strip_text, title_text
 from doorstep.functions.times import coerce_timestamp, elapsed_days
 from doorstep.operators.columns import drop_columns, require_columns
 from doorstep.operators.duplicates import deduplicate, distinct_rows
+from doorstep.operators.joins import lookup_join
+from doorstep.operators.ordered import running_totals
+from doorstep.scratch import materialize
 from doorstep.sheets import RETURNS, STATUSES, TRIPS, Sheet
 from doorstep.sources.xlsx import MAX_SHEET_ROWS
 
@@ -78,14 +81,36 @@ def clean_names(bronze: DataFrame, sheet: Sheet) -> DataFrame:
 
 def with_row_id(bronze: DataFrame) -> DataFrame:
     """Give rows from files a ``row_id`` that grows with the file and then with the sheet row or CSV record."""
-    position = next((name for name in _POSITIONS if name in bronze.columns), None)
-    if "row_id" in bronze.columns or position is None:
+    position = _position_column(bronze)
+    if position is None:
         return bronze
     row_id = F.try_add(F.try_multiply("file_id", F.lit(_POSITIONS[position])), F.col(position) - 1)
     overflow = F.raise_error(F.format_string("file_id %d is too large to number its rows", "file_id"))
     return bronze.select(F.coalesce(row_id, overflow).alias("row_id"), "*")
 
 
+def with_small_file_ids(bronze: DataFrame) -> DataFrame:
+    """Prepare a whole load for ``with_row_id``, whatever its file ids are.
+
+    Ids such as timestamps leave no room for the position in a 64-bit ``row_id``. Each file then takes its rank
+    in the load as its id, which keeps the order.
+    """
+    position = _position_column(bronze)
+    if position is None:
+        return bronze
+    bound = 2**63 // _POSITIONS[position]
+    if bronze.where(~F.col("file_id").between(-bound, bound - 1)).isEmpty():
+        return bronze
+    ranks = running_totals(materialize(bronze.select("file_id").distinct()), [], ["file_id"], {"_rank": F.lit(1)})
+    ranked = lookup_join(bronze, materialize(ranks.select("file_id", "_rank")), ["file_id"])
+    return ranked.withColumn("file_id", F.col("_rank")).drop("_rank")
+
+
+def _position_column(bronze: DataFrame) -> str | None:
+    """The column that numbers the rows within their files, unless they have a ``row_id`` already."""
+    return None if "row_id" in bronze.columns else next((name for name in _POSITIONS if name in bronze.columns), None)
+
+
 # The rules are built once, because each costs many calls into the JVM and streams clean batch after batch.
 @cache
 def _trip_rules(date_formats: tuple[str, ...], strict: bool) -> dict[str, Column]:

@@ -128,6 +128,7 @@ def replace_silver(
 ) -> DataFrame:
     """``refine_silver`` for raw trips and returns from any source."""
     silver.check_bronze({TRIPS: raw_trips, RETURNS: raw_returns})
+    raw_trips, raw_returns = map(silver.with_small_file_ids, (raw_trips, raw_returns))
     if strict:
         quality.volume_validation(raw_trips, strict=True)
 

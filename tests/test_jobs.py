@@ -189,6 +189,16 @@ def test_workbooks_extracts_and_the_stream_give_the_same_gold(spark, tmp_path):
     assert gold_of("batch") == gold_of("extracts") == gold_of("stream")
 
 
+def test_extracts_keep_their_load_order_whatever_their_file_ids(spark, tmp_path):
+    files = {2**63 - 1: ["A"], -(2**63): ["F", "E"], 2**32: ["C", "B", "F"], 7: ["D"]}
+    contents = [csv_bytes(sheet_grid(TRIPS, [TRIP | {"merchant": name} for name in names])) for names in files.values()]
+    archive = file_table(contents).drop_columns(["file_id", "sheet_name"])
+    archive = archive.append_column("file_id", [list(files)]).append_column("sheet_name", [[TRIPS.name] * 4])
+    source = land(archive, tmp_path / "extracts.parquet")
+    kpis = refresh_from_extracts(spark, source, str(tmp_path / "warehouse"), str(tmp_path / "exports"), RUN_TS)
+    assert rows(kpis, "vehicle", "merchants") == [("AB12CD", "F, E, D, C, B, A")]
+
+
 def test_gold_can_be_published_from_the_folder_of_a_stream(spark, tmp_path):
     job = WorkbookIngest(spark, str(tmp_path / "job"))
     job.start(write_files(tmp_path / "in", FILES), state_partitions=1).awaitTermination()
