@@ -22,22 +22,32 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
     ``grouping_level`` adds 4 where merchant is rolled up, 2 for region and 1 for month, which tells a
     subtotal from a null value. Routes are counted per level, because one route serves many cells. So trips
     are first reduced to one row per route, region and month, with and without the merchant. A route's few rows
-    of either kind then meet in one task, which derives the coarser levels from them without shuffling the repeats.
+    of either kind then meet in one task, where the first of them in each cell counts the route. From there on routes
+    add up like any tally, so no task keeps a total per route and level.
     """
     dimensions = ["merchant", "region", "year_month"]
     finest, level = [*dimensions, "route_id"], F.col("grouping_level")
+    route = ["merchant", "route_id", "grouping_level"]
+    by_region, by_month = (Window.partitionBy(route).orderBy(name) for name in ("region", "year_month"))
+    # Whether a row counts its route if nothing more is rolled up, or the month, the region or both.
+    counts_route = F.array(
+        F.lit(True),
+        F.row_number().over(by_region) == F.rank().over(by_region),
+        F.row_number().over(by_month) == F.rank().over(by_month),
+        F.row_number().over(by_region) == 1,
+    )
+    routes = F.count_if(present("route_id") & F.col("counts_route")[level % 4]).alias("routes")
     cells = (
         fact.withColumn("year_month", F.trunc("date_key", "month"))
         .groupingSets([finest, finest[1:]], *finest)
         .agg((4 * F.grouping("merchant")).cast("int").alias("grouping_level"), *measures.tally_trips())
         .repartition("merchant", "route_id")
+        .withColumn("counts_route", counts_route)
         .withColumn("grouping_level", F.explode(F.sequence(level, level + 3)))
         .withColumn("region", F.when(level.bitwiseAND(2) == 0, F.col("region")))
         .withColumn("year_month", F.when(level.bitwiseAND(1) == 0, F.col("year_month")))
-        .groupBy(level, *finest)
-        .agg(*measures.merge_tallies())
         .groupBy(level, *dimensions)
-        .agg(*measures.merge_tallies(), F.count("route_id").alias("routes"))
+        .agg(*measures.merge_tallies(), routes)
     )
     return cells.withColumn("year_month", year_month(F.col("year_month"))).select(
         "grouping_level",

@@ -41,6 +41,11 @@ def test_the_cube_does_not_shuffle_a_route_once_per_level(plan):
     assert len(shuffles) == 3 and not any("grouping_level" in line and "route_id" in line for line in shuffles)
 
 
+def test_the_cube_keeps_no_total_per_route_and_level(plan):
+    groupings = re.findall(r"Keys \[\d+\]: (.*)", plan("kpi_cube"))
+    assert groupings and not any("grouping_level" in keys and "route_id" in keys for keys in groupings)
+
+
 def test_only_the_needed_columns_are_read(plan):
     assert re.findall(r"ReadSchema: (.*)", plan("status_breakdown")) == ["struct<estado:string>"]
     assert "Expand" not in plan("merchant_comparison") and "idruta" not in plan("merchant_comparison")
