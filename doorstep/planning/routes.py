@@ -25,21 +25,28 @@ from doorstep.scratch import materialize
 from doorstep.sheets import CANCELLED
 
 STOPS_PER_TASK = 5000
+# A hub-day of this many stops takes about 250 MB as an Arrow table.
+MAX_HELD_STOPS = 1_000_000
 # What a stop takes over from the one whose place it gets.
 PLACE = ("route_id", "vehicle", "stop_no", "planned_at")
 # The stops that may trade places.
 _MARKET = [*HUB_DAY, "area", "planned_on"]
 
 
-def optimize_route_stops(trips: DataFrame, stops_per_task: int = STOPS_PER_TASK) -> DataFrame:
+def optimize_route_stops(
+    trips: DataFrame, stops_per_task: int = STOPS_PER_TASK, max_held_stops: int = MAX_HELD_STOPS
+) -> DataFrame:
     """One row per stop, with its place in the current plan and, prefixed ``new_``, in the proposed one.
 
     No stop that met its slot loses it, and no route gets heavier than the heaviest of its hub-day was. A stop
     without a number, a planned time or a locality stays where it is.
 
     Localities trade side by side, in passes, until a pass saves a hub-day nothing more. One with more than
-    ``stops_per_task`` stops is dealt to several tasks, differently in each pass. While such a locality has a miss,
-    its hub-day goes on until every two of the locality's stops have shared a task since the last trade.
+    ``stops_per_task`` stops is dealt into several hands, differently in each pass. While such a locality has a miss,
+    its hub-day goes on until every two of the locality's stops have shared a hand since the last trade.
+
+    A hub-day of at most ``max_held_stops`` is shuffled once, and one task makes all its passes. A larger one is
+    shuffled in each pass, and a task holds only a hand of it. The proposal is the same either way.
     """
     stops = materialize(planned_stops(trips))
     area = empty_to_null(match_key(F.col("locality")))
@@ -50,18 +57,13 @@ def optimize_route_stops(trips: DataFrame, stops_per_task: int = STOPS_PER_TASK)
             "movable": present("stop_no", "planned_at") & area.isNotNull(),
             "opens": F.coalesce(parse_clock(F.col("slot_start")), F.lit(0)),
             "closes": F.coalesce(parse_clock(F.col("slot_end")), F.lit(MICROS_PER_DAY)),
-            "idle": F.lit(0),
             **{f"new_{name}": F.col(name) for name in PLACE},
         }
     )
-    settled = []
-    for turn in count():
-        traded = materialize(_trade_once(plan, stops_per_task, turn))
-        unsettled = materialize(_unsettled_days(traded))
-        settled.append(lookup_join(traded, unsettled, HUB_DAY, "left_anti"))
-        if unsettled.isEmpty():
-            break
-        plan = lookup_join(traded.drop("traded", "cycle", "idle"), unsettled, HUB_DAY, "inner")
+    large = materialize(stops.groupBy(HUB_DAY).count().where(F.col("count") > max_held_stops).drop("count"))
+    settled = [_settle_in_tasks(lookup_join(plan, large, HUB_DAY, "left_anti"), stops_per_task)]
+    if not large.isEmpty():
+        settled.append(_settle_across_tasks(lookup_join(plan, large, HUB_DAY, "left_semi"), stops_per_task))
 
     return union_all(settled).select(
         *stops.columns,
@@ -111,6 +113,31 @@ def _misses_slot(moment: str) -> Column:
     return ~F.coalesce(micros_of_day(F.col(moment)).between(F.col("opens"), F.col("closes")), F.lit(True))
 
 
+def _settle_in_tasks(plan: DataFrame, stops_per_task: int) -> DataFrame:
+    """The final plan, with all passes of a hub-day in one task."""
+    dealt = plan.withColumns({"lot": _lot(), "clock": _clock(), "size": _whole_volume()})
+    dealt = dealt.drop(*(f"new_{name}" for name in PLACE))
+    names = plan.columns
+
+    def settle(stops: pa.Table) -> pa.Table:
+        return _settle_day(stops, stops_per_task).select(names)
+
+    return dealt.groupBy(HUB_DAY).applyInArrow(settle, plan.schema.toNullable())
+
+
+def _settle_across_tasks(plan: DataFrame, stops_per_task: int) -> DataFrame:
+    """The final plan, with a shuffle of the unsettled hub-days in each pass."""
+    waiting, settled = plan.withColumn("idle", F.lit(0)), []
+    for turn in count():
+        traded = materialize(_trade_once(waiting, stops_per_task, turn))
+        unsettled = materialize(_unsettled_days(traded))
+        settled.append(lookup_join(traded, unsettled, HUB_DAY, "left_anti"))
+        if unsettled.isEmpty():
+            break
+        waiting = lookup_join(traded.drop("traded", "cycle", "idle"), unsettled, HUB_DAY, "inner")
+    return union_all(settled).select(plan.columns)
+
+
 def _trade_once(plan: DataFrame, stops_per_task: int, turn: int) -> DataFrame:
     """One pass. A route's spare room is shared among its stops, so tasks can fill it without asking each other."""
     route = [*HUB_DAY, "new_route_id"]
@@ -123,7 +150,7 @@ def _trade_once(plan: DataFrame, stops_per_task: int, turn: int) -> DataFrame:
     dealt = lookup_join(lookup_join(plan, rooms, route), cycles, _MARKET).withColumns(
         {
             "hand": _hand(turn),
-            "clock": F.when(F.col("movable"), micros_of_day(F.col("new_planned_at"))).otherwise(-1),
+            "clock": _clock(),
             "size": _whole_volume(),
             "traded": F.lit(False),
         }
@@ -139,7 +166,7 @@ def _hand(turn: int) -> Column:
     others move round a circle of ``cycle`` seats and join the half that sits opposite.
     """
     cycle = F.col("cycle")
-    half = F.pmod(F.xxhash64("route_id", "stop_no"), cycle + 1)
+    half = F.pmod(_lot(), cycle + 1)
     seat = F.pmod(half + turn, cycle)
     return F.when(half == cycle, 0).otherwise(F.least(seat, cycle - seat))
 
@@ -152,14 +179,75 @@ def _unsettled_days(traded: DataFrame) -> DataFrame:
     return days.where(F.col("idle") < F.col("needed")).drop("needed")
 
 
+def _lot() -> Column:
+    return F.xxhash64("route_id", "stop_no")
+
+
+def _clock() -> Column:
+    """The time of day of a stop's place, or -1 if it must stay there."""
+    return F.when(F.col("movable"), micros_of_day(F.col("new_planned_at"))).otherwise(-1)
+
+
 def _whole_volume() -> Column:
     """Cubic centimetres, whose sums are exact and so do not depend on row order."""
     return F.rint(F.col("volume_m3") * 1e6)
 
 
+def _settle_day(stops: pa.Table, stops_per_task: int) -> pa.Table:
+    """Add the ``new_`` places to a hub-day's stops, by the passes of ``_trade_once`` and ``_unsettled_days``."""
+    stops = _in_route_order(stops)
+    clock, opens, closes, size, lot = (stops[name].to_numpy() for name in ("clock", "opens", "closes", "size", "lot"))
+    route, place = _codes(stops["route_id"]), np.arange(len(stops))
+    market = np.unique_inverse(_codes(stops["area"]) * len(stops) + _codes(stops["planned_on"])).inverse_indices
+    cycle = (2 * -(-np.bincount(market) // stops_per_task) - 1)[market]
+    missed, traded, room, idle = _missed(clock, opens, closes), np.ones(len(stops), bool), np.zeros(len(stops)), 0
+
+    for turn in count():
+        loads = np.bincount(route[place], size)
+        room_before, room = room, ((loads.max() - loads) / np.bincount(route))[route[place]]
+        # A hand that made no trade makes none again, unless it is dealt anew or one of its routes has gained room.
+        stirred = traded | (cycle > 1) | ~(room <= room_before)
+        playing = np.flatnonzero(((np.bincount(market, missed) > 0) & (np.bincount(market, stirred) > 0))[market])
+        before = place.copy()
+        for hand in _deal(playing, market[playing], lot[playing], cycle[playing], turn):
+            held = place[hand]
+            routes = np.unique_inverse(route[held]).inverse_indices
+            place[hand] = held[_trade_places(routes, clock[held], opens[hand], closes[hand], size[hand], room[hand])]
+        missed, traded = _missed(clock[place], opens, closes), place != before
+        idle = 0 if traded.any() else idle + 1
+        if idle >= cycle[missed].max(initial=0):
+            break
+    moved = {f"new_{name}": stops[name].take(place) for name in PLACE}
+    return pa.table(dict(zip(stops.column_names, stops.columns)) | moved)
+
+
+def _deal(stops: np.ndarray, market: np.ndarray, lot: np.ndarray, cycle: np.ndarray, turn: int) -> list[np.ndarray]:
+    """The ``stops`` of each market and ``_hand``, in the order given."""
+    if not len(stops):
+        return []
+    half = lot % (cycle + 1)
+    seat = (half + turn) % cycle
+    hand = market * cycle.max() + np.where(half == cycle, 0, np.minimum(seat, cycle - seat))
+    order = np.argsort(hand, stable=True)
+    return np.split(stops[order], np.flatnonzero(np.diff(hand[order])) + 1)
+
+
+def _in_route_order(stops: pa.Table) -> pa.Table:
+    return stops.sort_by([("route_id", "ascending"), ("stop_no", "ascending")]).combine_chunks()
+
+
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """A number from 0 for each distinct value, null included."""
+    return values.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+
+def _missed(clock: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    return (clock >= 0) & ((clock < opens) | (clock > closes))
+
+
 def _replan(stops: pa.Table) -> pa.Table:
-    stops = stops.sort_by([("route_id", "ascending"), ("stop_no", "ascending")]).combine_chunks()
-    route = stops["new_route_id"].chunk(0).dictionary_encode().indices.to_numpy()
+    stops = _in_route_order(stops)
+    route = _codes(stops["new_route_id"])
     places = _trade_places(route, *(stops[name].to_numpy() for name in ("clock", "opens", "closes", "size", "room")))
     moved = {f"new_{name}": stops[f"new_{name}"].take(places) for name in PLACE}
     return pa.table(dict(zip(stops.column_names, stops.columns)) | moved | {"traded": places != np.arange(len(places))})

@@ -15,6 +15,7 @@ from doorstep.session import configured
 from tests.builders import trips_frame, write_hostile_folder
 from tests.compare import rows
 from tests.conftest import SPREAD_OUT
+from tests.costs import measured
 
 
 def assert_balanced(assignment: list[tuple]) -> None:
@@ -162,6 +163,38 @@ def test_odd_stops_get_a_sound_plan_however_they_are_dealt(spark, tmp_path, stop
     assert rows(optimize_route_stops(trips.repartition(3), stops_per_task)) == rows(proposal)
 
 
+def crowded_day(spark):
+    rng, trips = random.Random(3), []
+    for n in range(600):
+        opens, closes = rng.choice([("08", "12"), ("11", "15"), ("14", "18"), ("17", "23"), ("08", "23")])
+        cells = {"locality": rng.choice("aabbccde"), "volume_m3": str(rng.randint(1, 50) / 10), "hub": f"CT{n % 2}"}
+        trips.append(stop(f"r{n % 40}", str(n // 40), f"{rng.randint(8, 22):02d}:30", opens, closes, **cells))
+    return materialize(trips_frame(spark, trips))
+
+
+def test_further_passes_over_a_hub_day_shuffle_nothing_more(spark):
+    trips, shuffled = crowded_day(spark), []
+    for stops_per_task in (1000, 30):
+        with measured(spark) as cost:
+            savings = rows(route_plan_savings(optimize_route_stops(trips, stops_per_task)), "stops")
+        assert savings == [(300,), (300,)]
+        shuffled.append(cost.shuffled)
+    assert 0 < shuffled[1] <= 1.01 * shuffled[0]
+
+
+@pytest.mark.parametrize("stops_per_task", [60, 1000])
+def test_a_hub_day_gets_the_same_plan_in_one_task_as_across_many(spark, stops_per_task):
+    trips = crowded_day(spark)
+    across = optimize_route_stops(trips, stops_per_task, max_held_stops=0)
+    assert_sound_plan(across.collect())
+    assert rows(optimize_route_stops(trips, stops_per_task)) == rows(across)
+
+
+def test_odd_stops_get_the_same_plan_if_only_some_hub_days_fit_a_task(spark, tmp_path):
+    trips = silver_trips(spark, write_hostile_folder(tmp_path))
+    assert rows(optimize_route_stops(trips, max_held_stops=3)) == rows(optimize_route_stops(trips))
+
+
 def test_sample_routes_miss_far_fewer_slots(spark, data_root):
     trips = silver_trips(spark, str(data_root / "sf0.1"))
     stops = optimize_route_stops(trips).collect()
