@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.columns import literal_name, present
-from doorstep.operators.joins import lookup_join
+from doorstep.operators.joins import broadcast_if_few, lookup_join
 from doorstep.scratch import materialize
 
 
@@ -32,6 +32,22 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     return mark_repeats(df, keys, order).where(~F.col("is_repeat")).drop("is_repeat")
 
 
+def last_rows(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Keep the last row of each key by the unique whole ``number``, and every row with a null key.
+
+    This is for wide rows of which many repeat. The rows to drop are found from the keys alone and noted as one bit
+    each, in a mask per 64 numbers. While the masks can be broadcast, the rows themselves never move.
+    """
+    numbered = df.where(present(*keys)).select(*keys, number)
+    groups = numbered.groupBy(*keys).agg(F.max(number).alias("_last"), F.count("*").alias("copies"))
+    earlier = lookup_join(numbered, materialize(groups.where(F.col("copies") > 1).drop("copies")), keys, "inner")
+    block, bit = F.shiftright(number, 6), F.pmod(number, 64).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_mask")
+    masks = materialize(earlier.where(F.col(number) < F.col("_last")).groupBy(block.alias("_block")).agg(mask))
+    masked = df.join(broadcast_if_few(masks), block == F.col("_block"), "left")
+    return masked.where(~F.bit_get("_mask", bit).eqNullSafe(1)).drop("_block", "_mask")
+
+
 def distinct_rows(df: DataFrame, cells: Sequence[str], order: str) -> DataFrame:
     """Keep the first of the rows that are equal in ``cells``, nulls included, with the ``copies`` it stands for."""
     others = [name for name in df.columns if name not in (*cells, order)]

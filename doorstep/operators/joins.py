@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 2000
+MAX_BROADCAST_ROWS = 2_000_000
 
 _KEY = "_join_key"
 
@@ -23,6 +24,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.withColumn(_KEY, packed).join(right, _KEY, how).drop(_KEY)
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Have stored rows of a few short columns broadcast in a join, if they are at most ``MAX_BROADCAST_ROWS``."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """An inner join for keys that can have many rows on both sides. Each side is read twice.
 

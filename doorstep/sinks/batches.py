@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from doorstep import folders
 from doorstep.operators.columns import union_all
 from doorstep.operators.duplicates import latest_rows
-from doorstep.operators.joins import lookup_join
+from doorstep.operators.joins import broadcast_if_few, lookup_join
+from doorstep.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 # A snapshot rewrites smaller files even if they did not change, so that they do not pile up.
 MIN_SHARED_FILE_BYTES = 4 << 20
+# Of more changed keys than this, a reader first finds those that replace a row, since many may be new.
+MAX_UNSIFTED_KEYS = 100_000
 _BATCH, _FILE, _FILE_BYTES = "_batch", "_file", "_file_bytes"
 _KEY_RANGES = 16
 _PREFIX_LENGTHS = range(1, 17)
@@ -165,9 +168,16 @@ class KeyedTable:
         if not later:
             return _live(base)
         changed = union_all(later)
-        untouched = lookup_join(base, changed.select(self.keys), self.keys, "left_anti")
+        untouched = lookup_join(base, self._replacing_keys(base, changed), self.keys, "left_anti")
         return _live(union_all([untouched, self._newest(changed) if len(later) > 1 else changed]))
 
+    def _replacing_keys(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+        """The keys to take out of ``base``. While they can be broadcast, its whole rows are not shuffled."""
+        keys = changed.select(self.keys)
+        if keys.count() <= MAX_UNSIFTED_KEYS:
+            return F.broadcast(keys)
+        return broadcast_if_few(materialize(lookup_join(base.select(self.keys), keys, self.keys, "left_semi")))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_rows(versions, self.keys, F.col(_BATCH))
 

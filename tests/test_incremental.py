@@ -18,6 +18,7 @@ from doorstep.session import configured
 from doorstep.sinks.batches import DELETED, KeyedTable
 from tests.builders import at, message, raw_frame, trips_frame, updates_frame
 from tests.compare import rows
+from tests.costs import measured
 from tests.faults import stopping_before
 
 
@@ -153,6 +154,21 @@ def test_the_newest_update_wins_whenever_it_arrives(spark, tmp_path):
     assert rows(trips.quarantined(), "update_id") == [(7,)]
 
 
+@pytest.mark.parametrize("max_unsifted", [0, 1000])
+def test_whole_trips_are_not_shuffled_to_start_or_read_the_table(spark, tmp_path, monkeypatch, max_unsifted):
+    monkeypatch.setattr("doorstep.sinks.batches.MAX_UNSIFTED_KEYS", max_unsifted)
+    address = F.concat(*(F.sha2((F.col("id") * 8 + n).cast("string"), 512) for n in range(8))).alias("address")
+    cells = [(F.col("id") % 4000).cast("string").alias("suborder_id"), address]
+    changed_at = F.lit("2026-03-02").cast("timestamp_ntz").alias("changed_at")
+    trips = CurrentTrips(spark, str(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as cost:
+        trips.start(spark.range(5000).select(F.col("id").alias("row_id"), *cells))
+        trips.merge(spark.range(10).select(F.col("id").alias("update_id"), changed_at, *cells), 1)
+        origins = [trip.origin for trip in trips.read().collect()]
+    assert sorted(origins) == ["kept"] * 3990 + ["updated"] * 10
+    assert 0 < cost.shuffled < 5000 * 1024 / 10
+
+
 def test_merchant_kpis_take_back_what_replaced_rows_added(spark, tmp_path):
     def cells(suborder, merchant, route, volume):
         return {"suborder_id": suborder, "merchant": merchant, "route_id": route, "vehicle": "v", "volume_m3": volume}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from doorstep import folders
 from doorstep.operators import spelling
 from doorstep.operators.components import connected_components
+from doorstep.operators.duplicates import last_rows
 from doorstep.operators.joins import lookup_join, spread_join
 from doorstep.operators.ordered import BLOCK, block_neighbours, range_blocks, running_totals
 from doorstep.operators.overlap import overlapping_items
@@ -155,3 +156,13 @@ def test_the_pairs_of_a_hot_key_are_made_in_many_tasks(spark):
     pairs = rows(spread_join(left, right, ["key"], block_rows=20).select("a", "b", F.spark_partition_id()))
     assert [pair[:2] for pair in pairs] == [*((a, b) for a in range(200) for b in range(200)), (200, 200)]
     assert max(Counter(task for *_, task in pairs).values()) < 0.4 * len(pairs)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_the_last_row_of_a_key_stays_however_rows_are_numbered(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr("doorstep.operators.joins.MAX_BROADCAST_ROWS", max_broadcast)
+    rng, numbers = random.Random(5), [-(2**63), *range(-130, 130), 2**40, 2**63 - 1]
+    numbered = [(number, rng.choice([None, *range(60)])) for number in numbers]
+    last = {key: number for number, key in numbered}
+    kept = last_rows(spark.createDataFrame(numbered, "number long, key int"), ["key"], "number")
+    assert rows(kept) == [(number, key) for number, key in numbered if key is None or last[key] == number]
