@@ -263,18 +263,27 @@ def _trade_places(
     """
     place, route, clock = np.arange(len(clock)), route.copy(), clock.copy()
     spare = np.bincount(route, room)
-    missed = (clock >= 0) & ((clock < opens) | (clock > closes))
-    for stop in sorted(np.flatnonzero(missed), key=lambda i: closes[i] - opens[i]):
-        if not missed[stop]:
+    missed = _missed(clock, opens, closes)
+    misses = np.flatnonzero(missed)
+    # Per slot, the earliest and latest time that any stop now placed in it accepts. A miss outside has no partner.
+    accepted = {}
+    for stop in misses[np.argsort((closes - opens)[misses], stable=True)].tolist():
+        slot, now = (opens[stop], closes[stop]), clock[stop]
+        earliest, latest = accepted.get(slot, (now, now))
+        if not (missed[stop] and earliest <= now <= latest):
             continue
         same_route, gain = route == route[stop], size - size[stop]
-        timely = (opens[stop] <= clock) & (clock <= closes[stop]) & (opens <= clock[stop]) & (clock[stop] <= closes)
+        in_slot = (slot[0] <= clock) & (clock <= slot[1])
+        timely = in_slot & (opens <= now) & (now <= closes)
         possible = timely & (same_route | ((gain <= spare[route[stop]]) & (-gain <= spare[route])))
         if possible.any():
             other = np.argmax(possible * (4 + 2 * missed + same_route))
             spare[route[stop]] -= gain[other]
             spare[route[other]] += gain[other]
             for held in (place, route, clock):
-                held[[stop, other]] = held[[other, stop]]
+                held[stop], held[other] = held[other], held[stop]
             missed[[stop, other]] = False
+            accepted.clear()
+        elif slot not in accepted:
+            accepted[slot] = opens[in_slot].min(initial=MICROS_PER_DAY), closes[in_slot].max(initial=-1)
     return place

@@ -5,11 +5,12 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import time
 
+import numpy as np
 import pytest
 
 from doorstep.layers.queries import silver_trips
 from doorstep.planning.loads import rebalance_vehicle_loads
-from doorstep.planning.routes import optimize_route_stops, route_plan_savings
+from doorstep.planning.routes import _trade_places, optimize_route_stops, route_plan_savings
 from doorstep.scratch import materialize
 from doorstep.session import configured
 from tests.builders import trips_frame, write_hostile_folder
@@ -202,3 +203,16 @@ def test_sample_routes_miss_far_fewer_slots(spark, data_root):
     planned = trips.dropna(subset=["hub", "route_id", "route_started_at"]).where("status is distinct from 'Anulado'")
     assert sum(stop.trips for stop in stops) == planned.count()
     assert sum(stop.new_misses_slot for stop in stops) < 0.7 * sum(stop.misses_slot for stop in stops)
+
+
+def test_misses_without_any_partner_do_not_each_search_the_hand():
+    searches = []
+
+    class Sizes(np.ndarray):
+        def __sub__(self, other):
+            searches.append(other)
+            return np.asarray(self) - other
+
+    clock, opens, closes = (np.full(1000, hour) for hour in (9, 17, 23))
+    places = _trade_places(np.arange(1000) // 20, clock, opens, closes, np.ones(1000).view(Sizes), np.zeros(1000))
+    assert places.tolist() == list(range(1000)) and len(searches) == 1
