@@ -46,15 +46,17 @@ def fit_comment_model(examples: DataFrame, model_dir: str) -> None:
     A cause scores its ``prior``, plus ``per_term`` for each known term of a comment, plus the ``weight`` of those
     terms that it was itself seen with.
     """
-    described = examples.select(F.col("stated_cause").alias("cause"), _words().alias("words"))
-    described = described.select("cause", _terms().alias("terms"))
-    counts = materialize(described.select("cause", F.explode("terms").alias("term")).groupBy("cause", "term").count())
+    wordings = examples.groupBy(F.col("stated_cause").alias("cause"), "failure_comment").count()
+    # Stored, or Spark would split each comment anew for every filter and table that it derives from the terms.
+    described = materialize(wordings.withColumn("words", _words()).select("cause", "count", _terms().alias("terms")))
+    used = described.select("cause", "count", F.explode("terms").alias("term"))
+    counts = materialize(used.groupBy("cause", "term").agg(F.sum("count").alias("count")))
     usual = counts.groupBy("term").agg(F.sum("count").alias("anywhere"))
     expected = SMOOTHING_TERMS * F.col("anywhere") / counts.agg(F.sum("count")).scalar()
     weight = F.log1p(F.col("count") / expected).alias("weight")
-    per_term = -F.log1p(F.sum(F.size("terms")) / SMOOTHING_TERMS)
+    per_term = -F.log1p(F.sum(F.size("terms") * F.col("count")) / SMOOTHING_TERMS)
     tables = {
-        "causes": described.groupBy("cause").agg(F.log(F.count("*")).alias("prior"), per_term.alias("per_term")),
+        "causes": described.groupBy("cause").agg(F.log(F.sum("count")).alias("prior"), per_term.alias("per_term")),
         "terms": lookup_join(counts, usual, ["term"]).select("term", "cause", weight),
     }
     Warehouse(examples.sparkSession, model_dir).publish_tables(tables)
@@ -95,7 +97,9 @@ def _words() -> Column:
 
 def _terms() -> Column:
     """The distinct words and word pairs of the column ``words``."""
-    pairs = F.transform("words", lambda word, place: F.concat_ws(" ", word, F.get("words", place + 1)))
+    # The function must not name ``words``: where Spark inlines that column, it would split the comment once per word.
+    following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(0)))
+    pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))
     return F.array_union("words", pairs)
 
 

@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out data, and never look at it."""
 
 from datetime import timedelta
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -118,6 +119,20 @@ def test_the_whole_comment_counts_but_not_its_case(spark, tmp_path):
     assert rows(unlearned) == [(1, None, None)]
 
 
+def test_a_long_comment_is_learned_about_as_fast_as_a_short_one(spark, tmp_path):
+    seconds = []
+    for words in (5, 8000):
+        # The comment is made up.
+        example = ("Ausente", " ".join(f"portón{n}" for n in range(words)))
+        examples = materialize(spark.createDataFrame([example] * 2, "stated_cause string, failure_comment string"))
+        started = perf_counter()
+        comments.fit_comment_model(examples, str(tmp_path))
+        seconds.append(perf_counter() - started)
+        assert Warehouse(spark, str(tmp_path)).scan_table("terms").count() == 2 * words - 1
+        assert Warehouse(spark, str(tmp_path)).scan_table("causes").first().prior == pytest.approx(np.log(2))
+    assert seconds[1] < 3 * seconds[0] + 5
+
+
 def test_every_cause_is_learned_however_many_there_are(spark, tmp_path):
     # The comments are made up.
     cases = [{"failure_comment": f"falla número {n}", "failure_reason": f"Causa {n}"} for n in range(150)]
