@@ -34,15 +34,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each line, small edits included.
 
-    A near copy of an earlier document must go whole instead of leaving its changed lines behind, so its lines are
-    neither counted nor cut. It is left for the next stage, unless its original loses lines: that stage might then
-    no longer recognise it, so it goes here. A document that loses its last word goes too, null and empty texts
+    The lines of every document are counted and cut, so that none is left twice. The next stage could not recognise
+    what remains of a near copy. So where a group of near copies loses lines, its copies go here, and a line stays
+    in a copy only if no other document has it. A document that loses its last word goes too, null and empty texts
     stay as they are, and ``n_chars`` follows the text.
     """
     docs = identified(docs)
     copies = _near_copies(spark, docs)
-    removed = repeated_lines(join_ids(docs, copies.select("doc_id"), "left_anti"))
-    changed = removed.select(F.col("doc_id").alias("component_id"))
+    removed = repeated_lines(docs, yielding=copies)
+    losers = removed.select("doc_id").join(copies, "doc_id", "left")
+    changed = losers.select(F.coalesce("component_id", "doc_id").alias("component_id")).distinct()
     orphans = store(lookup_join(copies, changed, ["component_id"], "left_semi").select("doc_id"))
     cut = without_lines(join_ids(_wrapped(docs), orphans, "left_anti"), removed)
     kept = _unwrapped(cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import as_lists, as_structs, offsets_of, owners_of, sums_between
-from doorstep.llm.corpus import annotate, ids_and_texts, join_ids, map_blocks, store, texts_by_id
+from doorstep.llm.corpus import annotate, flag_ids, ids_and_texts, join_ids, map_blocks, store, texts_by_id
 from doorstep.llm.edit_distance import MAX_EDITS, within_edits
 from doorstep.llm.exchange import Records, combine_routes, group_numbers, regroup, shard_count
 from doorstep.llm.linking import Limits, link_classes
@@ -22,10 +22,16 @@ from doorstep.operators.joins import lookup_join
 
 # A line's digest has the halves ``tag`` and ``tail``. The tag alone is enough to nominate candidates.
 _SEGMENT_RECORD = {"bucket": "long", "tag": "long", "indexed": "boolean", "shared": "boolean"}
+_ORDER = ("yields", "doc_id", "line")
 
 
 def repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 30, min_count: int = 2, limits: Limits = Limits()
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_length: int = 30,
+    min_count: int = 2,
+    limits: Limits = Limits(),
+    yielding: DataFrame | None = None,
 ) -> DataFrame:
     """For each document that has any: the sorted numbers, from 0, of the lines to be ``removed``.
 
@@ -33,6 +39,7 @@ def repeated_lines(
     ``min_length`` code points. Below that, where an edit changes more of the meaning, the allowance shrinks in
     proportion to the shorter line: by default one edit from 15 on, and none under 15. A class is what links connect.
     Of a class with at least ``min_count`` occurrences in the corpus only the first stays, by id and line number.
+    Documents whose ``doc_id`` is in ``yielding`` come after all others in that order.
 
     ``docs`` must be ``corpus.identified``; other columns are ignored. Blank lines always stay, and a null or empty
     text has no lines. Equal lines are recognised by a 128-bit digest and reduced by aggregation, so a line may be in
@@ -47,9 +54,13 @@ def repeated_lines(
     # From here on, only the few lines that repeat or share a segment are shuffled.
     repeated = lines.groupBy("tag").count().where(F.col("count") > 1).select("tag")
     suspects = store(lines.join(repeated.union(members.select("tag")), "tag", "left_semi"))
+    if yielding is None:
+        suspects = suspects.withColumn("yields", F.lit(False))
+    else:
+        suspects = flag_ids(suspects, yielding, "yields")
     classes = _line_classes(docs, suspects, members, max_edits, min_length, limits)
     placed = lookup_join(suspects, classes.where(F.col("occurrences") >= min_count), ["tag", "tail"], "inner")
-    later = placed.where(F.struct("doc_id", "line") != F.col("keeper"))
+    later = placed.where(F.struct(*_ORDER) != F.col("keeper"))
     return store(later.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
 
 
@@ -83,7 +94,7 @@ def _line_classes(
     docs: DataFrame, lines: DataFrame, members: DataFrame, max_edits: int, min_length: int, limits: Limits
 ) -> DataFrame:
     """For each distinct one of ``lines``: the ``occurrences`` and the ``keeper`` of its class."""
-    first = F.min(F.struct("doc_id", "line")).alias("first")
+    first = F.min(F.struct(*_ORDER)).alias("first")
     notable = lines.groupBy("tag", "tail").agg(F.count("*").alias("count"), first)
     notable = store(notable.withColumn("node", F.concat_ws(":", F.hex("tag"), F.hex("tail"))))
 

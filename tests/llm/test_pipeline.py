@@ -47,7 +47,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder):
     clean = set(range(30))
     assert {name: {doc_id for (doc_id,) in rows(kept, "doc_id")} - clean for name, kept in left.items()} == {
         "quality_rules": {None, 200, 201, 300},
-        "line_dedup": {200, 201, 300},
+        "line_dedup": {201, 300},
         "near_dedup": {300},
         "decontamination": set(),
         "best_fit_packing": set(),
@@ -76,10 +76,18 @@ def test_a_line_of_two_documents_stays_once_and_near_copies_go_whole(spark):
     }
     cut = store(corpus_pipeline.remove_boilerplate(spark, frame(spark, texts), ""))
     left = {1: texts[1], 2: own[1], 3: f"{own[2]}\n{own[3]}", 5: texts[5], 7: texts[7], 8: own[7]}
-    assert dict(rows(cut)) == left | {6: texts[6]}
+    assert dict(rows(cut)) == left
     assert dict(rows(corpus_pipeline.drop_near_copies(spark, cut, ""))) == left
 
 
+def test_the_lines_of_near_copies_are_counted_and_none_is_left_twice(spark):
+    rng = random.Random(13)
+    body, other, line = (" ".join(words_of(prose(rng, words))) for words in (200, 60, 10))
+    # Only the copy's line links the two others, which are four edits apart.
+    texts = {1: f"{body}\n{line}", 2: f"{body}\n{line}ab", 3: f"{other}\n{line}abcd"}
+    assert dict(rows(corpus_pipeline.remove_boilerplate(spark, frame(spark, texts), ""))) == {1: texts[1], 3: other}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_null_and_empty_texts_pass_every_stage_but_the_rules(spark, folder, name, stage):
     result = stage(spark, read_table(spark, folder, "documents").where("doc_id >= 400"), folder)
