@@ -1,14 +1,14 @@
 """The model behind the trip predictions: one additive effect per vehicle, locality, size class and so on.
 
-Traits are hashed, so no dictionary of them is built and an unseen one simply adds nothing. A ridge
-penalty pulls the effects of rarely seen traits towards zero.
+Traits are hashed into a fixed number of slots, which bounds a model's size, and an unseen one simply adds nothing.
+A ridge penalty pulls the effects of rarely seen traits towards zero.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +58,11 @@ def fit_effects(
     neutral = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(neutral_labels))), F.lit(1.0), traits())
     count = rows.count() + len(neutral_labels)
 
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=hash_slots)
+    encoders = _fit_encoders(rows, hash_slots)
+    encoded = PipelineModel(encoders).transform(rows.union(neutral))
     estimator = estimator.setRegParam(penalty / count).setStandardization(False).setWeightCol("weight")
-    fitted = estimator.setTol(TOLERANCE).setMaxIter(MAX_ITERATIONS).fit(hasher.transform(rows.union(neutral)))
-    save_model(PipelineModel([hasher, fitted]), model_dir)
+    fitted = estimator.setTol(TOLERANCE).setMaxIter(MAX_ITERATIONS).fit(encoded)
+    save_model(PipelineModel([*encoders, fitted]), model_dir)
 
     steps = fitted.summary.totalIterations
     ending = {"examples": count - len(neutral_labels), "iterations": steps, "converged": steps < MAX_ITERATIONS}
@@ -72,3 +73,18 @@ def fit_effects(
 def apply_effects(rows: DataFrame, described: Column, model_dir: str) -> DataFrame:
     """Add the output columns of the stored model to rows that are ``described`` as its examples were."""
     return load_model(model_dir).transform(rows.select("*", described))
+
+
+def _fit_encoders(rows: DataFrame, hash_slots: int) -> list[Transformer]:
+    """The stages that turn ``traits`` into ``features``.
+
+    Each step of a fit collects and broadcasts a number per feature. A slot that no example fills has no
+    effect, so where most are empty, only the filled ones become features.
+    """
+    filled = rows.select(F.explode("traits").alias("trait")).select(F.pmod(F.hash("trait"), hash_slots)).distinct()
+    if not 0 < filled.count() <= hash_slots // 2:
+        return [HashingTF(inputCol="traits", outputCol="features", numFeatures=hash_slots)]
+    slots = f"transform(traits, trait -> string(pmod(hash(trait), {hash_slots})))"
+    hasher = SQLTransformer(statement=f"SELECT *, {slots} AS _slots FROM __THIS__")
+    counter = CountVectorizer(inputCol="_slots", outputCol="features", vocabSize=hash_slots)
+    return [hasher, counter.fit(hasher.transform(rows))]

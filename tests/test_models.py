@@ -5,6 +5,7 @@ from time import perf_counter
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
@@ -90,6 +91,21 @@ def test_few_vehicles_of_a_large_fleet_share_an_effect(spark, tmp_path):
     assert len({features.indices[0] for (features,) in slots}) >= 0.97 * 40_000
 
 
+def test_a_fit_carries_only_the_filled_slots_and_learns_the_same_effects(spark, tmp_path, monkeypatch):
+    described, label = effects.traits(vehicle=F.col("id") % 30), F.col("id") % 3
+    examples = spark.range(300, numPartitions=1).where("id % 30 < 20")
+
+    def predictions(folder):
+        effects.fit_effects(examples, described, label, LinearRegression(solver="l-bfgs"), 1.0, (0.0,), folder)
+        return dict(rows(effects.apply_effects(spark.range(30), described, folder), "id", "prediction"))
+
+    found = predictions(str(tmp_path / "filled"))
+    assert load_model(str(tmp_path / "filled")).stages[-1].numFeatures == 20
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=effects.HASH_SLOTS)
+    monkeypatch.setattr(effects, "_fit_encoders", lambda *_: [hasher])
+    assert found == pytest.approx(predictions(str(tmp_path / "all")))
+
+
 @pytest.mark.parametrize(
     "query", [queries.predict_failed_delivery, queries.predict_package_return, queries.predict_arrival_time]
 )
