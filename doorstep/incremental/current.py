upsert_trip_updates: stop reading the same trips again

Symptom: Starting, merging into and reading the current trips each went over their input more often than needed.
Evidence: With 1.5M sheet rows and 400,000 updates the job read 12,518,609 rows: the sheet three times, each batch five times and the stored table twice. A merge also shuffled whole stored trips to compare three columns.
Fix: Find superseded sheet rows in one scan, store a batch's keys once for the lookup, look up only version and origin, and let the origin tell which changes replace a starting row.
Effect: at 1 GB of input CPU 1052 -> 966 s, shuffle 1.19 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.40 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 210 MB; at 6 GB of input CPU 4250 -> 3404 s, shuffle 25.57 -> 8.50 GB, spill 0.00 -> 0.00 GB, read 20.46 -> 14.88 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 679 -> 715 MB; with hot keys, at 1 GB of input CPU 1001 -> 916 s, shuffle 1.19 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 235 -> 210 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators.columns import present
 from doorstep.operators.duplicates import last_rows, latest_rows
+from doorstep.scratch import materialize, scratch_scope
 from doorstep.session import configured, run_together
 from doorstep.sinks.batches import BatchLog, KeyedTable
 
@@ -41,30 +42,19 @@ class CurrentTrips:
         repeated updates change nothing, and a batch can be merged again after a stop. Updates without
         a sub-order are quarantined.
         """
-        keyed = updates.where(present("suborder_id"))
-        version = F.struct("changed_at", "update_id")
-        stored = self._table.look_up(keyed.select("suborder_id").distinct(), before=batch_id)
-        known = stored.select("suborder_id", version.alias("stored_version"), "origin")
-
-        origin = F.col("origin")
-        winners = (
-            latest_rows(keyed, ["suborder_id"], version)
-            .join(known, "suborder_id", "left")
-            .where(origin.isNull() | (origin == KEPT) | (version > F.col("stored_version")))
-            .withColumn("origin", F.when(origin != INSERTED, UPDATED).otherwise(INSERTED))
-            .select(stored.columns)
-        )
-        run_together(
-            self._spark,
-            [
-                lambda: self._quarantine.append(updates.where(F.isnull("suborder_id")), batch_id),
-                lambda: self._table.upsert(winners, batch_id),
-            ],
-        )
+        with scratch_scope(self._spark):
+            winners = self._winners(updates.where(present("suborder_id")), batch_id)
+            run_together(
+                self._spark,
+                [
+                    lambda: self._quarantine.append(updates.where(F.isnull("suborder_id")), batch_id),
+                    lambda: self._table.upsert(winners, batch_id),
+                ],
+            )
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``update_id`` and ``changed_at`` of its update and its ``origin``."""
-        return self._table.read()
+        return self._table.read(in_first_batch=F.col("origin") == UPDATED)
 
     def quarantined(self) -> DataFrame:
         """The updates without a sub-order, each once."""
@@ -82,3 +72,17 @@ class CurrentTrips:
             return signed
         replaced = self._table.look_up(added.select("suborder_id"), before=batch_id)
         return signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
+
+    def _winners(self, keyed: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch stores. Its keys are written down once, because the lookup reads them three times."""
+        wanted = materialize(keyed.select("suborder_id").distinct())
+        stored = self._table.look_up(wanted, before=batch_id, columns=["changed_at", "update_id", "origin"])
+        version, origin = F.struct("changed_at", "update_id"), F.col("origin")
+        known = stored.select("suborder_id", version.alias("stored_version"), "origin")
+        return (
+            latest_rows(keyed, ["suborder_id"], version)
+            .join(known, "suborder_id", "left")
+            .where(origin.isNull() | (origin == KEPT) | (version > F.col("stored_version")))
+            .withColumn("origin", F.when(origin != INSERTED, UPDATED).otherwise(INSERTED))
+            .select(self._table.columns(before=batch_id))
+        )

@@ -39,13 +39,11 @@ def last_rows(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     each, in a mask per 64 numbers. While the masks can be broadcast, the rows themselves never move.
     """
     numbered = df.where(present(*keys)).select(*keys, number)
-    groups = numbered.groupBy(*keys).agg(F.max(number).alias("_last"), F.count("*").alias("copies"))
-    earlier = lookup_join(numbered, materialize(groups.where(F.col("copies") > 1).drop("copies")), keys, "inner")
-    block, bit = F.shiftright(number, 6), F.pmod(number, 64).cast("int")
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_mask")
-    masks = materialize(earlier.where(F.col(number) < F.col("_last")).groupBy(block.alias("_block")).agg(mask))
-    masked = df.join(broadcast_if_few(masks), block == F.col("_block"), "left")
-    return masked.where(~F.bit_get("_mask", bit).eqNullSafe(1)).drop("_block", "_mask")
+    masks = materialize(_masks_in_one_scan(numbered, keys, number))
+    if not masks.where(F.col("_ambiguous")).isEmpty():
+        masks = materialize(_masks_by_join(numbered, keys, number))
+    masked = df.join(broadcast_if_few(masks.select("_block", "_mask")), _block(number) == F.col("_block"), "left")
+    return masked.where(~F.bit_get("_mask", _bit(number)).eqNullSafe(1)).drop("_block", "_mask")
 
 
 def distinct_rows(df: DataFrame, cells: Sequence[str], order: str) -> DataFrame:
@@ -61,3 +59,39 @@ def latest_rows(df: DataFrame, keys: Sequence[str], version: Column) -> DataFram
     row = F.struct(*(literal_name(name) for name in df.columns if name not in keys))
     latest = df.groupBy(*keys).agg(F.max_by(row, version).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*map(literal_name, df.columns))
+
+
+def _masks_in_one_scan(numbered: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The numbers that are in use but are no key's last. That is ``_ambiguous`` in a block where a number repeats."""
+    blocks = numbered.withColumn("_block", _block(number))
+    groups = blocks.groupingSets([keys, ["_block"]], *keys, "_block").agg(
+        F.max(number).alias(number),
+        F.when(F.grouping("_block") == 0, F.bit_or(_flag(number))).alias("_used"),
+        F.count("*").alias("_rows"),
+    )
+    last = F.bit_or(F.when(F.isnull("_block"), _flag(number)).otherwise(0))
+    masks = groups.groupBy(_block(number).alias("_block")).agg(
+        F.bit_or("_used").bitwiseXOR(last).alias("_mask"),
+        F.bool_or(F.col("_rows") > F.bit_count("_used")).alias("_ambiguous"),
+    )
+    return masks.where((F.col("_mask") != 0) | F.col("_ambiguous"))
+
+
+def _masks_by_join(numbered: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The numbers that come before the last of their own key. This takes a second scan, but numbers may repeat."""
+    groups = numbered.groupBy(*keys).agg(F.max(number).alias("_last"), F.count("*").alias("copies"))
+    repeated = lookup_join(numbered, materialize(groups.where(F.col("copies") > 1).drop("copies")), keys, "inner")
+    earlier = repeated.where(F.col(number) < F.col("_last"))
+    return earlier.groupBy(_block(number).alias("_block")).agg(F.bit_or(_flag(number)).alias("_mask"))
+
+
+def _block(number: str) -> Column:
+    return F.shiftright(number, 6)
+
+
+def _bit(number: str) -> Column:
+    return F.pmod(number, 64).cast("int")
+
+
+def _flag(number: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit(number))

@@ -100,17 +100,34 @@ class KeyedTable:
             self._take_snapshot(batch_id)
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a batch."""
-        return self._overlay(*self._versions(before)).drop(DELETED)
+    def read(self, before: int | None = None, in_first_batch: Column | None = None) -> DataFrame:
+        """The current rows, or those before a batch.
 
-    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of ``read`` that match ``wanted``: distinct values of the first key, or of the first few."""
+        If later rows tell whether the first batch has their key, pass that condition as ``in_first_batch``. Until
+        there is a snapshot, it saves searching the table for the changed keys.
+        """
+        base, later = self._versions(before)
+        in_base = None if self._snapshots.batch_ids(before) else in_first_batch
+        return self._overlay(base, later, in_base).drop(DELETED)
+
+    def look_up(self, wanted: DataFrame, before: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``read`` that match ``wanted``: distinct values of the first key, or of the first few.
+
+        With ``columns``, only these are read besides the keys. Spark cannot prune the others afterwards, because
+        the newest version of a key is chosen as a whole row.
+        """
         base, later = self._versions(before)
         near = union_all([base, *later]).where(in_ranges_of(wanted, self.keys[0]))
+        if columns is not None:
+            near = near.drop(*set(near.columns) - {*self.keys, *columns, DELETED, _BATCH})
         found = lookup_join(near, wanted, wanted.columns, "left_semi")
         return _live(self._newest(found) if later else found).drop(DELETED)
 
+    def columns(self, before: int | None = None) -> list[str]:
+        """The column names of ``read``, without reading a row."""
+        base, _ = self._versions(before)
+        return base.drop(DELETED, _BATCH).columns
+
     def accumulate(self, rows: DataFrame, merged: Sequence[Column], batch_id: int) -> DataFrame:
         """Upsert the aggregates ``merged`` over ``rows`` and the earlier row of each of their keys."""
         if self.changes.batch_ids(before=batch_id):
@@ -164,19 +181,23 @@ class KeyedTable:
         later = [self.changes.read([n]).withColumn(_BATCH, F.lit(n)) for n in batch_ids if n > base_ids[0]]
         return base.withColumn(_BATCH, F.lit(base_ids[0])), later
 
-    def _overlay(self, base: DataFrame, later: list[DataFrame]) -> DataFrame:
+    def _overlay(self, base: DataFrame, later: list[DataFrame], in_base: Column | None = None) -> DataFrame:
         if not later:
             return _live(base)
         changed = union_all(later)
-        untouched = lookup_join(base, self._replacing_keys(base, changed), self.keys, "left_anti")
+        untouched = lookup_join(base, self._replacing_keys(base, changed, in_base), self.keys, "left_anti")
         return _live(union_all([untouched, self._newest(changed) if len(later) > 1 else changed]))
 
-    def _replacing_keys(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+    def _replacing_keys(self, base: DataFrame, changed: DataFrame, in_base: Column | None) -> DataFrame:
         """The keys to take out of ``base``. While they can be broadcast, its whole rows are not shuffled."""
         keys = changed.select(self.keys)
         if keys.count() <= MAX_UNSIFTED_KEYS:
             return F.broadcast(keys)
-        return broadcast_if_few(materialize(lookup_join(base.select(self.keys), keys, self.keys, "left_semi")))
+        if in_base is None:
+            replacing = lookup_join(base.select(self.keys), keys, self.keys, "left_semi")
+        else:
+            replacing = changed.where(in_base).select(self.keys).distinct()
+        return broadcast_if_few(materialize(replacing))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_rows(versions, self.keys, F.col(_BATCH))

@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, ``shuffled`` holds the bytes that it wrote to shuffles."""
+    """After the block, ``shuffled`` holds the bytes that it wrote to shuffles, and ``rows_read`` what it scanned."""
     context = spark.sparkContext._jsc.sc()
+    status = context.statusStore()
 
     def total() -> int:
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorList(True).head().totalShuffleWrite()
+        return status.executorList(True).head().totalShuffleWrite()
 
-    cost, before = SimpleNamespace(), total()
+    cost, before, first_stage = SimpleNamespace(), total(), context.dagScheduler().nextStageId()
     yield cost
     cost.shuffled = total() - before
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    submitted = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    cost.rows_read = sum(status.lastStageAttempt(stage).inputRecords() for stage in submitted)

@@ -1,6 +1,7 @@
 """Incremental tables across replays, late rows and stops at awkward moments."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from doorstep.incremental.merchants import MerchantKpis
 from doorstep.layers.kpis import merchant_kpis
 from doorstep.layers.silver import silver_trips
 from doorstep.layers.star import trip_fact
+from doorstep.scratch import materialize
 from doorstep.session import configured
 from doorstep.sinks.batches import DELETED, KeyedTable
 from tests.builders import at, message, raw_frame, trips_frame, updates_frame
@@ -45,6 +47,7 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(
     assert dict(rows(table.read(before=3))) == states[3]
     wanted = spark.createDataFrame([("b",), ("c",), (None,)], "key string")
     assert rows(table.look_up(wanted)) == [(None, 3), ("c", 6)]
+    assert rows(table.look_up(wanted, columns=[])) == [(None,), ("c",)]
 
 
 def test_a_few_old_and_new_keys_read_a_small_part_of_a_large_first_batch(spark, tmp_path):
@@ -169,6 +172,64 @@ def test_whole_trips_are_not_shuffled_to_start_or_read_the_table(spark, tmp_path
     assert 0 < cost.shuffled < 5000 * 1024 / 10
 
 
+def stored_changes(spark, suborders, first_id=0, copies=1):
+    """Updates with a long made-up address, each newer than those with a lower id."""
+    address = F.concat(*(F.sha2((F.col("id") * 8 + n).cast("string"), 512) for n in range(8)))
+    cells = {
+        "update_id": F.col("id") + first_id,
+        "changed_at": F.lit("2026-03-02").cast("timestamp_ntz"),
+        "suborder_id": (F.col("id") % len(suborders) + suborders.start).cast("string"),
+        "address": address,
+    }
+    return materialize(spark.range(len(suborders) * copies).withColumns(cells).drop("id"))
+
+
+def stored_sheet(spark, suborders, copies=1):
+    return stored_changes(spark, suborders, copies=copies).drop("changed_at").withColumnRenamed("update_id", "row_id")
+
+
+def test_sheet_updates_and_table_are_not_scanned_again_and_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("doorstep.sinks.batches.MAX_UNSIFTED_KEYS", 0)
+    sheet, updates = stored_sheet(spark, range(2000), copies=2), stored_changes(spark, range(1990, 2010), copies=500)
+    trips = CurrentTrips(spark, str(tmp_path))
+    with measured(spark) as starting:
+        trips.start(sheet)
+    with measured(spark) as merging:
+        trips.merge(updates, 1)
+    with measured(spark) as reading:
+        origins = rows(trips.read().groupBy("origin").count())
+    assert origins == [("inserted", 10), ("kept", 1990), ("updated", 10)]
+    assert (starting.rows_read // 4000, merging.rows_read // 10_000, reading.rows_read // 2000) == (2, 2, 1)
+
+
+def test_a_merge_does_not_shuffle_the_stored_trips_whole(spark, tmp_path):
+    trips = CurrentTrips(spark, str(tmp_path))
+    trips.start(stored_sheet(spark, range(1000)))
+    trips.merge(stored_changes(spark, range(1000)), 1)
+    short = stored_changes(spark, range(1000), first_id=1000).withColumn("address", F.lit("x"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as cost:
+        trips.merge(short, 2)
+    assert rows(trips.read(), "address") == [("x",)] * 1000
+    assert 0 < cost.shuffled < 1000 * 1024 / 2
+
+
+@pytest.mark.parametrize("snapshot_every", [2, 32])
+def test_an_inserted_suborder_is_replaced_before_and_after_a_snapshot(spark, tmp_path, monkeypatch, snapshot_every):
+    monkeypatch.setattr("doorstep.sinks.batches.MAX_UNSIFTED_KEYS", 0)
+    monkeypatch.setattr("doorstep.incremental.current.KeyedTable", partial(KeyedTable, snapshot_every=snapshot_every))
+    trips = CurrentTrips(spark, str(tmp_path))
+    trips.start(trips_frame(spark, [{"suborder_id": name} for name in ("s1", "", "", None)]))
+    for batch_id in (1, 2):
+        messages = [message(10 * batch_id + n, "08:00", suborder_id=name) for n, name in enumerate(["", "s2", None])]
+        trips.merge(updates_frame(spark, messages * 2), batch_id)
+    expected = [("", 20, "updated"), ("s1", None, "kept"), ("s2", 21, "inserted")]
+    assert rows(trips.read(), "suborder_id", "update_id", "origin") == expected
+
+    trips.merge(updates_frame(spark, []), 3)
+    assert rows(trips.read(), "suborder_id", "update_id", "origin") == expected
+    assert rows(trips.quarantined(), "update_id") == [(12,), (22,)]
+
+
 def test_merchant_kpis_take_back_what_replaced_rows_added(spark, tmp_path):
     def cells(suborder, merchant, route, volume):
         return {"suborder_id": suborder, "merchant": merchant, "route_id": route, "vehicle": "v", "volume_m3": volume}

@@ -166,3 +166,17 @@ def test_the_last_row_of_a_key_stays_however_rows_are_numbered(spark, monkeypatc
     last = {key: number for number, key in numbered}
     kept = last_rows(spark.createDataFrame(numbered, "number long, key int"), ["key"], "number")
     assert rows(kept) == [(number, key) for number, key in numbered if key is None or last[key] == number]
+
+
+@pytest.mark.parametrize(
+    ("dropped", "kept"),
+    [
+        ([], []),
+        ([(-(2**63), "a"), (63, ""), (64, "a")], [(None, "a"), (None, "b"), (2, None), (65, "a"), (2**63 - 1, "")]),
+        ([(1, "a"), (1, "a")], [(2, "a"), (2, "a")]),
+        ([(1, "a"), (1, "b")], [(2, "a")]),
+    ],
+    ids=["no rows", "nulls and extremes", "copies", "one number under two keys"],
+)
+def test_last_rows_of_odd_input(spark, dropped, kept):
+    assert rows(last_rows(spark.createDataFrame(dropped + kept, "number long, key string"), ["key"], "number")) == kept
