@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doorstep.layers import kpis, star
 from doorstep.operators.columns import metrics_to_rows, stamp_layer
+from doorstep.scratch import materialize
+from doorstep.session import run_together
 
 DELIVERY_KPIS = "gold_delivery_kpis"
 MERCHANT_KPIS = "gold_merchant_kpis"
@@ -30,14 +34,23 @@ HEADLINES = (
 )
 
 
-def gold_tables(trips: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
-    """Every gold table by its name in the warehouse."""
+def gold_tables(trips: DataFrame, returns: DataFrame, share_scans: bool = False) -> dict[str, DataFrame]:
+    """Every gold table by its name in the warehouse.
+
+    ``share_scans`` is for a caller that computes them all. It first stores the tallies per route and vehicle, which
+    serve the overall KPIs, the vehicle KPIs and the calendar, and those per return reason.
+    """
+    runs, reasons, promises = None, returns, trips
+    if share_scans:
+        tallies = kpis.run_tallies(trips), kpis.reason_tallies(returns)
+        runs, reasons = run_together(trips.sparkSession, (partial(materialize, df) for df in tallies))
+        promises = runs.select(F.explode(F.array(kpis.EARLIEST, kpis.LATEST)).alias("promised_at"))
     return {
-        DELIVERY_KPIS: kpis.delivery_kpis(trips, returns),
+        DELIVERY_KPIS: kpis.delivery_kpis(runs if share_scans else trips, reasons),
         MERCHANT_KPIS: kpis.merchant_kpis(trips),
-        VEHICLE_KPIS: kpis.vehicle_kpis(trips),
-        RETURN_REASON_KPIS: kpis.return_reason_kpis(returns),
-        CALENDAR_DIM: star.calendar_dim(trips),
+        VEHICLE_KPIS: kpis.vehicle_kpis(trips, runs),
+        RETURN_REASON_KPIS: kpis.return_reason_kpis(reasons),
+        CALENDAR_DIM: star.calendar_dim(promises),
         TRIP_FACT: star.trip_fact(trips),
     }
 

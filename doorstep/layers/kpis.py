@@ -1,21 +1,42 @@
-"""Gold: the KPI tables. They take silver trips or the trip fact."""
+"""Gold: the KPI tables. They take silver trips or the trip fact.
 
-from pyspark.sql import Column, DataFrame
+A job that needs several of them can store what they have in common. The overall KPIs take ``run_tallies`` in place of
+the trips, and ``reason_tallies`` can stand in for the returns.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from doorstep.functions import measures
 from doorstep.functions.numbers import percent, round_half_even
+from doorstep.operators.columns import present, union_all
 from doorstep.operators.grouping import group_metrics, share_of_total, sort_by_metric
 
+# Columns that only tallies have. Silver passes on no source column that starts with "_".
+EARLIEST, LATEST, _ALL_RETURNS = "_earliest", "_latest", "_all_returns"
+
+
+def run_tallies(trips: DataFrame) -> DataFrame:
+    """The tallies and the ``EARLIEST`` and ``LATEST`` promised time per route and vehicle, null ones included."""
+    span = [F.min("promised_at").alias(EARLIEST), F.max("promised_at").alias(LATEST)]
+    return trips.groupBy("route_id", "vehicle").agg(*measures.tally_trips(), *span)
+
+
+def reason_tallies(returns: DataFrame) -> DataFrame:
+    """The labelled returns, the mean days to return and all returns per reason, the null one included."""
+    figures = [F.count("label_id").alias("return_count"), avg_days_to_return(), F.count("*").alias(_ALL_RETURNS)]
+    return group_metrics(returns, "reason", figures, keep_null=True)
+
 
 def network_tallies(trips: DataFrame, returns: DataFrame) -> DataFrame:
     """One row with the tallies of all trips, their distinct routes and vehicles, and ``return_count``.
 
     Trips are first reduced to one row per route and vehicle, which is all the distinct counts need.
     """
-    runs = trips.groupBy("route_id", "vehicle").agg(*measures.tally_trips())
+    runs = trips if EARLIEST in trips.columns else run_tallies(trips)
     totals = runs.agg(*measures.merge_tallies(), *_fleet_counts())
-    return totals.withColumn("return_count", returns.agg(F.count("*")).scalar())
+    return_count = measures.sum_or_zero(_ALL_RETURNS) if _ALL_RETURNS in returns.columns else F.count("*")
+    return totals.withColumn("return_count", returns.agg(return_count).scalar())
 
 
 def delivery_measures() -> list[Column | str]:
@@ -57,22 +78,25 @@ def merchant_measures(tallies: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_kpis(trips: DataFrame) -> DataFrame:
+def vehicle_kpis(trips: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Service measures per vehicle, best first, with its merchants and regions in first-seen order.
 
     One scan reduces the trips to a row per vehicle and merchant, region or route, so the lists are
-    built from distinct values rather than from trips.
+    built from distinct values rather than from trips. Given their stored ``run_tallies`` as ``runs``,
+    it only has to find the merchants and regions.
     """
-    facets = ["merchant", "region", "route_id"]
-    served = (
-        trips.where(F.col("vehicle").isNotNull())
-        .groupingSets([["vehicle", facet] for facet in facets], "vehicle", *facets)
-        .agg(
-            *measures.tally_trips(),
-            F.min("row_id").alias("first_seen"),
-            (F.grouping("route_id") == 0).alias("by_route"),
-        )
-    )
+
+    def per_vehicle_and(*facets: str) -> GroupedData:
+        sets = [["vehicle", facet] for facet in facets]
+        return trips.where(present("vehicle")).groupingSets(sets, "vehicle", *facets)
+
+    first_seen = F.min("row_id").alias("first_seen")
+    if runs is None:
+        by_route = (F.grouping("route_id") == 0).alias("by_route")
+        served = per_vehicle_and("merchant", "region", "route_id").agg(*measures.tally_trips(), first_seen, by_route)
+    else:
+        routes = runs.where(present("vehicle")).withColumn("by_route", F.lit(True))
+        served = union_all([per_vehicle_and("merchant", "region").agg(first_seen), routes])
     vehicles = served.groupBy("vehicle").agg(
         *measures.merge_tallies(where=F.col("by_route")),
         measures.distinct_list(F.col("merchant"), F.col("first_seen")).alias("merchants"),
@@ -90,8 +114,8 @@ def vehicle_measures(tallies: DataFrame) -> DataFrame:
 
 def return_reason_kpis(returns: DataFrame) -> DataFrame:
     """Labelled returns, mean days to return and share per reason, largest first."""
-    reasons = group_metrics(returns, "reason", [F.count("label_id").alias("return_count"), avg_days_to_return()])
-    return with_reason_shares(reasons)
+    reasons = returns if _ALL_RETURNS in returns.columns else reason_tallies(returns)
+    return with_reason_shares(reasons.where(present("reason")).drop(_ALL_RETURNS))
 
 
 def with_reason_shares(reasons: DataFrame) -> DataFrame:

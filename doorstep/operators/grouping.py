@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from doorstep.functions.numbers import percent, round_half_even
 
 
-def group_metrics(df: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
-    """Any aggregates per non-null key. Empty text is a key."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*measures)
+def group_metrics(df: DataFrame, key: str, measures: Sequence[Column], keep_null: bool = False) -> DataFrame:
+    """Any aggregates per key. Empty text is a key; null is one only with ``keep_null``."""
+    keyed = df if keep_null else df.where(F.col(key).isNotNull())
+    return keyed.groupBy(key).agg(*measures)
 
 
 def value_counts(df: DataFrame, column: str, name: str = "n") -> DataFrame:

@@ -17,6 +17,7 @@ from doorstep.layers.bronze import BRONZE_TABLES, bronze_selection
 from doorstep.layers.silver import DATE_COLUMNS, SILVER_TABLES
 from doorstep.operators.columns import stamp_layer, union_all
 from doorstep.operators.grouping import value_counts
+from doorstep.scratch import scratch_scope
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
 from doorstep.sinks.warehouse import QUARANTINE, Warehouse, row_counts
@@ -174,8 +175,10 @@ def publish_gold(
 def replace_gold(store: Warehouse, run_ts: datetime, route_dim: bool = False) -> dict[str, DataFrame]:
     """Replace the gold tables from stored silver. The fact has a folder per day, so a date filter opens no others."""
     trips, returns = store.scan_tables(SILVER_TABLES.values()).values()
-    tables = gold.gold_tables(trips, returns) | ({gold.ROUTE_DIM: star.route_dim(trips)} if route_dim else {})
-    with store.load() as load:
+    with store.load() as load, scratch_scope(store.spark):
+        tables = gold.gold_tables(trips, returns, share_scans=True)
+        if route_dim:
+            tables[gold.ROUTE_DIM] = star.route_dim(trips)
         stored = load.publish_tables(gold.stamped(tables, run_ts), partition_by={gold.TRIP_FACT: "date_key"})
         load.quality.replace_table(gold.headline_kpis(stored[gold.DELIVERY_KPIS]), "headline_kpis")
         if not route_dim:

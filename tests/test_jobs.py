@@ -15,6 +15,7 @@ from doorstep.operators.columns import MissingColumnsError, drop_columns
 from doorstep.plans import refresh
 from doorstep.plans.dispatch import validate_dispatch
 from doorstep.plans.extracts import refresh_from_extracts
+from doorstep.scratch import scratch_root
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
 from doorstep.sinks.warehouse import Warehouse
@@ -27,6 +28,7 @@ from tests.builders import (
     land,
     message,
     raw_frame,
+    returns_frame,
     sheet_grid,
     sheet_table,
     trips_frame,
@@ -35,6 +37,7 @@ from tests.builders import (
     write_files,
 )
 from tests.compare import assert_same_rows, rows
+from tests.costs import measured
 from tests.faults import stopping_before
 
 TRIP = {"vehicle": "AB12CD", "route_id": "r1", "status": "terminado", "promised_at": "2026-03-02", "volume_m3": "0.5"}
@@ -139,6 +142,17 @@ def test_a_refresh_that_fails_leaves_the_last_load_as_it_was(spark, loaded, tmp_
     assert len(exported_records(loaded.exports / "gold_trip_fact")) == 3
 
 
+def test_gold_scans_the_trips_four_times_and_the_returns_once(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    trips, returns = trips_frame(spark, [TRIP | {"merchant": "alfa"}] * 5000), [{"reason": "rota"}] * 1000
+    store.publish_tables({"silver_trips": trips, "silver_returns": returns_frame(spark, returns)})
+    scratch = set(Path(scratch_root(spark)).glob("*/*"))
+    with measured(spark) as cost:
+        refresh.replace_gold(store, RUN_TS)
+    assert cost.rows_read == pytest.approx(4 * 5000 + 1000, abs=100)
+    assert set(Path(scratch_root(spark)).glob("*/*")) == scratch
+
+
 def test_a_table_takes_turns_between_two_folders(spark, tmp_path):
     store = Warehouse(spark, str(tmp_path))
     versions = [store.replace_table(spark.range(size), "t") for size in range(1, 5)]

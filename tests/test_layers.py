@@ -136,3 +136,22 @@ def test_reconciliation_fails_when_gold_is_stale(trips, returns):
     stale = gold.gold_tables(trips.where("row_id < 8"), returns)
     with pytest.raises(Exception, match="accounts for 7 of 8 source rows"):
         quality.layer_reconciliation(trips, returns, stale).count()
+
+
+@pytest.mark.parametrize("chosen", ["true", "false", "row_id = 5", "row_id = 6"])
+def test_sharing_scans_changes_no_gold_table(trips, returns, chosen):
+    def contents(share_scans):
+        tables = gold.gold_tables(trips.where(chosen), returns.where(chosen), share_scans)
+        return {name: (tables[name].dtypes, rows(tables[name])) for name in gold.SUMMARIES}
+
+    assert contents(True) == contents(False)
+
+
+@pytest.mark.parametrize("share_scans", [False, True])
+def test_shared_empty_and_null_routes_and_vehicles(spark, returns, spread_out, share_scans):
+    runs = [("a", "r1"), ("a", "r1"), ("b", "r1"), ("", ""), ("b", None), (None, "r1"), (None, "r2"), (None, None)]
+    trips = trips_frame(spark, [{"row_id": 1, "vehicle": vehicle, "route_id": route} for vehicle, route in runs])
+    tables = gold.gold_tables(trips, returns, share_scans)
+    assert rows(tables[gold.DELIVERY_KPIS], "trips", "routes", "vehicles", "return_count") == [(8, 3, 3, 6)]
+    vehicles = rows(tables[gold.VEHICLE_KPIS], "vehicle", "undelivered", "routes", "merchants")
+    assert vehicles == [("", 1, 1, ""), ("a", 2, 1, ""), ("b", 2, 1, "")]
