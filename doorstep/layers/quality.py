@@ -35,9 +35,21 @@ def quality_summary(trips: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of nulls in each of ``columns``, from one scan."""
-    counts = df.agg(*((F.count("*") - F.count(name)).alias(name) for name in columns))
+def trip_counts(trips: DataFrame) -> DataFrame:
+    """The ``rows`` per merchant, and ``by_status`` those per status and set of missing dates, from one scan.
+
+    Of a date, only true or null is left. Counting merchants apart keeps the groups from multiplying.
+    """
+    dates = DATE_COLUMNS[TRIPS]
+    known = trips.withColumns({name: F.when(F.isnotnull(name), True) for name in dates})
+    groups = known.groupingSets([["merchant"], ["status", *dates]], "merchant", "status", *dates)
+    return groups.agg(F.count("*").alias("rows"), (F.grouping("status") == 0).alias("by_status"))
+
+
+def null_profile(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The nulls in each of ``columns``, from one scan. The column ``weight`` says how many rows each stands for."""
+    rows = F.lit(1) if weight is None else F.col(weight)
+    counts = df.agg(*(measures.sum_or_zero(F.when(F.isnull(name), rows)).alias(name) for name in columns))
     return counts.unpivot([], list(columns), "column_name", "nulls")
 
 

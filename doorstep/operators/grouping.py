@@ -17,9 +17,10 @@ def group_metrics(df: DataFrame, key: str, measures: Sequence[Column], keep_null
     return keyed.groupBy(key).agg(*measures)
 
 
-def value_counts(df: DataFrame, column: str, name: str = "n") -> DataFrame:
-    """The number of rows with each non-null value."""
-    return group_metrics(df, column, [F.count("*").alias(name)])
+def value_counts(df: DataFrame, column: str, name: str = "n", weight: str | None = None) -> DataFrame:
+    """The number of rows with each non-null value. The column ``weight`` says how many rows each stands for."""
+    rows = F.count("*") if weight is None else F.sum(weight)
+    return group_metrics(df, column, [rows.alias(name)])
 
 
 def sort_by_metric(df: DataFrame, metric: str, key: str) -> DataFrame:

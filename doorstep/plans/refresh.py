@@ -17,7 +17,7 @@ from doorstep.layers.bronze import BRONZE_TABLES, bronze_selection
 from doorstep.layers.silver import DATE_COLUMNS, SILVER_TABLES
 from doorstep.operators.columns import stamp_layer, union_all
 from doorstep.operators.grouping import value_counts
-from doorstep.scratch import scratch_scope
+from doorstep.scratch import materialize, scratch_scope
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
 from doorstep.sinks.warehouse import QUARANTINE, Warehouse, row_counts
@@ -140,22 +140,24 @@ def replace_silver(
     if deduplicate:
         trips, returns = silver.deduplicate_trips(trips), silver.deduplicate_returns(returns)
     cleaned = {SILVER_TABLES[TRIPS]: trips, SILVER_TABLES[RETURNS]: returns}
-    with store.load() as load:
+    with store.load() as load, scratch_scope(store.spark):
         stored = load.publish_tables({name: stamp_layer(df, "silver", run_ts) for name, df in cleaned.items()})
         load.quality.publish_tables(_silver_reports(stored))
     return quality.quality_summary(*stored.values())
 
 
 def _silver_reports(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    null_dates = (
-        quality.null_profile(stored[name], DATE_COLUMNS[sheet]).select(F.lit(name).alias("table_name"), "*")
-        for sheet, name in SILVER_TABLES.items()
-    )
-    trips = stored[SILVER_TABLES[TRIPS]]
+    """The quality reports by name. The trips are counted once, and all three reports add up those counts."""
+    trips, returns = SILVER_TABLES[TRIPS], SILVER_TABLES[RETURNS]
+    counts = materialize(quality.trip_counts(stored[trips]))
+    null_dates = {
+        trips: quality.null_profile(counts.where("by_status"), DATE_COLUMNS[TRIPS], weight="rows"),
+        returns: quality.null_profile(stored[returns], DATE_COLUMNS[RETURNS]),
+    }
     return {
-        "null_dates": union_all(null_dates),
-        "status_distribution": value_counts(trips, "status", "trips"),
-        "merchant_distribution": value_counts(trips, "merchant", "trips"),
+        "null_dates": union_all(df.select(F.lit(name).alias("table_name"), "*") for name, df in null_dates.items()),
+        "status_distribution": value_counts(counts, "status", "trips", weight="rows"),
+        "merchant_distribution": value_counts(counts, "merchant", "trips", weight="rows"),
     }
 
 

@@ -15,7 +15,7 @@ from doorstep.operators.columns import MissingColumnsError, drop_columns
 from doorstep.plans import refresh
 from doorstep.plans.dispatch import validate_dispatch
 from doorstep.plans.extracts import refresh_from_extracts
-from doorstep.scratch import scratch_root
+from doorstep.scratch import materialize, scratch_root
 from doorstep.sheets import RETURNS, TRIPS
 from doorstep.sinks.csv_export import export_csv, read_export
 from doorstep.sinks.warehouse import Warehouse
@@ -121,6 +121,28 @@ def test_quality_reports_are_stored(loaded):
     assert ("on_time_pct", 66.67) in rows(reports.scan_table("headline_kpis"))
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_quality_reports_count_null_empty_and_repeated_rows(spark, tmp_path, copies):
+    cells = [TRIP | {"merchant": "alfa"}, TRIP, {"merchant": "alfa"}, {"status": "", "merchant": " "}, {}]
+    store, trips = Warehouse(spark, str(tmp_path)), raw_frame(spark, [row | {"row_id": 1} for row in cells] * copies)
+    refresh.replace_silver(store, trips, raw_frame(spark, [{"trip_at": "2026-03-02"}] * copies, RETURNS), RUN_TS)
+
+    def report(name, *columns):
+        return dict(rows(store.quality.scan_table(name), *columns))
+
+    nulls = dict(route_started_at=5, promised_at=3, delivered_at=5, estimated_at=5, trip_at=0, returned_at=1)
+    assert report("null_dates", "column_name", "nulls") == {name: n * copies for name, n in nulls.items()}
+    assert report("status_distribution") == ({"": 2, "Terminado": 4} if copies else {})
+    assert report("merchant_distribution") == ({"": 2, "Alfa": 4} if copies else {})
+
+
+def test_the_quality_reports_share_one_scan_of_the_trips(spark, tmp_path):
+    trips = materialize(raw_frame(spark, [TRIP | {"merchant": "alfa"}] * 5000))
+    with measured(spark) as cost:
+        refresh.replace_silver(Warehouse(spark, str(tmp_path)), trips, raw_frame(spark, [], RETURNS), RUN_TS)
+    assert cost.rows_read == pytest.approx(2 * 5000, abs=100)
+
+
 def test_every_gold_table_is_exported_without_its_index(loaded):
     counts = {folder.name: len(exported_records(folder)) for folder in loaded.exports.iterdir()}
     assert counts == {name: count for layer, name, count in CENSUS if layer == "gold"}
